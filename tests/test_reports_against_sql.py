@@ -1,0 +1,14 @@
+"""Every report that SQL can state gives the same table as its SQL."""
+
+import pytest
+
+from legwork.plans import reports, sql
+from tests.support import assert_same_table, run_sql
+
+STATED = [name for name in reports() if sql.has_statement(name)]
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_report_matches_its_sql(spark, data_root, name):
+    data_dir = data_root / "sf0.01"
+    assert_same_table(reports()[name](spark, str(data_dir)), run_sql(sql.statement(name), data_dir))
