@@ -22,7 +22,7 @@ _LARGEST_UNIT_COUNT = 17
 
 
 def uniform(seed: int, *identity: Column | str) -> Column:
-    """A draw from the open interval between 0 and 1."""
+    """A draw from the open interval between 0 and 1. Null parts of the identity are skipped."""
     bits = F.shiftrightunsigned(F.xxhash64(*identity, F.lit(seed)), 64 - _MANTISSA_BITS)
     return (bits + 0.5) * 2.0**-_MANTISSA_BITS
 

@@ -1,7 +1,7 @@
 """Read raw text fields as codes, numbers, flags and dates.
 
-Each function takes a column name and returns an expression that never raises: text that does not
-fit reads as null or as the stated default. The expressions are written as SQL because a wide table
+Each parser takes the name of a text column and returns an expression that never raises: text that
+does not fit reads as null or as the stated default. They are written as SQL because a wide table
 needs dozens of them, and one string reaches the JVM far faster than a tree of Column calls.
 """
 
@@ -29,7 +29,7 @@ WHITE_SPACE = (
 )
 
 _NUMBER_CHARACTERS = "0123456789.-+eE \t"
-_LARGEST_EXACT_DOUBLE = 2**53
+_LONG_NUMBER = r"\A[ \t]*[+-]?\d{16,}(?:\.\d*)?[ \t]*\z"
 
 
 @dataclass(frozen=True)
@@ -52,14 +52,9 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def is_missing(name: str) -> Column:
-    """True for null, the empty text and the missing-value markers."""
-    return F.expr(_is_missing(name))
-
-
 def text(name: str) -> Column:
     """The text as it is, or null if it is missing."""
-    return F.expr(f"IF({_is_missing(name)}, NULL, {_raw(name)})")
+    return F.expr(f"IF({_is_marker(name)}, NULL, {quoted(name)})")
 
 
 def strip(value: Column | str) -> Column:
@@ -69,22 +64,31 @@ def strip(value: Column | str) -> Column:
 
 def code(name: str, missing_code: str | None = MISSING_CODE) -> Column:
     """The text stripped and in upper case, or `missing_code` if it is missing."""
-    raw = _raw(name)
+    raw = quoted(name)
     # Nearly all codes start and end in printable ASCII, and testing that is cheaper than stripping.
     unpadded = " AND ".join(f"{end} >= '!' AND {end} < '~'" for end in (raw, f"substr({raw}, -1)"))
-    stripped = f"IF({unpadded}, {raw}, btrim({raw}, {_literal(WHITE_SPACE)}))"
+    stripped = (
+        f"CASE WHEN {_is_marker(name)} THEN NULL WHEN {unpadded} THEN {raw} "
+        f"ELSE btrim({raw}, {_literal(WHITE_SPACE)}) END"
+    )
     fallback = "NULL" if missing_code is None else _literal(missing_code)
-    return F.expr(f"IF({_is_missing(name)}, {fallback}, upper({stripped}))")
+    return F.expr(f"coalesce(upper({stripped}), {fallback})")
 
 
 def number(name: str) -> Column:
     """A finite decimal such as `-3`, `.5` or `1.1e3` as a double. Nothing is repaired."""
-    return F.expr(_number(name))
+    # The remainder leaves a finite value as it is, and turns an infinite one into NaN.
+    return _compiled_apart(f"nanvl({_decimal(name)} % double('inf'), NULL)")
+
+
+def is_number(name: str, wanted: int) -> Column:
+    """Whether the text is some way of writing this number; null if it is no number."""
+    return F.expr(f"{quoted(name)} = '{wanted}' OR {_decimal(name)} = {wanted}")
 
 
 def whole_number(name: str) -> Column:
     """A number without fraction, such as `2019.0`, as a bigint; null if it exceeds 64 bits."""
-    return F.expr(f"IF({_number(name)} % 1 = 0, {_integer_part(name)}, NULL)")
+    return _compiled_apart(f"IF({_decimal(name)} % 1 = 0, {_integer_part(name)}, NULL)")
 
 
 def indicator(name: str) -> Column:
@@ -94,18 +98,19 @@ def indicator(name: str) -> Column:
 
 def flag(name: str) -> Column:
     """1 for a number of at least 1, and 0 for everything else."""
-    return F.expr(f"IF({_number(name)} >= 1, 1, 0)")
+    value = _decimal(name)
+    return F.expr(f"IF({quoted(name)} != '0' AND {value} >= 1 AND {value} < double('inf'), 1, 0)")
 
 
 def boolean(name: str) -> Column:
     """The numbers 0 and 1, or the words true and false in any case."""
-    word = f"CASE lower({_raw(name)}) WHEN 'true' THEN true WHEN 'false' THEN false END"
-    return F.expr(f"CASE {_number(name)} WHEN 0 THEN false WHEN 1 THEN true ELSE {word} END")
+    word = f"CASE lower({quoted(name)}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+    return F.expr(f"CASE {_decimal(name)} WHEN 0 THEN false WHEN 1 THEN true ELSE {word} END")
 
 
 def date_time(name: str, formats: Sequence[DateFormat] = (ISO_DATE,)) -> Column:
     """A valid date in the first of `formats` that matches, as a timestamp without zone."""
-    raw = _raw(name)
+    raw = quoted(name)
     branches = []
     for form in formats:
         whole = _literal(rf"\A(?:{form.pattern})\z")
@@ -128,28 +133,34 @@ def decimal_text(value: Column) -> Column:
     )
 
 
-def _literal(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _compiled_apart(value: str) -> Column:
+    """The same value, written so that Spark evaluates it once, in a method of its own.
+
+    Inline, the parsers of a wide table make one method of over 8,000 bytes. The JVM does not
+    compile such a method, and cleaning then takes several times as long.
+    """
+    parsed = F.expr(value)
+    return F.coalesce(parsed, parsed)
 
 
-def _raw(name: str) -> str:
-    return f"CAST({quoted(name)} AS STRING)"
+def _literal(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _is_missing(name: str) -> str:
-    return f"(coalesce({_raw(name)}, '') IN ({', '.join(map(_literal, MISSING_MARKERS))}))"
+def _is_marker(name: str) -> str:
+    return f"{quoted(name)} IN ({', '.join(map(_literal, MISSING_MARKERS))})"
 
 
-def _number(name: str) -> str:
+def _decimal(name: str) -> str:
+    """A decimal as a double, infinite if it is too large."""
     # The cast alone would also take Java's spellings, such as 1d, 0x1p3 and NaN.
-    decimal = f"trim(LEADING {_literal(_NUMBER_CHARACTERS)} FROM {_raw(name)}) = ''"
-    parsed = f"try_cast({_raw(name)} AS DOUBLE)"
-    return f"IF({decimal} AND abs({parsed}) < double('Infinity'), {parsed}, NULL)"
+    only_digits = f"trim(LEADING {_literal(_NUMBER_CHARACTERS)} FROM {quoted(name)}) = ''"
+    return f"try_cast(IF({only_digits}, {quoted(name)}, NULL) AS DOUBLE)"
 
 
 def _integer_part(name: str) -> str:
-    raw, value = _raw(name), _number(name)
-    # A double would lose the last digits of a long whole number.
-    too_long = f"octet_length({raw}) > 15 AND abs({value}) >= {_LARGEST_EXACT_DOUBLE}"
-    exact = f"try_cast(try_cast({raw} AS DECIMAL(38, 18)) AS BIGINT)"
-    return f"IF({too_long}, {exact}, try_cast({value} AS BIGINT))"
+    raw = quoted(name)
+    # A double would lose the last digits of a long number.
+    is_long = f"octet_length({raw}) > 15 AND {raw} RLIKE {_literal(_LONG_NUMBER)}"
+    exact = f"try_cast(substring_index({raw}, '.', 1) AS BIGINT)"
+    return f"IF({is_long}, {exact}, try_cast({_decimal(name)} AS BIGINT))"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from legwork.jobs.layout import Layout
 from legwork.operators.cleaning import clean_airports, clean_flights, clean_tickets
 from legwork.period import DEFAULT_QUARTER, Quarter
-from legwork.sources.files import read_raw_csv, store, write_table
+from legwork.sources.files import read_raw_csv, spread, store, write_table
 from legwork.sources.tables import read_raw
 
 INPUTS = ("airports", "flights", "tickets")
@@ -24,7 +24,7 @@ def load_input(
     spark: SparkSession, layout: Layout, name: str, quarter: Quarter = DEFAULT_QUARTER
 ) -> DataFrame:
     """A raw CSV input, read by its header and cleaned."""
-    return clean_input(name, read_raw_csv(spark, layout.raw(name)), quarter)
+    return clean_input(name, spread(read_raw_csv(spark, layout.raw(name))), quarter)
 
 
 def ingest(
@@ -36,4 +36,4 @@ def ingest(
 
 def export_input(spark: SparkSession, data_dir: str, layout: Layout, name: str) -> None:
     """Lay a raw Parquet table down, unchanged, as the CSV input of an analysis."""
-    write_table(read_raw(spark, data_dir, name), layout.raw(name))
+    write_table(spread(read_raw(spark, data_dir, name)), layout.raw(name))

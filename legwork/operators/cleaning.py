@@ -61,9 +61,8 @@ def filter_quarter(
     if date_column not in table.columns:
         return table
     stored = F.col(quoted(date_column))
-    if dict(table.dtypes)[date_column] in ("date", "timestamp_ntz"):
-        start = F.lit(str(quarter.start)).cast("date")
-        return table.where((stored >= start) & (stored < F.add_months(start, 3)))
+    if dict(table.dtypes)[date_column] != "string":
+        return table.where((stored >= str(quarter.start)) & (stored < str(quarter.end)))
     if tuple(date_formats) == (ISO_DATE,):
         # Implied by the test below, but this one reaches the scan, which then skips other years.
         table = table.where(stored.startswith(f"{quarter.year:04d}-"))
@@ -74,7 +73,7 @@ def filter_period_columns(table: DataFrame, quarter: Quarter = DEFAULT_QUARTER)
     """The rows whose `year` and `quarter` name the quarter. An absent column is not tested."""
     for name, wanted in (("year", quarter.year), ("quarter", quarter.number)):
         if name in table.columns:
-            table = table.where(fields.number(name) == wanted)
+            table = table.where(fields.is_number(name, wanted))
     return table
 
 
@@ -110,8 +109,6 @@ def clean_tickets(
 ) -> DataFrame:
     """The typed tickets of a quarter. With `quarter=None` all rows stay, dated or not."""
     tickets = standardize_columns(raw)
-    if quarter is not None:
-        tickets = filter_period_columns(tickets, quarter)
     rules = {
         "year": fields.whole_number,
         "quarter": fields.whole_number,
@@ -119,14 +116,17 @@ def clean_tickets(
         **dict.fromkeys(TRIP_CODES, partial(fields.code, missing_code=missing_code)),
         **dict.fromkeys(TICKET_NUMBERS, fields.number),
     }
+    if quarter is not None:
+        tickets = filter_period_columns(tickets, quarter)
+        rules["year"] = lambda _: F.lit(quarter.year).cast("long")
+        rules["quarter"] = lambda _: F.lit(quarter.number).cast("long")
     return _read_fields(tickets, rules)
 
 
 def _read_fields(table: DataFrame, rules: Mapping[str, Callable[[str], Column]]) -> DataFrame:
-    return table.withColumns(
-        {
-            name: rules.get(name, fields.text)(name)
-            for name, kind in table.dtypes
-            if name in rules or kind == "string"
-        }
-    )
+    """Apply the rules. A column that is already typed is read from its text, like any other."""
+    typed = [name for name, kind in table.dtypes if name in rules and kind != "string"]
+    if typed:
+        table = table.withColumns({name: F.col(name).cast("string") for name in typed})
+    texts = [name for name, kind in table.dtypes if kind == "string"]
+    return table.withColumns({name: rules.get(name, fields.text)(name) for name in texts})

@@ -33,7 +33,7 @@ def stratified_sample(
     )
     rows = F.col("overall")
     wanted = _divide(rows + (one_in - 1), F.lit(one_in))
-    start = F.floor(uniform(seed, stratum) * rows)
+    start = F.floor(uniform(seed, F.lit("start"), stratum) * rows)
 
     def drawn_among_first(count: Column) -> Column:
         return _divide(count.cast("decimal(19, 0)") * wanted + start, rows)

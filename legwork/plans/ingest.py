@@ -60,7 +60,8 @@ def flights_engineered(
     spark: SparkSession, data_dir: str, quarter: Quarter = DEFAULT_QUARTER
 ) -> DataFrame:
     """Every cleaned leg with its route, direction and on-time flags, stored as CSV."""
-    return publish(Inputs(spark, data_dir, quarter).engineered(), "flights_engineered.csv")
+    engineered = Inputs(spark, data_dir, quarter, whole_rows=True).engineered()
+    return publish(engineered, "flights_engineered.csv")
 
 
 def table_preview(

@@ -10,22 +10,28 @@ from legwork.operators.cleaning import clean_airports, clean_flights, clean_tick
 from legwork.operators.features import engineer_flights, flown_legs, round_trip_tickets
 from legwork.operators.routes import route_summary
 from legwork.period import DEFAULT_QUARTER, Quarter
-from legwork.sources.files import store
+from legwork.sources.files import spread, store
 from legwork.sources.storage import new_workspace, path_in
 from legwork.sources.tables import read_raw
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """One quarter of the raw tables in a data folder, at each stage of preparation. All are lazy."""
+    """One quarter of the raw tables in a data folder, at each stage of preparation. All are lazy.
+
+    `whole_rows` says that every column will be converted and written, which is worth a shuffle if
+    the input has too few splits to keep the cores busy.
+    """
 
     spark: SparkSession
     data_dir: str
     quarter: Quarter = DEFAULT_QUARTER
+    whole_rows: bool = False
 
     def raw(self, name: str) -> DataFrame:
         """A raw table, with all its periods."""
-        return read_raw(self.spark, self.data_dir, name)
+        table = read_raw(self.spark, self.data_dir, name)
+        return spread(table) if self.whole_rows else table
 
     def airports(self) -> DataFrame:
         """The cleaned airport list."""

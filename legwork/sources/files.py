@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from legwork.functions.fields import quoted
-from legwork.sources.storage import exists, size_in_bytes
+from legwork.sources.storage import exists, has_file_over, size_in_bytes
 from legwork.sources.tables import raw_schema
 
 # A CSV file with line breaks inside values is read by one task, so written files are kept short.
 RECORDS_PER_CSV_FILE = 1_000_000
 
-# Raw input below this size is not worth a scan to learn whether its files can be split.
-SMALL_CSV_BYTES = 16 * 2**20
+# A file up to the first size is never worth splitting, and one above the second always is.
+SMALL_FILE_BYTES, LARGE_FILE_BYTES = 8 * 2**20, 512 * 2**20
 
 _CSV_DIALECT = {
     "header": True,
@@ -38,11 +38,12 @@ def read_raw_csv(spark: SparkSession, path: str, multiline: bool | None = None)
     """A CSV file, or a folder of files with the same header, with its fields left as text.
 
     `multiline` says whether quoted values may hold line breaks, which keeps Spark from splitting
-    a file among tasks. By default that is found out from the data.
+    a file among tasks. By default they may, unless a file is too large for one task and a scan
+    finds none.
     """
     _require(spark, path)
     if multiline is None:
-        multiline = size_in_bytes(spark, path) < SMALL_CSV_BYTES or _has_open_quote(spark, path)
+        multiline = not _needs_splitting(spark, path) or _has_open_quote(spark, path)
     options = {**_CSV_DIALECT, "multiLine": multiline}
     header = spark.read.options(**options).csv(path).columns
     # Among several files, one with another header must fail the read and not shift its columns.
@@ -50,6 +51,15 @@ def read_raw_csv(spark: SparkSession, path: str, multiline: bool | None = None)
     return reader.schema(raw_schema(*header)).csv(path)
 
 
+def spread(scanned: DataFrame) -> DataFrame:
+    """Share a scan among all cores if it has far fewer splits, ahead of costly work on each row.
+
+    A large input has splits enough, and is returned as it is.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() < cores else scanned
+
+
 def write_table(table: DataFrame, path: str) -> None:
     """Store a table as a folder of Parquet or CSV files, by its suffix, replacing an earlier one."""
     if is_parquet(path):
@@ -87,6 +97,12 @@ def _require(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"No table is stored at {path}")
 
 
+def _needs_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether some file is larger than one core's share of the input."""
+    share = size_in_bytes(spark, path) / spark.sparkContext.defaultParallelism
+    return has_file_over(spark, path, min(max(share, SMALL_FILE_BYTES), LARGE_FILE_BYTES))
+
+
 def _has_open_quote(spark: SparkSession, path: str) -> bool:
     """Whether any line ends inside a quoted value."""
     line = F.col("value")

@@ -28,6 +28,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def has_file_over(spark: SparkSession, path: str, size: float) -> bool:
+    """Whether a file, or any file in a folder, has more than `size` bytes."""
+    file_system, location = _locate(spark, path)
+    return any(status.getLen() > size for status in file_system.listStatus(location))
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a glob pattern."""
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(folder))
