@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+pytest.register_assert_rewrite("tests.support")
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -11,6 +13,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .appName("legwork-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Clocks there jump within the quarter under test and differ from UTC by half hours.
@@ -27,3 +30,25 @@ def spark():
 def data_root() -> Path:
     """The folder that holds the raw tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes a session setting for one test."""
+    earlier = {}
+
+    def change(name: str, value) -> None:
+        earlier.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(settings, monkeypatch):
+    """Make small tables take the paths of large ones: many partitions, shuffled joins and salts."""
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr("legwork.operators.skew.ROWS_PER_TASK", 20)

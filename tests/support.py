@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from legwork.operators.cleaning import clean_flights, clean_tickets
 from legwork.operators.features import engineer_flights, flown_legs, round_trip_tickets
@@ -73,6 +74,13 @@ def arrow_table(name: str, records: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(records, to_arrow_schema(SCHEMAS[name]))
 
 
+def table_of(spark: SparkSession, records: list[tuple], schema: str) -> DataFrame:
+    """A small table. Handed over through Arrow, it needs no Python worker to be read."""
+    struct = StructType.fromDDL(schema)
+    named = [dict(zip(struct.names, record)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+
+
 def raw(spark: SparkSession, name: str, records: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, records), SCHEMAS[name])
 
@@ -99,8 +107,7 @@ def deliver(data_dir: Path, name: str, records: list[dict] | pa.Table) -> None:
 
 def rows(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """A table's rows in a fixed order, cut to `columns` if any are given."""
-    if isinstance(table, DataFrame):
-        table = table.toArrow()
+    table = _as_arrow(table)
     values = [table.column(name).to_pylist() for name in columns or range(table.num_columns)]
     return sorted(zip(*values), key=_sort_key)
 
@@ -116,16 +123,19 @@ def run_sql(query: str, data_dir: Path) -> pa.Table:
         return connection.sql(query).to_arrow_table()
 
 
-def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal names, types and rows, in any order of rows; doubles may differ by rounding."""
-    actual = actual.toArrow()
-    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    actual, expected = _as_arrow(actual), _as_arrow(expected)
     assert _signature(actual) == _signature(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(rows(actual), rows(expected)):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} differs from {wanted}"
 
 
+def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _signature(table: pa.Table) -> list[tuple[str, str]]:
     def kind(field: pa.Field) -> str:
         return "instant" if getattr(field.type, "tz", None) else str(field.type)
