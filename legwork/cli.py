@@ -137,7 +137,7 @@ def _parser() -> argparse.ArgumentParser:
         "revise": (_revise, "data_dir folder"),
         "stream": (_stream, "job data_dir folder --quarter --every"),
     }
-    parser = argparse.ArgumentParser(prog="legwork", description="Airline route analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="legwork", description="Airline route analytics.")
     subparsers = parser.add_subparsers(dest="command", required=True)
     subparsers.add_parser("list", help="List the reports.")
     for name, (run, taken) in commands.items():

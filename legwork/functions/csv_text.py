@@ -24,13 +24,14 @@ def split_records(csv_text: Column | str) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+    """The values of a record's fields."""
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    has_quotes = record.contains('"')
+    return F.when(has_quotes, F.transform(written, _unquote)).otherwise(F.split(record, ","))
 
 
-def unquote(field: Column) -> Column:
-    """The value of a field: without its enclosing quotes, and with doubled quotes made single."""
+def _unquote(field: Column) -> Column:
+    """A field without its enclosing quotes, and with doubled quotes made single."""
     inner = F.substr(field, F.lit(2), F.length(field) - 2)
     enclosed = field.startswith('"') & field.endswith('"')
     return F.when(enclosed, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from legwork.jobs.concurrency import for_each
 from legwork.jobs.ingest import INPUTS, load_input
 from legwork.jobs.layout import Layout
-from legwork.operators.checks import issue_log, stack_tables
+from legwork.operators.checks import issue_log
 from legwork.operators.features import engineer_flights, flown_legs, round_trip_tickets
 from legwork.operators.ranking import busiest_routes, recommend, score_routes, with_breakeven
 from legwork.operators.routes import (
@@ -17,6 +17,7 @@ from legwork.operators.routes import (
     route_volume,
     summarize_routes,
 )
+from legwork.operators.shaping import stack_tables
 from legwork.period import DEFAULT_QUARTER, Quarter
 from legwork.sources.files import store
 from legwork.sources.storage import checkpointed, new_workspace
@@ -51,9 +52,8 @@ def run_analysis(
     )
     unwritten = [name for name in tables if name not in cleaned or typed != layout]
     stored = for_each(spark, lambda name: store(tables[name], layout.processed(name)), unwritten)
-    return stack_tables(
-        {name: table.agg(F.count("*").alias("row_count")) for name, table in (tables | stored).items()}
-    )
+    row_count = F.count("*").alias("row_count")
+    return stack_tables({name: table.agg(row_count) for name, table in (tables | stored).items()})
 
 
 def derive_tables(

@@ -20,7 +20,7 @@ _QUARTER_FOLDERS = "year=*/quarter=*"
 
 
 class QuarterlySummaries:
-    """A Parquet table partitioned by year and quarter. A quarter counts once it is marked complete."""
+    """A Parquet table partitioned by year and quarter. Only quarters marked complete count."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from legwork.jobs.concurrency import for_each
 from legwork.jobs.layout import Layout
-from legwork.operators.checks import stack_tables
 from legwork.operators.ranking import RANKING_LENGTH
 from legwork.operators.routes import ROUTE, SUMMARY_SCHEMA
+from legwork.operators.shaping import stack_tables
 from legwork.operators.skew import top_per_group
 from legwork.sources.files import read_table, store
 from legwork.sources.storage import exists
 
-_CHART_COLUMNS = (ROUTE, "position", "completed_round_trips", "operating_profit", "on_time_arr_rate")
+_COLUMNS = (ROUTE, "position", "completed_round_trips", "operating_profit", "on_time_arr_rate")
 
 
 def read_summary(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -26,7 +26,7 @@ def read_summary(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 def chart_data(summary: DataFrame) -> dict[str, DataFrame]:
-    """By chart: the bars of the two rankings, and every route as a point of profit and punctuality."""
+    """By chart: the bars of the two rankings, and each route's point of profit and punctuality."""
 
     def bars(measure: str) -> DataFrame:
         return top_per_group(summary, [], [F.desc(measure), ROUTE], RANKING_LENGTH)
@@ -36,7 +36,7 @@ def chart_data(summary: DataFrame) -> dict[str, DataFrame]:
         "most_profitable_routes": bars("operating_profit"),
         "profit_vs_on_time": summary.withColumn("position", F.lit(None).cast("int")),
     }
-    return {name: rows.select(*_CHART_COLUMNS) for name, rows in charts.items()}
+    return {name: rows.select(*_COLUMNS) for name, rows in charts.items()}
 
 
 def build_charts(spark: SparkSession, root: str, output_format: str = "csv") -> DataFrame:

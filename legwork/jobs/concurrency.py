@@ -17,5 +17,6 @@ def for_each(
 ) -> dict[str, Result]:
     """The result of `action` for each name. The threads keep the caller's job group and tags."""
     with ThreadPoolExecutor() as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names}
+        inheriting = inheritable_thread_target(spark)
+        running = {name: pool.submit(inheriting(action), name) for name in names}
     return {name: future.result() for name, future in running.items()}

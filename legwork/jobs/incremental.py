@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.functions.times import utc_month
-from legwork.operators.checks import stack_tables
 from legwork.operators.cleaning import clean_flights, clean_tickets
 from legwork.operators.features import engineer_flights, flown_legs, round_trip_tickets
-from legwork.operators.routes import SUMMARY_SCHEMA, route_totals, summarize_totals
+from legwork.operators.routes import SUMMARY_SCHEMA, add_totals, route_totals, summarize_totals
+from legwork.operators.shaping import stack_tables
 from legwork.period import DEFAULT_QUARTER, Quarter
+from legwork.sources.storage import checkpointed
 from legwork.sources.versioned import VersionedTable
 
 
@@ -34,27 +35,25 @@ class IncrementalSummary:
 
     def merge(self, load: date, raw_flights: DataFrame, raw_tickets: DataFrame) -> None:
         """Add one load's rows to the totals. A load that is already merged is ignored."""
-        merged = self._totals.versions()
-        if _version(load) in merged:
-            return
-        if merged and _version(load) < merged[-1]:
-            raise ValueError(f"The load of {load:%Y-%m} is older than the last one merged")
-        totals = route_totals(
-            flown_legs(engineer_flights(clean_flights(raw_flights, self.quarter))),
-            round_trip_tickets(clean_tickets(raw_tickets, self.quarter)),
-            earlier=self._totals.read() if merged else None,
-        )
-        self._totals.commit(totals, _version(load))
+        self._add(load, route_totals(*self._prepared(raw_flights, raw_tickets)))
 
     def catch_up(self, raw_flights: DataFrame, raw_tickets: DataFrame) -> None:
-        """Merge, in order, each UTC month of arrival in the tables that is not merged yet.
+        """Merge, in order, each UTC month of arrival in the tables after the last one merged.
 
-        A month counts as one whole load, so the tables should end with a finished month.
+        A month counts as one whole load, so the tables should end with a finished month. However
+        many months are due, their rows are cleaned and added up in one pass.
         """
-        arrivals = raw_flights.select("received_at").union(raw_tickets.select("received_at"))
-        months = {month for (month,) in arrivals.select(utc_month("received_at")).distinct().collect()}
-        for load in sorted(months - set(self.loads())):
-            self.merge(load, _received_in(raw_flights, load), _received_in(raw_tickets, load))
+        raw = (raw_flights, raw_tickets)
+        if merged := self.loads():
+            # This range reaches the scan, which skips the files of earlier loads.
+            raw = [table.where(F.col("received_at") >= _end(merged[-1])) for table in raw]
+        month = utc_month("received_at")
+        due = raw[0].select(month).union(raw[1].select(month)).distinct().collect()
+
+        flown, sold = (table.withColumn("load", month) for table in self._prepared(*raw))
+        totals = checkpointed(route_totals(flown, sold, ["load"]))
+        for (load,) in sorted(due):
+            self._add(load, totals.where(F.col("load") == str(load)).drop("load"))
 
     def summary(self) -> DataFrame:
         """The route summary over all loads merged so far."""
@@ -65,16 +64,27 @@ class IncrementalSummary:
         totals = {str(load): self._totals.read(_version(load)) for load in self.loads()}
         if not totals:
             return self.spark.createDataFrame([], f"load_month date, {SUMMARY_SCHEMA}")
-        stacked = stack_tables(totals, "load_month").withColumn("load_month", F.to_date("load_month"))
+        stacked = stack_tables(totals, "load").withColumn("load_month", F.to_date("load"))
         return summarize_totals(stacked, ["load_month"])
 
+    def _prepared(self, flights: DataFrame, tickets: DataFrame) -> tuple[DataFrame, DataFrame]:
+        flown = flown_legs(engineer_flights(clean_flights(flights, self.quarter)))
+        return flown, round_trip_tickets(clean_tickets(tickets, self.quarter))
+
+    def _add(self, load: date, totals: DataFrame) -> None:
+        merged = self._totals.versions()
+        if _version(load) in merged:
+            return
+        if merged and _version(load) < merged[-1]:
+            raise ValueError(f"The load of {load:%Y-%m} is older than the last one merged")
+        updated = add_totals(self._totals.read(), totals) if merged else totals
+        self._totals.commit(updated, _version(load))
+
 
 def _version(load: date) -> int:
     return load.year * 100 + load.month
 
 
-def _received_in(raw: DataFrame, month: date) -> DataFrame:
-    """The rows that arrived in a UTC month, as a range that lets the scan skip other months."""
-    start = datetime(month.year, month.month, 1, tzinfo=timezone.utc)
-    end = start.replace(year=month.year + month.month // 12, month=month.month % 12 + 1)
-    return raw.where((F.col("received_at") >= start) & (F.col("received_at") < end))
+def _end(load: date) -> datetime:
+    """The first instant after a load's month."""
+    return datetime(load.year + load.month // 12, load.month % 12 + 1, 1, tzinfo=timezone.utc)

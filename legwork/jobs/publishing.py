@@ -11,9 +11,9 @@ from legwork.functions.measures import total
 from legwork.functions.times import flight_day
 from legwork.jobs.concurrency import for_each
 from legwork.operators.catalog import apply_types, prescribed_types, type_fit
-from legwork.operators.checks import stack_tables
 from legwork.operators.features import is_flown
 from legwork.operators.routes import ROUTE
+from legwork.operators.shaping import stack_tables
 from legwork.sources.files import is_parquet, read_raw_csv, store, write_table
 from legwork.sources.storage import exists, path_in
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from legwork.jobs.concurrency import for_each
 from legwork.operators.audits import with_broken_rules
-from legwork.operators.checks import stack_tables
 from legwork.operators.deliveries import delivered_flights, unloadable_parts
+from legwork.operators.shaping import stack_tables
 from legwork.period import DEFAULT_QUARTER, Quarter
 from legwork.sources.files import store
 from legwork.sources.storage import path_in
@@ -42,7 +42,7 @@ def quarantine_flights(raw_flights: DataFrame, folder: str) -> Intake:
 def load_flight_deliveries(
     files: DataFrame, folder: str, quarter: Quarter = DEFAULT_QUARTER
 ) -> Intake:
-    """Store the typed legs of delivered CSV files, and the files and records that would not load."""
+    """Store the typed legs of delivered CSV files, and the files and records that do not load."""
     return _store(Intake(delivered_flights(files, quarter), unloadable_parts(files)), folder)
 
 

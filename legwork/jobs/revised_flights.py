@@ -15,7 +15,7 @@ _REVISION_TYPES = {"revision_id": "bigint", "revised_at": "timestamp", "change_k
 class RevisedFlights:
     """Raw flight reports, in which a revision stands in for all reports of its leg.
 
-    A merge writes only the legs that change. A deleted leg is kept as a hidden row, so that an older
+    A merge writes only the legs that change. A deleted leg stays as a hidden row, so that an older
     revision that arrives later cannot bring it back.
     """
 

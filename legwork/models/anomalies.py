@@ -4,32 +4,33 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.functions.measures import plausible_occupancy
 from legwork.functions.times import flight_day
 from legwork.operators.features import is_flown
 from legwork.operators.routes import ROUTE
+from legwork.operators.shaping import computed_once
 
 # Four independent normal deviations reach this combined size on one day in 10,000.
 UNUSUAL_SCORE = 4.85
 
 
 class _Measure(NamedTuple):
-    """A day's figure on a scale with even noise, the legs behind it, and the least spread assumed."""
+    """A day's figure on a scale with even noise, the legs behind it, and its least variance."""
 
     value: str
     weight: str
-    least_spread: float
+    floor: float
 
 
-# A count's square root and a share's angle both have a sampling spread of one half.
+# Chance alone gives a count's square root and a share's angle a variance of one quarter.
 _MEASURES = {
-    "volume": _Measure("sqrt(scheduled_legs)", "1", 0.5),
-    "cancellations": _Measure("asin(sqrt(cancellation_rate))", "scheduled_legs", 0.5),
-    "delay": _Measure("damped_delay", "timed_legs", 0.5),
-    "occupancy": _Measure("mean_occupancy", "measured_legs", 0.05),
+    "volume": _Measure("sqrt(scheduled_legs)", "1", 0.25),
+    "cancellations": _Measure("asin(sqrt(cancellation_rate))", "scheduled_legs", 0.25),
+    "delay": _Measure("damped_delay", "timed_legs", 0.25),
+    "occupancy": _Measure("mean_occupancy", "measured_legs", 0.0025),
 }
 
 
@@ -40,14 +41,13 @@ def score_route_days(
 
     A day is compared with the route's other days, so that it cannot hide itself by shifting the
     norm, and a day with few legs is allowed more noise. A measure that fewer than `min_days` other
-    days report is not judged. A day without legs between a route's first and last is judged as well,
+    days report is not judged. A day without legs between a route's first and last is judged too,
     and listed if it is unusual. `main_measure` names the measure that departs most on such a day.
     """
-    days = _with_idle_days(_daily_figures(legs))
-    scored = days.withColumns({f"{name}_z": _z_score(m, min_days) for name, m in _MEASURES.items()})
-
+    scored = _with_z_scores(_with_idle_days(_daily_figures(legs)), min_days)
     sizes = {name: F.coalesce(F.abs(f"{name}_z"), F.lit(0.0)) for name in _MEASURES}
-    largest = F.greatest(*(F.struct(size, F.lit(name).alias("name")) for name, size in sizes.items()))
+    named_sizes = (F.struct(size, F.lit(name).alias("name")) for name, size in sizes.items())
+    largest = F.greatest(*named_sizes)
     return (
         scored.withColumn("anomaly_score", F.sqrt(sum(size * size for size in sizes.values())))
         .withColumn("unusual", F.col("anomaly_score") > threshold)
@@ -89,17 +89,35 @@ def _with_idle_days(daily: DataFrame) -> DataFrame:
     )
 
 
-def _z_score(measure: _Measure, min_days: int) -> Column:
-    """A day's distance from the weighted mean of the route's other days, in standard errors."""
-    value = F.expr(measure.value)
-    weight = F.when(value.isNotNull(), F.expr(measure.weight).cast("double"))
-
-    def over_other_days(term: Column) -> Column:
-        return F.sum(term).over(Window.partitionBy(ROUTE)) - term
-
-    days, weights = over_other_days(F.signum(weight)), over_other_days(weight)
-    mean = over_other_days(weight * value) / weights
-    scatter = over_other_days(weight * value * value) - weights * mean * mean
-    variance = F.greatest(scatter / (days - 1), F.lit(measure.least_spread**2))
-    error = F.sqrt(variance * (1 / weight + 1 / weights))
-    return F.when(days >= max(min_days, 2), (value - mean) / error)
+def _with_z_scores(days: DataFrame, min_days: int) -> DataFrame:
+    """Add each measure's distance from its mean on the route's other days, in standard errors."""
+
+    def on_other_days(term: str) -> str:
+        return f"sum({term}) OVER (PARTITION BY {ROUTE}) - {term}"
+
+    # Each step adds its columns for all measures; {m} stands for the measure's name.
+    steps = [
+        {"value": "{value}", "weight": "IF({value} IS NULL, NULL, double({weight}))"},
+        {
+            "days": on_other_days("signum({m}_weight)"),
+            "weights": on_other_days("{m}_weight"),
+            "sum": on_other_days("{m}_weight * {m}_value"),
+            "squares": on_other_days("{m}_weight * {m}_value * {m}_value"),
+        },
+        {"mean": f"IF({{m}}_days >= {max(min_days, 2)}, {{m}}_sum / {{m}}_weights, NULL)"},
+        {"scatter": "{m}_squares - {m}_sum * {m}_mean"},
+        {"variance": "greatest(try_divide({m}_scatter, {m}_days - 1), {floor})"},
+        {"error": "sqrt({m}_variance * (1 / {m}_weight + try_divide(1, {m}_weights)))"},
+        {"z": "({m}_value - {m}_mean) / {m}_error"},
+    ]
+    scored = days
+    for step in steps:
+        scored = scored.withColumns(
+            {
+                f"{name}_{figure}": F.expr(formula.format(m=name, **measure._asdict()))
+                for name, measure in _MEASURES.items()
+                for figure, formula in step.items()
+            }
+        )
+    z_scores = {f"{name}_z": F.col(f"{name}_z") for name in _MEASURES}
+    return computed_once(scored, **z_scores).select(*days.columns, *z_scores)

@@ -16,11 +16,13 @@ _CODES = ("op_carrier", "origin", "dest")
 _LOG_LIMIT = 30
 
 
-def estimate_fares(priced: DataFrame, unpriced: DataFrame, default_fare: float = 250.0) -> DataFrame:
+def estimate_fares(
+    priced: DataFrame, unpriced: DataFrame, default_fare: float = 250.0
+) -> DataFrame:
     """Learn from the positive fares in `priced`, and add a `predicted_fare` to `unpriced`.
 
     The model is linear in the logarithm of the fare. That makes it predict a typical fare and not
-    the mean, and keeps a few hundredfold fares from pulling it up. With nothing to learn from, every
+    the mean, and keeps a few hundredfold fares from pulling it up. With nothing to learn from, each
     ticket gets `default_fare`.
     """
     trip = _trip_inputs()

@@ -31,6 +31,6 @@ def fit_hashed(
     rows = examples.agg(F.sum("weight")).first()[0]
     if not rows:
         return None
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASHED_FEATURES)
     estimator.setParams(weightCol="weight", regParam=prior_rows / rows, standardization=False)
     return PipelineModel([hasher, estimator.fit(hasher.transform(examples))])

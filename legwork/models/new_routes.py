@@ -1,51 +1,51 @@
 """What a nonstop flight would earn in a market that today is served only by connections.
 
-A market's peers are the markets of about the same length, between airports of about the same sizes,
-and likewise domestic or not. The peers with a nonstop show what such a route reaches. The peers
-without one show how much connecting demand is usual, and so whether this market is a strong one.
+Markets are similar if they are of similar length, link airports of similar sizes, and are alike in
+being domestic or not. A gravity model, linear in the logarithms of these traits, is fitted twice.
+On the markets with a nonstop it tells what a similar route reaches. On those without one it tells
+how much connecting demand is usual, and so whether a market is a strong one of its kind.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from legwork.functions.measures import plausible_occupancy, pooled_rate, positive, total
+from legwork.functions.measures import OCCUPANCY_BOUNDS, clip, plausible_occupancy, positive, total
 from legwork.functions.routes import is_proper_route, route_ends
 from legwork.operators.airports import with_airport_details
-from legwork.operators.network import network_legs
+from legwork.operators.network import two_way_legs
 from legwork.operators.routes import ROUTE
 from legwork.sources.storage import checkpointed
 
-_PEER_KEYS = ["length_band", "smaller_end_band", "larger_end_band", "is_domestic"]
+_TRAITS = ["log_miles", "log_smaller_end", "log_larger_end", "is_domestic"]
 
-# A peer group's mean is drawn toward the network's as if it had this many more average members.
-_PRIOR_PEERS = 3
+# The ridge penalty weighs as much as this many markets, which steadies a fit to only a few.
+_PRIOR_MARKETS = 20
 
-# With this many tickets, half of a market's lead over its peers is believed.
+# With this many tickets, half of a market's lead over similar ones is believed.
 _PRIOR_TICKETS = 10
 
 
 def market_profiles(flown: DataFrame, sold: DataFrame, airports: DataFrame) -> DataFrame:
-    """Per market with revenue: its demand, its nonstop flying if any, and its peer group."""
+    """Per market with revenue and a known length: its demand, its nonstop flying and its traits."""
     first, second = route_ends()
     demand = checkpointed(
-        sold.where(is_proper_route() & (first != second))
-        .groupBy(ROUTE)
-        .agg(
+        sold.groupBy(ROUTE).agg(
             F.count("*").alias("tickets"),
             total(positive("passengers")).alias("passengers"),
             total("itinerary_revenue").alias("revenue"),
             (F.avg(positive("distance")) / 2).alias("miles"),
         )
+    ).where(is_proper_route() & (first != second))
+    links = flown.groupBy(ROUTE, "leg_dir").agg(
+        F.count("*").alias("legs"), F.avg(plausible_occupancy()).alias("load_factor")
     )
-    is_forward = F.col("origin") < F.col("dest")
-    flying = (
-        network_legs(flown)
-        .groupBy(ROUTE)
-        .agg(
-            F.least(F.count_if(is_forward), F.count_if(~is_forward)).alias("round_trips"),
-            F.avg(plausible_occupancy()).alias("load_factor"),
+    flying = checkpointed(
+        links.groupBy(ROUTE).agg(
+            two_way_legs().alias("round_trips"), F.avg("load_factor").alias("load_factor")
         )
     )
     # One row per proper code.
@@ -60,22 +60,22 @@ def market_profiles(flown: DataFrame, sold: DataFrame, airports: DataFrame) -> D
         sized = F.broadcast(sizes.toDF(f"code_{end}", f"size_{end}"))
         markets = markets.join(sized, code == F.col(f"code_{end}"))
     # An airport's size leaves out the market itself, whose demand is what is to be explained.
-    size_bands = [F.floor(F.log2(F.col(f"size_{end}") - F.col("tickets") + 1)) for end in "ab"]
+    log_sizes = [F.log1p(F.col(f"size_{end}") - F.col("tickets")) for end in "ab"]
     return markets.join(flying, ROUTE, "left").select(
         *demand.columns,
         "city_a",
         "city_b",
         "round_trips",
         "load_factor",
-        F.floor(F.log2(F.col("miles") + 1)).alias("length_band"),
-        F.least(*size_bands).alias("smaller_end_band"),
-        F.greatest(*size_bands).alias("larger_end_band"),
-        F.col("domestic").eqNullSafe(True).alias("is_domestic"),
+        F.log("miles").alias("log_miles"),
+        F.least(*log_sizes).alias("log_smaller_end"),
+        F.greatest(*log_sizes).alias("log_larger_end"),
+        F.col("domestic").eqNullSafe(True).cast("double").alias("is_domestic"),
     )
 
 
 def with_peer_figures(markets: DataFrame, known: DataFrame) -> DataFrame:
-    """Add to market profiles what is typical of their peers among the `known` profiles."""
+    """Add to market profiles what is typical of similar markets among the `known` profiles."""
     established, unserved = F.col("round_trips") > 0, F.isnull("round_trips")
     figures = {
         "peer_log_revenue": F.when(established, F.log("revenue")),
@@ -83,33 +83,26 @@ def with_peer_figures(markets: DataFrame, known: DataFrame) -> DataFrame:
         "peer_load_factor": F.when(established, F.col("load_factor")),
         "peer_log_connecting_revenue": F.when(unserved, F.log("revenue")),
     }
-    # The bands are logarithms, so the number of peer groups barely grows with the data.
-    groups = known.groupBy(*_PEER_KEYS).agg(
-        *(total(figure).alias(f"{name}_sum") for name, figure in figures.items()),
-        *(F.count(figure).alias(f"{name}_count") for name, figure in figures.items()),
-    )
-    means = F.struct(*(pooled_rate(f"{name}_sum", f"{name}_count").alias(name) for name in figures))
-
-    def typical(name: str) -> Column:
-        prior = F.col(f"network.{name}") * _PRIOR_PEERS
-        return (F.col(f"{name}_sum") + prior) / (F.col(f"{name}_count") + _PRIOR_PEERS)
-
-    return (
-        markets.join(F.broadcast(groups), _PEER_KEYS, "left")
-        .fillna(0, groups.columns)
-        .withColumn("network", groups.agg(means).scalar())
-        .select(
-            *markets.columns,
-            F.col("peer_log_revenue_count").alias("similar_routes"),
-            *(typical(name).alias(name) for name in figures),
-        )
-    )
+    examples = VectorAssembler(inputCols=_TRAITS, outputCol="features").transform(known)
+    counts = known.agg(*map(F.count, figures.values())).first()
+
+    def typical(figure: Column, count: int) -> Column:
+        if not count:
+            return F.lit(None).cast("double")
+        labelled = examples.withColumn("label", figure).where("label IS NOT NULL")
+        model = LinearRegression(solver="normal", regParam=_PRIOR_MARKETS / count).fit(labelled)
+        terms = (F.col(name) * float(weight) for name, weight in zip(_TRAITS, model.coefficients))
+        return sum(terms, F.lit(model.intercept))
+
+    return markets.withColumns(dict(zip(figures, map(typical, figures.values(), counts))))
 
 
-def forecast_new_routes(profiles: DataFrame, cost_per_mile: float, aircraft_cost: float) -> DataFrame:
+def forecast_new_routes(
+    profiles: DataFrame, cost_per_mile: float, aircraft_cost: float
+) -> DataFrame:
     """For each market without a nonstop: the revenue, occupancy, profit and payback of opening one.
 
-    The route flies as often as its peers. It earns their revenue, scaled by how its connecting
+    The route flies as often as similar ones. It earns their revenue, scaled by how its connecting
     demand compares, and at least what the market earns today. A route that would not make a profit
     has no payback.
     """
@@ -127,9 +120,8 @@ def forecast_new_routes(profiles: DataFrame, cost_per_mile: float, aircraft_cost
         "miles",
         F.col("passengers").alias("connecting_passengers"),
         F.col("revenue").alias("connecting_revenue"),
-        "similar_routes",
         round_trips.alias("forecast_round_trips"),
-        F.col("peer_load_factor").alias("forecast_load_factor"),
+        clip(F.col("peer_load_factor"), *OCCUPANCY_BOUNDS).alias("forecast_load_factor"),
         revenue.alias("forecast_revenue"),
         profit.alias("forecast_profit"),
         (quarters * round_trips).alias("round_trips_to_breakeven"),

@@ -35,7 +35,7 @@ def forecast_loads(
 ) -> DataFrame:
     """The `forecast_load` of each route for `days` days from `first_day`, learnt from earlier days.
 
-    `actual_load` is given for comparison where the day has one. A route's level is drawn toward that
+    `actual_load` is given for comparison where there is one. A route's level is drawn toward that
     of the network as if it had `prior_legs` more legs at that level.
     """
     loads = checkpointed(daily_loads(flown))

@@ -1,6 +1,6 @@
 """Segments of routes with similar volume, profit and punctuality.
 
-This is k-means as DataFrame aggregates, of which only the centres leave the cluster. MLlib's version
+This is k-means as DataFrame aggregates, of which only the centres are collected. MLlib's version
 draws its start by partition and may leave a segment empty; this one draws by route id, so the same
 routes give the same segments however they are stored, and it uses every segment it can.
 """
@@ -43,7 +43,7 @@ def segment_routes(
 
 
 def _spread_centres(points: DataFrame, count: int, seed: int) -> list[Point]:
-    """Up to `count` different points, each drawn in proportion to its squared distance (k-means++)."""
+    """Up to `count` different points, drawn in proportion to squared distance (k-means++)."""
     centres: list[Point] = []
     for turn in range(count):
         distance = _nearest(centres)["distance"] if centres else F.lit(1.0)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from legwork.functions.fields import MISSING_CODE
 from legwork.functions.measures import total
 from legwork.functions.routes import is_proper, is_proper_route, is_well_formed, route_ends
-from legwork.operators.checks import stack_tables
+from legwork.operators.shaping import stack_tables
 from legwork.operators.skew import first_per_group
 
 UNKNOWN_STATE = "unknown"
@@ -70,7 +70,8 @@ def state_pair_revenue(sold: DataFrame, airports: DataFrame) -> DataFrame:
     )
     for end in ("origin", "dest"):
         markets = markets.join(states.toDF(end, f"{end}_state"), end, "left")
-    pair, sums = ["origin_state", "dest_state"], ("ticket_count", "total_passengers", "total_revenue")
+    pair = ["origin_state", "dest_state"]
+    sums = ("ticket_count", "total_passengers", "total_revenue")
     placed = markets.fillna(UNKNOWN_STATE, pair)
     return placed.groupBy(*pair).agg(*(F.sum(name).alias(name) for name in sums))
 

@@ -9,7 +9,7 @@ from legwork.functions import fields
 from legwork.functions.measures import OCCUPANCY_BOUNDS
 from legwork.functions.routes import is_proper, is_well_formed
 from legwork.functions.times import in_quarter, utc_hour
-from legwork.operators.checks import stack_tables
+from legwork.operators.shaping import stack_tables
 from legwork.period import DEFAULT_QUARTER, Quarter
 
 

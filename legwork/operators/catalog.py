@@ -87,6 +87,7 @@ def type_fit(raw: DataFrame, types: Mapping[str, str]) -> DataFrame:
     reports = []
     for name, target in types.items():
         present, typed = F.count(fields.text(name)), F.count(_READERS[target](name))
-        reports.append(F.struct(F.lit(name), F.lit(target), F.count("*") - present, present - typed))
+        missing, unfit = F.count("*") - present, present - typed
+        reports.append(F.struct(F.lit(name), F.lit(target), missing, unfit))
     report_list = F.array(*reports).cast(f"array<struct<{_FIT_SCHEMA}>>")
     return raw.agg(report_list.alias("reports")).select(F.inline("reports"))

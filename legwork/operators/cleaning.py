@@ -2,7 +2,7 @@
 
 Cleaning works by column name. Every column is optional, and one without a rule of its own passes
 through with its missing-value markers turned to null. Only the period filters drop rows: cancelled
-legs, one-way tickets and repeats all stay. Everything here is row by row, so it also runs on streams.
+legs, one-way tickets and repeats all stay. It all works row by row, so it also runs on streams.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ TRIP_CODES = ("op_carrier", "origin", "dest")
 
 
 def normalize_headers(table: DataFrame, lower_case: bool = False) -> DataFrame:
-    """Strip the white space around column names. A repeated name is numbered from its second use."""
+    """Strip the white space around column names, and number a name from its second use."""
     uses: Counter[str] = Counter()
     names = []
     for header in table.columns:
@@ -47,7 +47,7 @@ def alias_column(table: DataFrame, alias: str, name: str) -> DataFrame:
 
 
 def standardize_columns(table: DataFrame) -> DataFrame:
-    """Give a raw table the names used everywhere else: lower case, and `dest` for the destination."""
+    """Give a raw table the names used everywhere else: lower case, and `dest` for `destination`."""
     return alias_column(normalize_headers(table, lower_case=True), "destination", "dest")
 
 

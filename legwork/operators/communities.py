@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from legwork.operators.network import both_ways, network_legs
+from legwork.operators.network import both_ways, flown_links
 from legwork.sources.storage import checkpointed
 
 
@@ -20,9 +20,8 @@ def airport_communities(flown: DataFrame, min_improvement: float = 0.01) -> Data
 
     Airports keep moving as long as a sweep raises the modularity by `min_improvement`.
     """
-    links = checkpointed(
-        both_ways(network_legs(flown)).groupBy("origin", "dest").agg(F.count("*").alias("legs"))
-    )
+    either_way = both_ways(flown_links(flown), "legs")
+    links = checkpointed(either_way.groupBy("origin", "dest").agg(F.sum("legs").alias("legs")))
     members = links.groupBy(F.col("origin").alias("airport_code")).agg(
         F.sum("legs").alias("leg_ends")
     )

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.functions import fields
-from legwork.functions.csv_text import split_fields, split_records, unquote
+from legwork.functions.csv_text import split_fields, split_records
 from legwork.functions.routes import on_time
 from legwork.functions.times import in_quarter
 from legwork.operators.cleaning import clean_flights, clean_tickets
+from legwork.operators.shaping import computed_once
 from legwork.operators.skew import join_per_key
 from legwork.period import DEFAULT_QUARTER, Quarter
 from legwork.sources.storage import checkpointed
@@ -112,10 +113,10 @@ def delivered_tickets(files: DataFrame, quarter: Quarter = DEFAULT_QUARTER) -> D
 
 def _with_header(files: DataFrame) -> DataFrame:
     """Add the stripped names of the `header`, null for an empty file, and the records' `body`."""
-    names = F.transform(split_fields(F.get("records", 0)), lambda name: fields.strip(unquote(name)))
+    names = F.transform(split_fields(F.get("records", 0)), fields.strip)
     body = F.slice("records", 2, F.size("records"))
-    files = _computed_once(files, records=split_records("csv_text"))
-    return _computed_once(files, header=names).withColumn("body", body)
+    files = computed_once(files, records=split_records("csv_text"))
+    return computed_once(files, header=names).withColumn("body", body)
 
 
 def _accepted_records(opened: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ def _accepted_records(opened: DataFrame) -> DataFrame:
         "*", F.posexplode("body").alias("index", "record")
     )
     numbered = records.withColumn("record_no", F.col("index") + 1)
-    return _computed_once(numbered, cells=split_fields(F.col("record")))
+    return computed_once(numbered, cells=split_fields(F.col("record")))
 
 
 def _read_columns(files: DataFrame, if_absent: Mapping[str, str | None]) -> DataFrame:
@@ -137,20 +138,11 @@ def _read_columns(files: DataFrame, if_absent: Mapping[str, str | None]) -> Data
     fitting = records.where(F.size("cells") <= F.size("header"))
     values = {
         name: F.when(F.isnull(f"{name}_at"), F.lit(default)).otherwise(
-            unquote(F.try_element_at("cells", f"{name}_at"))
+            F.try_element_at("cells", f"{name}_at")
         )
         for name, default in if_absent.items()
     }
-    return _computed_once(fitting, **values).select("file_id", "header", *if_absent)
-
-
-def _computed_once(table: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns through a one-row generator, which later filters cannot be pushed past.
-
-    After a plain projection, Spark would repeat the parsing in every filter that uses its result.
-    """
-    row = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return table.select("*", F.inline(F.array(row)))
+    return computed_once(fitting, **values).select("file_id", "header", *if_absent)
 
 
 def _position(column: str) -> Column:

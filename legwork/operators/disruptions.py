@@ -39,5 +39,8 @@ def episodes(disrupted: DataFrame, max_gap: int = EPISODE_GAP_MINUTES) -> DataFr
     return (
         join_per_key(disrupted, minutes, ["origin", "minute"], "legs")
         .groupBy("origin", "first_minute")
-        .agg(F.max("minute").alias("last_minute"), F.count_distinct("leg_id").alias("disrupted_legs"))
+        .agg(
+            F.max("minute").alias("last_minute"),
+            F.count_distinct("leg_id").alias("disrupted_legs"),
+        )
     )

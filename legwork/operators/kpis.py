@@ -75,11 +75,12 @@ def on_time_sweep(flown: DataFrame, thresholds: Sequence[int] = (0, 15, 30, 60))
 
 
 def rolling_punctuality(flown: DataFrame, days: int = 7) -> DataFrame:
-    """Per route and day flown: the legs and the on-time arrival rate of the trailing `days` days."""
+    """Per route and day flown: the legs and on-time arrival rate of the trailing `days` days."""
     daily = flown.groupBy(ROUTE, flight_day().alias("flight_day")).agg(
         F.count("*").alias("flown_legs"), F.count_if("on_time_arr").alias("on_time_legs")
     )
-    trailing = Window.partitionBy(ROUTE).orderBy(F.unix_date("flight_day")).rangeBetween(1 - days, 0)
+    by_day = Window.partitionBy(ROUTE).orderBy(F.unix_date("flight_day"))
+    trailing = by_day.rangeBetween(1 - days, 0)
     legs = F.sum("flown_legs").over(trailing)
     return daily.select(
         ROUTE,
@@ -91,7 +92,7 @@ def rolling_punctuality(flown: DataFrame, days: int = 7) -> DataFrame:
 
 
 def delay_causes(flown: DataFrame) -> DataFrame:
-    """Per route and reported cause: the legs it delayed, its minutes, and its share of all minutes."""
+    """Per route and reported cause: the legs it delayed, its minutes, and their share of all."""
     per_cause = [
         F.struct(
             F.lit(cause).alias("cause"),
@@ -129,7 +130,7 @@ def route_coverage(legs: DataFrame, sold: DataFrame) -> DataFrame:
 
 
 def monthly_ranks(flown: DataFrame) -> DataFrame:
-    """Each route's rank by completed round trips in each month, and its change from the month before.
+    """Each route's monthly rank by completed round trips, and its change from the month before.
 
     Ranks are worked out on the distinct trip counts, of which n legs allow at most sqrt(2n), so no
     task has to sort all the routes of a month.
@@ -210,7 +211,7 @@ def compare_flying(flown: DataFrame) -> DataFrame:
     sides = ("before", "after")
     directions = flown.groupBy(ROUTE, "leg_dir").agg(
         *(F.count_if(side).alias(f"legs_{side}") for side in sides),
-        *(F.count_if(F.col(side) & F.col("on_time_arr")).alias(f"on_time_{side}") for side in sides),
+        *(F.expr(f"count_if({side} AND on_time_arr) AS on_time_{side}") for side in sides),
     )
 
     def trips(side: str) -> Column:

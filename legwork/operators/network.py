@@ -2,7 +2,7 @@
 
 Legs are read once and reduced to links between proper codes. An airport has fewer than 26^3 of
 those however busy it is, which bounds every group and list below. The iterative algorithms keep
-their state in tables, cut its lineage with a checkpoint every few steps, and run until they converge.
+their state in tables, checkpoint it every few steps, and run until they converge.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.functions.fields import MISSING_CODE
-from legwork.functions.routes import is_proper, is_proper_route, route_ends
+from legwork.functions.routes import is_proper, is_proper_route, round_trip_id, route_ends
 from legwork.operators.ordered import interpolated_quantiles
 from legwork.operators.routes import ROUTE
 from legwork.sources.storage import checkpointed
@@ -23,14 +23,21 @@ _WALK_STEPS_PER_CHECKPOINT = 12
 _PATH_STEPS_PER_CHECKPOINT = 6
 
 
-def network_legs(flown: DataFrame) -> DataFrame:
-    """The flown legs between two different proper codes."""
-    return flown.where(is_proper("origin") & is_proper("dest") & (F.col("origin") != F.col("dest")))
+def between_airports(trips: DataFrame) -> DataFrame:
+    """The legs, tickets or links between two different proper codes."""
+    return trips.where(is_proper("origin") & is_proper("dest") & (F.col("origin") != F.col("dest")))
 
 
-def flown_links(flown: DataFrame) -> DataFrame:
-    """One row per ordered pair of airports that is flown, with its `legs`."""
-    return network_legs(flown).groupBy("origin", "dest").agg(F.count("*").alias("legs"))
+def flown_links(flown: DataFrame, *by: str) -> DataFrame:
+    """One stored row per ordered pair of airports in the network, with its `legs`."""
+    # The codes are tested after the checkpoint, once per link and not once per leg.
+    counts = flown.groupBy(*by, "origin", "dest").agg(F.count("*").alias("legs"))
+    return between_airports(checkpointed(counts))
+
+
+def two_way_legs() -> Column:
+    """An aggregate over a route's links: the `legs` of its thinner direction, 0 if it has one."""
+    return F.when(F.count("*") > 1, F.min("legs")).otherwise(0)
 
 
 def both_ways(links: DataFrame, *kept: str) -> DataFrame:
@@ -49,7 +56,7 @@ def airport_importance(
     is its share of all their visits. The state holds the `visits` counted so far and the travellers
     still `pending`, and the largest pending amount bounds the relative error of every airport.
     """
-    links = checkpointed(flown_links(flown))
+    links = flown_links(flown)
     outbound = F.sum("legs").over(Window.partitionBy("origin"))
     moves = checkpointed(
         _with_stays(links, legs=0)
@@ -77,13 +84,12 @@ def airport_importance(
 def hub_distances(flown: DataFrame) -> DataFrame:
     """The fewest legs and the fewest miles from the busiest origin to every airport.
 
-    A link is as long as the median positive distance of its legs. Both measures are relaxed together
+    A link's length is the median positive distance of its legs. Both measures are relaxed together
     in Bellman-Ford steps, and are null for an airport that cannot be reached.
     """
-    measured = network_legs(flown).where("distance > 0")
-    links = checkpointed(
-        interpolated_quantiles(measured, ["origin", "dest"], "distance", {"miles": 0.5})
-    )
+    measured = flown.where("distance > 0")
+    medians = interpolated_quantiles(measured, ["origin", "dest"], "distance", {"miles": 0.5})
+    links = between_airports(checkpointed(medians))
     hub = (
         links.groupBy(F.col("origin").alias("airport_code"))
         .agg(F.sum("row_count").alias("legs"))
@@ -119,7 +125,7 @@ def carrier_components(flown: DataFrame) -> DataFrame:
     and Beyond", 2014) turn each component into a star around its smallest code. Even a long chain
     of airports takes only a logarithmic number of them.
     """
-    links = network_legs(flown).where(F.col("op_carrier") != MISSING_CODE)
+    links = flown_links(flown, "op_carrier").where(F.col("op_carrier") != MISSING_CODE)
     graph = checkpointed(_neighbours(both_ways(links, "op_carrier")))
     own, smallest = F.col("airport_code"), F.least("airport_code", F.array_min("neighbours"))
 
@@ -142,27 +148,20 @@ def carrier_components(flown: DataFrame) -> DataFrame:
 
 def unserved_markets(flown: DataFrame, revenue: DataFrame) -> DataFrame:
     """The routes that sell tickets but have no nonstop flight, with their one-stop connections."""
-    service = checkpointed(route_service(flown))
+    routes = flown_links(flown).groupBy(round_trip_id().alias(ROUTE))
+    service = checkpointed(routes.agg(two_way_legs().alias("strength")))
+    markets = checkpointed(revenue.join(service, ROUTE, "left_anti"))
     first, second = route_ends()
-    markets = revenue.where(is_proper_route() & (first != second)).join(service, ROUTE, "left_anti")
-    return with_connections(markets, service)
-
-
-def route_service(flown: DataFrame) -> DataFrame:
-    """Per route of the network: its `strength`, the legs of its thinner direction, possibly 0."""
-    is_forward = F.col("origin") < F.col("dest")
-    strength = F.least(F.count_if(is_forward), F.count_if(~is_forward))
-    return network_legs(flown).groupBy(ROUTE).agg(strength.alias("strength"))
+    return _with_connections(markets.where(is_proper_route() & (first != second)), service)
 
 
-def with_connections(markets: DataFrame, service: DataFrame) -> DataFrame:
+def _with_connections(markets: DataFrame, service: DataFrame) -> DataFrame:
     """Add to proper routes the number of one-stop connections, and the strongest of them.
 
     A connection is an airport with service to and from both ends, and is as strong as the weaker
     of its two routes. Each market is tried only against the partners of its end with fewer of
     them, so a hub's partners are never paired with each other.
     """
-    markets = checkpointed(markets)
     first, second = route_ends()
     two_way = service.where("strength > 0").withColumns({"origin": first, "dest": second})
     partners = both_ways(two_way, "strength")
@@ -199,7 +198,7 @@ def _neighbours(links: DataFrame) -> DataFrame:
 
 
 def _with_stays(links: DataFrame, **stay_values: float) -> DataFrame:
-    """The links, and one from every airport to itself on which its own state reaches the next step."""
+    """The links, and one from every airport to itself that takes its state to the next step."""
     airports = links.select(F.explode(F.array("origin", "dest")).alias("origin")).distinct()
     values = {name: F.lit(value) for name, value in stay_values.items()}
     return links.unionByName(airports.withColumns({"dest": F.col("origin"), **values}))
@@ -212,9 +211,8 @@ def _own(name: str) -> str:
 
 def _step(state: DataFrame, moves: DataFrame, aggregates: Sequence[str]) -> DataFrame:
     """Send each airport's state along its moves, and aggregate what arrives at each airport."""
-    sent = state.withColumnRenamed("airport_code", "origin").join(moves, "origin")
-    arrived = sent.groupBy("dest").agg(*map(F.expr, aggregates))
-    return arrived.withColumnRenamed("dest", "airport_code")
+    sent = state.join(moves, F.expr("airport_code = origin"))
+    return sent.groupBy(F.expr("dest AS airport_code")).agg(*map(F.expr, aggregates))
 
 
 def _walk(state: DataFrame, moves: DataFrame, extrapolate: bool) -> DataFrame:
@@ -224,33 +222,33 @@ def _walk(state: DataFrame, moves: DataFrame, extrapolate: bool) -> DataFrame:
     1. Taking the mix that leaves the least pending (reduced-rank extrapolation) needs about a third
     of the steps of always taking the last.
     """
-    waves = ["pending"]
-    for leg in range(_WALK_STEPS_PER_CHECKPOINT):
-        kept = [f"{_own(name)} AS {name}" for name in ("visits", *waves)]
-        state = _step(state, moves, [*kept, f"sum({waves[-1]} * chance) AS wave_{leg}"])
-        waves.append(f"wave_{leg}")
-    state = checkpointed(state)
+    # The trail lists the visits so far, and then the travellers pending after each leg.
+    trails = state.select("airport_code", F.array("visits", "pending").alias("trail"))
+    extended = f"array_append({_own('trail')}, sum(element_at(trail, -1) * chance)) AS trail"
+    for _ in range(_WALK_STEPS_PER_CHECKPOINT):
+        trails = _step(trails, moves, [extended])
+    trails = checkpointed(trails)
 
-    mix = _least_pending_mix(state, waves) if extrapolate else np.eye(len(waves))[-1]
+    waves = [f"trail[{leg + 1}]" for leg in range(_WALK_STEPS_PER_CHECKPOINT + 1)]
+    mix = _least_pending_mix(trails, waves) if extrapolate else np.eye(len(waves))[-1]
 
     def weighted(weights: np.ndarray) -> str:
-        return " + ".join(f"{name} * {weight:.17e}D" for name, weight in zip(waves, weights))
+        return " + ".join(f"{wave} * {weight:.17e}D" for wave, weight in zip(waves, weights))
 
     # A wave counts as visits in all the states that come after it.
-    return state.selectExpr(
+    return trails.selectExpr(
         "airport_code",
-        f"visits + {weighted(1 - mix.cumsum())} AS visits",
+        f"trail[0] + {weighted(1 - mix.cumsum())} AS visits",
         f"{weighted(mix)} AS pending",
     )
 
 
-def _least_pending_mix(state: DataFrame, waves: Sequence[str]) -> np.ndarray:
+def _least_pending_mix(trails: DataFrame, waves: Sequence[str]) -> np.ndarray:
     """The weights, adding up to 1, whose mix of the waves has the smallest sum of squares."""
-    all_waves = F.array(*waves)
     products = (
-        state.select(all_waves.alias("waves"), F.posexplode(all_waves).alias("wave", "amount"))
+        trails.selectExpr("trail", f"posexplode(array({', '.join(waves)})) AS (wave, amount)")
         .groupBy("wave")
-        .agg(*(F.expr(f"sum(amount * waves[{other}])") for other in range(len(waves))))
+        .agg(*(F.expr(f"sum(amount * {other})") for other in waves))
     )
     gram = np.zeros((len(waves), len(waves)))
     for wave, *sums in products.collect():

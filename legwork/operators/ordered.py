@@ -63,7 +63,7 @@ def weighted_quantile(share: float) -> Column:
 def interpolated_quantiles(
     table: DataFrame, groups: Sequence[str], value: str, shares: Mapping[str, float]
 ) -> DataFrame:
-    """Per group: its `row_count` and one exact quantile of its non-null values per entry of `shares`.
+    """Per group: its `row_count`, and the exact quantiles that `shares` names. Nulls are skipped.
 
     The quantile p of n sorted values lies at position p(n - 1), between two values if need be.
     """

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from legwork.functions.fields import MISSING_CODE
 from legwork.operators.routes import ROUTE, route_summary
+from legwork.operators.shaping import before_expansion
 from legwork.operators.skew import join_per_key, top_per_group
 from legwork.sources.storage import checkpointed
 
@@ -35,7 +36,7 @@ def busiest_routes(volume: DataFrame, limit: int = RANKING_LENGTH) -> DataFrame:
 
 def best_first(score: str = "score") -> list[Column]:
     """The order of routes by a computed score."""
-    return [F.round(score, TIE_DECIMALS).desc(), F.asc(ROUTE)]
+    return [F.rint(F.col(score) * 10**TIE_DECIMALS).desc(), F.asc(ROUTE)]
 
 
 def measure_moments(table: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -152,7 +153,7 @@ def weight_sensitivity(
     weights = (first, second, steps - first - second)
     score = sum(weight / steps * F.col(f"{name}_z") for name, weight in zip(measures, weights))
     scenarios = (
-        standardize(summary, measures)
+        before_expansion(standardize(summary, measures), ROUTE)
         .withColumn("first_weight", F.explode(F.sequence(F.lit(0), F.lit(steps))))
         .withColumn("second_weight", F.explode(F.sequence(F.lit(0), steps - first)))
         .select(first, second, ROUTE, score.alias("score"))
@@ -163,8 +164,3 @@ def weight_sensitivity(
         F.count_if(F.col("position") == 1).alias("times_first"),
         F.min("position").alias("best_position"),
     )
-
-
-def preview(table: DataFrame, limit: int = 5) -> DataFrame:
-    """The first rows in the order of all columns, so the same ones however the table is stored."""
-    return table.orderBy(*range(1, len(table.columns) + 1)).limit(limit)

@@ -19,7 +19,7 @@ PRECEDENCE = ("revised_at", "revision_id")
 
 
 def winning_revisions(revisions: DataFrame) -> DataFrame:
-    """The one revision per leg that counts, whatever the order of arrival. Also runs on a stream."""
+    """The one revision per leg that counts, whatever the order of arrival. Also runs on streams."""
     details = [name for name in revisions.columns if name != "leg_id"]
     winner = F.max_by(F.struct(*details), F.struct(*PRECEDENCE))
     return (

@@ -14,6 +14,7 @@ from legwork.functions.fields import MISSING_CODE, code
 from legwork.functions.routes import is_proper, round_trip_id
 from legwork.functions.times import MINUTES_PER_DAY, departure_minute, minute_as_timestamp
 from legwork.operators.routes import ROUTE
+from legwork.operators.shaping import computed_once
 from legwork.operators.skew import first_per_group
 
 LEG_DETAILS = (
@@ -23,9 +24,14 @@ LEG_DETAILS = (
 
 def timed_legs(flown: DataFrame) -> DataFrame:
     """The legs with a known aircraft, departure `minute` and airports, without double filings."""
-    known = flown.select(
-        code("tail_num").alias("tail_num"), departure_minute().alias("minute"), *LEG_DETAILS
-    ).where(
+    tested = computed_once(
+        flown,
+        tail_num=code("tail_num"),
+        minute=departure_minute(),
+        origin=F.col("origin"),
+        dest=F.col("dest"),
+    )
+    known = tested.select("tail_num", "minute", *LEG_DETAILS).where(
         (F.col("tail_num") != MISSING_CODE)
         & F.isnotnull("minute")
         & is_proper("origin")
@@ -35,7 +41,7 @@ def timed_legs(flown: DataFrame) -> DataFrame:
 
 
 def rotations(timed: DataFrame) -> DataFrame:
-    """Number each aircraft's legs, with the planned time on the ground and any break in the chain."""
+    """Number each aircraft's legs, with the planned ground time and any break in the chain."""
     since_previous = F.col("minute") - _previous("minute")
     return timed.select(
         "tail_num",
@@ -133,26 +139,29 @@ def hub_connections(
         .agg(F.count("*").alias("legs"))
     )
 
-    # A layover that starts in one slot ends in the next at the latest, so a slot lists both.
-    own_slot = F.floor(F.col("minute") / slot_minutes)
-    departures = legs.select(
+    departures = legs.groupBy(
         F.col("origin").alias("airport_code"),
         "op_carrier",
-        F.explode(F.array(own_slot - 1, own_slot)).alias("slot"),
         F.col("dest").alias("other_end"),
         "minute",
+    ).count()
+    to_anywhere = departures.groupBy("airport_code", "op_carrier", "minute").agg(
+        F.sum("count").alias("count")
     )
 
-    def timetable(keys: list[str], name: str) -> DataFrame:
-        per_minute = departures.groupBy(*keys, "minute").count()
-        return per_minute.groupBy(*keys).agg(F.collect_list(F.struct("minute", "count")).alias(name))
+    def timetable(per_minute: DataFrame, name: str) -> DataFrame:
+        # A layover that starts in one slot ends in the next at the latest, so a slot lists both.
+        own_slot = F.floor(F.col("minute") / slot_minutes)
+        listed = per_minute.withColumn("slot", F.explode(F.array(own_slot - 1, own_slot)))
+        entries = F.collect_list(F.struct("minute", "count")).alias(name)
+        return listed.groupBy(*listed.drop("minute", "count").columns).agg(entries)
 
     def reachable_until(limit: str) -> Column:
         return _departures_until("onward", limit) - _departures_until("homeward", limit)
 
     return (
-        arrivals.join(timetable(slot, "onward"), slot)
-        .join(timetable([*slot, "other_end"], "homeward"), [*slot, "other_end"], "left")
+        arrivals.join(timetable(to_anywhere, "onward"), slot)
+        .join(timetable(departures, "homeward"), [*slot, "other_end"], "left")
         .withColumns({"options": reachable_until("latest"), "risky": reachable_until("last_risky")})
         .groupBy("airport_code", "op_carrier")
         .agg(

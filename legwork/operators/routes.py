@@ -106,25 +106,29 @@ def with_operating_margin(summary: DataFrame) -> DataFrame:
     return summary.withColumn("operating_margin", F.try_divide("operating_profit", "total_revenue"))
 
 
-def route_totals(flown: DataFrame, sold: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """The sums behind the route summary, added to `earlier` totals if there are any.
+def route_totals(flown: DataFrame, sold: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The sums behind the route summary, in a form that later rows can be added to.
 
     There is one row per route and direction for the legs, and one per route, with a null direction,
     for the tickets. It takes a single aggregation, so both inputs may be streams.
     """
     legs = flown.select(
+        *by,
         ROUTE,
         "leg_dir",
         F.lit(1).alias("legs"),
         F.col("on_time_arr").cast("int").alias("on_time_legs"),
         _miles(flown).alias("miles"),
     )
-    tickets = sold.select(ROUTE, F.col("itinerary_revenue").alias("total_revenue"))
-    entries = legs.unionByName(tickets, allowMissingColumns=True)
-    if earlier is not None:
-        entries = entries.unionByName(earlier)
+    tickets = sold.select(*by, ROUTE, F.col("itinerary_revenue").alias("total_revenue"))
+    return add_totals(legs, tickets, by)
+
+
+def add_totals(first: DataFrame, second: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The sum of two tables of `route_totals`."""
+    entries = first.unionByName(second, allowMissingColumns=True)
     sums = [total(name).alias(name) for name in ("legs", "on_time_legs", "miles", "total_revenue")]
-    return entries.groupBy(ROUTE, "leg_dir").agg(*sums)
+    return entries.groupBy(*by, ROUTE, "leg_dir").agg(*sums)
 
 
 def summarize_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:

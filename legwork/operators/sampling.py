@@ -10,6 +10,7 @@ from legwork.functions.measures import total
 from legwork.operators.ordered import running_sum
 from legwork.operators.ranking import recommend_per_group
 from legwork.operators.routes import ROUTE, route_volume, summarize_routes
+from legwork.operators.shaping import before_expansion
 from legwork.operators.skew import repeat_rows
 from legwork.sources.storage import checkpointed
 
@@ -20,7 +21,7 @@ _OBSERVED = 0
 def stratified_sample(
     table: DataFrame, stratum: str = ROUTE, one_in: int = 10, seed: int = 0
 ) -> DataFrame:
-    """One in `one_in` rows of each stratum, rounded up, each with the `sample_weight` it stands for.
+    """One in `one_in` rows of each stratum, rounded up, each with its `sample_weight`.
 
     The distinct rows of a stratum are put in random order, their copies side by side, and evenly
     spaced rows are drawn from a random start. Every row has exactly the same chance.
@@ -102,10 +103,8 @@ def _resampled(groups: DataFrame, resamples: int, seed: int) -> DataFrame:
     identity = [name for name in groups.columns if name != "count"]
     count = F.col("count")
     is_large = count >= LARGE_POISSON_MEAN
-    # Adaptive execution would size these tasks by their small input, not by what they expand to.
-    tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     draws = (
-        groups.repartitionByRange(tasks, *identity)
+        before_expansion(groups, *identity)
         .withColumn("row", F.explode(F.sequence(F.lit(1), F.when(is_large, 1).otherwise(count))))
         .withColumn("row_hash", F.xxhash64(*identity, "row"))
         .withColumn("resample", F.explode(F.sequence(F.lit(_OBSERVED), F.lit(resamples))))

@@ -31,7 +31,7 @@ def delay_quantiles(flown: DataFrame, rank_error: float = 0.001) -> DataFrame:
 
 
 def monthly_fleet_sketches(flown: DataFrame) -> DataFrame:
-    """Per airport and month: its departures, and a mergeable sketch of the aircraft that flew them."""
+    """Per airport and month: its departures, and a mergeable sketch of their aircraft."""
     return (
         flown.withColumn("aircraft", code("tail_num"))
         .where(is_proper("origin") & (F.col("aircraft") != MISSING_CODE))
@@ -44,7 +44,7 @@ def monthly_fleet_sketches(flown: DataFrame) -> DataFrame:
 
 
 def fleet_estimates(sketches: DataFrame) -> DataFrame:
-    """The distinct aircraft per airport in each month and quarter, from the monthly sketches alone."""
+    """The distinct aircraft per airport in each month and quarter, from the sketches alone."""
     year = F.year("month_start")
     periods = F.array(
         F.format_string("%04d-%02d", year, F.month("month_start")),

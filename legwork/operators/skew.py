@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from legwork.functions.fields import quoted
 from legwork.sources.storage import checkpointed
 
+# The largest table of per-key figures that is broadcast.
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_TASK = 100_000
 
@@ -20,24 +23,26 @@ MAX_HOT_KEYS = 10_000
 def join_per_key(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], key_rows: str, how: str = "inner"
 ) -> DataFrame:
-    """Give each row the figures of its key, salting the keys that have many rows.
+    """Give each row the figures of its key, without bringing the rows of a hot key together.
 
     `per_key` has one row per key, and its column `key_rows` says about how many rows that key has.
-    Null keys equal each other. `how` is inner or left. The rows of a hot key are salted by the
-    partition they come from, which also separates exact copies, and meet a copy of its figures.
+    Null keys equal each other. `how` is inner or left.
+
+    The figures are measured, and broadcast if they are small. Otherwise the rows of a hot key are
+    salted by the partition they come from, which also separates exact copies, and each salt meets a
+    copy of the figures.
     """
     key = F.struct(*map(quoted, keys)).alias("_key")
-    salts = F.greatest(F.ceil(F.col(key_rows) / ROWS_PER_TASK), F.lit(1))
-    figures = checkpointed(per_key.select("*", key, salts.alias("_salts")).drop(*keys))
+    keyed, figures = rows.select("*", key), checkpointed(per_key.select("*", key).drop(*keys))
+    if _size_in_bytes(figures) <= MAX_BROADCAST_BYTES:
+        return keyed.join(F.broadcast(figures), "_key", how).drop("_key")
 
-    hot = figures.where("_salts > 1").select("_key", "_salts")
+    salts = F.greatest(F.ceil(F.col(key_rows) / ROWS_PER_TASK), F.lit(1))
+    hot = figures.select("_key", salts.alias("_salts")).where("_salts > 1")
     hottest = hot.orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)
-    salted = (
-        rows.select("*", key)
-        .join(F.broadcast(hottest), "_key", "left")
-        .withColumn("_salt", F.coalesce(F.spark_partition_id() % F.col("_salts"), F.lit(0)))
-    )
-    copies = figures.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    salt = F.coalesce(F.spark_partition_id() % F.col("_salts"), F.lit(0))
+    salted = keyed.join(F.broadcast(hottest), "_key", "left").withColumn("_salt", salt)
+    copies = figures.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, ["_key", "_salt"], how).drop("_key", "_salt", "_salts")
 
 
@@ -71,3 +76,9 @@ def first_per_group(
 ) -> DataFrame:
     """The first row of each group."""
     return top_per_group(table, groups, order, 1).drop("position")
+
+
+def _size_in_bytes(table: DataFrame) -> int:
+    """A table's size as JSON, which is close to what its rows take in memory."""
+    row = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    return table.agg(F.sum(F.octet_length(row))).first()[0] or 0

@@ -28,7 +28,7 @@ HOLDOUT_ONE_IN = 5
 def late_arrival_model(
     spark: SparkSession, data_dir: str, quarter: Quarter = DEFAULT_QUARTER
 ) -> DataFrame:
-    """Each leg of the quarter's last month with its risk of being late, learnt from the other two."""
+    """Each leg of the quarter's last month with its risk of being late, learnt from the others."""
     flown = Inputs(spark, data_dir, quarter).flown()
     in_last_month = F.month("fl_date") == 3 * quarter.number
     scored = late_arrival_risk(flown.where(~in_last_month), flown.where(in_last_month))
@@ -62,7 +62,7 @@ def route_segments(
 def load_factor_forecast(
     spark: SparkSession, data_dir: str, quarter: Quarter = DEFAULT_QUARTER
 ) -> DataFrame:
-    """Each route's daily occupancy in the quarter's last two weeks, forecast from the weeks before."""
+    """Each route's daily occupancy in the quarter's last two weeks, forecast from earlier weeks."""
     first_day = quarter.end - timedelta(days=FORECAST_DAYS)
     return forecast_loads(Inputs(spark, data_dir, quarter).flown(), first_day, FORECAST_DAYS)
 

@@ -13,8 +13,8 @@ from legwork.jobs.publishing import store_typed_tables
 from legwork.jobs.quarantine import load_flight_deliveries
 from legwork.operators import cleaning, deliveries
 from legwork.operators.features import round_trip_tickets
-from legwork.operators.ranking import preview
 from legwork.operators.routes import route_sales
+from legwork.operators.shaping import preview
 from legwork.period import DEFAULT_QUARTER, Quarter
 from legwork.plans.inputs import Inputs, publish
 from legwork.sources.storage import new_workspace
@@ -76,7 +76,7 @@ def table_preview(
 
 
 def schema_catalog_cast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the raw tables with the catalog's types; gives each column's missing and unfit values."""
+    """Store the raw tables with the catalog's types; counts missing and unfit values per column."""
     tables = {name: read_raw(spark, data_dir, name) for name in INPUTS}
     catalog_path = raw_path(data_dir, "schema_catalog")
     return store_typed_tables(spark, tables, catalog_path, new_workspace(spark, "typed"))
@@ -103,7 +103,9 @@ def csv_ticket_revenue(
     return route_sales(round_trip_tickets(tickets))
 
 
-def _ingest_through_csv(spark: SparkSession, data_dir: str, name: str, quarter: Quarter) -> DataFrame:
+def _ingest_through_csv(
+    spark: SparkSession, data_dir: str, name: str, quarter: Quarter
+) -> DataFrame:
     layout = Layout(new_workspace(spark, "ingest"))
     export_input(spark, data_dir, layout, name)
     return ingest(spark, layout, name, quarter)

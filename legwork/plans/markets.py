@@ -36,7 +36,7 @@ def stratified_ticket_sample(
 def unserved_market_connections(
     spark: SparkSession, data_dir: str, quarter: Quarter = DEFAULT_QUARTER
 ) -> DataFrame:
-    """The markets that sell tickets without a nonstop flight, and their best one-stop connection."""
+    """The markets that sell tickets without a nonstop flight, and their best connection."""
     data = Inputs(spark, data_dir, quarter)
     return network.unserved_markets(data.flown(), route_revenue(data.sold()))
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from legwork.functions.times import flight_day
 from legwork.jobs.quarantine import quarantine_flights
 from legwork.operators import airports, audits, checks, fares, repairs
-from legwork.operators.checks import stack_tables
 from legwork.operators.cleaning import filter_quarter
+from legwork.operators.shaping import stack_tables
 from legwork.period import DEFAULT_QUARTER, Quarter
 from legwork.plans.inputs import Inputs, publish
 from legwork.sources.storage import new_workspace
@@ -57,7 +57,7 @@ def duplicate_leg_keys(
 
 
 def endpoint_code_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The badly written airport codes in raw flights and tickets, and whether cleaning repairs them."""
+    """The badly written airport codes in raw flights and tickets, and whether cleaning helps."""
     raw = {name: read_raw(spark, data_dir, name) for name in ("flights", "tickets")}
     return stack_tables({name: audits.badly_written_endpoints(rows) for name, rows in raw.items()})
 

@@ -1,6 +1,6 @@
 """Stored tables brought up to date, by batch or by stream.
 
-Each report here starts its job on a new folder, feeds it all the data, and returns the stored result.
+Each report here starts its job on a new folder, feeds it all the data, and returns what it stored.
 To keep a table current over time, use the job itself with a folder of your own.
 """
 
@@ -42,7 +42,7 @@ def incremental_route_summary(
 def flight_revision_merge(
     spark: SparkSession, data_dir: str, quarter: Quarter = DEFAULT_QUARTER
 ) -> DataFrame:
-    """The quarter's cleaned legs after the carriers' revisions are merged into the stored flights."""
+    """The quarter's cleaned legs, once the carriers' revisions are merged into stored flights."""
     data = Inputs(spark, data_dir)
     flights = RevisedFlights(spark, new_workspace(spark, "revised"))
     flights.create(data.raw("flights"))

@@ -16,7 +16,7 @@ _SQL_DEFAULTS = {
 
 
 def start_session() -> SparkSession:
-    """The session that the cluster's configuration describes, with defaults that suit these jobs."""
+    """The session that the cluster's configuration describes, with defaults for these jobs."""
     context = SparkContext.getOrCreate(SparkConf().setIfMissing("spark.app.name", "legwork"))
     configured = context.getConf()
     unset = {name: value for name, value in _SQL_DEFAULTS.items() if not configured.contains(name)}

@@ -61,7 +61,7 @@ def spread(scanned: DataFrame) -> DataFrame:
 
 
 def write_table(table: DataFrame, path: str) -> None:
-    """Store a table as a folder of Parquet or CSV files, by its suffix, replacing an earlier one."""
+    """Store a table as a folder of Parquet or CSV files, by suffix, replacing an earlier one."""
     if is_parquet(path):
         table.write.mode("overwrite").parquet(path)
         return

@@ -106,7 +106,7 @@ class KeyedTable:
             return full
         upserts = reduce(
             DataFrame.unionByName,
-            (self._upserts.read(number).withColumn("_version", F.lit(number)) for number in pending),
+            (self._upserts.read(n).withColumn("_version", F.lit(n)) for n in pending),
         )
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
         newest = upserts.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")

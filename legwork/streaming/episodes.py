@@ -48,7 +48,7 @@ class DisruptionEpisodes(AggregateJob):
         self._episodes.upsert(episodes(news) if is_first else self._revised(news), batch_id)
 
     def _revised(self, news: DataFrame) -> DataFrame:
-        """All episodes of the origins with new disruptions. Broadcasts are one row per proper code."""
+        """All episodes of the origins with new disruptions. Broadcasts hold one row per origin."""
         touched = _stretches(news.select("origin", "minute"))
         stored = self._episodes.read()
         within_reach = (F.col("last_minute") >= F.col("since") - EPISODE_GAP_MINUTES) & (

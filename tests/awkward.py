@@ -14,7 +14,10 @@ from legwork.operators.cleaning import DELAY_CAUSES
 from tests.support import deliver, utc
 
 PROPER = ["AAA", "BBB", "CCC", "DDD", "EEE", "FFF", "GGG"]
-ODD_CODES = [None, "", "NA", " aaa ", "\xa0BBB\t", "ccc", " nan ", "  ", "A,B", 'Q"Q', "X\nY", "öru"]
+ODD_CODES = [
+    None, "", "NA", " aaa ", "\xa0BBB\t", "ccc", " nan ", "  ", "A,B", 'Q"Q', "X\nY", "öru",
+]
+ARRIVAL_DAYS = ["2018-12-31", "2019-01-03", "2019-02-28", "2019-03-12", "2019-05-31"]
 JUNK = [None, "", "NaN", "n/a", "1d", "0x1p3", "inf", "1e999", "1,204", "$ 9", "--1", "1 2", "7\n"]
 DAYS = ["2019-01-01", "2019-1-2", "2019-02-28", "2019-03-09", "2019-03-10", "2019-03-31"]
 ODD_DAYS = [
@@ -34,7 +37,7 @@ class _Maker:
         return value if self.random.random() < 1 / 3 else otherwise
 
     def instant(self):
-        start = self.pick(["2018-12-31", "2019-01-03", "2019-02-28", "2019-03-12", "2019-05-31"], [], 0)
+        start = self.pick(ARRIVAL_DAYS, odd_share=0)
         return utc(start) + timedelta(hours=self.random.randrange(0, 49, 12))
 
     def trip(self, airports):
@@ -71,7 +74,9 @@ class _Maker:
             **self.trip([*PROPER, "HHH", "III"]),
             "roundtrip": self.pick(["1"], ["0", "1.9", "2", "-1", "yes", None, "1e30"], 0.25),
             "passengers": self.pick(["1", "1", "2", "1.5", "0", "-1"]),
-            "itin_fare": self.pick(["100", "100", "110", "120.25"], [*JUNK, "0", "-50", "9e3"], 0.3),
+            "itin_fare": self.pick(
+                ["100", "100", "110", "120.25"], [*JUNK, "0", "-50", "9e3"], 0.3
+            ),
             "distance": self.pick(["200", "500", "1800"]),
             "received_at": self.instant(),
         }
@@ -85,7 +90,9 @@ class _Maker:
     def airport(self):
         return {
             "iata_code": self.pick(PROPER[:5], ODD_CODES, 0.4),
-            "airport": self.pick(["Alder", 'Birch, "Old"', " Cedar\r\nField ", "Élan\\"], [None, "NA"]),
+            "airport": self.pick(
+                ["Alder", 'Birch, "Old"', " Cedar\r\nField ", "Élan\\"], [None, "NA"]
+            ),
             "city": self.pick(["Alder", "Birch"], [None, ""], 0.3),
             "state": self.pick(["OR"], ["WA", "NA", None], 0.3),
             "country": self.pick(["US", "US", "CA"], [None]),
@@ -109,7 +116,8 @@ def write_awkward_tables(data_dir: Path, seed: int = 0) -> None:
     entries = [
         ("flights", "FL_DATE", "datetime64[ns]"), ("flights", "distance", "object"),
         (" Flights", "DISTANCE ", " float64 "), ("flights", "CANCELLED", "bool"),
-        ("tickets", "YEAR", "Int64"), ("tickets", "ITIN_FARE", "money"), ("airports", "CITY", "string"),
+        ("tickets", "YEAR", "Int64"), ("tickets", "ITIN_FARE", "money"),
+        ("airports", "CITY", "string"),
         ("airports", "CITY", None), ("flights", "LEG_ID", "int64"), (None, "ORIGIN", "object"),
     ]
     names = ("entry_no", "table_name", "column_name", "dtype")

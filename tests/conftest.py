@@ -52,3 +52,4 @@ def as_if_large(settings, monkeypatch):
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr("legwork.operators.skew.ROWS_PER_TASK", 20)
+    monkeypatch.setattr("legwork.operators.skew.MAX_BROADCAST_BYTES", 0)

@@ -157,7 +157,8 @@ def test_an_export_replaces_the_earlier_one(spark, tmp_path):
     path = str(tmp_path / "legs.PARQUET")
     export_legs(engineered(spark, [leg(fl_date="2019-02-02")]), path)
     legs = [leg(), leg("BBB", "AAA"), leg("CCC", cancelled="1", arr_delay=None, distance="?")]
-    assert rows(export_legs(engineered(spark, legs), path)) == [(date(2019, 1, 15), 3, 2, 2, 1, 1000)]
+    totals = export_legs(engineered(spark, legs), path)
+    assert rows(totals) == [(date(2019, 1, 15), 3, 2, 2, 1, 1000)]
 
 
 def test_the_command_line_takes_a_quarter_costs_and_a_format(spark, tmp_path):

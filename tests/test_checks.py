@@ -18,8 +18,10 @@ def test_nulls_are_counted_per_column(spark):
 
 
 def test_every_row_of_a_repeated_key_is_reported(spark):
-    table = table_of(spark, [(None, 1), (None, 2), ("a", 3), ("b", 4), ("b", 4)], "`k.1` string, n int")
-    assert rows(checks.check_duplicates(table, ["k.1"]), "k.1") == [(None,), (None,), ("b",), ("b",)]
+    records = [(None, 1), (None, 2), ("a", 3), ("b", 4), ("b", 4)]
+    table = table_of(spark, records, "`k.1` string, n int")
+    findings = checks.check_duplicates(table, ["k.1"])
+    assert rows(findings, "k.1") == [(None,), (None,), ("b",), ("b",)]
     assert rows(checks.duplicate_rows(table, ["k.1"]), "n") == [(1,), (2,), (4,), (4,)]
     assert rows(checks.check_duplicates(table, [])) == []
 
@@ -60,7 +62,9 @@ def test_join_cardinality(spark, left, expected):
 def test_the_quarantine_keeps_every_row_unchanged_on_one_side(spark, tmp_path):
     good = [leg(" aaa", "bbb", occupancy_rate="junk", tail_num=""), leg(fl_date="2001-1-1")]
     bad = leg("NAN", fl_date="3/2/19", cancelled=None, occupancy_rate="1.21", tail_num="NA")
-    accepted, quarantined = quarantine_flights(raw(spark, "flights", [*good, bad, bad]), str(tmp_path))
+    flights = raw(spark, "flights", [*good, bad, bad])
+
+    accepted, quarantined = quarantine_flights(flights, str(tmp_path))
 
     assert rows(accepted) == rows(raw(spark, "flights", good))
     reasons = "bad_date,bad_iata,cancelled_not_binary,occupancy_out_of_bounds"
@@ -70,13 +74,16 @@ def test_the_quarantine_keeps_every_row_unchanged_on_one_side(spark, tmp_path):
 def typed_by(spark, tmp_path, catalog: str | None):
     if catalog is not None:
         (tmp_path / "catalog.csv").write_text(catalog)
-    table = table_of(spark, [("2.0", "NA", "NA"), ("2.5", "9", "x")], "n string, fee string, note string")
+    records = [("2.0", "NA", "NA"), ("2.5", "9", "x")]
+    table = table_of(spark, records, "n string, fee string, note string")
     fit = store_typed_tables(spark, {"sales": table}, str(tmp_path / "catalog.csv"), str(tmp_path))
     return rows(fit), spark.read.parquet(str(tmp_path / "sales.parquet"))
 
 
 def test_a_catalog_types_the_columns_that_it_lists(spark, tmp_path):
-    catalog = "Table, COLUMN ,dtype\nsales,n,float64\nSALES, N ,Int64\nsales,fee,money\nother,n,bool\n"
+    catalog = (
+        "Table, COLUMN ,dtype\nsales,n,float64\nSALES, N ,Int64\nsales,fee,money\nother,n,bool\n"
+    )
     fit, stored = typed_by(spark, tmp_path, catalog)
     assert fit == [("sales", "fee", "rejected", 1, 0), ("sales", "n", "bigint", 0, 1)]
     assert stored.dtypes == [("n", "bigint"), ("fee", "string"), ("note", "string")]

@@ -27,7 +27,8 @@ def test_destination_stands_in_only_for_an_absent_dest(spark):
 
 
 def test_unknown_columns_pass_through(spark):
-    table = table_of(spark, [(" a ", " x ", "N/A", 5)], "IATA_CODE string, `a.b` string, c string, n int")
+    schema = "IATA_CODE string, `a.b` string, c string, n int"
+    table = table_of(spark, [(" a ", " x ", "N/A", 5)], schema)
     assert rows(clean_airports(table)) == [("A", " x ", None, 5)]
 
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from legwork.functions.csv_text import split_fields, split_records, unquote
+from legwork.functions.csv_text import split_fields, split_records
 from legwork.jobs.quarantine import load_flight_deliveries
 from legwork.plans import ingest, sql
 from tests.support import assert_same_table, deliver, raw, rows, run_sql
@@ -21,9 +21,18 @@ ODD_FILES = [
     ("flights", "ORIGIN,DEST"),
     ("flights", "origin,dest\nAAA,BBB\n"),
     ("flights", "ORIGIN,FL_DATE\nAAA,2019-01-01,extra\n"),
-    ("flights", '\ufeff\n"ORIGIN", DESTINATION\t,DEST,ORIGIN\r\naaa,BBB,ccc,DDD\r\n\r\nAAA\r\n,,,,\r\n'),
-    ("flights", 'NOTE,ORIGIN,DEST,FL_DATE,ARR_DELAY\n"a,\n\n""b""",AAA,"B,B",2019-1-2,"-1"\n5" nail,A,B'),
-    ("flights", "FL_DATE,ORIGIN,DEST,OP_CARRIER,CANCELLED\n2019-03-31,A,B,,2\n2019-04-01,A,B,XA,0\n"),
+    (
+        "flights",
+        '﻿\n"ORIGIN", DESTINATION\t,DEST,ORIGIN\r\naaa,BBB,ccc,DDD\r\n\r\nAAA\r\n,,,,\r\n',
+    ),
+    (
+        "flights",
+        'NOTE,ORIGIN,DEST,FL_DATE,ARR_DELAY\n"a,\n\n""b""",AAA,"B,B",2019-1-2,"-1"\n5" nail,A,B',
+    ),
+    (
+        "flights",
+        "FL_DATE,ORIGIN,DEST,OP_CARRIER,CANCELLED\n2019-03-31,A,B,,2\n2019-04-01,A,B,XA,0\n",
+    ),
     ("tickets", "ORIGIN,DEST"),
     ("tickets", "ORIGIN,DESTINATION,ITIN_FARE\nBBB,AAA,10\n \n"),
     ("tickets", "YEAR,ORIGIN,DEST,PASSENGERS,ITIN_FARE\n2019.0,AAA,BBB,2,5\n,AAA,BBB,2,7\n"),
@@ -60,7 +69,8 @@ def loadable(files: list[dict], dataset: str):
             if len(record) <= len(header):
                 padded = record + [None] * len(header)
                 named = {name.lower(): padded[header.index(name)] for name in header}
-                yield file["file_id"], named | {"destination": named.get("dest", named.get("destination"))}
+                destination = named.get("dest", named.get("destination"))
+                yield file["file_id"], named | {"destination": destination}
 
 
 @pytest.fixture(params=["realistic", "odd"])
@@ -85,13 +95,14 @@ def test_splitting_undoes_any_csv_writer(spark):
         writer = csv.writer(text, quoting=quoting, lineterminator=draw.choice(["\n", "\r\n"]))
         for _ in range(draw.randrange(5)):
             cells = range(draw.randrange(1, 5))
-            writer.writerow("".join(draw.choices('ab ,"\n\r\\é', k=draw.randrange(5))) for _ in cells)
+            letters = (draw.choices('ab ,"\n\r\\é', k=draw.randrange(5)) for _ in cells)
+            writer.writerow(map("".join, letters))
         return text.getvalue()
 
     very_long = "a,b\n" + '"' + 'x""\n,' * 20_000 + '",' + "y" * 100_000
     texts = [very_long, *(written() for _ in range(500))]
     table = raw(spark, "csv_files", as_deliveries(("flights", text) for text in texts))
-    cells = F.transform(split_records("csv_text"), lambda r: F.transform(split_fields(r), unquote))
+    cells = F.transform(split_records("csv_text"), split_fields)
     for text, records in table.select("csv_text", cells).collect():
         assert records == parse(text)
 

@@ -89,7 +89,8 @@ def test_copies_and_nulls_have_the_same_chance_as_any_row(spark):
 @pytest.mark.parametrize("mean", [1, chance.LARGE_POISSON_MEAN, 500])
 def test_poisson_counts_follow_their_distribution(spark, mean):
     first, second = chance.uniform(1, "id"), chance.uniform(2, "id")
-    count = chance.unit_poisson(first) if mean == 1 else chance.large_poisson(F.lit(mean), first, second)
+    large = chance.large_poisson(F.lit(mean), first, second)
+    count = chance.unit_poisson(first) if mean == 1 else large
     counts = spark.range(400_000).select(count).toArrow().column(0).to_numpy()
     observed = np.bincount(counts) / len(counts)
     exact = [math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in range(len(observed))]
@@ -99,11 +100,13 @@ def test_poisson_counts_follow_their_distribution(spark, mean):
 def picks_in_one_resample(legs, tickets, random) -> list[str]:
     legs = legs.assign(legs=random.poisson(size=len(legs))).query("legs > 0")
     legs = legs.assign(on_time=legs.legs * legs.on_time_arr)
-    directions = legs.groupby(["round_trip_id", "leg_dir"])[["legs", "on_time"]].sum().groupby(level=0)
+    sums = legs.groupby(["round_trip_id", "leg_dir"])[["legs", "on_time"]].sum()
+    directions = sums.groupby(level=0)
     trips = directions.legs.min()
     revenue = tickets.itinerary_revenue * random.poisson(size=len(tickets))
     profit = revenue.groupby(tickets.round_trip_id).sum().reindex(trips.index, fill_value=0)
-    measures = ((0.5, profit), (0.3, trips), (0.2, directions.on_time.sum() / directions.legs.sum()))
+    rate = directions.on_time.sum() / directions.legs.sum()
+    measures = ((0.5, profit), (0.3, trips), (0.2, rate))
     score = sum(weight * (value - value.mean()) / value.std(ddof=0) for weight, value in measures)
     return list(score.round(9).nlargest(5).index)
 
@@ -115,7 +118,9 @@ def test_stability_matches_resampling_row_by_row(spark, data_root):
         for name in ("flown_legs", "round_trip_tickets", "recommended_routes")
     )
     random = np.random.default_rng(0)
-    picks = Counter(pick for _ in range(300) for pick in picks_in_one_resample(legs, tickets, random))
+    picks = Counter()
+    for _ in range(300):
+        picks.update(picks_in_one_resample(legs, tickets, random))
 
     result = rows(routes.recommendation_stability(spark, str(data_dir)))
 

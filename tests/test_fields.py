@@ -36,7 +36,8 @@ CASES = {
         "1": 1.0, "+0.9": 0.9, ".5": 0.5, "5.": 5.0, "1.1e3": 1100.0, " \t-3 ": -3.0, "1E-2": 0.01,
         "1e308": 1e308, "1e999": None, "1,204": None, "$ 90": None, "81%": None, "1d": None,
         "2f": None, "0x1p3": None, "NaN": None, "inf": None, "Infinity": None, "1\n": None,
-        "\xa01": None, "\uff11": None, "1 2": None, "-": None, ".": None, "e5": None, "": None, None: None,
+        "\xa01": None, "１": None, "1 2": None, "-": None, ".": None, "e5": None, "": None,
+        None: None,
     },
     fields.whole_number: {
         "2019": 2019, "2019.0": 2019, "01": 1, "1.1e3": 1100, "1.5": None, "FY19": None,
@@ -55,7 +56,8 @@ CASES = {
     fields.date_time: {
         "2019-01-05": datetime(2019, 1, 5), "2019-1-5": datetime(2019, 1, 5),
         "2019-03-10 02:30:00": datetime(2019, 3, 10, 2, 30), "2020-02-29": datetime(2020, 2, 29),
-        "2019-02-29": None, "2019-13-01": None, "2019-01-05 24:00:00": None, "2019-01-05 1:00:00": None,
+        "2019-02-29": None, "2019-13-01": None, "2019-01-05 24:00:00": None,
+        "2019-01-05 1:00:00": None,
         "2019-01-05 10:00:60": None, "2019-01-05T10:00:00": None, "2019-01-05\n": None,
         " 2019-01-05": None, "2019-01": None, "0000-01-01": None, "3/2/19": None, None: None,
     },

@@ -41,7 +41,8 @@ def test_a_write_replaces_the_earlier_table_even_by_nothing(spark, tmp_path):
 
 def test_raw_csv_types_only_ids_and_instants(spark, tmp_path):
     path = tmp_path / "raw.csv"
-    path.write_bytes(b"\xef\xbb\xbf LEG_ID ,DISTANCE,RECEIVED_AT\r\n7,007,2019-01-01 10:00:00\r\nx,,y\r\n")
+    header = b"\xef\xbb\xbf LEG_ID ,DISTANCE,RECEIVED_AT\r\n"
+    path.write_bytes(header + b"7,007,2019-01-01 10:00:00\r\nx,,y\r\n")
     table = read_raw_csv(spark, str(path))
     assert table.columns == [" LEG_ID ", "DISTANCE", "RECEIVED_AT"]
     assert rows(table) == [(None, None, None), (7, "007", utc("2019-01-01 10:00"))]

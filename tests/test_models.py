@@ -85,8 +85,12 @@ def test_estimated_fares_beat_the_median(spark, data_dir):
 
 
 def test_no_held_out_fare_affects_an_estimate(spark, tmp_path):
-    training = [ticket(itin_id=5 * n + 1, distance=f"{n}00", itin_fare=f"{n}0") for n in range(1, 40)]
-    odd = [ticket("NEW", None, itin_id=2, itin_fare="$ 5", distance=d) for d in (None, "0", "1e300")]
+    training = [
+        ticket(itin_id=5 * n + 1, distance=f"{n}00", itin_fare=f"{n}0") for n in range(1, 40)
+    ]
+    odd = [
+        ticket("NEW", None, itin_id=2, itin_fare="$ 5", distance=d) for d in (None, "0", "1e300")
+    ]
     estimates = []
     for fare in ("1", "99999"):
         deliver(tmp_path / fare, "tickets", [*training, *odd, ticket(itin_id=-10, itin_fare=fare)])
@@ -137,7 +141,8 @@ def test_the_load_forecast_beats_each_routes_mean(spark, data_dir):
     result = forecasts.load_factor_forecast(spark, str(data_dir)).toArrow().to_pandas()
 
     forecast = result.set_index(["round_trip_id", "flight_day"], drop=False)
-    assert sorted(forecast.index) == [(route, day(76 + n)) for route in means.index for n in range(14)]
+    route_days = [(route, day(76 + n)) for route in means.index for n in range(14)]
+    assert sorted(forecast.index) == route_days
     np.testing.assert_allclose(forecast.actual_load, loads.reindex(forecast.index))
     assert forecast.forecast_load.between(0, 1.2).all()
     baseline = (forecast.actual_load - forecast.round_trip_id.map(means)).abs().mean()
@@ -169,7 +174,9 @@ def test_planted_unusual_days_are_found_and_no_others(spark):
         return leg(origin, fl_date=str(day(number)), arr_delay=delay, occupancy_rate=occupancy)
 
     legs = [
-        ordinary_leg("AAA", n) | planted.get(n, {}) for n in range(90) for _ in range(volumes.get(n, 12))
+        ordinary_leg("AAA", n) | planted.get(n, {})
+        for n in range(90)
+        for _ in range(volumes.get(n, 12))
     ]
     thin_route = [ordinary_leg(None, n) | {"cancelled": str(int(n == 8))} for n in range(0, 90, 2)]
     flown_once = leg("ZZZ", arr_delay="900", occupancy_rate=None)
@@ -182,7 +189,7 @@ def test_planted_unusual_days_are_found_and_no_others(spark):
 
 
 def test_few_realistic_days_are_unusual(spark, data_dir):
-    flags = [flag for (flag,) in rows(forecasts.unusual_route_days(spark, str(data_dir)), "unusual")]
+    flags = rows(forecasts.unusual_route_days(spark, str(data_dir)), "unusual")
     assert 0 < np.mean(flags) < 0.02
 
 
@@ -194,9 +201,10 @@ def test_peers_predict_the_revenue_of_held_out_routes(spark, data_root):
     estimates = new_routes.with_peer_figures(profiles.where(held_out), profiles.where(~held_out))
 
     routes = estimates.where("round_trips > 0").toArrow().to_pandas()
-    for actual, estimate in (("revenue", "peer_log_revenue"), ("round_trips", "peer_log_round_trips")):
+    for actual in ("revenue", "round_trips"):
         truth = np.log(routes[actual])
-        assert (truth - routes[estimate]).abs().mean() < 0.95 * (truth - truth.median()).abs().mean()
+        error = (truth - routes[f"peer_log_{actual}"]).abs().mean()
+        assert error < 0.95 * (truth - truth.median()).abs().mean()
 
 
 def test_a_new_route_flies_like_its_peers_and_earns_more_with_more_demand(spark):
@@ -209,7 +217,7 @@ def test_a_new_route_flies_like_its_peers_and_earns_more_with_more_demand(spark)
     forecast = new_routes.forecast_new_routes(profiles, cost_per_mile=2, aircraft_cost=1e6)
 
     weak, strong = forecast.orderBy("round_trip_id").collect()
-    assert (weak.round_trip_id, weak.city_a, weak.similar_routes) == ("CCC-DDD", "Cedar", 1)
+    assert (weak.round_trip_id, weak.city_a, weak.connecting_revenue) == ("CCC-DDD", "Cedar", 400)
     assert (weak.forecast_round_trips, weak.forecast_load_factor) == pytest.approx((10, 0.8))
     assert weak.forecast_revenue < 20_000 < strong.forecast_revenue
     assert weak.quarters_to_breakeven is None

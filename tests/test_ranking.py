@@ -22,7 +22,7 @@ def random_routes(count: int, seed: int = 0) -> list[tuple]:
 
 
 def test_one_way_flying_counts_unless_both_directions_are_required(spark):
-    legs = [leg(), leg(), leg("BBB", "AAA"), leg("AAA", "CCC"), leg("AAA", "CCC"), leg("DDD", "DDD")]
+    legs = [leg(), leg("AAA", "CCC")] * 2 + [leg("BBB", "AAA"), leg("DDD", "DDD")]
     directions = routes.legs_by_direction(flown(spark, legs))
     for required, trips in ((False, [1, 2, 1]), (True, [1, 0, 0])):
         volume = routes.route_volume(directions, require_both_directions=required)
@@ -39,7 +39,9 @@ def test_z_scores_have_mean_zero_and_deviation_one(spark):
 def test_scores_ignore_the_currency_and_the_partitioning(spark):
     summary = table_of(spark, random_routes(40), MEASURES)
     doubled = summary.repartition(7).withColumn("operating_profit", F.col("operating_profit") * 2)
-    plain, changed = (ranking.score_routes(t).select("round_trip_id", "score") for t in (summary, doubled))
+    plain, changed = (
+        ranking.score_routes(table).select("round_trip_id", "score") for table in (summary, doubled)
+    )
     assert_same_table(changed, plain)
 
 
@@ -50,12 +52,16 @@ def test_equal_routes_score_zero_and_the_smallest_ids_win(spark):
 
 
 def test_scores_that_agree_to_nine_decimals_tie(spark):
-    scored = table_of(spark, [("A", 1.0), ("B", 1 + 1e-12), ("C", 1 + 1e-8)], "round_trip_id string, score double")
+    scores = [("A", 1.0), ("B", 1 + 1e-12), ("C", 1 + 1e-8)]
+    scored = table_of(spark, scores, "round_trip_id string, score double")
     assert [row[0] for row in ranking.recommend(scored).collect()] == ["C", "A", "B"]
 
 
 def test_break_even(spark):
-    cases = [("gain", 100.0, 4, 1.0), ("idle", 5.0, 0, 1.0), ("loss", -50.0, 1, 1.0), ("zero", 0.0, 2, 1.0)]
+    cases = [
+        ("gain", 100.0, 4, 1.0), ("idle", 5.0, 0, 1.0),
+        ("loss", -50.0, 1, 1.0), ("zero", 0.0, 2, 1.0),
+    ]
     table = table_of(spark, cases, MEASURES)
 
     def trips(*arguments):
@@ -70,7 +76,11 @@ def test_break_even(spark):
     "candidates",
     [
         random_routes(300),
-        [(f"R{a}-{b}", float(-a - b + (a * b) % 3), a, b / 16) for a in range(1, 18) for b in range(17)],
+        [
+            (f"R{a}-{b}", float(-a - b + (a * b) % 3), a, b / 16)
+            for a in range(1, 18)
+            for b in range(17)
+        ],
     ],
     ids=["with many ties", "with a large front"],
 )

@@ -65,7 +65,8 @@ def test_a_newer_ticket_withdraws_the_older_across_a_failed_batch(spark, tmp_pat
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(TicketRevenue, "_refresh", fail)
         restart(TicketRevenue, spark, tmp_path)
-    assert rows(restart(TicketRevenue, spark, tmp_path)) == [("AAA-BBB", 1, 100), ("CCC-DDD", 1, 100)]
+    revenue = restart(TicketRevenue, spark, tmp_path)
+    assert rows(revenue) == [("AAA-BBB", 1, 100), ("CCC-DDD", 1, 100)]
 
 
 def test_a_late_report_unites_two_episodes_and_leaves_the_rest(spark, tmp_path):

@@ -46,7 +46,8 @@ def test_one_quarter_is_rebuilt_or_finished_without_touching_the_others(spark, t
 
 def test_loads_merge_once_each_without_their_predecessors(spark, tmp_path):
     def merge(load, legs, tickets, stop=False):
-        flights = raw(spark, "flights", legs).where(F.assert_true(F.lit(not stop), "stopped").isNull())
+        goes_on = F.assert_true(F.lit(not stop), "stopped").isNull()
+        flights = raw(spark, "flights", legs).where(goes_on)
         summary = IncrementalSummary(spark, str(tmp_path))
         summary.merge(load, flights, raw(spark, "tickets", tickets))
         return rows(summary.summary(), *FIGURES)
