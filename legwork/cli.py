@@ -45,7 +45,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return 0
     try:
         options.run(spark or start_session(), options).show(truncate=False)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, FileExistsError) as error:
         print(f"legwork: {error}", file=sys.stderr)
         return 1
     return 0

@@ -46,32 +46,38 @@ def run_analysis(
         lambda name: store(load_input(spark, layout, name, quarter), typed.processed(name)),
         INPUTS,
     )
+    engineered = engineer_flights(cleaned["flights"])
 
-    tables = cleaned | derive_tables(
-        cleaned["airports"], cleaned["flights"], cleaned["tickets"], operating_cost, aircraft_cost
-    )
-    unwritten = [name for name in tables if name not in cleaned or typed != layout]
-    stored = for_each(spark, lambda name: store(tables[name], layout.processed(name)), unwritten)
+    steps = {
+        "copy": lambda: {} if typed == layout else cleaned,
+        "check": lambda: {"issue_log": issue_log(cleaned["flights"], cleaned["airports"])},
+        "engineer": lambda: {"flights_engineered": engineered},
+        "rank": lambda: route_tables(engineered, cleaned["tickets"], operating_cost, aircraft_cost),
+    }
+
+    def run(step: str) -> dict[str, DataFrame]:
+        tables = steps[step]()
+        return for_each(spark, lambda name: store(tables[name], layout.processed(name)), tables)
+
+    stored = dict(cleaned)
+    for tables in for_each(spark, run, steps).values():
+        stored |= tables
     row_count = F.count("*").alias("row_count")
-    return stack_tables({name: table.agg(row_count) for name, table in (tables | stored).items()})
+    return stack_tables({name: table.agg(row_count) for name, table in stored.items()})
 
 
-def derive_tables(
-    airports: DataFrame,
-    legs: DataFrame,
+def route_tables(
+    engineered: DataFrame,
     tickets: DataFrame,
     operating_cost: Column | float = 0.0,
     aircraft_cost: float = 0.0,
 ) -> dict[str, DataFrame]:
-    """The seven tables that the analysis derives from the cleaned inputs, by name."""
-    engineered = engineer_flights(legs)
+    """The five tables about routes, by name, from one pass each over legs and tickets."""
     revenue = checkpointed(route_revenue(round_trip_tickets(tickets)))
     volume = route_volume(legs_by_direction(flown_legs(engineered)))
     summary = checkpointed(summarize_routes(volume, revenue, operating_cost=operating_cost))
     recommended = recommend(score_routes(summary))
     return {
-        "issue_log": issue_log(legs, airports),
-        "flights_engineered": engineered,
         "busiest_routes": busiest_routes(summary),
         "route_revenue": revenue,
         "route_summary": summary,

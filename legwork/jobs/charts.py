@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from legwork.jobs.concurrency import for_each
 from legwork.jobs.layout import Layout
-from legwork.operators.ranking import RANKING_LENGTH
+from legwork.operators.ranking import RANKING_LENGTH, top_routes
 from legwork.operators.routes import ROUTE, SUMMARY_SCHEMA
 from legwork.operators.shaping import stack_tables
 from legwork.operators.skew import top_per_group
@@ -29,7 +29,8 @@ def chart_data(summary: DataFrame) -> dict[str, DataFrame]:
     """By chart: the bars of the two rankings, and each route's point of profit and punctuality."""
 
     def bars(measure: str) -> DataFrame:
-        return top_per_group(summary, [], [F.desc(measure), ROUTE], RANKING_LENGTH)
+        best = top_routes(summary, measure, RANKING_LENGTH)
+        return top_per_group(best, [], [F.desc(measure), ROUTE], RANKING_LENGTH)
 
     charts = {
         "busiest_routes": bars("completed_round_trips"),

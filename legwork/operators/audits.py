@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,6 +81,21 @@ def badly_written_endpoints(raw: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_numbers(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The values in number columns that are neither missing nor numbers, counted by their `shape`.
+
+    A shape has 9 for each run of digits and a for each run of words, so `$ 90` and `$ 412` both
+    count under `$ 9`. A frequent shape points to a format that the sender should change.
+    """
+    cells = raw.unpivot([], list(columns), "column_name", "cell")
+    shape = F.regexp_replace(F.regexp_replace("cell", "[0-9]+", "9"), "[A-Za-z][A-Za-z ]*", "a")
+    return (
+        cells.where(fields.text("cell").isNotNull() & fields.number("cell").isNull())
+        .groupBy("column_name", shape.alias("shape"))
+        .agg(F.count("*").alias("row_count"), F.min("cell").alias("example"))
+    )
+
+
 def reconcile_row_counts(
     raw_airports: DataFrame,
     raw_flights: DataFrame,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from legwork.operators.ordered import running_max
 from legwork.operators.routes import ROUTE
+from legwork.operators.skew import join_per_key
 from legwork.sources.storage import checkpointed
 
 PROFIT, TRIPS, RATE = MEASURES = ["operating_profit", "completed_round_trips", "on_time_arr_rate"]
@@ -24,7 +25,9 @@ def pareto_front(summary: DataFrame) -> DataFrame:
     """
     routes = checkpointed(summary.select(ROUTE, *MEASURES))
     digits = (routes.agg(F.max(TRIPS)).first()[0] or 0).bit_length()
-    points = routes.groupBy(TRIPS, RATE).agg(F.max(PROFIT).alias(PROFIT))
+    points = routes.groupBy(TRIPS, RATE).agg(
+        F.max(PROFIT).alias(PROFIT), F.count("*").alias("routes")
+    )
 
     dropped = F.col("dropped")
     next_digit = F.when(dropped > 0, F.bit_get(TRIPS, dropped - 1))
@@ -40,8 +43,8 @@ def pareto_front(summary: DataFrame) -> DataFrame:
     beaten = F.col("defends") & (F.col("before") >= F.col(PROFIT))
     front = (
         running_max(blocks, ["dropped", "block"], order, "challenge")
-        .groupBy(*MEASURES)
+        .groupBy(*MEASURES, "routes")
         .agg(F.count_if(beaten).alias("defeats"))
         .where("defeats = 0")
     )
-    return routes.join(front, MEASURES, "left_semi").select(ROUTE, *MEASURES)
+    return join_per_key(routes, front, MEASURES, "routes").select(ROUTE, *MEASURES)

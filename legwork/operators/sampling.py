@@ -56,13 +56,8 @@ def recommendation_stability(
     with mean 1. A share's standard error is at most 0.5 / sqrt(resamples).
     """
     leg_groups = checkpointed(flown.groupBy(ROUTE, "leg_dir", "on_time_arr").count())
-    routes = leg_groups.select(ROUTE).distinct()
-    ticket_groups = checkpointed(
-        sold.where("itinerary_revenue != 0")
-        .groupBy(ROUTE, "itinerary_revenue")
-        .count()
-        .join(routes, ROUTE)
-    )
+    earning = sold.where("itinerary_revenue != 0")
+    ticket_groups = earning.groupBy(ROUTE, "itinerary_revenue").count()
 
     by, count = ["resample"], F.col("count")
     directions = (
@@ -91,6 +86,7 @@ def recommendation_stability(
             (F.count_if(~observed) / resamples).alias("pick_share"),
         )
     )
+    routes = leg_groups.select(ROUTE).distinct()
     return routes.join(picks, ROUTE, "left").fillna({"recommended": False, "pick_share": 0.0})
 
 

@@ -7,14 +7,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from legwork.plans import forecasts, ingest, markets, operations, quality, routes, upkeep
+from legwork.plans import forecasts, ingest, markets, operations, quality, routes, stages, upkeep
 
 
 def reports() -> dict[str, Callable[..., DataFrame]]:
     """All reports by name: the public functions of this package's report modules."""
     return {
         name: function
-        for module in (ingest, quality, routes, operations, markets, forecasts, upkeep)
+        for module in (ingest, quality, routes, operations, markets, forecasts, upkeep, stages)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

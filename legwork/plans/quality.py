@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from legwork.functions.times import flight_day
 from legwork.jobs.quarantine import quarantine_flights
 from legwork.operators import airports, audits, checks, fares, repairs
-from legwork.operators.cleaning import filter_quarter
+from legwork.operators.cleaning import FLIGHT_NUMBERS, TICKET_NUMBERS, filter_quarter
 from legwork.operators.shaping import stack_tables
 from legwork.period import DEFAULT_QUARTER, Quarter
 from legwork.plans.inputs import Inputs, publish
@@ -62,6 +62,17 @@ def endpoint_code_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_tables({name: audits.badly_written_endpoints(rows) for name, rows in raw.items()})
 
 
+def unreadable_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kinds of text in number fields that cleaning discards, and how often each occurs."""
+    columns = {
+        "flights": ("cancelled", *FLIGHT_NUMBERS),
+        "tickets": ("year", "quarter", "roundtrip", *TICKET_NUMBERS),
+    }
+    raw = Inputs(spark, data_dir).raw
+    findings = {name: audits.unreadable_numbers(raw(name), columns[name]) for name in columns}
+    return stack_tables(findings)
+
+
 def join_cardinality(
     spark: SparkSession, data_dir: str, quarter: Quarter = DEFAULT_QUARTER
 ) -> DataFrame:

@@ -1,12 +1,5 @@
--- uses: data_dictionary
-SELECT column_name, 'nulls' AS issue, null_count, NULL::VARCHAR AS iata_code, NULL::VARCHAR AS value
-FROM data_dictionary WHERE table_name = 'flights' AND null_count > 0
-UNION ALL
-SELECT NULL, 'duplicate_key', NULL, iata_code, NULL
-FROM ingest_airports QUALIFY count(*) OVER (PARTITION BY iata_code) > 1
-UNION ALL
-SELECT NULL, 'bad_iata', NULL, NULL, iata_code
-FROM ingest_airports WHERE NOT regexp_full_match(iata_code, '[A-Z]{3}')
-UNION ALL
-SELECT NULL, 'occupancy_out_of_bounds', NULL, NULL, occupancy_rate::VARCHAR
-FROM ingest_flights WHERE occupancy_rate NOT BETWEEN 0 AND 1.2
+-- uses: check_nulls, check_duplicates, check_code_format, check_bounds
+SELECT * FROM check_nulls
+UNION ALL BY NAME SELECT * FROM check_duplicates
+UNION ALL BY NAME SELECT * FROM check_code_format
+UNION ALL BY NAME SELECT value::VARCHAR AS value, issue FROM check_bounds

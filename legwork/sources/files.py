@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from legwork.functions.fields import quoted
-from legwork.sources.storage import exists, has_file_over, size_in_bytes
+from legwork.sources.storage import exists, has_file_over, holds_only, size_in_bytes
 from legwork.sources.tables import raw_schema
 
 # A CSV file with line breaks inside values is read by one task, so written files are kept short.
@@ -16,6 +16,9 @@ RECORDS_PER_CSV_FILE = 1_000_000
 # A file up to the first size is never worth splitting, and one above the second always is.
 SMALL_FILE_BYTES, LARGE_FILE_BYTES = 8 * 2**20, 512 * 2**20
 
+# What Spark leaves in the folder of a table, finished or not.
+_TABLE_FILES = "{part-*,_*,.*.crc,.spark-staging-*}"
+
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -61,7 +64,13 @@ def spread(scanned: DataFrame) -> DataFrame:
 
 
 def write_table(table: DataFrame, path: str) -> None:
-    """Store a table as a folder of Parquet or CSV files, by suffix, replacing an earlier one."""
+    """Store a table as a folder of Parquet or CSV files, by suffix, replacing an earlier one.
+
+    A folder that holds anything but a table's files is refused, so a mistyped path does no harm.
+    """
+    spark = table.sparkSession
+    if exists(spark, path) and not holds_only(spark, path, _TABLE_FILES):
+        raise FileExistsError(f"{path} holds more than a table, so it is not replaced")
     if is_parquet(path):
         table.write.mode("overwrite").parquet(path)
         return

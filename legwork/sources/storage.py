@@ -36,9 +36,12 @@ def has_file_over(spark: SparkSession, path: str, size: float) -> bool:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a glob pattern."""
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(folder))
-    file_system, location = _locate(spark, path_in(literal_folder, pattern))
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+    return [status.getPath().toString() for status in _matches(spark, folder, pattern)]
+
+
+def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether everything directly in a folder matches a glob pattern; true if there is nothing."""
+    return len(_matches(spark, folder, "*")) == len(_matches(spark, folder, pattern))
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -76,6 +79,12 @@ def checkpointed(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def _matches(spark: SparkSession, folder: str, pattern: str):
+    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(folder))
+    file_system, location = _locate(spark, path_in(literal_folder, pattern))
+    return file_system.globStatus(location) or ()
+
+
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))

@@ -39,6 +39,13 @@ def test_a_write_replaces_the_earlier_table_even_by_nothing(spark, tmp_path):
     assert read_raw_csv(spark, path).columns == ["id"]
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(2), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_raw_csv_types_only_ids_and_instants(spark, tmp_path):
     path = tmp_path / "raw.csv"
     header = b"\xef\xbb\xbf LEG_ID ,DISTANCE,RECEIVED_AT\r\n"

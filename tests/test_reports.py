@@ -17,6 +17,7 @@ ROWS_WITHOUT_DATA = {
     "data_dictionary": 38,
     "ingest_row_counts": 3,
     "join_cardinality": 4,
+    "metric_moments": 1,
 }
 
 
