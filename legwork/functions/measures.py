@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,12 @@ def positive(name: str) -> Column:
     return F.when(value > 0, value)
 
 
+def finite(name: str) -> Column:
+    """A column's value, or null where a sum of extreme amounts has overflowed."""
+    value = F.col(name)
+    return F.when(F.abs(value) < math.inf, value)
+
+
 def clip(value: Column, lower: float, upper: float) -> Column:
     """A value moved into the closed range; null stays null."""
     return F.when(value < lower, float(lower)).when(value > upper, float(upper)).otherwise(value)

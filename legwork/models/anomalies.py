@@ -2,36 +2,26 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from legwork.functions.measures import plausible_occupancy
+from legwork.functions.measures import plausible_occupancy, total
 from legwork.functions.times import flight_day
 from legwork.operators.features import is_flown
 from legwork.operators.routes import ROUTE
-from legwork.operators.shaping import computed_once
 
 # Four independent normal deviations reach this combined size on one day in 10,000.
 UNUSUAL_SCORE = 4.85
 
-
-class _Measure(NamedTuple):
-    """A day's figure on a scale with even noise, the legs behind it, and its least variance."""
-
-    value: str
-    weight: str
-    floor: float
-
-
-# Chance alone gives a count's square root and a share's angle a variance of one quarter.
+# Per measure: a day's value on a scale with even noise, the legs behind it, and the least variance
+# assumed. Chance alone gives a count's square root and a share's angle a variance of one quarter.
 _MEASURES = {
-    "volume": _Measure("sqrt(scheduled_legs)", "1", 0.25),
-    "cancellations": _Measure("asin(sqrt(cancellation_rate))", "scheduled_legs", 0.25),
-    "delay": _Measure("damped_delay", "timed_legs", 0.25),
-    "occupancy": _Measure("mean_occupancy", "measured_legs", 0.0025),
+    "volume": ("sqrt(scheduled_legs)", "1", 0.25),
+    "cancellations": ("asin(sqrt(cancellation_rate))", "scheduled_legs", 0.25),
+    "delay": ("damped_delay", "timed_legs", 0.25),
+    "occupancy": ("mean_occupancy", "measured_legs", 0.0025),
 }
+_SHOWN = ("scheduled_legs", "cancellation_rate", "mean_arr_delay", "mean_occupancy")
 
 
 def score_route_days(
@@ -41,20 +31,20 @@ def score_route_days(
 
     A day is compared with the route's other days, so that it cannot hide itself by shifting the
     norm, and a day with few legs is allowed more noise. A measure that fewer than `min_days` other
-    days report is not judged. A day without legs between a route's first and last is judged too,
-    and listed if it is unusual. `main_measure` names the measure that departs most on such a day.
+    days report is not scored. A day without legs between a route's first and last is scored too,
+    and listed if it is unusual. On an unusual day, `main_measure` names the one that departs most.
     """
-    scored = _with_z_scores(_with_idle_days(_daily_figures(legs)), min_days)
-    sizes = {name: F.coalesce(F.abs(f"{name}_z"), F.lit(0.0)) for name in _MEASURES}
-    named_sizes = (F.struct(size, F.lit(name).alias("name")) for name, size in sizes.items())
-    largest = F.greatest(*named_sizes)
-    return (
-        scored.withColumn("anomaly_score", F.sqrt(sum(size * size for size in sizes.values())))
-        .withColumn("unusual", F.col("anomaly_score") > threshold)
-        .withColumn("main_measure", F.when(F.col("unusual"), largest["name"]))
-        .where("scheduled_legs > 0 OR unusual")
-        .drop("damped_delay", "timed_legs", "measured_legs")
+    readings = _z_scores(_readings(_with_idle_days(_daily_figures(legs))), min_days)
+    z, measure = F.col("z"), F.col("measure")
+    score = F.sqrt(total(z * z))
+    scored = readings.groupBy(ROUTE, "flight_day", *_SHOWN).agg(
+        *(F.max(F.when(measure == name, z)).alias(f"{name}_z") for name in _MEASURES),
+        score.alias("anomaly_score"),
+        (score > threshold).alias("unusual"),
     )
+    sizes = (F.struct(F.abs(f"{name}_z"), F.lit(name).alias("name")) for name in _MEASURES)
+    main_measure = F.when(F.col("unusual"), F.greatest(*sizes)["name"])
+    return scored.where("scheduled_legs > 0 OR unusual").withColumn("main_measure", main_measure)
 
 
 def _daily_figures(legs: DataFrame) -> DataFrame:
@@ -66,7 +56,7 @@ def _daily_figures(legs: DataFrame) -> DataFrame:
         F.avg(delay).alias("mean_arr_delay"),
         F.avg(occupancy).alias("mean_occupancy"),
         # Delays have a long tail; damping keeps one very late leg from deciding its day.
-        F.avg(F.asinh(delay / 15)).alias("damped_delay"),
+        F.avg(F.signum(delay) * F.asinh(F.abs(delay) / 15)).alias("damped_delay"),
         F.count(delay).alias("timed_legs"),
         F.count(occupancy).alias("measured_legs"),
     )
@@ -89,35 +79,31 @@ def _with_idle_days(daily: DataFrame) -> DataFrame:
     )
 
 
-def _with_z_scores(days: DataFrame, min_days: int) -> DataFrame:
-    """Add each measure's distance from its mean on the route's other days, in standard errors."""
-
-    def on_other_days(term: str) -> str:
-        return f"sum({term}) OVER (PARTITION BY {ROUTE}) - {term}"
-
-    # Each step adds its columns for all measures; {m} stands for the measure's name.
-    steps = [
-        {"value": "{value}", "weight": "IF({value} IS NULL, NULL, double({weight}))"},
-        {
-            "days": on_other_days("signum({m}_weight)"),
-            "weights": on_other_days("{m}_weight"),
-            "sum": on_other_days("{m}_weight * {m}_value"),
-            "squares": on_other_days("{m}_weight * {m}_value * {m}_value"),
-        },
-        {"mean": f"IF({{m}}_days >= {max(min_days, 2)}, {{m}}_sum / {{m}}_weights, NULL)"},
-        {"scatter": "{m}_squares - {m}_sum * {m}_mean"},
-        {"variance": "greatest(try_divide({m}_scatter, {m}_days - 1), {floor})"},
-        {"error": "sqrt({m}_variance * (1 / {m}_weight + try_divide(1, {m}_weights)))"},
-        {"z": "({m}_value - {m}_mean) / {m}_error"},
-    ]
-    scored = days
-    for step in steps:
-        scored = scored.withColumns(
-            {
-                f"{name}_{figure}": F.expr(formula.format(m=name, **measure._asdict()))
-                for name, measure in _MEASURES.items()
-                for figure, formula in step.items()
-            }
+def _readings(days: DataFrame) -> DataFrame:
+    """One row for each measure that a day has a value of."""
+    readings = [
+        F.struct(
+            F.lit(name).alias("measure"),
+            F.expr(value).alias("value"),
+            F.expr(legs).cast("double").alias("weight"),
+            F.lit(least_variance).alias("least_variance"),
         )
-    z_scores = {f"{name}_z": F.col(f"{name}_z") for name in _MEASURES}
-    return computed_once(scored, **z_scores).select(*days.columns, *z_scores)
+        for name, (value, legs, least_variance) in _MEASURES.items()
+    ]
+    return days.select("*", F.inline(F.array(*readings))).where("value IS NOT NULL")
+
+
+def _z_scores(readings: DataFrame, min_days: int) -> DataFrame:
+    """Add `z`: a value's distance from its mean on the route's other days, in standard errors."""
+    value, weight = F.col("value"), F.col("weight")
+    terms = {"days": F.lit(1), "weights": weight, "sum": weight * value}
+    terms["squares"] = terms["sum"] * value
+    series = Window.partitionBy(ROUTE, "measure")
+    others = {name: F.sum(term).over(series) - term for name, term in terms.items()}
+
+    days, weights, weighted_sum, squares = map(F.col, others)
+    mean = weighted_sum / weights
+    variance = F.greatest(F.try_divide(squares - weighted_sum * mean, days - 1), "least_variance")
+    error = F.sqrt(variance * (1 / weight + 1 / weights))
+    z = F.when(days >= max(min_days, 1), (value - mean) / error)
+    return readings.withColumns(others).withColumn("z", z)

@@ -13,7 +13,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from legwork.functions.measures import OCCUPANCY_BOUNDS, clip, plausible_occupancy, positive, total
+from legwork.functions.measures import (
+    OCCUPANCY_BOUNDS,
+    clip,
+    finite,
+    plausible_occupancy,
+    positive,
+    total,
+)
 from legwork.functions.routes import is_proper_route, route_ends
 from legwork.operators.airports import with_airport_details
 from legwork.operators.network import two_way_legs
@@ -55,7 +62,8 @@ def market_profiles(flown: DataFrame, sold: DataFrame, airports: DataFrame) -> D
         .agg(F.sum("tickets"))
     )
 
-    markets = with_airport_details(demand.where("revenue > 0 AND miles > 0"), airports)
+    usable = demand.where((finite("revenue") > 0) & (finite("miles") > 0))
+    markets = with_airport_details(usable, airports)
     for end, code in (("a", first), ("b", second)):
         sized = F.broadcast(sizes.toDF(f"code_{end}", f"size_{end}"))
         markets = markets.join(sized, code == F.col(f"code_{end}"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.functions.chance import uniform
+from legwork.functions.measures import finite
 from legwork.operators.ranking import standardize
 from legwork.operators.routes import ROUTE
 from legwork.sources.storage import checkpointed
@@ -29,7 +30,7 @@ def segment_routes(
     """
     measures = {
         "volume": F.log1p("completed_round_trips"),
-        "profit": F.log1p(F.greatest("operating_profit", F.lit(0.0))),
+        "profit": F.log1p(F.greatest(finite("operating_profit"), F.lit(0.0))),
         "punctuality": F.col("on_time_arr_rate"),
     }
     measured = summary.withColumns(measures).select(ROUTE, *measures)

@@ -44,7 +44,7 @@ def stratified_sample(
     draws = running_sum(distinct, [stratum], ["place", *content], "copies").select(
         *table.columns, (rows / wanted).alias("sample_weight"), drawn.alias("drawn")
     )
-    return repeat_rows(draws, "drawn").drop("drawn")
+    return repeat_rows(checkpointed(draws.where("drawn > 0")), "drawn").drop("drawn")
 
 
 def recommendation_stability(

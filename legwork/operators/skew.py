@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.functions.fields import quoted
+from legwork.operators.shaping import before_expansion
 from legwork.sources.storage import checkpointed
 
 # The largest table of per-key figures that is broadcast.
@@ -19,6 +20,8 @@ ROWS_PER_TASK = 100_000
 # How many of the largest keys are broadcast. Any other key holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
 
+_FEW_COPIES = 16
+
 
 def join_per_key(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], key_rows: str, how: str = "inner"
@@ -47,16 +50,17 @@ def join_per_key(
 
 
 def repeat_rows(table: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its column `times` says; a large count is shared among tasks."""
-    count = F.col(times).cast("long")
-    starts = F.sequence(F.lit(1).cast("long"), count, F.lit(ROWS_PER_TASK).cast("long"))
-    batches = table.where(count > 0).withColumn("_start", F.explode(starts))
+    """Each row as often as its column `times` says.
+
+    A few copies are made where the row lies. Many are made in batches, spread over the cluster.
+    """
+    count, first = F.col(times).cast("long"), F.lit(1).cast("long")
+    few = table.where(count.between(1, _FEW_COPIES)).withColumn("_start", first)
+    starts = F.explode(F.sequence(first, count, first * ROWS_PER_TASK))
+    many = table.where(count > _FEW_COPIES).withColumn("_start", starts)
+    batches = few.unionByName(before_expansion(many, *map(quoted, many.columns)))
     copies = F.sequence("_start", F.least(F.col("_start") + (ROWS_PER_TASK - 1), count))
-    return (
-        batches.repartition(*map(quoted, batches.columns))
-        .withColumn("_copy", F.explode(copies))
-        .drop("_start", "_copy")
-    )
+    return batches.withColumn("_copy", F.explode(copies)).drop("_start", "_copy")
 
 
 def top_per_group(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,14 +24,15 @@ _TABLE_FILES = "{part-*,_*,.*.crc,.spark-staging-*}"
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
 }
 
 # Null is written as nothing and the empty text as two quotes. The reader keeps them apart only if
-# it is told to look for some other spelling of null; this one is reserved as a non-character.
-_UNUSED_NULL_SPELLING = "\uffff"
+# it is told to look for some other spelling of null; no table holds this one.
+_UNUSED_NULL_SPELLING = uuid.uuid4().hex
 
 
 def is_parquet(path: str) -> bool:

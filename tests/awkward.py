@@ -87,9 +87,9 @@ class _Maker:
         restated = {"received_at": self.instant()} if kind == "delete" else self.leg()
         return restated | entry | {"leg_id": self.random.randrange(7, 450, 9)}
 
-    def airport(self):
+    def airport(self, code):
         return {
-            "iata_code": self.pick(PROPER[:5], ODD_CODES, 0.4),
+            "iata_code": code,
             "airport": self.pick(
                 ["Alder", 'Birch, "Old"', " Cedar\r\nField ", "Élan\\"], [None, "NA"]
             ),
@@ -105,7 +105,7 @@ def write_awkward_tables(data_dir: Path, seed: int = 0) -> None:
         "flights": [make.leg() for _ in range(900)],
         "tickets": [make.ticket() for _ in range(700)],
         "flight_revisions": [make.revision(number) for number in range(120)],
-        "airports": [make.airport() for _ in range(25)],
+        "airports": [make.airport(code) for code in PROPER[:5] * 3 + ODD_CODES],
     }
     spokes = [("AAA", "HHH"), ("HHH", "AAA"), ("BBB", "HHH"), ("HHH", "BBB"), ("YYY", "ZZZ")]
     usable = {"fl_date": DAYS[0], "cancelled": "0", "distance": "10"}

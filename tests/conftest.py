@@ -18,6 +18,10 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         # Clocks there jump within the quarter under test and differ from UTC by half hours.
         .config("spark.sql.session.timeZone", "America/St_Johns")
+        # These cut the fixed cost of a query, which is nearly all that a small one has.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.ui.retainedExecutions", "10")
         .getOrCreate()
     )

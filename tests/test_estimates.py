@@ -11,12 +11,16 @@ from legwork.functions import chance
 from legwork.operators import sampling, sketches
 from legwork.plans import markets, operations, routes, sql
 from legwork.plans.inputs import Inputs
+from tests.awkward import write_awkward_tables
 from tests.support import flown, leg, rows, run_sql, sold, ticket
 
 
-@pytest.fixture
-def data_dir(data_root):
-    return data_root / "sf0.01"
+@pytest.fixture(params=["realistic", "awkward"])
+def data_dir(request, data_root, tmp_path):
+    if request.param == "realistic":
+        return data_root / "sf0.01"
+    write_awkward_tables(tmp_path)
+    return tmp_path
 
 
 def test_delay_quantiles_hold_their_rank(spark, data_dir):
@@ -58,7 +62,8 @@ def test_a_huge_fleet_has_a_small_sketch(spark):
     assert quarter == ("HUB", "2019-Q1", 300_000, pytest.approx(100_000, rel=0.03))
 
 
-def test_the_ticket_sample_is_a_weighted_tenth_of_every_route(spark, data_dir, as_if_large):
+def test_the_ticket_sample_is_a_weighted_tenth_of_every_route(spark, data_root, as_if_large):
+    data_dir = data_root / "sf0.01"
     columns = ["round_trip_id", "itin_id", "passengers", "itin_fare"]
     population = run_sql(sql.statement("round_trip_tickets"), data_dir).select(columns)
     drawn = markets.stratified_ticket_sample(spark, str(data_dir)).toArrow()

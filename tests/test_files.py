@@ -12,6 +12,7 @@ from tests.support import rows, table_of, utc
 TEXTS = [
     None, "", " ", "  padded\t", "a,b", '"', '""', 'say "hi", twice', "line\nbreak", "cr\rlf\r\n",
     "back\\slash\\", '\\"', "#first", "NULL", "\ufeffmarked", "Ünï 🛫", "long " * 2000,
+    '\x00"\x00', "\uffff",
 ]
 SCHEMA = "text string, number double, flag boolean, moment timestamp_ntz, instant timestamp"
 

@@ -222,3 +222,15 @@ def test_a_new_route_flies_like_its_peers_and_earns_more_with_more_demand(spark)
     assert weak.forecast_revenue < 20_000 < strong.forecast_revenue
     assert weak.quarters_to_breakeven is None
     assert strong.quarters_to_breakeven == pytest.approx(1e6 / (strong.forecast_revenue - 20_000))
+
+
+def test_revenue_that_overflows_does_not_spoil_the_other_routes(spark, tmp_path):
+    ends = [("AAA", "BBB"), ("AAA", "CCC"), ("BBB", "CCC")]
+    deliver(tmp_path, "airports", [])
+    deliver(tmp_path, "flights", [leg(*pair[::step]) for pair in ends[:2] for step in (1, -1)])
+    overflowing = ticket(passengers="1e300", itin_fare="1e300")
+    deliver(tmp_path, "tickets", [overflowing, *(ticket(*pair) for pair in ends)])
+
+    assert rows(forecasts.route_segments(spark, str(tmp_path)), "segment") == [(0,), (1,)]
+    forecast = forecasts.new_route_forecast(spark, str(tmp_path))
+    assert rows(forecast, "round_trip_id", "forecast_revenue") == [("BBB-CCC", pytest.approx(100))]

@@ -7,9 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from legwork.jobs.revised_flights import RevisedFlights
 from legwork.operators import ordered
+from legwork.operators.revisions import revision_impact
 from legwork.operators.skew import join_per_key, repeat_rows
-from tests.support import rows, table_of
+from legwork.sources.tables import read_raw
+from tests.support import deliver, leg, raw, revision, rows, table_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -42,7 +45,34 @@ def test_a_salted_join_spreads_exact_copies(spark, how):
     assert largest_task_share(joined, "hot") < 0.5
 
 
-def test_many_copies_of_a_row_are_made_by_many_tasks(spark):
+def test_small_figures_are_broadcast_so_the_rows_stay_where_they_are(spark, monkeypatch):
+    monkeypatch.setattr("legwork.operators.skew.MAX_BROADCAST_BYTES", 1000)
+    table = spark.range(0, 160, numPartitions=16).select(F.lit("hot").alias("key"))
+    joined = join_per_key(table, table.groupBy("key").count(), ["key"], "count")
+    assert largest_task_share(joined, "hot") == 1 / 16
+
+
+def test_a_hot_leg_id_is_split_where_it_meets_the_revisions(spark, tmp_path, settings, capsys):
+    settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 100)
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", 100)
+    for _ in range(4):
+        hot = [leg(f"A{n}", leg_id=1) for n in range(1000)]
+        deliver(tmp_path, "flights", hot + [leg(leg_id=n) for n in range(2, 30)])
+    flights = read_raw(spark, str(tmp_path), "flights")
+    deletions = [revision(n, n, "delete", "2019-02-01") for n in range(1, 20)]
+    revisions = raw(spark, "flight_revisions", deletions)
+    stored = RevisedFlights(spark, str(tmp_path / "revised"))
+    stored.create(flights)
+    stored.merge(revisions)
+
+    for result, row_count in ((stored.read(), 40), (revision_impact(flights, revisions), 1001)):
+        assert len(result.collect()) == row_count
+        result.explain()
+        assert "skew=true" in capsys.readouterr().out
+
+
+def test_many_copies_of_a_row_are_made_by_many_tasks(spark, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", True)
     counts = {"hot": 1001, "twenty": 20, "one": 1, "none": 0}
     repeated = repeat_rows(table_of(spark, list(counts.items()), "key string, times int"), "times")
     assert Counter(key for key, _ in rows(repeated)) == Counter(counts)
