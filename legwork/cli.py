@@ -6,6 +6,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,9 +88,10 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Merge the monthly loads that the route summary in FOLDER lacks."""
+    """Merge the finished months of arrival that the route summary in FOLDER lacks."""
     summary = IncrementalSummary(spark, options.folder, options.quarter)
-    summary.catch_up(*map(Inputs(spark, options.data_dir).raw, ("flights", "tickets")))
+    data = Inputs(spark, options.data_dir)
+    summary.catch_up(data.raw("flights"), data.raw("tickets"), until=datetime.now(timezone.utc))
     return summary.summary()
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.operators.network import both_ways, flown_links
+from legwork.sources.files import staged
 from legwork.sources.storage import checkpointed
 
 
@@ -36,7 +37,8 @@ def airport_communities(flown: DataFrame, min_improvement: float = 0.01) -> Data
 
 def _merge_groups(members: DataFrame, links: DataFrame, all_ends: int) -> DataFrame:
     """Merge groups until no two would gain by it."""
-    while not (merges := checkpointed(_profitable_merges(links, all_ends))).isEmpty():
+    while not (applications := staged(_applications(links, all_ends))).isEmpty():
+        merges = checkpointed(_accepted(applications, all_ends))
         members = _renamed(members, "group", merges)
         between_groups = _renamed(_renamed(links, "origin", merges), "dest", merges)
         links = checkpointed(
@@ -46,8 +48,8 @@ def _merge_groups(members: DataFrame, links: DataFrame, all_ends: int) -> DataFr
     return members
 
 
-def _profitable_merges(links: DataFrame, all_ends: int) -> DataFrame:
-    """Merges (`old` into `new`) that each raise the modularity, also when all are made together."""
+def _applications(links: DataFrame, all_ends: int) -> DataFrame:
+    """Each group whose most profitable partner is larger than itself, with that partner as host."""
     sizes = links.groupBy("origin").agg(F.sum("legs"))
     pairs = (
         links.where("origin != dest")
@@ -56,22 +58,30 @@ def _profitable_merges(links: DataFrame, all_ends: int) -> DataFrame:
         .withColumn("gain", _gain("legs", "size", "host_size", all_ends))
         .where("gain > 0")
     )
-    # Each group picks its best partner and applies to it if that is the larger one. Both sides of
-    # a pair break ties alike, so the best pair of all always applies.
+    # Both sides of a pair break ties alike, so the best pair of all always gives an application.
     pair_order = F.xxhash64(F.least("origin", "dest"), F.greatest("origin", "dest"))
     choice = F.max_by(F.struct("dest", "legs", "size", "host_size"), F.struct("gain", pair_order))
-    applications = (
+    return (
         pairs.groupBy("origin")
         .agg(choice.alias("choice"))
         .select("origin", "choice.*")
         .where(F.array("size", F.xxhash64("origin")) < F.array("host_size", F.xxhash64("dest")))
     )
-    # A host stays where it is, and judges each applicant as if all closer ones had joined already.
-    hosts = applications.select(F.col("dest").alias("origin"))
+
+
+def _accepted(applications: DataFrame, all_ends: int) -> DataFrame:
+    """Merges (`old` into `new`) that each raise the modularity, also when all are made together."""
+    # A group that both applies and has applicants tosses a coin to move or to stay, so that long
+    # chains of applications shrink by a constant share each time.
+    staying = applications.where(F.xxhash64("dest", "host_size") < 0).selectExpr("dest AS origin")
+    moving = applications.where(F.xxhash64("origin", "size") >= 0).selectExpr("origin AS dest")
+
+    # A host judges each applicant as if all closer ones had joined already.
     queue = Window.partitionBy("dest").orderBy(F.desc(F.col("legs") / F.col("size")), "origin")
     grown_host = F.col("host_size") + F.sum("size").over(queue) - F.col("size")
     return (
-        applications.join(F.broadcast(hosts), "origin", "left_anti")
+        applications.join(F.broadcast(staying), "origin", "left_anti")
+        .join(F.broadcast(moving), "dest", "left_anti")
         .withColumn("host_size", grown_host)
         .where(_gain("legs", "size", "host_size", all_ends) > 0)
         .selectExpr("origin AS old", "dest AS new")
@@ -84,7 +94,7 @@ def _move_airports(
     """Let all airports move to their best group at once, and keep each sweep that helps."""
     best_members, best_modularity = members, float("-inf")
     while True:
-        options = checkpointed(_best_groups(members, links, all_ends))
+        options = staged(_best_groups(members, links, all_ends))
         modularity = round(options.agg(F.sum("modularity")).first()[0], 9)
         if modularity < best_modularity + min_improvement:
             return members if modularity > best_modularity else best_members

@@ -1,27 +1,19 @@
 """The flown network as a graph of airports.
 
 Legs are read once and reduced to links between proper codes. An airport has fewer than 26^3 of
-those however busy it is, which bounds every group and list below. The iterative algorithms keep
-their state in tables, checkpoint it every few steps, and run until they converge.
+those however busy it is, which bounds every group and list below.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.functions.fields import MISSING_CODE
 from legwork.functions.routes import is_proper, is_proper_route, round_trip_id, route_ends
-from legwork.operators.ordered import interpolated_quantiles
 from legwork.operators.routes import ROUTE
 from legwork.sources.storage import checkpointed
 
-_WALK_STEPS_PER_CHECKPOINT = 12
-_PATH_STEPS_PER_CHECKPOINT = 6
-
 
 def between_airports(trips: DataFrame) -> DataFrame:
     """The legs, tickets or links between two different proper codes."""
@@ -47,77 +39,6 @@ def both_ways(links: DataFrame, *kept: str) -> DataFrame:
     return links.select(F.inline(F.array(forward, backward)), *kept)
 
 
-def airport_importance(
-    flown: DataFrame, damping: float = 0.85, tolerance: float = 1e-8
-) -> DataFrame:
-    """Each airport's PageRank over the flown legs, to within a relative error of `tolerance`.
-
-    One traveller starts at every airport and flies on with chance `damping`; an airport's PageRank
-    is its share of all their visits. The state holds the `visits` counted so far and the travellers
-    still `pending`, and the largest pending amount bounds the relative error of every airport.
-    """
-    links = flown_links(flown)
-    outbound = F.sum("legs").over(Window.partitionBy("origin"))
-    moves = checkpointed(
-        _with_stays(links, legs=0)
-        .withColumn("outbound_legs", outbound)
-        .withColumn("chance", F.col("legs") * damping / F.greatest("outbound_legs", F.lit(1)))
-    )
-    airports = moves.where("origin = dest").select(
-        F.col("origin").alias("airport_code"), "outbound_legs"
-    )
-
-    state = airports.selectExpr("airport_code", "0D AS visits", "1D AS pending")
-    error, extrapolate = 1.0, True
-    while error > tolerance / 2:
-        state = _walk(state, moves.select("origin", "dest", "chance"), extrapolate)
-        earlier_error, error = error, state.agg(F.max(F.abs("pending"))).first()[0] or 0.0
-        # Plain steps always converge, so they take over if extrapolation stops paying.
-        extrapolate = extrapolate and error < earlier_error * damping
-
-    importance = F.col("visits") / state.agg(F.sum("visits")).scalar()
-    return airports.join(state, "airport_code").select(
-        *airports.columns, importance.alias("importance")
-    )
-
-
-def hub_distances(flown: DataFrame) -> DataFrame:
-    """The fewest legs and the fewest miles from the busiest origin to every airport.
-
-    A link's length is the median positive distance of its legs. Both measures are relaxed together
-    in Bellman-Ford steps, and are null for an airport that cannot be reached.
-    """
-    measured = flown.where("distance > 0")
-    medians = interpolated_quantiles(measured, ["origin", "dest"], "distance", {"miles": 0.5})
-    links = between_airports(checkpointed(medians))
-    hub = (
-        links.groupBy(F.col("origin").alias("airport_code"))
-        .agg(F.sum("row_count").alias("legs"))
-        .orderBy(F.desc("legs"), "airport_code")
-        .limit(1)
-        .select("airport_code")
-    )
-    steps = links.select("origin", "dest", "miles", F.lit(1).alias("legs"))
-    moves = checkpointed(_with_stays(steps, miles=0.0, legs=0))
-
-    candidates = {"fewest_legs": "fewest_legs + legs", "fewest_miles": "fewest_miles + miles"}
-    unchanged = " AND ".join(f"min({via}) <=> {_own(name)}" for name, via in candidates.items())
-    relaxation = [f"min({via}) AS {name}" for name, via in candidates.items()]
-
-    reached = hub.selectExpr("*", "0 AS fewest_legs", "0D AS fewest_miles")
-    while True:
-        for _ in range(_PATH_STEPS_PER_CHECKPOINT):
-            reached = _step(reached, moves, [*relaxation, f"{unchanged} AS settled"])
-        reached = checkpointed(reached)
-        if reached.where("NOT settled").isEmpty():
-            break
-
-    airports = moves.where("origin = dest").select(
-        F.col("origin").alias("airport_code"), hub.scalar().alias("hub")
-    )
-    return airports.join(reached.drop("settled"), "airport_code", "left")
-
-
 def carrier_components(flown: DataFrame) -> DataFrame:
     """Per carrier and airport: the group of airports that the carrier's own flights link it to.
 
@@ -195,68 +116,3 @@ def _neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("op_carrier", F.col("origin").alias("airport_code")).agg(
         F.collect_set("dest").alias("neighbours")
     )
-
-
-def _with_stays(links: DataFrame, **stay_values: float) -> DataFrame:
-    """The links, and one from every airport to itself that takes its state to the next step."""
-    airports = links.select(F.explode(F.array("origin", "dest")).alias("origin")).distinct()
-    values = {name: F.lit(value) for name, value in stay_values.items()}
-    return links.unionByName(airports.withColumns({"dest": F.col("origin"), **values}))
-
-
-def _own(name: str) -> str:
-    """An aggregate for `_step`: the value that the airport itself had before the step."""
-    return f"max(IF(origin = dest, {name}, NULL))"
-
-
-def _step(state: DataFrame, moves: DataFrame, aggregates: Sequence[str]) -> DataFrame:
-    """Send each airport's state along its moves, and aggregate what arrives at each airport."""
-    sent = state.join(moves, F.expr("airport_code = origin"))
-    return sent.groupBy(F.expr("dest AS airport_code")).agg(*map(F.expr, aggregates))
-
-
-def _walk(state: DataFrame, moves: DataFrame, extrapolate: bool) -> DataFrame:
-    """Let the pending travellers fly several legs.
-
-    The state after each leg is a valid one, and so is any mix of them with weights that add up to
-    1. Taking the mix that leaves the least pending (reduced-rank extrapolation) needs about a third
-    of the steps of always taking the last.
-    """
-    # The trail lists the visits so far, and then the travellers pending after each leg.
-    trails = state.select("airport_code", F.array("visits", "pending").alias("trail"))
-    extended = f"array_append({_own('trail')}, sum(element_at(trail, -1) * chance)) AS trail"
-    for _ in range(_WALK_STEPS_PER_CHECKPOINT):
-        trails = _step(trails, moves, [extended])
-    trails = checkpointed(trails)
-
-    waves = [f"trail[{leg + 1}]" for leg in range(_WALK_STEPS_PER_CHECKPOINT + 1)]
-    mix = _least_pending_mix(trails, waves) if extrapolate else np.eye(len(waves))[-1]
-
-    def weighted(weights: np.ndarray) -> str:
-        return " + ".join(f"{wave} * {weight:.17e}D" for wave, weight in zip(waves, weights))
-
-    # A wave counts as visits in all the states that come after it.
-    return trails.selectExpr(
-        "airport_code",
-        f"trail[0] + {weighted(1 - mix.cumsum())} AS visits",
-        f"{weighted(mix)} AS pending",
-    )
-
-
-def _least_pending_mix(trails: DataFrame, waves: Sequence[str]) -> np.ndarray:
-    """The weights, adding up to 1, whose mix of the waves has the smallest sum of squares."""
-    products = (
-        trails.selectExpr("trail", f"posexplode(array({', '.join(waves)})) AS (wave, amount)")
-        .groupBy("wave")
-        .agg(*(F.expr(f"sum(amount * {other})") for other in waves))
-    )
-    gram = np.zeros((len(waves), len(waves)))
-    for wave, *sums in products.collect():
-        gram[wave] = sums
-    if gram[-1, -1] == 0:
-        return np.eye(len(waves))[-1]
-    # Successive waves are nearly parallel. Scaling and a small ridge keep the weights moderate.
-    scale = 1 / np.sqrt(gram.diagonal())
-    balanced = gram * np.outer(scale, scale) + 1e-13 * np.eye(len(waves))
-    weights = scale * np.linalg.solve(balanced, scale)
-    return weights / weights.sum()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from legwork.operators import airports, communities, fares, network, sampling
+from legwork.operators import airports, communities, fares, network, sampling, walks
 from legwork.operators.routes import ROUTE, route_revenue
 from legwork.period import DEFAULT_QUARTER, Quarter
 from legwork.plans.inputs import Inputs
@@ -45,7 +45,7 @@ def airport_importance(
     spark: SparkSession, data_dir: str, quarter: Quarter = DEFAULT_QUARTER
 ) -> DataFrame:
     """Each airport's PageRank in the flown network."""
-    return network.airport_importance(Inputs(spark, data_dir, quarter).flown())
+    return walks.airport_importance(Inputs(spark, data_dir, quarter).flown())
 
 
 def network_components(
@@ -59,7 +59,7 @@ def hub_shortest_paths(
     spark: SparkSession, data_dir: str, quarter: Quarter = DEFAULT_QUARTER
 ) -> DataFrame:
     """The fewest legs and the fewest miles from the busiest hub to every airport."""
-    return network.hub_distances(Inputs(spark, data_dir, quarter).flown())
+    return walks.hub_distances(Inputs(spark, data_dir, quarter).flown())
 
 
 def airport_communities(

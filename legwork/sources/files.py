@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from legwork.functions.fields import quoted
-from legwork.sources.storage import exists, has_file_over, holds_only, size_in_bytes
+from legwork.sources.storage import (
+    exists,
+    has_file_over,
+    holds_only,
+    new_workspace,
+    path_in,
+    size_in_bytes,
+)
 from legwork.sources.tables import raw_schema
 
 # A CSV file with line breaks inside values is read by one task, so written files are kept short.
@@ -104,6 +111,15 @@ def store(table: DataFrame, path: str) -> DataFrame:
     return read_table(table.sparkSession, path, table.schema)
 
 
+def staged(table: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but written as Parquet, from which Spark learns the table's true size.
+
+    A checkpoint keeps the plan's estimate. In a loop that joins a table with itself, that estimate
+    is raised to a power each time, until working it out takes longer than the job.
+    """
+    return store(table, path_in(new_workspace(table.sparkSession, "stage"), "rows.parquet"))
+
+
 def _require(spark: SparkSession, path: str) -> None:
     if not exists(spark, path):
         raise FileNotFoundError(f"No table is stored at {path}")

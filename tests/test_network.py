@@ -7,7 +7,7 @@ from string import ascii_uppercase
 import numpy as np
 import pytest
 
-from legwork.operators import network
+from legwork.operators import network, walks
 from legwork.operators.communities import airport_communities
 from legwork.plans import markets, sql
 from tests.support import flown, leg, rows, run_sql
@@ -66,7 +66,7 @@ def test_importance_on_realistic_flights(spark, data_root):
 )
 def test_importance_on_odd_networks(spark, pairs):
     ignored = [("AAA", "AAA"), ("AAA", None), ("A1A", "BBB")]
-    assert_is_page_rank(network.airport_importance(legs_between(spark, pairs + ignored)), pairs)
+    assert_is_page_rank(walks.airport_importance(legs_between(spark, pairs + ignored)), pairs)
 
 
 def test_a_long_chain_is_one_component_and_carriers_stay_apart(spark):
@@ -84,7 +84,7 @@ def test_the_fewest_miles_may_take_many_more_legs(spark):
     chain = CODES[:15]
     legs = [leg(a, b, distance="10") for a, b in pairwise(chain)] + [leg("ZZZ", chain[0])]
     legs += [leg(chain[0], chain[-1], distance=miles) for miles in ("100", "200")]
-    paths = rows(network.hub_distances(flown(spark, legs)))
+    paths = rows(walks.hub_distances(flown(spark, legs)))
     assert paths[0] == (chain[0], chain[0], 0, 0)
     assert [path[2:] for path in paths[-3:]] == [(13, 130), (1, 140), (None, None)]
 
@@ -118,3 +118,13 @@ def test_weakly_planted_communities_are_found_the_same_way_each_time(spark):
     assert modularity(pairs, planted) == pytest.approx(0.4, abs=0.001)
     assert modularity(pairs, dict(found)) >= 0.35
     assert rows(airport_communities(legs.repartition(5)), "airport_code", "community") == found
+
+
+def test_a_chain_of_ever_busier_links_splits_into_stretches(spark):
+    chain = CODES[:100]
+    pairs = [pair for legs, pair in enumerate(pairwise(chain), start=50) for _ in range(legs)]
+    ignored = [("AAA", "AAA"), ("AAA", None)]
+    found = rows(airport_communities(legs_between(spark, pairs + ignored)))
+    groups = {code: community for code, _, community in found}
+    assert list(groups) == chain and list(groups.values()) == sorted(groups.values())
+    assert modularity(pairs, groups) > 0.75

@@ -64,7 +64,8 @@ def test_loads_merge_once_each_without_their_predecessors(spark, tmp_path):
 
 def test_catching_up_resumes_with_the_first_missing_utc_month(spark, tmp_path):
     data_dir, folder = tmp_path / "data", tmp_path / "summary"
-    deliver(data_dir, "tickets", [])
+    in_an_unfinished_month = ticket(received_at=utc("2999-01-01"))
+    deliver(data_dir, "tickets", [in_an_unfinished_month])
     stored = {}
     for arrival in ("2019-01-31 23:59:59", "2019-02-01 00:00:00"):
         deliver(data_dir, "flights", [leg(received_at=utc(arrival))])
