@@ -113,3 +113,17 @@ def test_weighted_quantiles_match_numpy(spark, readings):
     for key, median in rows(distribution.groupBy("key").agg(ordered.weighted_quantile(0.5))):
         values, weights = zip(*(reading[1:] for reading in readings if reading[0] == key))
         assert median == np.quantile(values, 0.5, weights=weights, method="inverted_cdf")
+
+
+def test_results_survive_the_loss_of_everything_on_the_executors(spark, readings):
+    table = table_of(spark, readings, "key string, x double, weight double")
+    medians = ordered.interpolated_quantiles(table, ["key"], "x", {"median": 0.5})
+    results = [medians, join_per_key(table, medians, ["key"], "row_count")]
+    before = [sorted(result.collect()) for result in results]
+
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+
+    assert [sorted(result.collect()) for result in results] == before
