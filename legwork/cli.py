@@ -14,6 +14,7 @@ from legwork.jobs.analysis import run_analysis
 from legwork.jobs.backfill import QuarterlySummaries
 from legwork.jobs.charts import build_charts
 from legwork.jobs.incremental import IncrementalSummary
+from legwork.jobs.layout import OUTPUT_FORMATS
 from legwork.jobs.publishing import export_legs
 from legwork.jobs.revised_flights import RevisedFlights
 from legwork.operators.routes import cost_per_mile
@@ -122,7 +123,7 @@ def _parser() -> argparse.ArgumentParser:
         "name": {"choices": list(reports()), "metavar": "name", "help": "see the list command"},
         "job": {"choices": list(STREAM_JOBS)},
         "--quarter": {"type": Quarter.parse, "default": DEFAULT_QUARTER, "help": "as in 2019-Q1"},
-        "--format": {"choices": ["csv", "parquet"], "default": "csv"},
+        "--format": {"choices": OUTPUT_FORMATS, "default": "csv"},
         "--cost-per-mile": {"type": float, "default": 0.0},
         "--aircraft-cost": {"type": float, "default": 0.0},
         "--output": {"help": "store the result: as Parquet if this ends in .parquet, else as CSV"},

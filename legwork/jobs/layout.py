@@ -6,14 +6,20 @@ from dataclasses import dataclass
 
 from legwork.sources.storage import path_in
 
+OUTPUT_FORMATS = ("csv", "parquet")
+
 
 @dataclass(frozen=True)
 class Layout:
-    """The folders below one root. Outputs are stored as `csv` or as `parquet`."""
+    """The folders below one root, and the format of the tables written there."""
 
     root: str
     output_format: str = "csv"
 
+    def __post_init__(self) -> None:
+        if self.output_format not in OUTPUT_FORMATS:
+            raise ValueError(f"Expected one of {OUTPUT_FORMATS}, not {self.output_format!r}")
+
     def raw(self, name: str) -> str:
         """A raw CSV input, which may be one file or a folder of files."""
         return path_in(self.root, "raw", f"{name}.csv")

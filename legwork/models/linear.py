@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from legwork.sources.storage import checkpointed
 
-HASHED_FEATURES = 2**16
+# The hash space has a few slots per distinct input, within these bounds on the model's size.
+MIN_FEATURES, MAX_FEATURES = 2**12, 2**20
 
 
 def fit_hashed(
@@ -28,9 +29,10 @@ def fit_hashed(
     The penalty weighs as much as `prior_rows` rows, which holds back only rarely seen codes.
     """
     examples = checkpointed(examples)
-    rows = examples.agg(F.sum("weight")).first()[0]
+    rows, levels = examples.agg(F.sum("weight"), sum(map(F.approx_count_distinct, inputs))).first()
     if not rows:
         return None
-    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASHED_FEATURES)
+    slots = min(max(2 ** (2 * levels).bit_length(), MIN_FEATURES), MAX_FEATURES)
+    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=slots)
     estimator.setParams(weightCol="weight", regParam=prior_rows / rows, standardization=False)
     return PipelineModel([hasher, estimator.fit(hasher.transform(examples))])

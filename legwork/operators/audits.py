@@ -11,6 +11,7 @@ from legwork.functions import fields
 from legwork.functions.measures import OCCUPANCY_BOUNDS
 from legwork.functions.routes import is_proper, is_well_formed
 from legwork.functions.times import in_quarter, utc_hour
+from legwork.operators.features import is_flown
 from legwork.operators.shaping import stack_tables
 from legwork.period import DEFAULT_QUARTER, Quarter
 
@@ -54,15 +55,14 @@ def odd_cancellation_flags(raw_flights: DataFrame) -> DataFrame:
     Cleaning clips a flag before it cuts off the fraction. `flown_if_uncleaned` shows what cutting
     alone would say; the two differ for flags of -1 and below.
     """
-    value = fields.number("cancelled")
     issue = "cancelled_not_binary"
     return raw_flights.where(flight_rules()[issue]).select(
         "leg_id",
         F.col("cancelled").alias("raw_value"),
-        value.alias("value"),
+        fields.number("cancelled").alias("value"),
         F.lit(issue).alias("issue"),
         fields.flag("cancelled").alias("cleaned_flag"),
-        F.coalesce(F.abs(value) < 1, F.lit(True)).alias("flown_if_uncleaned"),
+        is_flown(raw_flights).alias("flown_if_uncleaned"),
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from legwork.functions.routes import is_proper
 from legwork.functions.times import departure_minute
+from legwork.operators.features import is_flown
 from legwork.operators.skew import join_per_key
 
 LONG_DELAY_MINUTES = 60
@@ -16,7 +17,7 @@ EPISODE_GAP_MINUTES = 120
 def disruptions(legs: DataFrame, long_delay: float = LONG_DELAY_MINUTES) -> DataFrame:
     """The origin, planned departure `minute` and id of each cancelled or long-delayed leg."""
     return (
-        legs.where((F.col("cancelled") == 1) | (F.col("dep_delay") >= long_delay))
+        legs.where(~is_flown(legs) | (F.col("dep_delay") >= long_delay))
         .select("origin", departure_minute().alias("minute"), "leg_id")
         .where(is_proper("origin") & F.isnotnull("minute"))
     )

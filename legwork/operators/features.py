@@ -5,36 +5,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from legwork.functions.fields import number, quoted
 from legwork.functions.routes import leg_direction, on_time, round_trip_id
 
 
 def engineer_flights(legs: DataFrame, threshold_min: float = 0) -> DataFrame:
-    """Add the route, the direction and three on-time flags to every leg, cancelled or not.
+    """Add the route, the direction and three on-time flags to every leg, cancelled or not."""
+    keys = {"round_trip_id": round_trip_id(), "leg_dir": leg_direction()}
+    return legs.withColumns(keys | on_time_flags(legs, threshold_min))
 
-    A leg is on time if its delay is at most `threshold_min`; an absent delay column gives false.
+
+def on_time_flags(
+    legs: DataFrame, threshold_min: float = 0, delays: tuple[str, str] = ("dep_delay", "arr_delay")
+) -> dict[str, Column]:
+    """Whether a leg left, arrived, and did both at most `threshold_min` minutes late.
+
+    `delays` names the two delay columns. One that is absent gives false, like an unknown delay.
     """
-    departed, arrived = (
-        on_time(F.col(name), threshold_min) if name in legs.columns else F.lit(False)
-        for name in ("dep_delay", "arr_delay")
-    )
-    return legs.withColumns(
-        {
-            "round_trip_id": round_trip_id(),
-            "leg_dir": leg_direction(),
-            "on_time_dep": departed,
-            "on_time_arr": arrived,
-            "on_time_both": departed & arrived,
-        }
-    )
-
-
-def is_flown(legs: DataFrame) -> Column:
-    """True for the legs that were not cancelled; for all legs of a table without that flag."""
-    return F.col("cancelled") == 0 if "cancelled" in legs.columns else F.lit(True)
+    departed, arrived = (on_time(_as_number(legs, name), threshold_min) for name in delays)
+    return {"on_time_dep": departed, "on_time_arr": arrived, "on_time_both": departed & arrived}
+
+
+def is_flown(legs: DataFrame, flag: str = "cancelled") -> Column:
+    """True unless the whole part of the cancellation flag is a number other than 0."""
+    return F.coalesce(F.abs(_as_number(legs, flag)) < 1, F.lit(True))
 
 
 def flown_legs(legs: DataFrame) -> DataFrame:
-    """The cleaned or engineered legs that were not cancelled."""
+    """The legs that were not cancelled."""
     return legs.where(is_flown(legs))
 
 
@@ -49,3 +47,11 @@ def round_trip_tickets(tickets: DataFrame) -> DataFrame:
     priced = {"passengers", "itin_fare"} <= set(tickets.columns)
     revenue = F.col("passengers") * F.col("itin_fare") if priced else F.lit(0.0)
     return tickets.withColumns({"round_trip_id": round_trip_id(), "itinerary_revenue": revenue})
+
+
+def _as_number(table: DataFrame, name: str) -> Column:
+    """A column as a number, whether or not it has been cleaned; null if the table lacks it."""
+    kind = dict(table.dtypes).get(name)
+    if kind is None:
+        return F.lit(None).cast("double")
+    return number(name) if kind == "string" else F.col(quoted(name))

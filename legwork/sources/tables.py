@@ -67,4 +67,6 @@ def stream_raw(
     # A file stream takes a folder or a pattern, and the pattern also matches a single file.
     pattern = raw_path(data_dir, "{" + name + "}")
     reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
+    # By default a file is ignored if its time stamp is a week older than the newest file's.
+    limits = {"maxFileAge": "36500d", "maxBytesPerTrigger": max_bytes_per_batch}
+    return reader.options(**limits).parquet(pattern)

@@ -1,7 +1,8 @@
 """What all streaming jobs share: one folder for progress and results, and two ways to run.
 
 No job sets a watermark. Reports come weeks late and in any order, and none may be dropped for
-that. Instead a job covers one quarter, which bounds its state; the next quarter gets a new folder.
+that. Most jobs cover one quarter, which bounds their state; the next quarter gets a new folder. The
+two that cover all periods keep one row per hour and one per revised leg.
 """
 
 from __future__ import annotations
@@ -40,7 +41,11 @@ class StreamJob(ABC):
 
     def drain(self, *streams: DataFrame) -> DataFrame:
         """Take in all rows that have arrived, stop, and return the stored result."""
-        self._start(streams, availableNow=True).awaitTermination()
+        query = self._start(streams, availableNow=True)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
         return self.read()
 
     @abstractmethod

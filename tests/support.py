@@ -97,12 +97,14 @@ def sold(spark: SparkSession, records: list[dict]) -> DataFrame:
     return round_trip_tickets(clean_tickets(raw(spark, "tickets", records)))
 
 
-def deliver(data_dir: Path, name: str, records: list[dict] | pa.Table) -> None:
+def deliver(data_dir: Path, name: str, records: list[dict] | pa.Table) -> Path:
     """Add one file to a raw table in a data folder."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     table = records if isinstance(records, pa.Table) else arrow_table(name, records)
-    pq.write_table(table, folder / f"part-{next(_file_numbers)}.parquet")
+    path = folder / f"part-{next(_file_numbers)}.parquet"
+    pq.write_table(table, path)
+    return path
 
 
 def rows(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:

@@ -9,7 +9,13 @@ from legwork.operators.cleaning import (
     filter_quarter,
     normalize_headers,
 )
-from legwork.operators.features import engineer_flights, flown_legs, round_trip_tickets
+from legwork.operators.features import (
+    engineer_flights,
+    flown_legs,
+    is_flown,
+    on_time_flags,
+    round_trip_tickets,
+)
 from legwork.operators.routes import route_summary
 from legwork.period import Quarter
 from tests.support import leg, raw, rows, table_of, ticket
@@ -64,6 +70,15 @@ def test_the_on_time_threshold_is_inclusive(spark):
     ]
 
 
+def test_flags_can_be_read_from_uncleaned_columns_of_any_name(spark):
+    table = table_of(spark, [(text,) for text in ("-1", "0.7", "2", "Y")], "odd string")
+    on_time = on_time_flags(table, delays=("absent", "odd"))
+    read = table.select("odd", is_flown(table, "odd"), on_time["on_time_arr"])
+    assert rows(read) == [
+        ("-1", False, True), ("0.7", True, False), ("2", False, False), ("Y", True, False),
+    ]
+
+
 def test_any_quarter_can_be_cut_from_any_date_column(spark):
     days = ["2018-09-30", "2018-10-1", "2018-12-31 23:59:59", "2019-01-01"]
     texts = table_of(spark, [(day,) for day in days], "day string")

@@ -1,5 +1,6 @@
 """Streaming results do not depend on batch boundaries, the order of arrival or restarts."""
 
+import os
 from datetime import datetime
 
 import numpy as np
@@ -53,6 +54,14 @@ def test_shuffled_batches_with_a_replay_give_the_batch_result(spark, tmp_path, j
     assert_same_table(result, run_sql(sql.statement(STATEMENTS[job_type]), tmp_path / "all"))
 
 
+def test_a_file_with_an_old_time_stamp_is_not_dropped(spark, tmp_path):
+    deliver(tmp_path / "data", "flights", [leg()])
+    restart(FlightIngest, spark, tmp_path)
+    long_ago = utc("2019-01-16").timestamp()
+    os.utime(deliver(tmp_path / "data", "flights", [leg()]), (long_ago, long_ago))
+    assert restart(FlightIngest, spark, tmp_path).count() == 2
+
+
 def test_a_newer_ticket_withdraws_the_older_across_a_failed_batch(spark, tmp_path, monkeypatch):
     deliver(tmp_path / "data", "tickets", [ticket(itin_fare="1e300"), ticket(itin_id=2)])
     assert rows(restart(TicketRevenue, spark, tmp_path)) == [("AAA-BBB", 2, 1e300)]
