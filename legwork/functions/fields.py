@@ -52,6 +52,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(value: str) -> str:
+    """A text as an SQL literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def text(name: str) -> Column:
     """The text as it is, or null if it is missing."""
     return F.expr(f"IF({_is_marker(name)}, NULL, {quoted(name)})")
@@ -69,9 +74,9 @@ def code(name: str, missing_code: str | None = MISSING_CODE) -> Column:
     unpadded = " AND ".join(f"{end} >= '!' AND {end} < '~'" for end in (raw, f"substr({raw}, -1)"))
     stripped = (
         f"CASE WHEN {_is_marker(name)} THEN NULL WHEN {unpadded} THEN {raw} "
-        f"ELSE btrim({raw}, {_literal(WHITE_SPACE)}) END"
+        f"ELSE btrim({raw}, {literal(WHITE_SPACE)}) END"
     )
-    fallback = "NULL" if missing_code is None else _literal(missing_code)
+    fallback = "NULL" if missing_code is None else literal(missing_code)
     return F.expr(f"coalesce(upper({stripped}), {fallback})")
 
 
@@ -113,8 +118,8 @@ def date_time(name: str, formats: Sequence[DateFormat] = (ISO_DATE,)) -> Column:
     raw = quoted(name)
     branches = []
     for form in formats:
-        whole = _literal(rf"\A(?:{form.pattern})\z")
-        iso = f"regexp_replace({raw}, {whole}, {_literal(form.as_iso)})" if form.as_iso else raw
+        whole = literal(rf"\A(?:{form.pattern})\z")
+        iso = f"regexp_replace({raw}, {whole}, {literal(form.as_iso)})" if form.as_iso else raw
         branches.append(f"WHEN {raw} RLIKE {whole} THEN try_cast({iso} AS TIMESTAMP_NTZ)")
     return F.expr(f"CASE {' '.join(branches)} END")
 
@@ -143,24 +148,20 @@ def _compiled_apart(value: str) -> Column:
     return F.coalesce(parsed, parsed)
 
 
-def _literal(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _is_marker(name: str) -> str:
-    return f"{quoted(name)} IN ({', '.join(map(_literal, MISSING_MARKERS))})"
+    return f"{quoted(name)} IN ({', '.join(map(literal, MISSING_MARKERS))})"
 
 
 def _decimal(name: str) -> str:
     """A decimal as a double, infinite if it is too large."""
     # The cast alone would also take Java's spellings, such as 1d, 0x1p3 and NaN.
-    only_digits = f"trim(LEADING {_literal(_NUMBER_CHARACTERS)} FROM {quoted(name)}) = ''"
+    only_digits = f"trim(LEADING {literal(_NUMBER_CHARACTERS)} FROM {quoted(name)}) = ''"
     return f"try_cast(IF({only_digits}, {quoted(name)}, NULL) AS DOUBLE)"
 
 
 def _integer_part(name: str) -> str:
     raw = quoted(name)
     # A double would lose the last digits of a long number.
-    is_long = f"octet_length({raw}) > 15 AND {raw} RLIKE {_literal(_LONG_NUMBER)}"
+    is_long = f"octet_length({raw}) > 15 AND {raw} RLIKE {literal(_LONG_NUMBER)}"
     exact = f"try_cast(substring_index({raw}, '.', 1) AS BIGINT)"
     return f"IF({is_long}, {exact}, try_cast({_decimal(name)} AS BIGINT))"

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from legwork.functions.fields import decimal_text, quoted
+from legwork.functions.fields import decimal_text, literal, quoted
 from legwork.functions.measures import OCCUPANCY_BOUNDS, total
 from legwork.functions.routes import is_well_formed
 from legwork.operators.skew import join_per_key, repeat_rows
@@ -27,13 +27,12 @@ ISSUE_LOG_TYPES = {
 
 def profile_columns(table: DataFrame) -> DataFrame:
     """Each column's name, type, row count and null count, from one pass over the table."""
-    rows = F.count("*")
-    profiles = [
-        F.struct(F.lit(name), F.lit(kind), rows, rows - F.count(quoted(name)))
+    profiles = ", ".join(
+        f"struct({literal(name)}, {literal(kind)}, count(*), count(*) - count({quoted(name)}))"
         for name, kind in table.dtypes
-    ]
+    )
     return (
-        table.agg(F.array(*profiles).alias("profiles"))
+        table.selectExpr(f"array({profiles}) AS profiles")
         .select(F.inline("profiles"))
         .toDF("column_name", "data_type", "row_count", "null_count")
     )
@@ -139,9 +138,8 @@ def _findings(table: DataFrame, value: Column, fails: Column, issue: str) -> Dat
 
 
 def _as_log_entries(findings: DataFrame) -> DataFrame:
-    return findings.select(
-        *(
-            (F.col(name) if name in findings.columns else F.lit(None)).cast(kind).alias(name)
-            for name, kind in ISSUE_LOG_TYPES.items()
-        )
-    )
+    entries = [
+        f"CAST({name if name in findings.columns else 'NULL'} AS {kind}) AS {name}"
+        for name, kind in ISSUE_LOG_TYPES.items()
+    ]
+    return findings.selectExpr(*entries)

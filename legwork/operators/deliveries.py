@@ -6,7 +6,7 @@ lie, so loading them needs no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +38,7 @@ def audit_deliveries(files: DataFrame) -> DataFrame:
     widths = F.transform("records", lambda record: F.size(split_fields(record)))
     columns = F.coalesce(F.array_size("header"), F.lit(0))
 
-    def records_that(test) -> Column:
+    def records_that(test: Callable[[Column], Column]) -> Column:
         return F.size(F.filter("widths", test)).cast("long")
 
     audited = checkpointed(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.operators.cleaning import clean_flights
@@ -53,7 +53,7 @@ def revision_impact(
     )
     compared = compare_flying(reported.unionByName(restated))
 
-    def figures(side: str):
+    def figures(side: str) -> Column:
         return F.array(*(f"{name}_{side}" for name in ("legs", "trips", "on_time")))
 
     kind = (
