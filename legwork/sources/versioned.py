@@ -104,18 +104,39 @@ class KeyedTable:
         full, pending = self._copies.read(), self._pending()
         if not pending:
             return full
-        upserts = reduce(
-            DataFrame.unionByName,
-            (self._upserts.read(n).withColumn("_version", F.lit(n)) for n in pending),
-        )
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
-        newest = upserts.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
         # Both sides are plain scans of known size: Spark broadcasts the changed keys while they are
         # few, and beyond that its adaptive execution splits the partitions of a hot key.
-        changed = self._upserts.read(*pending).select(*self.keys)
-        same_key = [full[key].eqNullSafe(changed[key]) for key in self.keys]
-        return full.join(changed, same_key, "left_anti").unionByName(newest.select(*full.columns))
+        unchanged = self._join_keys(full, self._upserts.read(*pending), "left_anti")
+        return unchanged.unionByName(self._newest(_numbered(self._upserts, pending)))
+
+    def history(self, until: int) -> DataFrame:
+        """The rows that made up the table after upsert `until`, and perhaps some they had replaced.
+
+        This is a plain scan. `_version` tells the rows of a key apart.
+        """
+        copied = max(version for version in self._copies.versions() if version <= until)
+        later = [version for version in self._upserts.versions() if copied < version <= until]
+        rows = _numbered(self._copies, [copied])
+        return rows.unionByName(_numbered(self._upserts, later)) if later else rows
+
+    def lookup(self, wanted: DataFrame, until: int) -> DataFrame:
+        """The rows that the keys in `wanted` had after upsert `until`."""
+        return self._newest(self._join_keys(self.history(until), wanted, "left_semi"))
 
     def _pending(self) -> list[int]:
         copied = self._copies.latest()
         return [version for version in self._upserts.versions() if version > copied]
+
+    def _join_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        renamed = others.select(*(F.col(key).alias(f"_{key}") for key in self.keys))
+        same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys]
+        return rows.join(renamed, same_key, how)
+
+    def _newest(self, numbered: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
+        return numbered.withColumn("_age", age).where("_age = 1").drop("_age", "_version")
+
+
+def _numbered(table: VersionedTable, versions: Sequence[int]) -> DataFrame:
+    parts = (table.read(version).withColumn("_version", F.lit(version)) for version in versions)
+    return reduce(DataFrame.unionByName, parts)

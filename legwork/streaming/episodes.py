@@ -44,10 +44,12 @@ class DisruptionEpisodes(AggregateJob):
         if self._episodes.holds(batch_id):
             return
         news = self._aggregates.upserted(batch_id)
-        is_first = self._episodes.latest() is None
-        self._episodes.upsert(episodes(news) if is_first else self._revised(news), batch_id)
+        if self._episodes.latest() is None:
+            self._episodes.upsert(episodes(news), batch_id)
+        else:
+            self._episodes.upsert(self._revised(news, self._aggregates.history(batch_id)), batch_id)
 
-    def _revised(self, news: DataFrame) -> DataFrame:
+    def _revised(self, news: DataFrame, all_disruptions: DataFrame) -> DataFrame:
         """All episodes of the origins with new disruptions. Broadcasts hold one row per origin."""
         touched = _stretches(news.select("origin", "minute"))
         stored = self._episodes.read()
@@ -61,8 +63,7 @@ class DisruptionEpisodes(AggregateJob):
         )
         reopened = _stretches(news.select("origin", "minute").union(reopened_ends))
         affected = checkpointed(
-            self._aggregates.read()
-            .join(F.broadcast(reopened), "origin")
+            all_disruptions.join(F.broadcast(reopened), "origin")
             .where("minute BETWEEN since AND until")
             .select(*self.keys)
         )

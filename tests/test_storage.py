@@ -72,3 +72,7 @@ def test_upserts_replace_whole_keys_before_and_after_compaction(spark, tmp_path)
         assert sorted(rows(table.read()), key=str) == sorted(expected, key=str)
     assert len(list(tmp_path.glob("full/v*"))) == 2
     assert [table.upserted(version).count() for version in (0, 2, 3)] == [5, 4, 0]
+
+    wanted = table_of(spark, [("c",), (None,)], "key string")
+    earlier_values = [rows(table.lookup(wanted, until), "value") for until in (1, 2, 4)]
+    assert earlier_values == [[(1,)], [(4,), (4,)], [(4,), (6,)]]

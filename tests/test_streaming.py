@@ -77,6 +77,10 @@ def test_a_newer_ticket_withdraws_the_older_across_a_failed_batch(spark, tmp_pat
     revenue = restart(TicketRevenue, spark, tmp_path)
     assert rows(revenue) == [("AAA-BBB", 1, 100), ("CCC-DDD", 1, 100)]
 
+    one_way = moved | {"roundtrip": "0", "received_at": utc("2019-02-02")}
+    deliver(tmp_path / "data", "tickets", [one_way, ticket(itin_id=3, itin_fare="0.1"), ticket()])
+    assert rows(restart(TicketRevenue, spark, tmp_path)) == [("AAA-BBB", 2, 100.1)]
+
 
 def test_a_late_report_unites_two_episodes_and_leaves_the_rest(spark, tmp_path):
     def cancelled(leg_id, clock, origin="AAA"):
