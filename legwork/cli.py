@@ -10,6 +10,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from legwork.functions.fields import ISO_DATE, SLASH_DATE
 from legwork.jobs.analysis import run_analysis
 from legwork.jobs.backfill import QuarterlySummaries
 from legwork.jobs.charts import build_charts
@@ -56,7 +57,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _analyze(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Analyse a quarter, from ROOT/raw/*.csv to ROOT/processed."""
     costs = (cost_per_mile(options.cost_per_mile), options.aircraft_cost)
-    return run_analysis(spark, options.root, options.quarter, *costs, options.format)
+    dates = (ISO_DATE, SLASH_DATE) if options.slash_dates else (ISO_DATE,)
+    return run_analysis(spark, options.root, options.quarter, *costs, options.format, dates)
 
 
 def _charts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -126,12 +128,16 @@ def _parser() -> argparse.ArgumentParser:
         "--format": {"choices": OUTPUT_FORMATS, "default": "csv"},
         "--cost-per-mile": {"type": float, "default": 0.0},
         "--aircraft-cost": {"type": float, "default": 0.0},
+        "--slash-dates": {"action": "store_true", "help": "also accept dates such as 3/2/19"},
         "--output": {"help": "store the result: as Parquet if this ends in .parquet, else as CSV"},
         "--rebuild": {"type": Quarter.parse, "help": "replace this one quarter"},
         "--every": {"help": "keep running, with a batch every interval such as '5 minutes'"},
     }
     commands = {
-        "analyze": (_analyze, "root --quarter --cost-per-mile --aircraft-cost --format"),
+        "analyze": (
+            _analyze,
+            "root --quarter --cost-per-mile --aircraft-cost --format --slash-dates",
+        ),
         "charts": (_charts, "root --format"),
         "report": (_report, "name data_dir --quarter --output"),
         "export": (_export, "data_dir path --quarter"),

@@ -7,7 +7,8 @@ needs dozens of them, and one string reaches the JVM far faster than a tree of C
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -52,6 +53,16 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """Column names that Spark can tell apart: a repeat, in any letter case, gets a number."""
+    uses: Counter[str] = Counter()
+    distinct = []
+    for name in names:
+        uses[name.lower()] += 1
+        distinct.append(name if uses[name.lower()] == 1 else f"{name}_{uses[name.lower()]}")
+    return distinct
+
+
 def literal(value: str) -> str:
     """A text as an SQL literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from legwork.functions.fields import ISO_DATE, DateFormat
 from legwork.jobs.concurrency import for_each
 from legwork.jobs.ingest import INPUTS, load_input
 from legwork.jobs.layout import Layout
@@ -30,6 +33,7 @@ def run_analysis(
     operating_cost: Column | float = 0.0,
     aircraft_cost: float = 0.0,
     output_format: str = "csv",
+    date_formats: Sequence[DateFormat] = (ISO_DATE,),
 ) -> DataFrame:
     """Analyse a quarter and return the `row_count` of each stored table, by `table_name`.
 
@@ -41,13 +45,14 @@ def run_analysis(
     # The CSV is parsed once. Later steps read just the columns they need from a Parquet copy, which
     # is the output itself if that is Parquet.
     typed = layout if output_format == "parquet" else Layout(new_workspace(spark, "run"), "parquet")
-    cleaned = for_each(
-        spark,
-        lambda name: store(load_input(spark, layout, name, quarter), typed.processed(name)),
-        INPUTS,
-    )
+
+    def load(name: str) -> DataFrame:
+        return store(load_input(spark, layout, name, quarter, date_formats), typed.processed(name))
+
+    cleaned = for_each(spark, load, INPUTS)
     engineered = engineer_flights(cleaned["flights"])
 
+    # These steps do not depend on each other, so they run side by side.
     steps = {
         "copy": lambda: {} if typed == layout else cleaned,
         "check": lambda: {"issue_log": issue_log(cleaned["flights"], cleaned["airports"])},

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from legwork.functions.fields import ISO_DATE, DateFormat
 from legwork.jobs.layout import Layout
 from legwork.operators.cleaning import clean_airports, clean_flights, clean_tickets
 from legwork.period import DEFAULT_QUARTER, Quarter
@@ -13,18 +17,20 @@ from legwork.sources.tables import read_raw
 INPUTS = ("airports", "flights", "tickets")
 
 
-def clean_input(name: str, raw: DataFrame, quarter: Quarter = DEFAULT_QUARTER) -> DataFrame:
-    """One of the three `INPUTS`, cleaned by its own rules."""
-    if name == "airports":
-        return clean_airports(raw)
-    return {"flights": clean_flights, "tickets": clean_tickets}[name](raw, quarter)
-
-
 def load_input(
-    spark: SparkSession, layout: Layout, name: str, quarter: Quarter = DEFAULT_QUARTER
+    spark: SparkSession,
+    layout: Layout,
+    name: str,
+    quarter: Quarter = DEFAULT_QUARTER,
+    date_formats: Sequence[DateFormat] = (ISO_DATE,),
 ) -> DataFrame:
-    """A raw CSV input, read by its header and cleaned."""
-    return clean_input(name, spread(read_raw_csv(spark, layout.raw(name))), quarter)
+    """One of the three `INPUTS`, read from CSV by its header and cleaned by its own rules."""
+    cleaners = {
+        "airports": clean_airports,
+        "flights": partial(clean_flights, quarter=quarter, date_formats=date_formats),
+        "tickets": partial(clean_tickets, quarter=quarter),
+    }
+    return cleaners[name](spread(read_raw_csv(spark, layout.raw(name))))
 
 
 def ingest(

@@ -7,7 +7,6 @@ legs, one-way tickets and repeats all stay. It all works row by row, so it also
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
@@ -15,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.functions import fields
-from legwork.functions.fields import ISO_DATE, MISSING_CODE, DateFormat, quoted
+from legwork.functions.fields import ISO_DATE, MISSING_CODE, DateFormat, distinct_names, quoted
 from legwork.functions.times import in_quarter
 from legwork.period import DEFAULT_QUARTER, Quarter
 
@@ -32,12 +31,8 @@ TRIP_CODES = ("op_carrier", "origin", "dest")
 
 def normalize_headers(table: DataFrame, lower_case: bool = False) -> DataFrame:
     """Strip the white space around column names, and number a name from its second use."""
-    uses: Counter[str] = Counter()
-    names = []
-    for header in table.columns:
-        name = header.strip().lower() if lower_case else header.strip()
-        uses[name] += 1
-        names.append(name if uses[name] == 1 else f"{name}_{uses[name]}")
+    stripped = (header.strip() for header in table.columns)
+    names = distinct_names(map(str.lower, stripped) if lower_case else stripped)
     return table if names == table.columns else table.toDF(*names)
 
 

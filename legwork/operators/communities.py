@@ -76,7 +76,7 @@ def _accepted(applications: DataFrame, all_ends: int) -> DataFrame:
     staying = applications.where(F.xxhash64("dest", "host_size") < 0).selectExpr("dest AS origin")
     moving = applications.where(F.xxhash64("origin", "size") >= 0).selectExpr("origin AS dest")
 
-    # A host judges each applicant as if all closer ones had joined already.
+    # A host weighs each applicant as if all closer ones had joined already.
     queue = Window.partitionBy("dest").orderBy(F.desc(F.col("legs") / F.col("size")), "origin")
     grown_host = F.col("host_size") + F.sum("size").over(queue) - F.col("size")
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from legwork.functions.fields import quoted
+from legwork.functions.fields import distinct_names, quoted
 from legwork.sources.storage import (
     exists,
     has_file_over,
@@ -58,10 +58,12 @@ def read_raw_csv(spark: SparkSession, path: str, multiline: bool | None = None)
     if multiline is None:
         multiline = not _needs_splitting(spark, path) or _has_open_quote(spark, path)
     options = {**_CSV_DIALECT, "multiLine": multiline}
-    header = spark.read.options(**options).csv(path).columns
+    header = list(spark.read.options(**options).csv(path, header=False).first() or ())
+    names = distinct_names(name or "unnamed" for name in header)
     # Among several files, one with another header must fail the read and not shift its columns.
-    reader = spark.read.options(**options, enforceSchema=False)
-    return reader.schema(raw_schema(*header)).csv(path)
+    # Spark can check that only if the names are used as they are written.
+    reader = spark.read.options(**options, enforceSchema=names != header)
+    return reader.schema(raw_schema(*names)).csv(path)
 
 
 def spread(scanned: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ class DailyRouteKpis(AggregateJob):
     """Volume, cancellations and punctuality per day and route.
 
     A report that arrives `deadline_hours` or more after the start of its day is only counted as
-    late. That is judged from the report's own time of arrival, and not from when it is read.
+    late. That follows from the report's own time of arrival, and not from when it is read.
     """
 
     keys = ("flight_day", ROUTE)

@@ -161,10 +161,10 @@ def test_an_export_replaces_the_earlier_one(spark, tmp_path):
     assert rows(totals) == [(date(2019, 1, 15), 3, 2, 2, 1, 1000)]
 
 
-def test_the_command_line_takes_a_quarter_costs_and_a_format(spark, tmp_path):
-    lay_down_inputs(tmp_path)
+def test_the_command_line_takes_a_quarter_costs_and_formats(spark, tmp_path):
+    lay_down_inputs(tmp_path, FLIGHTS.replace("2019-04-01", "4/1/19"))
     options = "--quarter 2019-Q2 --cost-per-mile 0.2 --aircraft-cost 800 --format parquet"
-    assert main(["analyze", str(tmp_path), *options.split()], spark) == 0
+    assert main(["analyze", str(tmp_path), *options.split(), "--slash-dates"], spark) == 0
     payback = spark.read.parquet(str(tmp_path / "processed" / "breakeven_top5.parquet"))
     assert rows(payback, "operating_profit", "round_trips_to_breakeven") == [(400, 2)]
 

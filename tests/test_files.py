@@ -56,6 +56,14 @@ def test_raw_csv_types_only_ids_and_instants(spark, tmp_path):
     assert rows(table) == [(None, None, None), (7, "007", utc("2019-01-01 10:00"))]
 
 
+def test_unnamed_and_repeated_columns_are_kept(spark, tmp_path):
+    path = tmp_path / "raw.csv"
+    path.write_text(",DEST,dest,\n0,AAA,BBB,x\n")
+    named = {"unnamed": "0", "DEST": "AAA", "dest_2": "BBB", "unnamed_2": "x"}
+    for multiline in (True, False):
+        assert read_raw_csv(spark, str(path), multiline).first().asDict() == named
+
+
 @pytest.mark.parametrize("note, is_split", [('"a, ""b"""', True), ('"a\nb"', False)])
 def test_a_large_file_is_split_unless_values_span_lines(
     spark, tmp_path, settings, monkeypatch, note, is_split
