@@ -44,8 +44,7 @@ def _merge_groups(members: DataFrame, links: DataFrame, all_ends: int) -> DataFr
         links = checkpointed(
             between_groups.groupBy("origin", "dest").agg(F.sum("legs").alias("legs"))
         )
-        members = checkpointed(members)
-    return members
+    return checkpointed(members)
 
 
 def _applications(links: DataFrame, all_ends: int) -> DataFrame:
