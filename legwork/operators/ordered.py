@@ -114,10 +114,12 @@ def _accumulate(
         .where("_ranges > 1")
     )
 
+    # Each range gets a task of its own. Hashing could put several ranges of a hot group into one.
+    by_range = ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), "_range")
     own_range = Window.partitionBy(*part)
     earlier_rows = own_range.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     # Only the first and the last group of a range can span, so this is two rows per range at most.
-    return ranged.join(F.broadcast(spanning), part, "left").select(
+    return by_range.join(F.broadcast(spanning), part, "left").select(
         *table.columns,
         combine(F.col("_carried"), aggregate(value).over(earlier_rows)).alias("before"),
         F.coalesce("_overall", aggregate(value).over(own_range)).alias("overall"),
