@@ -18,9 +18,12 @@ from legwork.functions.fields import ISO_DATE, MISSING_CODE, DateFormat, distinc
 from legwork.functions.times import in_quarter
 from legwork.period import DEFAULT_QUARTER, Quarter
 
+# The columns that give the minutes of a delay by cause.
 DELAY_CAUSES = (
     "carrier_delay", "weather_delay", "nas_delay", "security_delay", "late_aircraft_delay",
 )
+
+# The columns that are read as plain numbers, and those that are read as codes.
 FLIGHT_NUMBERS = (
     "dep_delay", "arr_delay", "distance", "crs_elapsed_time", "actual_elapsed_time", "air_time",
     *DELAY_CAUSES, "occupancy_rate",

@@ -10,6 +10,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from legwork.sources.storage import path_in
 
+# The text columns of a flight report and of a ticket, and the columns that are stored typed.
 LEG_FIELDS = (
     "fl_date", "op_carrier", "op_carrier_fl_num", "tail_num", "origin", "destination",
     "crs_dep_time", "dep_delay", "arr_delay", "cancelled", "distance", "crs_elapsed_time",

@@ -2,8 +2,10 @@
 
 A change goes into a new numbered folder and counts only once Spark has marked that folder as
 complete. A job that stops midway therefore leaves the earlier state in place, and a change that is
-offered again is recognized by its number. Nothing is deleted here; old folders are left to the
-storage's retention rules.
+offered again is recognized by its number. A table has one writer at a time.
+
+Nothing is deleted here. Versions from before the last two full copies are no longer read, and may
+be expired.
 """
 
 from __future__ import annotations
@@ -29,11 +31,16 @@ class VersionedTable:
         self.spark = spark
         self.folder = folder
         self._schema: StructType | None = None
+        self._known: list[int] = []
 
     def versions(self) -> list[int]:
         """The complete versions, oldest first."""
-        markers = find(self.spark, self.folder, f"v[0-9]*/{COMPLETE_MARKER}")
-        return sorted(int(re.search(r"/v(\d+)/[^/]+$", marker)[1]) for marker in markers)
+        # A stream makes a version per batch, so only folders newer than the known ones are opened.
+        folders = _numbers_above(self._known[-1]) if self._known else "[0-9]*"
+        markers = find(self.spark, self.folder, f"v{folders}/{COMPLETE_MARKER}")
+        found = (int(re.search(r"/v(\d+)/[^/]+$", marker)[1]) for marker in markers)
+        self._known = sorted({*self._known, *found})
+        return list(self._known)
 
     def latest(self) -> int | None:
         """The newest complete version, or None before the first."""
@@ -41,7 +48,7 @@ class VersionedTable:
 
     def path(self, version: int) -> str:
         """The folder of a version: plain Parquet that any engine can read."""
-        return path_in(self.folder, f"v{version:010d}")
+        return path_in(self.folder, f"v{_padded(version)}")
 
     def commit(self, rows: DataFrame, version: int) -> None:
         """Store `rows` as a version, unless that version is already complete."""
@@ -96,8 +103,8 @@ class KeyedTable:
 
     def upserted(self, version: int) -> DataFrame:
         """The rows that one upsert brought."""
-        is_first = version == self._copies.versions()[0]
-        return (self._copies if is_first else self._upserts).read(version)
+        was_first = version not in self._upserts.versions()
+        return (self._copies if was_first else self._upserts).read(version)
 
     def read(self) -> DataFrame:
         """The table as of the last complete upsert."""
@@ -140,3 +147,14 @@ class KeyedTable:
 def _numbered(table: VersionedTable, versions: Sequence[int]) -> DataFrame:
     parts = (table.read(version).withColumn("_version", F.lit(version)) for version in versions)
     return reduce(DataFrame.unionByName, parts)
+
+
+def _padded(version: int) -> str:
+    return f"{version:010d}"
+
+
+def _numbers_above(version: int) -> str:
+    """A glob pattern for the padded numbers that start alike and then have a higher digit."""
+    digits = _padded(version)
+    higher = (f"{digits[:place]}[!0-{digit}]*" for place, digit in enumerate(digits))
+    return "{" + ",".join(higher) + "}"

@@ -55,6 +55,14 @@ def test_a_failed_commit_leaves_the_earlier_version(spark, tmp_path):
     assert (table.versions(), table.read().count()) == ([1, 2], 3)
 
 
+def test_a_reader_sees_each_version_that_another_instance_writes(spark, tmp_path):
+    writer, reader = (VersionedTable(spark, str(tmp_path)) for _ in range(2))
+    versions = [0, 9, 10, 199, 201901]
+    for count, version in enumerate(versions, start=1):
+        writer.commit(spark.range(1), version)
+        assert reader.versions() == versions[:count]
+
+
 def test_upserts_replace_whole_keys_before_and_after_compaction(spark, tmp_path):
     batches = [
         [("a", 1), ("a", 1), ("b", 1), ("b", 2), (None, 1)],
