@@ -1,4 +1,4 @@
-"""Follow each aircraft through its legs, and passengers through their connections.
+"""Follow each aircraft through its legs.
 
 Times are counted in whole minutes since 1970. `timed_legs` keeps one leg per aircraft and minute,
 so the windows here hold at most the 132,480 minutes of a quarter, even for a tail number that is
@@ -104,83 +104,6 @@ def delay_chains(timed: DataFrame, min_delay: float = 15) -> DataFrame:
     )
 
 
-def hub_connections(
-    timed: DataFrame, min_layover: int = 45, max_layover: int = 180, min_transfer: int = 30
-) -> DataFrame:
-    """Per airport and carrier: the connections on offer, and those that a late arrival endangers.
-
-    A connection leaves within the layover limits after the inbound leg is due, and does not fly
-    back. It is at risk if the delay is unknown or leaves less than `min_transfer` minutes.
-
-    Pairs of legs are counted but never formed. Each airport's timetable is cut into slots that
-    hold a count of departures per minute, and an arrival adds up the counts of one slot: once for
-    all departures, and once more to take away those to its own origin.
-    """
-    legs = timed.where(F.col("op_carrier") != MISSING_CODE)
-    slot_minutes = max_layover - min_layover + 1
-    slot = ["airport_code", "op_carrier", "slot"]
-
-    # Departures fall on whole minutes, so each limit can be rounded inward to one.
-    due = F.col("minute") + F.col("crs_elapsed_time")
-    earliest, latest = F.ceil(due + min_layover), F.floor(due + max_layover)
-    first_safe = F.ceil(F.greatest(due + F.col("arr_delay") + min_transfer, due))
-    last_risky = F.when(F.isnull("arr_delay"), latest).otherwise(F.least(first_safe - 1, latest))
-    arrivals = (
-        legs.where("crs_elapsed_time > 0")
-        .groupBy(
-            F.col("dest").alias("airport_code"),
-            "op_carrier",
-            F.floor(earliest / slot_minutes).alias("slot"),
-            F.col("origin").alias("other_end"),
-            earliest.alias("earliest"),
-            latest.alias("latest"),
-            last_risky.alias("last_risky"),
-        )
-        .agg(F.count("*").alias("legs"))
-    )
-
-    departures = legs.groupBy(
-        F.col("origin").alias("airport_code"),
-        "op_carrier",
-        F.col("dest").alias("other_end"),
-        "minute",
-    ).count()
-    to_anywhere = departures.groupBy("airport_code", "op_carrier", "minute").agg(
-        F.sum("count").alias("count")
-    )
-
-    def timetable(per_minute: DataFrame, name: str) -> DataFrame:
-        # A layover that starts in one slot ends in the next at the latest, so a slot lists both.
-        own_slot = F.floor(F.col("minute") / slot_minutes)
-        listed = per_minute.withColumn("slot", F.explode(F.array(own_slot - 1, own_slot)))
-        entries = F.collect_list(F.struct("minute", "count")).alias(name)
-        return listed.groupBy(*listed.drop("minute", "count").columns).agg(entries)
-
-    def reachable_until(limit: str) -> Column:
-        return _departures_until("onward", limit) - _departures_until("homeward", limit)
-
-    return (
-        arrivals.join(timetable(to_anywhere, "onward"), slot)
-        .join(timetable(departures, "homeward"), [*slot, "other_end"], "left")
-        .withColumns({"options": reachable_until("latest"), "risky": reachable_until("last_risky")})
-        .groupBy("airport_code", "op_carrier")
-        .agg(
-            F.sum(F.col("legs") * F.col("options")).alias("connections"),
-            F.sum(F.col("legs") * F.col("risky")).alias("at_risk"),
-            F.sum(F.when(F.col("options") > 0, F.col("legs"))).alias("inbound_legs"),
-        )
-        .where("connections > 0")
-    )
-
-
-def _departures_until(timetable: str, limit: str) -> Column:
-    def add(so_far: Column, entry: Column) -> Column:
-        in_reach = entry["minute"].between(F.col("earliest"), F.col(limit))
-        return so_far + F.when(in_reach, entry["count"]).otherwise(0)
-
-    return F.coalesce(F.aggregate(timetable, F.lit(0).cast("long"), add), F.lit(0))
-
-
 def _rotation() -> WindowSpec:
     return Window.partitionBy("tail_num").orderBy("minute")
 

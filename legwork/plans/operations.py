@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from legwork.operators import airports, kpis, rotations, sketches
+from legwork.operators import airports, connections, kpis, rotations, sketches
 from legwork.operators.rotations import timed_legs
 from legwork.period import DEFAULT_QUARTER, Quarter
 from legwork.plans.inputs import Inputs, publish
@@ -105,7 +105,7 @@ def hub_connections(
     spark: SparkSession, data_dir: str, quarter: Quarter = DEFAULT_QUARTER
 ) -> DataFrame:
     """The same-carrier connections at each airport, and how many late arrivals put at risk."""
-    return rotations.hub_connections(timed_legs(Inputs(spark, data_dir, quarter).flown()))
+    return connections.hub_connections(timed_legs(Inputs(spark, data_dir, quarter).flown()))
 
 
 def approx_delay_quantiles(

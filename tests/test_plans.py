@@ -35,6 +35,7 @@ BUDGETS = {
     "knock_on_delay_chains": (1, 2),
     "unusual_route_days": (1, 2),
     "aircraft_round_trips": (1, 3),
+    "hub_connections": (1, 4),
     "route_coverage": (2, 2),
     "most_profitable_routes": (2, 3),
     "operating_margin": (2, 3),

@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from legwork.operators import rotations
+from legwork.operators.connections import hub_connections
 from tests.support import flown, leg, rows
 
 
@@ -67,5 +68,5 @@ def test_connections_at_the_limits_of_the_layover(spark, minutes, delay, connect
         leg("HUB", "CCC", tail_num=clock, crs_dep_time=clock)
         for clock in ("0944", "0945", "1000", "1200", "1201")
     ]
-    offered = rotations.hub_connections(timed(spark, [inbound, never_due, back, *onward]))
+    offered = hub_connections(timed(spark, [inbound, never_due, back, *onward]))
     assert rows(offered) == [("HUB", "XA", connections, at_risk, 1)]
