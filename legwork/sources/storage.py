@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +52,16 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that is not there yet."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data.
 
@@ -71,6 +83,34 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return path_in(shared_folder(spark), f"legwork-{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def temporary_workspace(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared folder that is removed when the block ends."""
+    folder = new_workspace(spark, purpose)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for a block, and put back afterwards what was there."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def checkpointed(table: DataFrame) -> DataFrame:
     """Compute a table once and keep it in the shared folder, where it outlives any executor."""
     spark = table.sparkSession
