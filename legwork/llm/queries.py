@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legwork.llm import mixing, packing, quality, token_store
+from legwork.llm import mixing, near_duplicates, packing, passages, quality, token_store
+from legwork.llm.chosen_path import Forest
 from legwork.llm.corpus import read_table
 from legwork.llm.staging import stored
 from legwork.llm.tokens import Vocabulary
@@ -31,6 +32,24 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all repeats of 100 bytes or more are cut out."""
+    cut = passages.remove_repeats(read_table(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where a link takes a similarity of 0.85 in five-word shingles."""
+    documents = read_table(spark, data_dir, "documents")
+    return near_duplicates.near_duplicate_groups(documents, Forest(threshold=0.85))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     documents = read_table(spark, data_dir, "documents")
