@@ -8,11 +8,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legwork.llm import mixing, near_duplicates, packing, passages, quality, token_store
+from legwork.llm import (
+    language,
+    main_text,
+    mixing,
+    near_duplicates,
+    packing,
+    passages,
+    quality,
+    token_store,
+    toxicity,
+)
 from legwork.llm.chosen_path import Forest
 from legwork.llm.corpus import read_table
 from legwork.llm.staging import stored
 from legwork.llm.tokens import Vocabulary
+from legwork.llm.training import is_held_out
 from legwork.sources.storage import new_workspace
 
 SOURCE_MIX = mixing.Mix(mixing.repeating_weights(5, 2, 1))
@@ -59,6 +70,37 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the held-out documents."""
+    documents = read_table(spark, data_dir, "documents")
+    model = language.fit_languages(documents.where(~is_held_out()))
+    return language.identify_languages(documents, model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "lang_pred",
+        "score",
+        F.size("spans").cast("long").alias("n_spans"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def toxicity_model(documents: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """The model that the data folder's labels give, without those of the held-out documents."""
+    labels = read_table(documents.sparkSession, data_dir, "labels")
+    return toxicity.fit_toxicity(documents, labels.where(~is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic."""
+    documents = read_table(spark, data_dir, "documents")
+    scores = toxicity.score_toxicity(documents, toxicity_model(documents, data_dir))
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when the sources weigh 5, 2 and 1 in turn."""
     plan = mixing.plan_mix(read_table(spark, data_dir, "documents"), SOURCE_MIX)
