@@ -10,11 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "\ufeff"
+BYTE_ORDER_MARK = "\ufeff"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = f"(?:{_QUOTED})?+{_PLAIN}"
-_RECORD = rf"(?:\A{_BYTE_ORDER_MARK})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_RECORD = rf"(?:\A{BYTE_ORDER_MARK})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+
+# Text may follow a closing quote only on the line of the opening one. Further down, that quote more
+# likely opens another value, and the records between the two would be swallowed.
+_SOUND_FIELD = rf'(?>{_QUOTED}(?=,|\z)|(?:"(?:[^"\n]++|"")*+"|(?!")){_PLAIN})'
+_SOUND_RECORD = rf"\A{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+\z"
 
 
 def split_records(csv_text: Column | str) -> Column:
@@ -30,6 +35,11 @@ def split_fields(record: Column) -> Column:
     return F.when(has_quotes, F.transform(written, _unquote)).otherwise(F.split(record, ","))
 
 
+def has_unclosed_quote(record: Column) -> Column:
+    """Whether a field opens with a quote that nothing closes. A quote inside a value is harmless."""
+    return record.contains('"') & ~record.rlike(_SOUND_RECORD)
+
+
 def _unquote(field: Column) -> Column:
     """A field without its enclosing quotes, and with doubled quotes made single."""
     inner = F.substr(field, F.lit(2), F.length(field) - 2)

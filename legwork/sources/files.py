@@ -2,31 +2,25 @@
 
 from __future__ import annotations
 
+import csv
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from legwork.functions.csv_text import BYTE_ORDER_MARK, has_unclosed_quote, split_fields
 from legwork.functions.fields import distinct_names, quoted
-from legwork.sources.storage import (
-    exists,
-    has_file_over,
-    holds_only,
-    new_workspace,
-    path_in,
-    size_in_bytes,
-)
+from legwork.sources.storage import exists, holds_only, new_workspace, path_in, text_lines
 from legwork.sources.tables import raw_schema
 
 # A CSV file with line breaks inside values is read by one task, so written files are kept short.
 RECORDS_PER_CSV_FILE = 1_000_000
 
-# A file up to the first size is never worth splitting, and one above the second always is.
-SMALL_FILE_BYTES, LARGE_FILE_BYTES = 8 * 2**20, 512 * 2**20
-
 # What Spark leaves in the folder of a table, finished or not.
-_TABLE_FILES = "{part-*,_*,.*.crc,.spark-staging-*}"
+_TABLE_FILES = "{part-*,_*,.*.crc,.spark-staging-*,outcome=*}"
 
 _CSV_DIALECT = {
     "header": True,
@@ -47,23 +41,49 @@ def is_parquet(path: str) -> bool:
     return str(path).rstrip("/").lower().endswith(".parquet")
 
 
-def read_raw_csv(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
+def read_raw_csv(
+    spark: SparkSession, path: str, multiline: bool = True, typed_ids: bool = True
+) -> DataFrame:
     """A CSV file, or a folder of files with the same header, with its fields left as text.
 
-    `multiline` says whether quoted values may hold line breaks, which keeps Spark from splitting
-    a file among tasks. By default they may, unless a file is too large for one task and a scan
-    finds none.
+    Only instants are typed, and ids if `typed_ids` says so. Records may end in LF or CRLF, and a
+    short one ends in nulls. A record with too many fields or an unclosed quote fails the read,
+    because its values cannot be told apart.
+
+    `multiline` lets quoted values hold line breaks, and then each file is read by one task. Without
+    it Spark splits large files, and such a value fails the read as an unclosed quote.
     """
     _require(spark, path)
-    if multiline is None:
-        multiline = not _needs_splitting(spark, path) or _has_open_quote(spark, path)
-    options = {**_CSV_DIALECT, "multiLine": multiline}
-    header = list(spark.read.options(**options).csv(path, header=False).first() or ())
-    names = distinct_names(name or "unnamed" for name in header)
-    # Among several files, one with another header must fail the read and not shift its columns.
-    # Spark can check that only if the names are used as they are written.
-    reader = spark.read.options(**options, enforceSchema=names != header)
-    return reader.schema(raw_schema(*names)).csv(path)
+    columns = raw_schema(*distinct_names(name or "unnamed" for name in _header(spark, path)))
+    instants = {place for place, column in enumerate(columns) if column.dataType == TimestampType()}
+
+    # Spark finds the records, but pads or cuts them silently. It does hand over the text of those
+    # that do not fit its schema, and with one field too many that is every sound record.
+    slots = [
+        StructField(f"slot{place}", TimestampType() if place in instants else StringType())
+        for place in range(len(columns) + 1)
+    ]
+    reader = spark.read.schema(StructType([*slots, StructField("written", StringType())])).options(
+        **_CSV_DIALECT, multiLine=multiline, lineSep="\n", columnNameOfCorruptRecord="written"
+    )
+    rejoined = f"array_join(array({', '.join(f'string({slot.name})' for slot in slots)}), ',', '')"
+    record, written = F.expr(f"coalesce(written, {rejoined})"), F.col("written")
+    cells = F.when(has_unclosed_quote(written), _refusal(path, "an unclosed quote", record))
+    # Spark cannot push the filter below this generator, so each record is split once.
+    records = (
+        reader.csv(path)
+        .where(~written.eqNullSafe(""))
+        .select("*", F.explode(F.array(cells.otherwise(split_fields(written)))).alias("cells"))
+    )
+    fits = F.when(F.array_size("cells") <= len(columns), True)
+
+    def value(place: int, column: StructField) -> str:
+        kind = column.dataType.simpleString() if typed_ids else "string"
+        from_text = f"try_cast(nullif(get(cells, {place}), '') AS {kind})"
+        return f"{f'slot{place}' if place in instants else from_text} AS {quoted(column.name)}"
+
+    checked = records.where(fits.otherwise(_refusal(path, "more fields than the header", record)))
+    return checked.selectExpr(*(value(place, column) for place, column in enumerate(columns)))
 
 
 def spread(scanned: DataFrame) -> DataFrame:
@@ -80,9 +100,7 @@ def write_table(table: DataFrame, path: str) -> None:
 
     A folder that holds anything but a table's files is refused, so a mistyped path does no harm.
     """
-    spark = table.sparkSession
-    if exists(spark, path) and not holds_only(spark, path, _TABLE_FILES):
-        raise FileExistsError(f"{path} holds more than a table, so it is not replaced")
+    _require_replaceable(table.sparkSession, path)
     if is_parquet(path):
         table.write.mode("overwrite").parquet(path)
         return
@@ -113,6 +131,20 @@ def store(table: DataFrame, path: str) -> DataFrame:
     return read_table(table.sparkSession, path, table.schema)
 
 
+def store_sorted_out(table: DataFrame, accepted: Column, folder: str) -> tuple[DataFrame, DataFrame]:
+    """In one pass, write the accepted rows and the others to Parquet tables, and return both.
+
+    They lie in the subfolders `outcome=accepted` and `outcome=quarantined`, and replace earlier ones.
+    """
+    _require_replaceable(table.sparkSession, folder)
+    marked = table.withColumn("outcome", F.when(accepted, "accepted").otherwise("quarantined"))
+    writer = marked.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("outcome").parquet(folder)
+    stored = table.sparkSession.read.schema(marked.schema).parquet(folder)
+    is_accepted = F.col("outcome") == "accepted"
+    return stored.where(is_accepted).drop("outcome"), stored.where(~is_accepted).drop("outcome")
+
+
 def staged(table: DataFrame) -> DataFrame:
     """Like `checkpointed`, but written as Parquet, from which Spark learns the table's true size.
 
@@ -127,14 +159,26 @@ def _require(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"No table is stored at {path}")
 
 
-def _needs_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether some file is larger than one core's share of the input."""
-    share = size_in_bytes(spark, path) / spark.sparkContext.defaultParallelism
-    return has_file_over(spark, path, min(max(share, SMALL_FILE_BYTES), LARGE_FILE_BYTES))
+def _require_replaceable(spark: SparkSession, path: str) -> None:
+    if exists(spark, path) and not holds_only(spark, path, _TABLE_FILES):
+        raise FileExistsError(f"{path} holds more than a table, so it is not replaced")
+
+
+def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The first record of the files. Another header in one of them would shift its columns."""
+
+    def first_record(uri: str) -> tuple[str, ...]:
+        with text_lines(spark, unquote(uri)) as lines:
+            records = csv.reader(line.removeprefix(BYTE_ORDER_MARK) + "\n" for line in lines)
+            return tuple(next(filter(None, records), ()))
+
+    with ThreadPoolExecutor() as pool:
+        headers = set(pool.map(first_record, spark.read.text(path).inputFiles())) - {()}
+    if len(headers) > 1:
+        raise ValueError(f"The files in {path} have different headers: {sorted(headers)[:2]}")
+    return next(iter(headers), ())
 
 
-def _has_open_quote(spark: SparkSession, path: str) -> bool:
-    """Whether any line ends inside a quoted value."""
-    line = F.col("value")
-    unbalanced = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
-    return spark.read.text(path).where(unbalanced).count() > 0
+def _refusal(path: str, fault: str, record: Column) -> Column:
+    beginning = F.left(record, F.lit(200))
+    return F.raise_error(F.concat(F.lit(f"A record of {path} has {fault}: "), beginning))

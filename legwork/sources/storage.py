@@ -7,11 +7,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def path_in(folder: str, *parts: str) -> str:
     """Join a folder, which may be a URI, with names below it."""
@@ -24,16 +27,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything below a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
-def has_file_over(spark: SparkSession, path: str, size: float) -> bool:
-    """Whether a file, or any file in a folder, has more than `size` bytes."""
-    file_system, location = _locate(spark, path)
-    return any(status.getLen() > size for status in file_system.listStatus(location))
+@contextmanager
+def text_lines(spark: SparkSession, path: str) -> Iterator[Iterator[str]]:
+    """The lines of a file, compressed or not, fetched one at a time. This is for the first few."""
+    jvm, (file_system, location) = spark._jvm, _locate(spark, path)
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
+    codec, stream = codecs.getCodec(location), file_system.open(location)
+    try:
+        plain = codec.createInputStream(stream) if codec else stream
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(plain, "UTF-8"))
+        yield iter(reader.readLine, None)
+    finally:
+        stream.close()
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -62,6 +67,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has itself written in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data.
 
@@ -92,7 +103,7 @@ def temporary_workspace(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system.delete(location, True)
+        remove_own(spark, folder)
 
 
 @contextmanager
@@ -111,9 +122,24 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def discarding_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """A block whose `checkpointed` tables are removed at its end, for work that is done often."""
+    with temporary_workspace(spark, "scratch") as folder:
+        outer = _scratch_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(outer)
+
+
 def checkpointed(table: DataFrame) -> DataFrame:
     """Compute a table once and keep it in the shared folder, where it outlives any executor."""
     spark = table.sparkSession
+    if folder := _scratch_folder.get():
+        path = path_in(folder, uuid.uuid4().hex)
+        table.write.parquet(path)
+        return spark.read.schema(table.schema).parquet(path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return table.checkpoint()

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from itertools import count
 from pathlib import Path
@@ -107,6 +109,19 @@ def deliver(data_dir: Path, name: str, records: list[dict] | pa.Table) -> Path:
     return path
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Put made-up junk in place of some files for a while, so that reading any of them fails."""
+    contents = {path: path.read_bytes() for path in files}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(b"?" * len(content))
+    yield
+    for path, content in contents.items():
+        assert set(path.read_bytes()) == set(b"?")
+        path.write_bytes(content)
+
+
 def rows(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """A table's rows in a fixed order, cut to `columns` if any are given."""
     table = _as_arrow(table)

@@ -1,11 +1,11 @@
 """Tables survive being written and read. The odd texts are made up."""
 
+import gzip
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from legwork.sources import files
 from legwork.sources.files import read_raw_csv, read_table, store, write_table
 from tests.support import rows, table_of, utc
 
@@ -64,28 +64,87 @@ def test_unnamed_and_repeated_columns_are_kept(spark, tmp_path):
         assert read_raw_csv(spark, str(path), multiline).first().asDict() == named
 
 
-@pytest.mark.parametrize("note, is_split", [('"a, ""b"""', True), ('"a\nb"', False)])
-def test_a_large_file_is_split_unless_values_span_lines(
-    spark, tmp_path, settings, monkeypatch, note, is_split
-):
-    monkeypatch.setattr(files, "SMALL_FILE_BYTES", 1000)
-    monkeypatch.setattr(files, "LARGE_FILE_BYTES", 1000)
+def test_raw_csv_keeps_every_text_that_was_written(spark, tmp_path):
+    texts = [(text, text) for text in TEXTS if text]
+    write_table(table_of(spark, texts, "first string, last string"), str(tmp_path / "raw.csv"))
+    assert rows(read_raw_csv(spark, str(tmp_path / "raw.csv"))) == sorted(texts)
+
+
+def fares_file(tmp_path, records: int, header_end="\n", odd_record=None) -> str:
+    """Records of 100 bytes with mixed line ends and a fare of 100, and an odd one in the middle."""
+    lines = [f"{n:090d},a,b,100" + ("\r\n", "\n")[n % 2] for n in range(records)]
+    if odd_record:
+        lines.insert(records // 2, odd_record + "\r\n")
+    path = tmp_path / "fares.csv"
+    path.write_bytes(("id,note,more,fare" + header_end + "".join(lines)).encode())
+    return str(path)
+
+
+at_1_kb_and_10_mb = pytest.mark.parametrize("records", [10, 100_000])
+in_both_modes = pytest.mark.parametrize("multiline", [True, False])
+
+
+@at_1_kb_and_10_mb
+@in_both_modes
+@pytest.mark.parametrize("header_end", ["\n", "\r\n"])
+def test_mixed_record_ends_lose_no_row_and_no_fare(spark, tmp_path, records, multiline, header_end):
+    table = read_raw_csv(spark, fares_file(tmp_path, records, header_end), multiline)
+    assert rows(table.groupBy("fare", F.length("id")).count()) == [("100", 90, records)]
+
+
+@at_1_kb_and_10_mb
+def test_a_quote_inside_a_value_opens_nothing(spark, tmp_path, records):
+    path = fares_file(tmp_path, records, odd_record='5" pipe,"a\nb",6" pipe,7')
+    table = read_raw_csv(spark, path)
+    assert rows(table.where("fare != '100'")) == [('5" pipe', "a\nb", '6" pipe', "7")]
+    assert table.count() == records + 1
+    with pytest.raises(Exception, match="unclosed quote"):
+        read_raw_csv(spark, path, multiline=False).count()
+
+
+@at_1_kb_and_10_mb
+@in_both_modes
+@pytest.mark.parametrize(
+    "record, fault",
+    [
+        ('"x,a,b,7', "an unclosed quote"),
+        ('x,a,b,"7', "an unclosed quote"),
+        ('x,"a,b,7\ny,"a",b,7', "an unclosed quote"),
+        ("x,a,b,1,204", "more fields than the header: x,a,b,1,204"),
+        ("x,a,b,1,204,000", "more fields than the header"),
+    ],
+)
+def test_a_broken_record_fails_the_read(spark, tmp_path, records, multiline, record, fault):
+    with pytest.raises(Exception, match=f"fares.csv has {fault}"):
+        read_raw_csv(spark, fares_file(tmp_path, records, odd_record=record), multiline).count()
+
+
+@in_both_modes
+def test_only_the_caller_decides_whether_a_file_is_split(spark, tmp_path, settings, multiline):
     settings("spark.sql.files.maxPartitionBytes", 2000)
-    path = tmp_path / "raw.csv"
-    path.write_text("n,note\n" + "".join(f"{n},{note}\n" for n in range(1000)))
+    path = fares_file(tmp_path, 100, odd_record='5" pipe,"a, ""b""",c,7')
+    tracker = spark.sparkContext.statusTracker()
+    jobs = set(tracker.getJobIdsForGroup())
+
+    table = read_raw_csv(spark, path, multiline)
+
+    assert set(tracker.getJobIdsForGroup()) <= jobs
+    assert (table.rdd.getNumPartitions() == 1) == multiline
+    assert table.count() == 101
 
-    table = read_raw_csv(spark, str(path))
 
-    assert (table.rdd.getNumPartitions() > 1) == is_split
-    assert table.agg(F.count("*"), F.count_distinct("n"), F.count_distinct("note")).first() == (
-        1000, 1000, 1,
-    )
+@in_both_modes
+def test_blank_lines_short_records_and_compression(spark, tmp_path, multiline):
+    path = tmp_path / "100% raw.csv.gz"
+    path.write_bytes(gzip.compress(b'\na,b\r\n\r\n1\r\n\n,\n"x",""\r\n2,3'))
+    expected = [(None, None), ("1", None), ("2", "3"), ("x", None)]
+    assert rows(read_raw_csv(spark, str(path), multiline)) == expected
 
 
 def test_files_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "one.csv").write_text("origin,dest\nAAA,BBB\n")
     (tmp_path / "two.csv").write_text("dest,origin\nBBB,AAA\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(ValueError, match="different headers"):
         read_raw_csv(spark, str(tmp_path)).collect()
 
 
