@@ -135,18 +135,21 @@ def date_time(name: str, formats: Sequence[DateFormat] = (ISO_DATE,)) -> Column:
     return F.expr(f"CASE {' '.join(branches)} END")
 
 
-def decimal_text(value: Column) -> Column:
-    """A double as decimal text with a fraction and never an exponent, as in 85.0 or -0.0001."""
-    printed = value.cast("string")
-    sign = F.when(value < 0, "-").otherwise("")
-    digits = F.regexp_replace(printed, r"[-.]|0?E.*", "")
-    whole_digits = F.substring_index(printed, "E", -1).try_cast("int") + 1
-    padded = F.rpad(digits, F.greatest(F.length(digits), whole_digits + 1), "0")
-    return (
-        F.when(~printed.contains("E"), printed)
-        .when(whole_digits > 0, F.concat(sign, F.overlay(padded, F.lit("."), whole_digits + 1, 0)))
-        .otherwise(F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -whole_digits), digits))
+def decimal_text(name: str) -> Column:
+    """A finite double as its shortest decimal text with a fraction, as in 85.0 or -0.0001."""
+    value = quoted(name)
+    # Before version 19 Java prints some doubles with more digits than it takes to tell them apart.
+    short, longer, longest = (f"format_string('%.{n}e', abs({value}))" for n in (14, 15, 16))
+    printed = (
+        f"CASE abs({value}) WHEN double({short}) THEN {short} "
+        f"WHEN double({longer}) THEN {longer} ELSE {longest} END"
     )
+    digits = f"regexp_replace({printed}, '[.]|0*e.*', '')"
+    point = f"(int(substring_index({printed}, 'e', -1)) + 1)"
+    whole = f"IF({point} > 0, rpad({digits}, {point}, '0'), '0')"
+    fraction = f"repeat('0', -{point}) || substr({digits}, greatest({point}, 0) + 1)"
+    sign = f"IF({value} < 0, '-', '')"
+    return F.expr(f"concat({sign}, {whole}, '.', regexp_replace({fraction}, '^$', '0'))")
 
 
 def _compiled_apart(value: str) -> Column:

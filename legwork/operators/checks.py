@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from legwork.functions.fields import decimal_text, literal, quoted
 from legwork.functions.measures import OCCUPANCY_BOUNDS, total
@@ -24,18 +25,27 @@ ISSUE_LOG_TYPES = {
     "value": "string",
 }
 
+_DUPLICATE, _BAD_CODE, _OUT_OF_BOUNDS = "duplicate_key", "bad_iata", "occupancy_out_of_bounds"
 
-def profile_columns(table: DataFrame) -> DataFrame:
-    """Each column's name, type, row count and null count, from one pass over the table."""
-    profiles = ", ".join(
-        f"struct({literal(name)}, {literal(kind)}, count(*), count(*) - count({quoted(name)}))"
-        for name, kind in table.dtypes
-    )
-    return (
-        table.selectExpr(f"array({profiles}) AS profiles")
+
+def profile_columns(table: DataFrame, with_maximum: bool = False) -> DataFrame:
+    """Each column's name, type, row count and null count, from one pass over the table.
+
+    `with_maximum` adds `max_number`, the largest value of a numeric column.
+    """
+
+    def profile(column: StructField) -> str:
+        name, kind = quoted(column.name), column.dataType
+        largest = f"max({name})" if with_maximum and isinstance(kind, NumericType) else "NULL"
+        described = f"{literal(column.name)}, {literal(kind.simpleString())}"
+        return f"struct({described}, count(*), count(*) - count({name}), double({largest}))"
+
+    profiles = (
+        table.selectExpr(f"array({', '.join(map(profile, table.schema))}) AS profiles")
         .select(F.inline("profiles"))
-        .toDF("column_name", "data_type", "row_count", "null_count")
+        .toDF("column_name", "data_type", "row_count", "null_count", "max_number")
     )
+    return profiles if with_maximum else profiles.drop("max_number")
 
 
 def check_nulls(table: DataFrame) -> DataFrame:
@@ -53,51 +63,59 @@ def repeated_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
 def check_duplicates(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One finding, with the key columns, for every row of a repeated key."""
     findings = repeat_rows(repeated_keys(table, keys), "key_rows")
-    return findings.select(*map(quoted, keys), F.lit("duplicate_key").alias("issue"))
+    return findings.select(*map(quoted, keys), F.lit(_DUPLICATE).alias("issue"))
 
 
 def duplicate_rows(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every row of a repeated key, whole, with the number of rows that share the key."""
     rows = join_per_key(table, repeated_keys(table, keys), keys, "key_rows")
-    return rows.withColumn("issue", F.lit("duplicate_key"))
+    return rows.withColumn("issue", F.lit(_DUPLICATE))
 
 
 def check_code_format(table: DataFrame, column: str) -> DataFrame:
     """One finding per value that is not three letters. Lower case passes; null and padding fail."""
-    value = F.col(quoted(column))
-    return _findings(table, value, ~is_well_formed(F.upper(value)).eqNullSafe(True), "bad_iata")
+    return _findings(table, column, _is_malformed(column), _BAD_CODE)
 
 
 def check_binary(table: DataFrame, column: str = "cancelled") -> DataFrame:
     """One finding per flag that is neither 0 nor 1. Null fails."""
-    value = F.col(quoted(column))
-    return _findings(table, value, ~value.isin(0, 1).eqNullSafe(True), f"{column}_not_binary")
+    return _findings(table, column, _is_not_binary(column), f"{column}_not_binary")
 
 
 def check_bounds(
     table: DataFrame,
     column: str = "occupancy_rate",
     bounds: tuple[float, float] = OCCUPANCY_BOUNDS,
-    issue: str = "occupancy_out_of_bounds",
+    issue: str = _OUT_OF_BOUNDS,
 ) -> DataFrame:
     """One finding per number outside the closed range. Null passes."""
-    value = F.col(quoted(column))
-    return _findings(table, value, ~value.between(*bounds), issue)
+    return _findings(table, column, _is_outside(column, bounds), issue)
 
 
 def issue_log(legs: DataFrame, airports: DataFrame) -> DataFrame:
     """The findings of all five checks on cleaned legs and airports, in one table.
 
-    A check whose column is absent is skipped.
+    A check whose column is absent is skipped. The airports are read once. The legs are read once
+    for their nulls, and two of their columns once more for both checks on single values.
     """
     findings = [check_nulls(legs)]
     if "iata_code" in airports.columns:
-        findings.append(check_duplicates(airports, ["iata_code"]))
-        findings.append(check_code_format(airports, "iata_code"))
+        code, rows = F.col("iata_code"), F.col("count")
+        tests = [
+            F.when(rows > 1, _entry(_DUPLICATE, iata_code=code)),
+            F.when(_is_malformed("iata_code"), _entry(_BAD_CODE, value=code)),
+        ]
+        per_code = airports.groupBy(code).count().select(rows, _each_failed(tests))
+        findings.append(repeat_rows(per_code, "count"))
+    tests = []
     if "cancelled" in legs.columns:
-        findings.append(check_binary(legs))
+        odd_flag = _entry("cancelled_not_binary", value=F.col("cancelled"))
+        tests.append(F.when(_is_not_binary("cancelled"), odd_flag))
     if "occupancy_rate" in legs.columns:
-        findings.append(check_bounds(legs).withColumn("value", decimal_text(F.col("value"))))
+        odd_rate = _entry(_OUT_OF_BOUNDS, value=decimal_text("occupancy_rate"))
+        tests.append(F.when(_is_outside("occupancy_rate", OCCUPANCY_BOUNDS), odd_rate))
+    if tests:
+        findings.append(legs.select(_each_failed(tests)))
     return reduce(DataFrame.unionByName, map(_as_log_entries, findings))
 
 
@@ -133,8 +151,30 @@ def join_cardinality(
     return verdicts.select(F.inline("all"))
 
 
-def _findings(table: DataFrame, value: Column, fails: Column, issue: str) -> DataFrame:
-    return table.where(fails).select(value.alias("value"), F.lit(issue).alias("issue"))
+def _is_malformed(column: str) -> Column:
+    return ~is_well_formed(F.upper(quoted(column))).eqNullSafe(True)
+
+
+def _is_not_binary(column: str) -> Column:
+    return ~F.col(quoted(column)).isin(0, 1).eqNullSafe(True)
+
+
+def _is_outside(column: str, bounds: tuple[float, float]) -> Column:
+    return ~F.col(quoted(column)).between(*bounds)
+
+
+def _findings(table: DataFrame, column: str, fails: Column, issue: str) -> DataFrame:
+    return table.where(fails).selectExpr(f"{quoted(column)} AS value", f"{literal(issue)} AS issue")
+
+
+def _entry(issue: str, iata_code: Column | None = None, value: Column | None = None) -> Column:
+    parts = F.struct(F.lit(issue), F.lit(iata_code), F.lit(value))
+    return parts.cast("struct<issue: string, iata_code: string, value: string>")
+
+
+def _each_failed(tests: Sequence[Column]) -> Column:
+    """A row for each test that gave an entry."""
+    return F.inline(F.array_compact(F.array(*tests)))
 
 
 def _as_log_entries(findings: DataFrame) -> DataFrame:

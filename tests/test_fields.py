@@ -8,7 +8,6 @@ from decimal import Decimal
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from legwork.functions import fields
 from legwork.functions.routes import is_proper, leg_direction, round_trip_id
@@ -95,10 +94,11 @@ def test_codes_match_their_definition(spark, texts):
     assert parsed(spark, fields.code, texts) == expected
 
 
-def test_decimal_text_never_has_an_exponent(spark):
+def test_decimal_text_is_shortest_and_never_has_an_exponent(spark):
     values = [1.21, 85.0, -0.1, 1e7, 12345678.5, 1.05e10, -2.5e21, -0.0001, -1.25e-7, 0.001]
+    values += [0.0, 2e23, 1e23, 0.1 + 0.2, 1 / 3, 2.82879384806159e17, 1.7976931348623157e308]
     table = table_of(spark, [(value,) for value in values], "value double")
-    for value, text in table.select("value", fields.decimal_text(F.col("value"))).collect():
+    for value, text in table.select("value", fields.decimal_text("value")).collect():
         plain = format(Decimal(repr(value)), "f")
         assert text == (plain if "." in plain else plain + ".0")
 
