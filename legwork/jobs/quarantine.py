@@ -7,13 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from legwork.jobs.concurrency import for_each
 from legwork.operators.audits import with_broken_rules
-from legwork.operators.deliveries import delivered_flights, unloadable_parts
+from legwork.operators.deliveries import flight_records
 from legwork.operators.shaping import stack_tables
 from legwork.period import DEFAULT_QUARTER, Quarter
-from legwork.sources.files import store
-from legwork.sources.storage import path_in
+from legwork.sources.files import store_sorted_out
 
 
 class Intake(NamedTuple):
@@ -22,6 +20,15 @@ class Intake(NamedTuple):
     accepted: DataFrame
     quarantined: DataFrame
 
+    def reconciled_with(self, source: DataFrame) -> Intake:
+        """This intake, once its two tables are seen to have as many rows as their source."""
+        tables = {"source": source, **self._asdict()}
+        counts = stack_tables({name: table.groupBy().count() for name, table in tables.items()})
+        rows = dict(counts.collect())
+        if rows["accepted"] + rows["quarantined"] != rows["source"]:
+            raise RuntimeError(f"The stored tables do not add up to their source: {rows}")
+        return self
+
 
 def quarantine_flights(raw_flights: DataFrame, folder: str) -> Intake:
     """Store the raw rows that pass every rule apart from those that do not, all values unchanged.
@@ -29,25 +36,14 @@ def quarantine_flights(raw_flights: DataFrame, folder: str) -> Intake:
     Raises if the two stored tables do not add up to the input.
     """
     tested = with_broken_rules(raw_flights)
-    passes = F.col("reasons") == ""
-    intake = _store(Intake(tested.where(passes).drop("reasons"), tested.where(~passes)), folder)
-
-    tables = {"input": raw_flights, **intake._asdict()}
-    rows = dict(stack_tables({name: t.groupBy().count() for name, t in tables.items()}).collect())
-    if rows["accepted"] + rows["quarantined"] != rows["input"]:
-        raise RuntimeError(f"The tables in {folder} do not add up to their input: {rows}")
-    return intake
+    accepted, quarantined = store_sorted_out(tested, F.col("reasons") == "", folder)
+    return Intake(accepted.drop("reasons"), quarantined).reconciled_with(raw_flights)
 
 
 def load_flight_deliveries(
     files: DataFrame, folder: str, quarter: Quarter = DEFAULT_QUARTER
 ) -> Intake:
     """Store the typed legs of delivered CSV files, and the files and records that do not load."""
-    return _store(Intake(delivered_flights(files, quarter), unloadable_parts(files)), folder)
-
-
-def _store(intake: Intake, folder: str) -> Intake:
-    def store_part(name: str) -> DataFrame:
-        return store(getattr(intake, name), path_in(folder, f"{name}.parquet"))
-
-    return Intake(**for_each(intake.accepted.sparkSession, store_part, Intake._fields))
+    records = flight_records(files, quarter)
+    accepted, quarantined = store_sorted_out(records, F.isnull("refusal"), folder)
+    return Intake(accepted.drop("refusal"), quarantined.select("file_id", "refusal.*"))

@@ -16,6 +16,7 @@ from legwork.functions.csv_text import split_fields, split_records
 from legwork.functions.routes import on_time
 from legwork.functions.times import in_quarter
 from legwork.operators.cleaning import clean_flights, clean_tickets
+from legwork.operators.inference import fitting_type, value_kind
 from legwork.operators.shaping import computed_once
 from legwork.operators.skew import join_per_key
 from legwork.period import DEFAULT_QUARTER, Quarter
@@ -67,39 +68,64 @@ def audit_deliveries(files: DataFrame) -> DataFrame:
     )
 
 
-def unloadable_parts(files: DataFrame) -> DataFrame:
-    """What loading sets aside, with its file and reason: rejected files and overlong records."""
-    opened = _with_header(files)
-    rejected = opened.where(_status() == REJECTED).select(
-        "file_id",
-        "file_name",
-        F.lit("unusable_header").alias("reason"),
-        F.lit(None).cast("int").alias("record_no"),
-        F.col("csv_text").alias("text"),
+def infer_schemas(files: DataFrame) -> DataFrame:
+    """Per file and header position: its values, and the types that fit them.
+
+    `inferred_type` fits the column in this file. `dataset_type` fits all columns of that name in
+    the files of its dataset, and so is the type of a table that is to hold them all.
+    """
+    # The header stands in as record 0, so that a file without records keeps its columns.
+    records = _with_header(files).select(
+        "file_id", "dataset", "header", F.posexplode("records").alias("record_no", "record")
+    )
+    cells = (
+        computed_once(records, cells=split_fields(F.col("record")))
+        .where(F.size("cells") <= F.size("header"))
+        .select("*", F.posexplode("header").alias("index", "column_name"))
+        .withColumns({"position": F.col("index") + 1, "cell": F.get("cells", F.col("index"))})
+    )
+    in_body, is_missing = F.col("record_no") > 0, fields.text("cell").isNull()
+    columns = checkpointed(
+        cells.groupBy("file_id", "position", "dataset", "column_name").agg(
+            F.count_if(in_body & ~is_missing).alias("value_count"),
+            F.count_if(in_body & is_missing).alias("missing_count"),
+            F.bit_or(F.when(in_body, value_kind("cell"))).alias("kinds"),
+        )
     )
-    overlong = (
-        _accepted_records(opened)
-        .where(F.size("cells") > F.size("header"))
-        .select("file_id", "file_name", F.lit("too_many_fields"), "record_no", "record")
+    pool = ["dataset", "column_name"]
+    pooled = columns.groupBy(*pool).agg(
+        fitting_type(F.bit_or("kinds")).alias("dataset_type"), F.count("*").alias("uses")
+    )
+    return join_per_key(columns, pooled, pool, "uses").select(
+        *("file_id", "position", "column_name", "value_count", "missing_count"),
+        fitting_type(F.col("kinds")).alias("inferred_type"),
+        "dataset_type",
     )
-    return rejected.union(overlong)
 
 
-def delivered_flights(files: DataFrame, quarter: Quarter = DEFAULT_QUARTER) -> DataFrame:
-    """The typed legs of the quarter in the accepted files. A file without dates keeps all legs.
+def flight_records(files: DataFrame, quarter: Quarter = DEFAULT_QUARTER) -> DataFrame:
+    """The rows of `delivered_flights`, and one for each rejected file and overlong record.
 
-    A column that a file lacks is null, except that its legs count as not cancelled.
+    For the latter, `refusal` holds the file's name, the reason, the record's number and the text.
     """
     raw = _read_columns(files, dict.fromkeys(DELIVERED_FLIGHT_COLUMNS))
     return (
         clean_flights(raw, quarter=None)
-        .where(~_has("FL_DATE") | in_quarter(F.col("fl_date"), quarter))
+        .where(F.isnotnull("refusal") | ~_has("FL_DATE") | in_quarter(F.col("fl_date"), quarter))
         .withColumn("op_carrier", F.when(_has("OP_CARRIER"), F.col("op_carrier")))
         .withColumn("on_time_arr", on_time(F.col("arr_delay")))
         .drop("header")
     )
 
 
+def delivered_flights(files: DataFrame, quarter: Quarter = DEFAULT_QUARTER) -> DataFrame:
+    """The typed legs of the quarter in the accepted files. A file without dates keeps all legs.
+
+    A column that a file lacks is null, except that its legs count as not cancelled.
+    """
+    return flight_records(files, quarter).where("refusal IS NULL").drop("refusal")
+
+
 def delivered_tickets(files: DataFrame, quarter: Quarter = DEFAULT_QUARTER) -> DataFrame:
     """The typed tickets of the quarter in the accepted files.
 
@@ -108,7 +134,8 @@ def delivered_tickets(files: DataFrame, quarter: Quarter = DEFAULT_QUARTER) -> D
     """
     assumed = {"year": str(quarter.year), "quarter": str(quarter.number), "roundtrip": "1"}
     unknown = dict.fromkeys(("origin", "dest", "passengers", "itin_fare"))
-    return clean_tickets(_read_columns(files, assumed | unknown), quarter).drop("header")
+    loadable = _read_columns(files, assumed | unknown).where("refusal IS NULL")
+    return clean_tickets(loadable.drop("header", "refusal"), quarter)
 
 
 def _with_header(files: DataFrame) -> DataFrame:
@@ -119,30 +146,36 @@ def _with_header(files: DataFrame) -> DataFrame:
     return computed_once(files, header=names).withColumn("body", body)
 
 
-def _accepted_records(opened: DataFrame) -> DataFrame:
-    """One row for each record of the accepted files, numbered from 1 and split into `cells`."""
-    records = opened.where(_status() == ACCEPTED).select(
-        "*", F.posexplode("body").alias("index", "record")
-    )
-    numbered = records.withColumn("record_no", F.col("index") + 1)
-    return computed_once(numbered, cells=split_fields(F.col("record")))
-
-
 def _read_columns(files: DataFrame, if_absent: Mapping[str, str | None]) -> DataFrame:
-    """The loadable records with the named columns as raw text, and with their file's header.
+    """Each record with the named columns as raw text, its file's header, and any `refusal`.
 
-    `if_absent` gives each column's text for a file that lacks it. Short records end in nulls.
+    `if_absent` gives each column's text for a file that lacks it. Short records end in nulls. A
+    rejected file counts as one record.
     """
     positions = {f"{name}_at": _position(name) for name in if_absent}
-    records = _accepted_records(_with_header(files).withColumns(positions))
-    fitting = records.where(F.size("cells") <= F.size("header"))
+    opened = _with_header(files).withColumns({"status": _status(), **positions})
+    accepted, rejected = F.col("status") == ACCEPTED, F.col("status") == REJECTED
+    parts = F.when(accepted, F.col("body")).when(rejected, F.array("csv_text"))
+    records = computed_once(
+        opened.select("*", F.posexplode(parts).alias("index", "record")),
+        cells=F.when(accepted, split_fields(F.col("record"))),
+    )
+    details = F.struct(
+        "file_name",
+        F.when(rejected, "unusable_header").otherwise("too_many_fields").alias("reason"),
+        F.when(accepted, F.col("index") + 1).alias("record_no"),
+        F.col("record").alias("text"),
+    )
+    refusal = F.when(rejected | (F.array_size("cells") > F.size("header")), details)
     values = {
         name: F.when(F.isnull(f"{name}_at"), F.lit(default)).otherwise(
             F.try_element_at("cells", f"{name}_at")
         )
         for name, default in if_absent.items()
     }
-    return computed_once(fitting, **values).select("file_id", "header", *if_absent)
+    return computed_once(records, refusal=refusal, **values).select(
+        "file_id", "header", *if_absent, "refusal"
+    )
 
 
 def _position(column: str) -> Column:

@@ -87,6 +87,11 @@ def csv_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.audit_deliveries(read_raw(spark, data_dir, "csv_files"))
 
 
+def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type that fits each column of each delivered file, and the one that fits all files."""
+    return deliveries.infer_schemas(read_raw(spark, data_dir, "csv_files"))
+
+
 def csv_flight_ingest(
     spark: SparkSession, data_dir: str, quarter: Quarter = DEFAULT_QUARTER
 ) -> DataFrame:
