@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +11,10 @@ from pyspark.sql import functions as F
 # The closed range of plausible occupancy rates; overbooking can take a leg above 1.
 OCCUPANCY_BOUNDS = (0.0, 1.2)
 
+# Amounts that differ by less than this share of their size count as equal. Decimals such as 0.1 are
+# not exact as doubles, so sums that should meet a limit miss it by a little.
+ROUNDING = 1e-13
+
 
 def total(value: Column | str) -> Column:
     """An aggregate like `sum`, but 0 for a group that holds only nulls."""
@@ -39,6 +44,11 @@ def finite(name: str) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
+def saturated(value: Column) -> Column:
+    """An amount that has overflowed as the largest finite one with its sign, or 0 if it has none."""
+    return clip(F.nanvl(value.cast("double"), F.lit(0.0)), -sys.float_info.max, sys.float_info.max)
+
+
 def clip(value: Column, lower: float, upper: float) -> Column:
     """A value moved into the closed range; null stays null."""
     return F.when(value < lower, float(lower)).when(value > upper, float(upper)).otherwise(value)

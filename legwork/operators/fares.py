@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from legwork.functions.measures import pooled_rate
+from legwork.functions.measures import ROUNDING, pooled_rate
 from legwork.operators.ordered import interpolated_quantiles, value_distribution, weighted_quantile
 from legwork.operators.routes import ROUTE
 from legwork.operators.skew import join_per_key
@@ -25,18 +25,22 @@ def fare_percentiles(sold: DataFrame) -> DataFrame:
 def fare_outliers(sold: DataFrame, spreads: float = 3.0, min_tickets: int = 10) -> DataFrame:
     """The tickets whose fare lies more than `spreads` interquartile ranges outside the quartiles.
 
-    Routes with fewer than `min_tickets` fares have no reliable quartiles and are not tested.
+    Routes with fewer than `min_tickets` fares have no reliable quartiles and are not tested. A fare
+    exactly on a limit passes.
     """
-    priced = sold.where("itin_fare IS NOT NULL").select("itin_id", ROUTE, "itin_fare")
+    fares = sold.select("itin_id", ROUTE, "itin_fare")
+    return with_outlying_side(fares, spreads, min_tickets).where("side IS NOT NULL")
+
+
+def with_outlying_side(sold: DataFrame, spreads: float = 3.0, min_tickets: int = 10) -> DataFrame:
+    """Add the route's quartiles, and the `side` on which `fare_outliers` finds the fare, if any."""
+    priced = sold.where("itin_fare IS NOT NULL")
     shares = {"lower_quartile": 0.25, "upper_quartile": 0.75}
     quartiles = interpolated_quantiles(priced, [ROUTE], "itin_fare", shares)
     tested = quartiles.where(F.col("row_count") >= min_tickets)
 
     fare, lower, upper = map(F.col, ("itin_fare", *shares))
-    margin = (upper - lower) * spreads
+    margin = (upper - lower) * spreads + F.greatest(F.abs(lower), F.abs(upper)) * ROUNDING
     side = F.when(fare < lower - margin, "low").when(fare > upper + margin, "high")
-    return (
-        join_per_key(priced, tested, [ROUTE], "row_count")
-        .select(*priced.columns, *shares, side.alias("side"))
-        .where("side IS NOT NULL")
-    )
+    with_quartiles = join_per_key(sold, tested, [ROUTE], "row_count", "left")
+    return with_quartiles.select(*sold.columns, *shares, side.alias("side"))

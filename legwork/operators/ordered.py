@@ -7,20 +7,27 @@ from their subtotals.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from legwork.functions.measures import ROUNDING
+from legwork.operators import skew
 from legwork.sources.storage import checkpointed
 
+_SAMPLES_PER_RANGE = 32
+
 
 def running_sum(
     table: DataFrame, groups: Sequence[str], order: Sequence[Column | str], value: str
 ) -> DataFrame:
     """Add the sum of `value` over the group's earlier rows (`before`) and all its rows (`overall`).
 
-    The group columns must not be null, and `order` must tell the rows of a group apart.
+    The group columns must not be null, and `order` must tell the rows of a group apart. It is
+    ascending, with nulls first.
     """
 
     def add(left: Column, right: Column) -> Column:
@@ -57,7 +64,8 @@ def value_distribution(
 
 def weighted_quantile(share: float) -> Column:
     """An aggregate over `value_distribution`: the first value to reach a share of the weight."""
-    return F.min(F.when(F.col("reached") >= F.col("overall") * share, F.col("value")))
+    needed = F.col("overall") * (share * (1 - ROUNDING))
+    return F.min(F.when(F.col("reached") >= needed, F.col("value")))
 
 
 def interpolated_quantiles(
@@ -94,10 +102,9 @@ def _accumulate(
     aggregate: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    # The ranges come from a sample. The checkpoint fixes them for both uses below.
-    ranged = checkpointed(
-        table.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
-    )
+    keys = [F.col(key) if isinstance(key, str) else key for key in (*groups, *order)]
+    place = F.struct(*(key.alias(f"key{number}") for number, key in enumerate(keys)))
+    ranged, ranges = _with_range(checkpointed(table), place)
     part = [*groups, "_range"]
 
     group = Window.partitionBy(*groups)
@@ -115,7 +122,7 @@ def _accumulate(
     )
 
     # Each range gets a task of its own. Hashing could put several ranges of a hot group into one.
-    by_range = ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), "_range")
+    by_range = ranged.repartitionById(ranges, "_range")
     own_range = Window.partitionBy(*part)
     earlier_rows = own_range.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     # Only the first and the last group of a range can span, so this is two rows per range at most.
@@ -124,3 +131,27 @@ def _accumulate(
         combine(F.col("_carried"), aggregate(value).over(earlier_rows)).alias("before"),
         F.coalesce("_overall", aggregate(value).over(own_range)).alias("overall"),
     )
+
+
+def _with_range(table: DataFrame, place: Column) -> tuple[DataFrame, int]:
+    """Add the number of the `_range` in which each row's place lies, and say how many there are.
+
+    The boundaries are fixed beforehand from a sample, so no row has to move to learn its range.
+    """
+    tasks = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(tasks, math.ceil(table.count() / skew.ROWS_PER_TASK))
+    if ranges <= 1:
+        return table.withColumn("_range", F.lit(0)), 1
+
+    places = table.select(place.alias("place"))
+    sample = places.orderBy(F.xxhash64("place")).limit(ranges * _SAMPLES_PER_RANGE)
+    drawn = sample.agg(F.sort_array(F.collect_list("place")).alias("drawn"))
+    spaced = f"transform(sequence(1L, {ranges - 1}), n -> drawn[n * size(drawn) div {ranges}])"
+    text = F.lit(drawn.select(F.to_json(F.expr(spaced))).first()[0])
+    boundaries = F.sort_array(F.from_json(text, ArrayType(places.schema["place"].dataType)))
+
+    def bisect(passed: Column, step: Column) -> Column:
+        return passed + F.when(F.get(boundaries, passed + step - 1) <= place, step).otherwise(0)
+
+    steps = F.lit([2**power for power in reversed(range((ranges - 1).bit_length()))])
+    return table.withColumn("_range", F.aggregate(steps, F.lit(0), bisect)), ranges

@@ -39,7 +39,7 @@ def pareto_front(summary: DataFrame) -> DataFrame:
             "defends": ~next_digit.eqNullSafe(1),
         }
     )
-    order = [F.desc(RATE), F.desc(TRIPS), F.desc(PROFIT)]
+    order = [-F.col(name) for name in (RATE, TRIPS, PROFIT)]
     beaten = F.col("defends") & (F.col("before") >= F.col(PROFIT))
     front = (
         running_max(blocks, ["dropped", "block"], order, "challenge")
