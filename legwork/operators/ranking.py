@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.functions.fields import MISSING_CODE
+from legwork.functions.measures import saturated
+from legwork.operators.ordered import running_sum
 from legwork.operators.routes import ROUTE, route_summary
 from legwork.operators.shaping import before_expansion
 from legwork.operators.skew import join_per_key, top_per_group
@@ -36,19 +38,21 @@ def busiest_routes(volume: DataFrame, limit: int = RANKING_LENGTH) -> DataFrame:
 
 def best_first(score: str = "score") -> list[Column]:
     """The order of routes by a computed score."""
-    return [F.rint(F.col(score) * 10**TIE_DECIMALS).desc(), F.asc(ROUTE)]
+    return [-F.rint(F.col(score) * 10**TIE_DECIMALS), F.col(ROUTE)]
 
 
 def measure_moments(table: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group: its `row_count`, and each measure's `_mean` and population `_deviation`.
 
-    A constant measure has a deviation of exactly 0, whatever rounding leaves behind.
+    A constant measure has a deviation of exactly 0, whatever rounding leaves behind. Both figures
+    are finite for any values, with infinite ones counted as `saturated` says.
     """
-    moments = [F.count("*").alias("row_count")]
+    moments = ["count(*) AS row_count"]
     for name in measures:
-        deviation = F.when(F.min(name) == F.max(name), 0.0).otherwise(F.stddev_pop(name))
-        moments += [F.avg(name).alias(f"{name}_mean"), deviation.alias(f"{name}_deviation")]
-    return table.groupBy(*by).agg(*moments)
+        deviation = f"IF(min({name}) = max({name}), 0D, {_within_range('stddev_pop', name)})"
+        moments += [f"{_within_range('avg', name)} AS {name}_mean", f"{deviation} AS {name}_deviation"]
+    values = table.select(*by, *(saturated(F.col(name)).alias(name) for name in measures))
+    return values.groupBy(*by).agg(*map(F.expr, moments))
 
 
 def standardize(table: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -65,8 +69,9 @@ def standardize(table: DataFrame, measures: Sequence[str], by: Sequence[str] = (
         paired = table.withColumn("_moments", moments.select(packed).scalar())
 
     def z_score(name: str) -> Column:
-        distance = F.col(name) - F.col(f"_moments.{name}_mean")
-        return F.coalesce(F.try_divide(distance, f"_moments.{name}_deviation"), F.lit(0.0))
+        # The difference of two halves cannot overflow.
+        half_way = saturated(F.col(name)) / 2 - F.col(f"_moments.{name}_mean") / 2
+        return F.coalesce(F.try_divide(half_way, f"_moments.{name}_deviation") * 2, F.lit(0.0))
 
     return paired.select(*table.columns, *(z_score(name).alias(f"{name}_z") for name in measures))
 
@@ -84,6 +89,12 @@ def recommend(scored: DataFrame, limit: int = RECOMMENDATIONS) -> DataFrame:
     return scored.orderBy(*best_first()).limit(limit)
 
 
+def with_rank(scored: DataFrame) -> DataFrame:
+    """Add each route's `rank` by score, from 1, without sorting all routes in one task."""
+    counted = running_sum(scored.withColumn("one", F.lit(1)), ["one"], best_first(), "one")
+    return counted.select(*scored.columns, (F.col("before") + 1).alias("rank"))
+
+
 def recommend_per_group(
     summary: DataFrame, by: Sequence[str], limit: int = RECOMMENDATIONS
 ) -> DataFrame:
@@ -112,11 +123,13 @@ def with_breakeven(
 ) -> DataFrame:
     """Add the profit per round trip and the round trips that pay back an aircraft.
 
-    A loss gives a negative count, and a route without profit or loss gives `undefined`.
+    A loss gives a negative count, and a route without profit or loss gives `undefined`. Neither
+    figure is ever infinite.
     """
-    per_trip = F.coalesce(F.try_divide("operating_profit", "completed_round_trips"), F.lit(0.0))
+    profit = saturated(F.col("operating_profit"))
+    per_trip = F.coalesce(F.try_divide(profit, "completed_round_trips"), F.lit(0.0))
     # Adding 0 turns the -0.0 of a free aircraft on a losing route into 0.0.
-    trips = F.try_divide(F.lit(float(aircraft_cost)), per_trip) + 0.0
+    trips = saturated(F.try_divide(F.lit(float(aircraft_cost)), per_trip)) + 0.0
     return routes.withColumns(
         {
             "profit_per_round_trip": per_trip,
@@ -164,3 +177,17 @@ def weight_sensitivity(
         F.count_if(F.col("position") == 1).alias("times_first"),
         F.min("position").alias("best_position"),
     )
+
+
+def _within_range(aggregate: str, name: str) -> str:
+    """SQL for a mean or deviation, taken at a scale at which squares neither overflow nor vanish.
+
+    Scaling by a power of two changes no digit. All scales are computed in the one pass that also
+    finds the largest value.
+    """
+    largest = f"greatest(-min({name}), max({name}))"
+    down, up = (f"{aggregate}({name} * pow(2, {n})) / pow(2, {n})" for n in (-600, 600))
+    return (
+        f"CASE WHEN {largest} > 1e100 THEN {down} WHEN {largest} < 1e-100 THEN {up} "
+        f"ELSE {aggregate}({name}) END"
+    )
