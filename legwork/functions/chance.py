@@ -12,9 +12,6 @@ from itertools import accumulate
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# From this mean on, `large_poisson` is within 0.001 of the true distribution function.
-LARGE_POISSON_MEAN = 16
-
 _MANTISSA_BITS = 52
 
 # A count with mean 1 exceeds this with a chance below the resolution of `uniform`.
@@ -32,13 +29,3 @@ def unit_poisson(draw: Column) -> Column:
     chances = (math.exp(-1) / math.factorial(count) for count in range(_LARGEST_UNIT_COUNT))
     counts = [F.when(draw < reached, count) for count, reached in enumerate(accumulate(chances))]
     return F.coalesce(*counts, F.lit(_LARGEST_UNIT_COUNT))
-
-
-def large_poisson(mean: Column, first_draw: Column, second_draw: Column) -> Column:
-    """A Poisson count with a large mean, from two uniform draws.
-
-    It takes a normal variate (Box-Muller) and corrects it for skewness (Cornish-Fisher).
-    """
-    normal = F.sqrt(-2 * F.log(first_draw)) * F.cos(2 * math.pi * second_draw)
-    count = mean + F.sqrt(mean) * normal + (normal * normal - 1) / 6
-    return F.greatest(F.floor(count + 0.5), F.lit(0))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from legwork.functions.chance import LARGE_POISSON_MEAN, large_poisson, uniform, unit_poisson
+from legwork.functions.chance import uniform, unit_poisson
 from legwork.functions.measures import total
 from legwork.operators.ordered import running_sum
 from legwork.operators.ranking import recommend_per_group
@@ -57,7 +57,7 @@ def recommendation_stability(
     """
     leg_groups = checkpointed(flown.groupBy(ROUTE, "leg_dir", "on_time_arr").count())
     earning = sold.where("itinerary_revenue != 0")
-    ticket_groups = earning.groupBy(ROUTE, "itinerary_revenue").count()
+    ticket_groups = checkpointed(earning.groupBy(ROUTE, "itinerary_revenue").count())
 
     by, count = ["resample"], F.col("count")
     directions = (
@@ -91,27 +91,18 @@ def recommendation_stability(
 
 
 def _resampled(groups: DataFrame, resamples: int, seed: int) -> DataFrame:
-    """Groups of equal rows once per `resample`, with a `count` drawn around the observed one.
+    """Each row of some groups of equal rows once per `resample`, with the `count` drawn for it.
 
-    A sum of Poisson counts is a Poisson count, so a large group takes one draw however large it
-    is. A small group is split into its rows, which are drawn one by one.
+    Equal rows are numbered, so that each has draws of its own wherever it is stored.
     """
     identity = [name for name in groups.columns if name != "count"]
-    count = F.col("count")
-    is_large = count >= LARGE_POISSON_MEAN
     draws = (
-        before_expansion(groups, *identity)
-        .withColumn("row", F.explode(F.sequence(F.lit(1), F.when(is_large, 1).otherwise(count))))
+        repeat_rows(before_expansion(groups, *identity), "count", number="row")
         .withColumn("row_hash", F.xxhash64(*identity, "row"))
         .withColumn("resample", F.explode(F.sequence(F.lit(_OBSERVED), F.lit(resamples))))
         .withColumn("draw", uniform(seed, "row_hash", "resample"))
     )
-    draw = F.col("draw")
-    drawn = (
-        F.when(F.col("resample") == _OBSERVED, F.when(is_large, count).otherwise(1))
-        .when(is_large, large_poisson(count, draw, uniform(seed, draw)))
-        .otherwise(unit_poisson(draw))
-    )
+    drawn = F.when(F.col("resample") == _OBSERVED, 1).otherwise(unit_poisson(F.col("draw")))
     return draws.select("resample", *identity, drawn.alias("count"))
 
 

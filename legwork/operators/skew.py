@@ -49,8 +49,8 @@ def join_per_key(
     return salted.join(copies, ["_key", "_salt"], how).drop("_key", "_salt", "_salts")
 
 
-def repeat_rows(table: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its column `times` says.
+def repeat_rows(table: DataFrame, times: str, number: str | None = None) -> DataFrame:
+    """Each row as often as its column `times` says, counted from 1 in a column `number` if named.
 
     A few copies are made where the row lies. Many are made in batches, spread over the cluster.
     """
@@ -60,7 +60,7 @@ def repeat_rows(table: DataFrame, times: str) -> DataFrame:
     many = table.where(count > _FEW_COPIES).withColumn("_start", starts)
     batches = few.unionByName(before_expansion(many, *map(quoted, many.columns)))
     copies = F.sequence("_start", F.least(F.col("_start") + (ROWS_PER_TASK - 1), count))
-    return batches.withColumn("_copy", F.explode(copies)).drop("_start", "_copy")
+    return batches.withColumn(number or "_copy", F.explode(copies)).drop("_start", "_copy")
 
 
 def top_per_group(

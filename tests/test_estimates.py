@@ -91,12 +91,11 @@ def test_copies_and_nulls_have_the_same_chance_as_any_row(spark):
     assert drawn == pytest.approx({"copy": 4000, None: 1500, "single": 500}, abs=100)
 
 
-@pytest.mark.parametrize("mean", [1, chance.LARGE_POISSON_MEAN, 500])
+@pytest.mark.parametrize("mean", [1, 16])
 def test_poisson_counts_follow_their_distribution(spark, mean):
-    first, second = chance.uniform(1, "id"), chance.uniform(2, "id")
-    large = chance.large_poisson(F.lit(mean), first, second)
-    count = chance.unit_poisson(first) if mean == 1 else large
-    counts = spark.range(400_000).select(count).toArrow().column(0).to_numpy()
+    count = F.sum(chance.unit_poisson(chance.uniform(1, "id")))
+    groups = spark.range(400_000 * mean).groupBy(F.expr(f"id div {mean}")).agg(count)
+    counts = groups.toArrow().column(1).to_numpy()
     observed = np.bincount(counts) / len(counts)
     exact = [math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in range(len(observed))]
     assert np.abs(observed.cumsum() - np.cumsum(exact)).max() < 0.003
