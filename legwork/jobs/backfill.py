@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.operators.cleaning import clean_flights, clean_tickets
 from legwork.operators.features import engineer_flights, flown_legs, round_trip_tickets
-from legwork.operators.routes import SUMMARY_SCHEMA, route_summary
+from legwork.operators.routes import (
+    SUMMARY_SCHEMA,
+    legs_by_direction,
+    route_sales,
+    route_volume,
+    summarize_routes,
+)
 from legwork.period import Quarter
 from legwork.sources.storage import checkpointed, find, path_in, touch
 from legwork.sources.versioned import COMPLETE_MARKER
@@ -18,9 +23,16 @@ from legwork.sources.versioned import COMPLETE_MARKER
 _PERIOD = ["year", "quarter"]
 _QUARTER_FOLDERS = "year=*/quarter=*"
 
+# A quarter's folder has an empty file of this name, followed by the number of rows behind it.
+_ROWS_MARKER = "_rows-"
+
 
 class QuarterlySummaries:
-    """A Parquet table partitioned by year and quarter. Only quarters marked complete count."""
+    """A Parquet table partitioned by year and quarter. Only quarters marked complete count.
+
+    No quarter is ever closed, since reports come late. Each records how many legs and tickets it
+    was built from, which shows when more have arrived.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -33,28 +45,23 @@ class QuarterlySummaries:
         return sorted(Quarter(int(year), int(number)) for year, number in periods)
 
     def backfill(self, raw_flights: DataFrame, raw_tickets: DataFrame) -> None:
-        """Build all quarters that are not stored completely, in one pass over the raw tables."""
-        dated_legs = clean_flights(raw_flights, quarter=None).withColumns(
-            {"year": F.year("fl_date"), "quarter": F.quarter("fl_date")}
-        )
-        dated_tickets = clean_tickets(raw_tickets, quarter=None)
-        summary = route_summary(
-            flown_legs(engineer_flights(dated_legs)), round_trip_tickets(dated_tickets), _PERIOD
-        )
-        stored = [quarter.year * 10 + quarter.number for quarter in self.quarters()]
-        period = F.col("year") * 10 + F.col("quarter")
-        missing = checkpointed(summary.where(period.isNotNull() & ~period.isin(stored)))
-
-        writer = missing.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        """In one pass, build each quarter that is not stored completely or has gained rows."""
+        summary, rows = _summaries(raw_flights, raw_tickets)
+        covered = self._covered_rows()
+        due = {quarter: count for quarter, count in rows.items() if count > covered.get(quarter, 0)}
+        periods = [quarter.year * 10 + quarter.number for quarter in due]
+        fresh = summary.where((F.col("year") * 10 + F.col("quarter")).isin(periods))
+
+        writer = fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*_PERIOD).parquet(self.folder)
-        self._mark_complete(Quarter(*row) for row in missing.select(*_PERIOD).distinct().collect())
+        for quarter, count in due.items():
+            self._mark_complete(quarter, count)
 
     def rebuild(self, quarter: Quarter, raw_flights: DataFrame, raw_tickets: DataFrame) -> None:
         """Replace one quarter, even by nothing, and leave the files of the others untouched."""
-        flown = flown_legs(engineer_flights(clean_flights(raw_flights, quarter)))
-        sold = round_trip_tickets(clean_tickets(raw_tickets, quarter))
-        route_summary(flown, sold).write.mode("overwrite").parquet(self._path(quarter))
-        self._mark_complete([quarter])
+        summary, rows = _summaries(raw_flights, raw_tickets, quarter)
+        summary.drop(*_PERIOD).write.mode("overwrite").parquet(self._path(quarter))
+        self._mark_complete(quarter, rows.get(quarter, 0))
 
     def read(self) -> DataFrame:
         """The summaries of all complete quarters."""
@@ -68,6 +75,30 @@ class QuarterlySummaries:
     def _path(self, quarter: Quarter) -> str:
         return path_in(self.folder, f"year={quarter.year}", f"quarter={quarter.number}")
 
-    def _mark_complete(self, quarters: Iterable[Quarter]) -> None:
-        for quarter in quarters:
-            touch(self.spark, path_in(self._path(quarter), COMPLETE_MARKER))
+    def _covered_rows(self) -> dict[Quarter, int]:
+        return {
+            quarter: int(marker.rpartition(_ROWS_MARKER)[2])
+            for quarter in self.quarters()
+            for marker in find(self.spark, self._path(quarter), f"{_ROWS_MARKER}*")
+        }
+
+    def _mark_complete(self, quarter: Quarter, rows: int) -> None:
+        for marker in (f"{_ROWS_MARKER}{rows}", COMPLETE_MARKER):
+            touch(self.spark, path_in(self._path(quarter), marker))
+
+
+def _summaries(
+    raw_flights: DataFrame, raw_tickets: DataFrame, only: Quarter | None = None
+) -> tuple[DataFrame, dict[Quarter, int]]:
+    """The route summary by year and quarter, and the legs and tickets behind each flown quarter."""
+    dated_legs = clean_flights(raw_flights, only).withColumns(
+        {"year": F.year("fl_date"), "quarter": F.quarter("fl_date")}
+    )
+    flown = flown_legs(engineer_flights(dated_legs.where("fl_date IS NOT NULL")))
+    volume = checkpointed(route_volume(legs_by_direction(flown, _PERIOD), _PERIOD))
+    sales = checkpointed(route_sales(round_trip_tickets(clean_tickets(raw_tickets, only)), _PERIOD))
+
+    counts = volume.groupBy(*_PERIOD).sum("legs")
+    counts = counts.join(sales.groupBy(*_PERIOD).sum("ticket_count"), _PERIOD, "left").collect()
+    rows = {Quarter(year, number): legs + (tickets or 0) for year, number, legs, tickets in counts}
+    return summarize_routes(volume, sales, _PERIOD), rows

@@ -37,12 +37,11 @@ class IncrementalSummary:
         """Add one load's rows to the totals. A load that is already merged is ignored."""
         self._add(load, route_totals(*self._prepared(raw_flights, raw_tickets)))
 
-    def catch_up(
-        self, raw_flights: DataFrame, raw_tickets: DataFrame, until: datetime | None = None
-    ) -> None:
+    def catch_up(self, raw_flights: DataFrame, raw_tickets: DataFrame, until: datetime) -> None:
         """Merge, in order, each UTC month of arrival in the tables after the last one merged.
 
-        A month is merged once and whole, so one that has not ended by `until` is left for later.
+        `until` is the instant up to which all rows have arrived. A month is merged once and whole,
+        so one that has not ended by then is left for later.
         However many months are due, their rows are cleaned and added up in one pass.
         """
         raw = (raw_flights, raw_tickets)
@@ -55,7 +54,7 @@ class IncrementalSummary:
         flown, sold = (table.withColumn("load", month) for table in self._prepared(*raw))
         totals = checkpointed(route_totals(flown, sold, ["load"]))
         for (load,) in sorted(due):
-            if until is None or _end(load) <= until:
+            if _end(load) <= until:
                 self._add(load, totals.where(F.col("load") == str(load)).drop("load"))
 
     def summary(self) -> DataFrame:

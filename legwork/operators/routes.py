@@ -55,9 +55,9 @@ def route_revenue(sold: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return sold.groupBy(*by, ROUTE).agg(total("itinerary_revenue").alias("total_revenue"))
 
 
-def route_sales(sold: DataFrame) -> DataFrame:
+def route_sales(sold: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per route: the `ticket_count` and the `total_revenue` of its round-trip tickets."""
-    return sold.groupBy(ROUTE).agg(
+    return sold.groupBy(*by, ROUTE).agg(
         F.count("*").alias("ticket_count"), total("itinerary_revenue").alias("total_revenue")
     )
 

@@ -6,6 +6,8 @@ To keep a table current over time, use the job itself with a folder of your own.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from legwork.jobs.backfill import QuarterlySummaries
@@ -35,7 +37,9 @@ def incremental_route_summary(
     """The route summary as it stood after each monthly load."""
     data = Inputs(spark, data_dir)
     summary = IncrementalSummary(spark, new_workspace(spark, "loads"), quarter)
-    summary.catch_up(data.raw("flights"), data.raw("tickets"))
+    # Nothing more will reach this folder, so even the last month is whole.
+    end_of_time = datetime.max.replace(tzinfo=timezone.utc)
+    summary.catch_up(data.raw("flights"), data.raw("tickets"), until=end_of_time)
     return summary.history()
 
 
