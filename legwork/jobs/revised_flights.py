@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.operators.revisions import DELETE, PRECEDENCE, winning_revisions
-from legwork.sources.storage import checkpointed
-from legwork.sources.versioned import KeyedTable
+from legwork.sources.storage import checkpointed, discarding_checkpoints
+from legwork.sources.versioned import BucketedTable, id_bucket
 
 _REVISION_TYPES = {"revision_id": "bigint", "revised_at": "timestamp", "change_kind": "string"}
 
@@ -15,31 +15,32 @@ _REVISION_TYPES = {"revision_id": "bigint", "revised_at": "timestamp", "change_k
 class RevisedFlights:
     """Raw flight reports, in which a revision stands in for all reports of its leg.
 
-    A merge writes only the legs that change. A deleted leg stays as a hidden row, so that an older
-    revision that arrives later cannot bring it back.
+    A merge reads and rewrites only the buckets of the legs that change. A deleted leg stays as a
+    hidden row, so that an older revision that arrives later cannot bring it back.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = KeyedTable(spark, folder, ["leg_id"])
+        self._table = BucketedTable(spark, folder, id_bucket("leg_id"))
 
     def create(self, raw_flights: DataFrame) -> None:
         """Store the original reports, unless the table is there already."""
         unrevised = {name: F.lit(None).cast(kind) for name, kind in _REVISION_TYPES.items()}
-        self._table.upsert(raw_flights.withColumns(unrevised), version=0)
+        self._table.replace((), raw_flights.withColumns(unrevised), version=0)
 
     def merge(self, revisions: DataFrame) -> None:
         """Apply each leg's winning revision, unless the table holds that one or a later one."""
-        stored = self._table.read()
         rank = F.struct(*PRECEDENCE)
-        applied = stored.where("revision_id IS NOT NULL").select("leg_id", rank.alias("applied"))
-        news = checkpointed(
-            winning_revisions(revisions)
-            .join(applied, "leg_id", "left")
-            .where(F.isnull("applied") | (rank > F.col("applied")))
-            .select(*stored.columns)
-        )
-        if not news.isEmpty():
-            self._table.upsert(news, self._table.latest() + 1)
+        with discarding_checkpoints(self._table.spark):
+            winners = checkpointed(winning_revisions(revisions))
+            stored = self._table.read(self._table.buckets_of(winners))
+            applied = stored.where("revision_id IS NOT NULL").select("leg_id", rank.alias("applied"))
+            news = checkpointed(
+                winners.join(applied, "leg_id", "left")
+                .where(F.isnull("applied") | (rank > F.col("applied")))
+                .select(*stored.columns)
+            )
+            if not news.isEmpty():
+                self._table.upsert(news, ["leg_id"], self._table.latest() + 1)
 
     def read(self) -> DataFrame:
         """The current raw reports, with the `revision_id` that made each; null if unrevised."""

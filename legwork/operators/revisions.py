@@ -17,6 +17,9 @@ UPSERT, DELETE = "upsert", "delete"
 # Of two revisions of a leg, the one that is greater in these columns wins.
 PRECEDENCE = ("revised_at", "revision_id")
 
+# Likewise for two reports of an itinerary, with null lowest.
+TICKET_PRECEDENCE = ("received_at", "itin_fare", "passengers", "roundtrip", "origin", "dest")
+
 
 def winning_revisions(revisions: DataFrame) -> DataFrame:
     """The one revision per leg that counts, whatever the order of arrival. Also runs on streams."""
@@ -30,6 +33,13 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
     )
 
 
+def apply_revisions(raw_flights: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The raw flights, with all reports of a revised leg replaced by its winner or removed."""
+    winners = checkpointed(winning_revisions(revisions))
+    restated = winners.where(F.col("change_kind") == UPSERT).select(*raw_flights.columns)
+    return raw_flights.join(winners, "leg_id", "left_anti").unionByName(restated)
+
+
 def revision_impact(
     raw_flights: DataFrame, revisions: DataFrame, quarter: Quarter = DEFAULT_QUARTER
 ) -> DataFrame:

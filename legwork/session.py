@@ -5,19 +5,8 @@ from __future__ import annotations
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
-# Each applies only where the cluster's configuration and spark-submit say nothing.
-_SQL_DEFAULTS = {
-    # Keeps per-itinerary and per-leg streaming state on disk and not on the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def start_session() -> SparkSession:
-    """The session that the cluster's configuration describes, with defaults for these jobs."""
-    context = SparkContext.getOrCreate(SparkConf().setIfMissing("spark.app.name", "legwork"))
-    configured = context.getConf()
-    unset = {name: value for name, value in _SQL_DEFAULTS.items() if not configured.contains(name)}
-    return SparkSession.builder.config(map=unset).getOrCreate()
+    """The session that the cluster's configuration describes."""
+    SparkContext.getOrCreate(SparkConf().setIfMissing("spark.app.name", "legwork"))
+    return SparkSession.builder.getOrCreate()

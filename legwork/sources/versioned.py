@@ -1,61 +1,70 @@
 """Parquet tables that change while staying readable.
 
-A change goes into a new numbered folder and counts only once Spark has marked that folder as
-complete. A job that stops midway therefore leaves the earlier state in place, and a change that is
-offered again is recognized by its number. A table has one writer at a time.
+A change goes into a new numbered folder and counts only once that folder is marked as complete. A
+job that stops midway therefore leaves the earlier state in place, and a change that is offered
+again is recognized by its number. A table has one writer at a time.
 
-Nothing is deleted here. Versions from before the last two full copies are no longer read, and may
-be expired.
+A writer removes what it has itself written once that has been replaced twice, which leaves readers
+one change to finish. What earlier runs wrote is never removed here.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from legwork.sources.storage import find, path_in
+from legwork.sources.storage import find, path_in, remove_own, temporary_workspace, touch
 
 COMPLETE_MARKER = "_SUCCESS"
-WRITE_COMPLETE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+# Ids are bucketed in runs of this length. After so many buckets they start again at the first.
+IDS_PER_BUCKET = 2**22
+MAX_BUCKETS = 2**14
 
 
 class VersionedTable:
     """A table that is replaced whole, with one folder for each version."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, keep_history: bool = True):
         self.spark = spark
         self.folder = folder
+        self._keep_history = keep_history
         self._schema: StructType | None = None
-        self._known: list[int] = []
+        self._written: list[int] = []
 
     def versions(self) -> list[int]:
         """The complete versions, oldest first."""
-        # A stream makes a version per batch, so only folders newer than the known ones are opened.
-        folders = _numbers_above(self._known[-1]) if self._known else "[0-9]*"
-        markers = find(self.spark, self.folder, f"v{folders}/{COMPLETE_MARKER}")
-        found = (int(re.search(r"/v(\d+)/[^/]+$", marker)[1]) for marker in markers)
-        self._known = sorted({*self._known, *found})
-        return list(self._known)
+        markers = find(self.spark, self.folder, f"v[0-9]*/{COMPLETE_MARKER}")
+        return sorted(int(re.search(r"/v(\d+)/[^/]+$", marker)[1]) for marker in markers)
 
     def latest(self) -> int | None:
         """The newest complete version, or None before the first."""
         return max(self.versions(), default=None)
 
+    def holds(self, version: int) -> bool:
+        """Whether the change with this number has been applied. Numbers must rise."""
+        latest = self.latest()
+        return latest is not None and version <= latest
+
     def path(self, version: int) -> str:
         """The folder of a version: plain Parquet that any engine can read."""
-        return path_in(self.folder, f"v{_padded(version)}")
+        return path_in(self.folder, f"v{version:010d}")
 
     def commit(self, rows: DataFrame, version: int) -> None:
-        """Store `rows` as a version, unless that version is already complete."""
-        if version not in self.versions():
-            writer = rows.write.mode("overwrite").options(**WRITE_COMPLETE_MARKER)
-            writer.parquet(self.path(version))
-            self._schema = rows.schema
+        """Store `rows` as a version, unless the table holds it already."""
+        if self.holds(version):
+            return
+        rows.write.mode("overwrite").option(_MARK_COMPLETE, True).parquet(self.path(version))
+        self._schema = rows.schema
+        self._written.append(version)
+        if not self._keep_history and len(self._written) > 2:
+            remove_own(self.spark, self.path(self._written.pop(0)))
 
     def read(self, *versions: int) -> DataFrame:
         """The rows of the given versions, by default of the newest."""
@@ -66,95 +75,95 @@ class VersionedTable:
         return reader.parquet(*map(self.path, versions))
 
 
-class KeyedTable:
-    """A table in which an upsert replaces all rows of the keys that it brings.
+def id_bucket(column: str) -> Column:
+    """Buckets of consecutive ids. Ids rise with time, so a batch of new rows falls into few."""
+    return F.expr(f"pmod(coalesce({column}, 0) div {IDS_PER_BUCKET}, {MAX_BUCKETS})")
 
-    An upsert writes only its own rows. Reading lays the pending upserts over the last full copy,
-    and once `max_pending` of them have piled up, the next one writes a new full copy.
+
+class BucketedTable:
+    """A table in numbered buckets, of which a change rewrites only those that it touches.
+
+    `bucket` gives a row's bucket and is never null. Each bucket is read from the newest version
+    that has it, so reading is a plain scan.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], max_pending: int = 16
-    ):
-        self.keys = list(keys)
-        self.max_pending = max_pending
-        self._copies = VersionedTable(spark, path_in(folder, "full"))
-        self._upserts = VersionedTable(spark, path_in(folder, "upserts"))
+    def __init__(self, spark: SparkSession, folder: str, bucket: Column):
+        self.spark = spark
+        self.bucket = bucket.cast("long")
+        self._versions = VersionedTable(spark, folder)
+        # A table without rows, which keeps the columns while no bucket has any.
+        self._columns = VersionedTable(spark, path_in(folder, "columns"))
+        self._written: dict[int, list[int]] = defaultdict(list)
+        self._own_versions: set[int] = set()
 
     def latest(self) -> int | None:
-        """The number of the last complete upsert, or None before the first."""
-        return max(self._copies.versions() + self._upserts.versions(), default=None)
+        """The number of the last complete change, or None before the first."""
+        return self._versions.latest()
 
     def holds(self, version: int) -> bool:
-        """Whether the upsert with this number has been applied."""
-        latest = self.latest()
-        return latest is not None and version <= latest
-
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Apply upsert number `version`, unless it has been applied. Numbers must rise."""
+        """Whether the change with this number has been applied. Numbers must rise."""
+        return self._versions.holds(version)
+
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        """The buckets into which some rows fall."""
+        return {bucket for (bucket,) in rows.select(self.bucket).distinct().collect()}
+
+    def changed_since(self, version: int | None) -> set[int]:
+        """The buckets that were written after a version, or all for None."""
+        return {b for b, newest in self._current().items() if version is None or newest > version}
+
+    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The table, or some of its buckets, as of the last complete change."""
+        empty, current = self._columns.read(), self._current()
+        wanted = current.keys() if buckets is None else current.keys() & set(buckets)
+        paths = [self._path(current[bucket], bucket) for bucket in sorted(wanted)]
+        return self.spark.read.schema(empty.schema).parquet(*paths) if paths else empty
+
+    def replace(self, buckets: Iterable[int], rows: DataFrame, version: int) -> None:
+        """Make `rows` the content of their buckets, and empty the other ones among `buckets`."""
         if self.holds(version):
             return
-        if self._copies.latest() is None:
-            self._copies.commit(rows, version)
+        self._columns.commit(rows.limit(0), 0)
+        placed = rows.withColumn("bucket", self.bucket).hint("rebalance", "bucket")
+        writer = placed.write.mode("overwrite").option(_MARK_COMPLETE, False).partitionBy("bucket")
+        writer.option("partitionOverwriteMode", "static").parquet(self._versions.path(version))
+        for bucket in buckets:
+            touch(self.spark, path_in(self._path(version, bucket), "_REPLACED"))
+        touch(self.spark, path_in(self._versions.path(version), COMPLETE_MARKER))
+        self._expire(version)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], version: int) -> None:
+        """Replace all rows of the keys that `rows` brings. A key's rows must share their bucket."""
+        if self.holds(version):
             return
-        self._upserts.commit(rows, version)
-        if len(self._pending()) > self.max_pending:
-            self._copies.commit(self.read(), version)
-
-    def upserted(self, version: int) -> DataFrame:
-        """The rows that one upsert brought."""
-        was_first = version not in self._upserts.versions()
-        return (self._copies if was_first else self._upserts).read(version)
-
-    def read(self) -> DataFrame:
-        """The table as of the last complete upsert."""
-        full, pending = self._copies.read(), self._pending()
-        if not pending:
-            return full
-        # Both sides are plain scans of known size: Spark broadcasts the changed keys while they are
-        # few, and beyond that its adaptive execution splits the partitions of a hot key.
-        unchanged = self._join_keys(full, self._upserts.read(*pending), "left_anti")
-        return unchanged.unionByName(self._newest(_numbered(self._upserts, pending)))
-
-    def history(self, until: int) -> DataFrame:
-        """The rows that made up the table after upsert `until`, and perhaps some they had replaced.
-
-        This is a plain scan. `_version` tells the rows of a key apart.
-        """
-        copied = max(version for version in self._copies.versions() if version <= until)
-        later = [version for version in self._upserts.versions() if copied < version <= until]
-        rows = _numbered(self._copies, [copied])
-        return rows.unionByName(_numbered(self._upserts, later)) if later else rows
-
-    def lookup(self, wanted: DataFrame, until: int) -> DataFrame:
-        """The rows that the keys in `wanted` had after upsert `until`."""
-        return self._newest(self._join_keys(self.history(until), wanted, "left_semi"))
-
-    def _pending(self) -> list[int]:
-        copied = self._copies.latest()
-        return [version for version in self._upserts.versions() if version > copied]
-
-    def _join_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        renamed = others.select(*(F.col(key).alias(f"_{key}") for key in self.keys))
-        same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys]
-        return rows.join(renamed, same_key, how)
-
-    def _newest(self, numbered: DataFrame) -> DataFrame:
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        return numbered.withColumn("_age", age).where("_age = 1").drop("_age", "_version")
-
-
-def _numbered(table: VersionedTable, versions: Sequence[int]) -> DataFrame:
-    parts = (table.read(version).withColumn("_version", F.lit(version)) for version in versions)
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _padded(version: int) -> str:
-    return f"{version:010d}"
-
-
-def _numbers_above(version: int) -> str:
-    """A glob pattern for the padded numbers that start alike and then have a higher digit."""
-    digits = _padded(version)
-    higher = (f"{digits[:place]}[!0-{digit}]*" for place, digit in enumerate(digits))
-    return "{" + ",".join(higher) + "}"
+        with temporary_workspace(self.spark, "upsert") as folder:
+            # The rows are used three times, and a stream's batch may be computed only once.
+            rows.write.parquet(path := path_in(folder, "rows"))
+            news = self.spark.read.schema(rows.schema).parquet(path)
+            if self.latest() is not None:
+                stored = self.read(self.buckets_of(news))
+                same_key = [stored[key].eqNullSafe(news[key]) for key in keys]
+                # Both sides are plain scans of known size: Spark broadcasts the keys while they are
+                # few, and beyond that its adaptive execution splits the partitions of a hot key.
+                news = stored.join(news, same_key, "left_anti").unionByName(news)
+            self.replace((), news, version)
+
+    def _path(self, version: int, bucket: int) -> str:
+        return path_in(self._versions.path(version), f"bucket={bucket}")
+
+    def _current(self) -> dict[int, int]:
+        """The newest complete version of each bucket."""
+        complete = set(self._versions.versions())
+        folders = find(self.spark, self._versions.folder, "v[0-9]*/bucket=*")
+        stored = (re.search(r"/v(\d+)/bucket=(-?\d+)$", folder).groups() for folder in folders)
+        return {int(b): int(version) for version, b in sorted(stored) if int(version) in complete}
+
+    def _expire(self, version: int) -> None:
+        for bucket in self.changed_since(version - 1):
+            self._written[bucket].append(version)
+            if len(self._written[bucket]) > 2:
+                remove_own(self.spark, self._path(self._written[bucket].pop(0), bucket))
+        for emptied in self._own_versions.difference(*self._written.values()):
+            remove_own(self.spark, self._versions.path(emptied))
+            self._own_versions.remove(emptied)
+        self._own_versions.add(version)

@@ -9,13 +9,22 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from legwork.period import DEFAULT_QUARTER, Quarter
-from legwork.sources.storage import path_in
+from legwork.sources.storage import discarding_checkpoints, path_in, session_settings
 from legwork.sources.tables import stream_raw
-from legwork.sources.versioned import KeyedTable
+from legwork.sources.versioned import BucketedTable
+
+# These keep per-itinerary and per-leg state on disk and not on the executors' heaps. Each applies
+# only where the session says nothing.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -58,7 +67,10 @@ class StreamJob(ABC):
 
     def _start(self, streams: tuple[DataFrame, ...], **trigger) -> StreamingQuery:
         writer = self._writer(*streams).option("checkpointLocation", self._path("progress"))
-        return writer.trigger(**trigger).start()
+        state = {name: self.spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+        # A query copies the session's settings when it starts.
+        with session_settings(self.spark, state):
+            return writer.trigger(**trigger).start()
 
     def _path(self, name: str) -> str:
         return path_in(self.folder, name)
@@ -68,15 +80,15 @@ class AggregateJob(StreamJob):
     """A job that keeps a streaming aggregate in a stored table, with one row per value of `keys`.
 
     Spark's state store holds the running values and combines rows before the shuffle, so hot keys
-    are harmless. Each batch upserts only the keys that it changed, under its batch number, which
-    makes a batch that is replayed after a restart change nothing.
+    are harmless. Each batch rewrites only the buckets of the keys that it changed, under its batch
+    number, which makes a batch that is replayed after a restart change nothing.
     """
 
     keys: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, folder: str, quarter: Quarter = DEFAULT_QUARTER):
         super().__init__(spark, folder, quarter)
-        self._aggregates = KeyedTable(spark, self._path("aggregates"), self.keys)
+        self._aggregates = BucketedTable(spark, self._path("aggregates"), self._bucket())
 
     def read(self) -> DataFrame:
         return self._aggregates.read()
@@ -85,6 +97,10 @@ class AggregateJob(StreamJob):
     def _aggregate(self, *streams: DataFrame) -> DataFrame:
         """The streaming aggregate, grouped by `keys`."""
 
+    @abstractmethod
+    def _bucket(self) -> Column:
+        """The bucket of a key. Keys that change at about the same time should share one."""
+
     def _refresh(self, batch_id: int) -> None:
         """Update any table derived from the aggregates. May be called again for the same batch."""
 
@@ -96,5 +112,6 @@ class AggregateJob(StreamJob):
             # Spark saves the batch's state only if all of its rows are computed.
             changes.write.format("noop").mode("append").save()
         else:
-            self._aggregates.upsert(changes, batch_id)
-        self._refresh(batch_id)
+            self._aggregates.upsert(changes, self.keys, batch_id)
+        with discarding_checkpoints(self.spark):
+            self._refresh(batch_id)

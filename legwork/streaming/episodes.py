@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from legwork.functions.times import minute_as_timestamp
+from legwork.functions.times import MINUTES_PER_DAY, minute_as_timestamp
 from legwork.operators.cleaning import clean_flights
 from legwork.operators.disruptions import EPISODE_GAP_MINUTES, disruptions, episodes
-from legwork.sources.storage import checkpointed
-from legwork.sources.versioned import KeyedTable
+from legwork.sources.versioned import BucketedTable
 from legwork.streaming.base import AggregateJob
 
 
@@ -20,57 +19,67 @@ class DisruptionEpisodes(AggregateJob):
 
     A session window cannot serve here: it emits nothing without a watermark, cannot count distinct
     legs, and would take a hub's disruptions through one task. So the distinct disruptions are
-    stored, and each batch works out again the stretch of each airport's timeline that it touches.
+    stored by day, and each episode under every day on which a disruption could join it. A batch
+    works out again its own days, and the episodes that are stored under them.
     """
 
     keys = ("origin", "minute", "leg_id")
 
     @cached_property
-    def _episodes(self) -> KeyedTable:
-        return KeyedTable(self.spark, self._path("episodes"), ["origin"])
+    def _episodes(self) -> BucketedTable:
+        return BucketedTable(self.spark, self._path("episodes"), F.col("day"))
 
     def read(self) -> DataFrame:
-        return self._episodes.read().select(
+        once_each = self._episodes.read().where(F.col("day") == _day(F.col("first_minute")))
+        return once_each.select(
             "origin",
             minute_as_timestamp("first_minute").alias("first_moment"),
             minute_as_timestamp("last_minute").alias("last_moment"),
             "disrupted_legs",
         )
 
+    def _bucket(self) -> Column:
+        return _day(F.col("minute"))
+
     def _aggregate(self, raw_flights: DataFrame) -> DataFrame:
         return disruptions(clean_flights(raw_flights, self.quarter)).groupBy(*self.keys).count()
 
     def _refresh(self, batch_id: int) -> None:
-        if self._episodes.holds(batch_id):
-            return
-        news = self._aggregates.upserted(batch_id)
-        if self._episodes.latest() is None:
-            self._episodes.upsert(episodes(news), batch_id)
-        else:
-            self._episodes.upsert(self._revised(news, self._aggregates.history(batch_id)), batch_id)
-
-    def _revised(self, news: DataFrame, all_disruptions: DataFrame) -> DataFrame:
-        """All episodes of the origins with new disruptions. Broadcasts hold one row per origin."""
-        touched = _stretches(news.select("origin", "minute"))
-        stored = self._episodes.read()
-        within_reach = (F.col("last_minute") >= F.col("since") - EPISODE_GAP_MINUTES) & (
-            F.col("first_minute") <= F.col("until") + EPISODE_GAP_MINUTES
-        )
-        known = checkpointed(stored.join(F.broadcast(touched), "origin"))
-
-        reopened_ends = known.where(within_reach).select(
-            "origin", F.explode(F.array("first_minute", "last_minute")).alias("minute")
-        )
-        reopened = _stretches(news.select("origin", "minute").union(reopened_ends))
-        affected = checkpointed(
-            all_disruptions.join(F.broadcast(reopened), "origin")
-            .where("minute BETWEEN since AND until")
+        refreshed = self._episodes.latest()
+        if refreshed is None:
+            self._episodes.replace((), _by_day(episodes(self._aggregates.read())), batch_id)
+        elif days := self._aggregates.changed_since(refreshed):
+            self._revise(days, batch_id)
+
+    def _revise(self, days: set[int], batch_id: int) -> None:
+        listed, day = F.lit(sorted(days)).cast("array<bigint>"), F.col("day")
+        reopened = _by_day(self._episodes.read(days).drop("day").distinct())
+        spanned = days | self._episodes.buckets_of(reopened)
+
+        # On another day, at most two reopened episodes of a proper origin reach in, one from each end.
+        elsewhere = F.broadcast(reopened.where(~F.array_contains(listed, day)))
+        in_reopened = F.col("minute").between(F.col("first_minute"), F.col("last_minute"))
+        affected = (
+            self._aggregates.read(spanned)
+            .withColumn("day", self._bucket())
+            .join(elsewhere, ["origin", "day"], "left")
+            .where(F.array_contains(listed, day) | in_reopened)
             .select(*self.keys)
         )
-        return known.where(~within_reach).select(*stored.columns).unionByName(episodes(affected))
+
+        rewritten = spanned | {touched + step for touched in days for step in (-1, 1)}
+        others = self._episodes.read(rewritten).where(~F.arrays_overlap(_days_in_reach(), listed))
+        self._episodes.replace(rewritten, others.unionByName(_by_day(episodes(affected))), batch_id)
+
+
+def _day(minute: Column) -> Column:
+    return F.floor(minute / MINUTES_PER_DAY)
+
+
+def _days_in_reach() -> Column:
+    first, last = F.col("first_minute"), F.col("last_minute")
+    return F.sequence(_day(first - EPISODE_GAP_MINUTES), _day(last + EPISODE_GAP_MINUTES))
 
 
-def _stretches(minutes: DataFrame) -> DataFrame:
-    return minutes.groupBy("origin").agg(
-        F.min("minute").alias("since"), F.max("minute").alias("until")
-    )
+def _by_day(found: DataFrame) -> DataFrame:
+    return found.withColumn("day", F.explode(_days_in_reach()))

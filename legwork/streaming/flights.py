@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,8 +12,11 @@ from legwork.operators.cleaning import clean_flights
 from legwork.operators.features import engineer_flights, is_flown
 from legwork.operators.revisions import DELETE, winning_revisions
 from legwork.operators.routes import ROUTE
+from legwork.sources.versioned import id_bucket
 from legwork.streaming.base import AggregateJob, StreamJob
 
+_DAYS_PER_BUCKET = 7
+
 
 class FlightIngest(StreamJob):
     """Cleans and engineers flight reports, and appends each to a Parquet table exactly once."""
@@ -38,6 +41,9 @@ class DailyRouteKpis(AggregateJob):
     keys = ("flight_day", ROUTE)
     deadline_hours = 72
 
+    def _bucket(self) -> Column:
+        return F.floor(F.unix_date("flight_day") / _DAYS_PER_BUCKET)
+
     def _aggregate(self, raw_flights: DataFrame) -> DataFrame:
         legs = engineer_flights(clean_flights(raw_flights, self.quarter))
         day_start = F.unix_date("flight_day").cast("long") * SECONDS_PER_DAY
@@ -61,6 +67,9 @@ class QualityMonitor(AggregateJob):
 
     keys = ("hour_start",)
 
+    def _bucket(self) -> Column:
+        return F.floor(F.unix_seconds("hour_start") / (_DAYS_PER_BUCKET * SECONDS_PER_DAY))
+
     def _aggregate(self, raw_flights: DataFrame) -> DataFrame:
         return hourly_violations(raw_flights)
 
@@ -71,6 +80,9 @@ class LatestRevisions(AggregateJob):
     sources = ("flight_revisions",)
     keys = ("leg_id",)
 
+    def _bucket(self) -> Column:
+        return id_bucket("leg_id")
+
     def _aggregate(self, revisions: DataFrame) -> DataFrame:
         entry = ("leg_id", "revision_id", "revised_at")
         leg = ("fl_date", "origin", "dest", "arr_delay", "cancelled")

@@ -4,71 +4,57 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from legwork.functions.measures import total
 from legwork.operators.cleaning import clean_flights, clean_tickets
 from legwork.operators.features import engineer_flights, flown_legs, round_trip_tickets
 from legwork.operators.ranking import leaderboards
-from legwork.operators.routes import ROUTE, route_totals, summarize_totals
-from legwork.sources.files import staged
-from legwork.sources.versioned import VersionedTable
+from legwork.operators.revisions import TICKET_PRECEDENCE
+from legwork.operators.routes import ROUTE, route_sales, route_totals, summarize_totals
+from legwork.sources.versioned import BucketedTable, VersionedTable, id_bucket
 from legwork.streaming.base import AggregateJob
 
-# Of two reports of an itinerary, the one that is greater in these columns counts; null is lowest.
-_TICKET_PRECEDENCE = ("received_at", "itin_fare", "passengers", "roundtrip", "origin", "dest")
-
-# Amounts below this are summed as exact decimals. Larger ones are errors, but they count as well.
-_ORDINARY_AMOUNT = 1e12
-_EXACT_AMOUNT = "decimal(24, 12)"
-
 
 class TicketRevenue(AggregateJob):
     """Revenue per route, with each itinerary counted once, at its latest version.
 
-    A batch books its itineraries in a ledger with about one row per route, and takes out the
-    versions that they replace. The ledger is exact, so a withdrawn fare leaves no rounding error.
+    Each bucket of itineraries has its own subtotals per route, and a batch sums anew only the
+    buckets that it touches. Nothing is subtracted, so a withdrawn fare leaves no rounding error.
     """
 
     sources = ("tickets",)
     keys = ("itin_id",)
 
     @cached_property
-    def _ledger(self) -> VersionedTable:
-        return VersionedTable(self.spark, self._path("ledger"))
+    def _subtotals(self) -> BucketedTable:
+        return BucketedTable(self.spark, self._path("subtotals"), F.col("part"))
 
     @cached_property
     def _revenue(self) -> VersionedTable:
-        return VersionedTable(self.spark, self._path("revenue"))
+        return VersionedTable(self.spark, self._path("revenue"), keep_history=False)
 
     def read(self) -> DataFrame:
         return self._revenue.read()
 
+    def _bucket(self) -> Column:
+        return id_bucket("itin_id")
+
     def _aggregate(self, raw_tickets: DataFrame) -> DataFrame:
-        latest = F.max(F.struct(*_TICKET_PRECEDENCE))
         return (
             clean_tickets(raw_tickets, self.quarter)
             .groupBy("itin_id")
-            .agg(latest.alias("latest"), F.count("*").alias("reports"))
-            .select("itin_id", "latest.*", "reports")
+            .agg(F.max(F.struct(*TICKET_PRECEDENCE)).alias("latest"))
+            .select("itin_id", "latest.*")
         )
 
     def _refresh(self, batch_id: int) -> None:
-        news = self._aggregates.upserted(batch_id)
-        entries = _ledger_entries(news, sign=1)
-        if earlier := [version for version in self._ledger.versions() if version < batch_id]:
-            # An itinerary with a single report is new, so only the few others are looked up.
-            replaced = self._aggregates.lookup(staged(news.where("reports > 1")), earlier[-1])
-            entries = entries.union(_ledger_entries(replaced, sign=-1))
-            entries = entries.union(self._ledger.read(earlier[-1]))
-        itineraries, amount = (F.sum(name).alias(name) for name in ("itineraries", "amount"))
-        ledger = entries.groupBy(ROUTE, "outsized").agg(itineraries, amount)
-        self._ledger.commit(ledger.where("itineraries > 0"), batch_id)
-
-        revenue = total("amount").cast("double") + total(F.col("outsized") * F.col("itineraries"))
-        routes = self._ledger.read(batch_id).groupBy(ROUTE)
-        self._revenue.commit(routes.agg(itineraries, revenue.alias("total_revenue")), batch_id)
+        touched = self._aggregates.changed_since(self._subtotals.latest())
+        sold = round_trip_tickets(self._aggregates.read(touched)).withColumn("part", self._bucket())
+        self._subtotals.replace(touched, route_sales(sold, ["part"]), batch_id)
+
+        routes = self._subtotals.read().groupBy(ROUTE).sum("ticket_count", "total_revenue")
+        self._revenue.commit(routes.toDF(ROUTE, "itineraries", "total_revenue"), batch_id)
 
 
 class RouteLeaderboards(AggregateJob):
@@ -82,11 +68,15 @@ class RouteLeaderboards(AggregateJob):
 
     @cached_property
     def _boards(self) -> VersionedTable:
-        return VersionedTable(self.spark, self._path("boards"))
+        return VersionedTable(self.spark, self._path("boards"), keep_history=False)
 
     def read(self) -> DataFrame:
         return self._boards.read()
 
+    def _bucket(self) -> Column:
+        # Scoring reads the totals of all routes in each batch anyway.
+        return F.lit(0)
+
     def _aggregate(self, raw_flights: DataFrame, raw_tickets: DataFrame) -> DataFrame:
         return route_totals(
             flown_legs(engineer_flights(clean_flights(raw_flights, self.quarter))),
@@ -95,15 +85,3 @@ class RouteLeaderboards(AggregateJob):
 
     def _refresh(self, batch_id: int) -> None:
         self._boards.commit(leaderboards(summarize_totals(self._aggregates.read())), batch_id)
-
-
-def _ledger_entries(tickets: DataFrame, sign: int) -> DataFrame:
-    """Round trips to book (1) or withdraw (-1). An `outsized` amount is counted, and not summed."""
-    revenue = F.col("itinerary_revenue")
-    is_ordinary = F.abs(revenue) < _ORDINARY_AMOUNT
-    return round_trip_tickets(tickets).select(
-        ROUTE,
-        F.when(~is_ordinary, revenue).alias("outsized"),
-        F.lit(sign).alias("itineraries"),
-        F.when(is_ordinary, revenue * sign).cast(_EXACT_AMOUNT).alias("amount"),
-    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from legwork.jobs.revised_flights import RevisedFlights
 from legwork.operators import ordered
-from legwork.operators.revisions import revision_impact
+from legwork.operators.revisions import apply_revisions, revision_impact
 from legwork.operators.skew import join_per_key, repeat_rows
 from legwork.sources.tables import read_raw
 from tests.support import deliver, leg, raw, revision, rows, table_of
@@ -65,7 +65,9 @@ def test_a_hot_leg_id_is_split_where_it_meets_the_revisions(spark, tmp_path, set
     stored.create(flights)
     stored.merge(revisions)
 
-    for result, row_count in ((stored.read(), 40), (revision_impact(flights, revisions), 1001)):
+    assert stored.read().count() == 40
+    changes = (apply_revisions(flights, revisions), 40), (revision_impact(flights, revisions), 1001)
+    for result, row_count in changes:
         assert len(result.collect()) == row_count
         result.explain()
         assert "skew=true" in capsys.readouterr().out
@@ -79,9 +81,11 @@ def test_many_copies_of_a_row_are_made_by_many_tasks(spark, settings):
     assert largest_task_share(repeated, "hot") < 0.5
 
 
-def test_a_running_sum_carries_over_between_tasks(spark, readings):
+def test_a_running_sum_carries_over_between_tasks(spark, readings, monkeypatch):
     records = [(key, place, weight) for place, (key, _, weight) in enumerate(readings)]
     table = table_of(spark, records, "key string, place int, weight double")
+    # The rows are to move once, to the task of their range, and not also to find that range.
+    monkeypatch.delattr(type(table), "repartitionByRange")
 
     summed = ordered.running_sum(table, ["key"], ["place"], "weight")
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from legwork.sources.storage import new_workspace, shared_folder
-from legwork.sources.versioned import KeyedTable, VersionedTable
+from legwork.sources.versioned import BucketedTable, VersionedTable
 from tests.support import rows, table_of
 
 
@@ -63,24 +63,42 @@ def test_a_reader_sees_each_version_that_another_instance_writes(spark, tmp_path
         assert reader.versions() == versions[:count]
 
 
-def test_upserts_replace_whole_keys_before_and_after_compaction(spark, tmp_path):
+def by_first_letter(spark, folder) -> BucketedTable:
+    return BucketedTable(spark, str(folder), F.coalesce(F.ascii("key"), F.lit(0)))
+
+
+def entries(spark, *records):
+    return table_of(spark, list(records), "key string, value int")
+
+
+def test_upserts_replace_whole_keys_once_each(spark, tmp_path):
     batches = [
-        [("a", 1), ("a", 1), ("b", 1), ("b", 2), (None, 1)],
-        [("b", 3)],
-        [("b", 4), ("b", 5), ("c", 4), (None, 4)],
         [],
-        [("c", 6)],
+        [("a", 1), ("a", 1), ("ab", 1), ("b", 1), ("b", 2), (None, 1)],
+        [("b", 4), ("b", 5), ("ab", 4), ("c", 4), (None, 4)],
+        [],
     ]
     expected = []
     for version, batch in enumerate(batches):
-        table = KeyedTable(spark, str(tmp_path), ["key"], max_pending=2)
-        table.upsert(table_of(spark, batch, "key string, value int"), version)
-        table.upsert(table_of(spark, [("a", 99)], "key string, value int"), version)
+        table = by_first_letter(spark, tmp_path)
+        table.upsert(entries(spark, *batch), ["key"], version)
+        table.upsert(entries(spark, ("a", 99)), ["key"], version)
         expected = [row for row in expected if row[0] not in dict(batch)] + batch
         assert sorted(rows(table.read()), key=str) == sorted(expected, key=str)
-    assert len(list(tmp_path.glob("full/v*"))) == 2
-    assert [table.upserted(version).count() for version in (0, 2, 3)] == [5, 4, 0]
 
-    wanted = table_of(spark, [("c",), (None,)], "key string")
-    earlier_values = [rows(table.lookup(wanted, until), "value") for until in (1, 2, 4)]
-    assert earlier_values == [[(1,)], [(4,), (4,)], [(4,), (6,)]]
+    table.replace([ord("a"), ord("b")], entries(spark, ("b", 7)), version=9)
+    assert rows(table.read()) == [(None, 4), ("b", 7), ("c", 4)]
+    assert table.changed_since(3) == {ord("a"), ord("b")}
+
+
+def test_a_writer_expires_its_own_old_versions_and_no_others(spark, tmp_path):
+    by_first_letter(spark, tmp_path).replace((), entries(spark, ("a", 0)), 0)
+    table = by_first_letter(spark, tmp_path)
+    table.replace((), entries(spark, ("a", 1), ("b", 1)), 1)
+    for version in range(2, 6):
+        table.replace((), entries(spark, ("a", version)), version)
+
+    left = [(int(path.parent.name[1:]), path.name) for path in sorted(tmp_path.glob("v*/bucket=*"))]
+    assert left == [(0, "bucket=97"), (1, "bucket=98"), (4, "bucket=97"), (5, "bucket=97")]
+    assert len(list(tmp_path.glob("v*"))) == 4
+    assert rows(table.read()) == [("a", 5), ("b", 1)]

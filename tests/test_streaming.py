@@ -10,11 +10,23 @@ from pyspark.errors import StreamingQueryException
 
 from legwork.cli import main
 from legwork.plans import sql
+from legwork.sources.storage import find, shared_folder
+from legwork.sources.versioned import IDS_PER_BUCKET
 from legwork.streaming.episodes import DisruptionEpisodes
 from legwork.streaming.flights import DailyRouteKpis, FlightIngest, LatestRevisions, QualityMonitor
 from legwork.streaming.routes import RouteLeaderboards, TicketRevenue
 from tests.awkward import write_awkward_tables
-from tests.support import assert_same_table, deliver, leg, rows, run_sql, ticket, utc
+from tests.support import (
+    assert_same_table,
+    deliver,
+    leg,
+    revision,
+    rows,
+    run_sql,
+    ticket,
+    unreadable,
+    utc,
+)
 
 STATEMENTS = {
     FlightIngest: "flights_engineered",
@@ -115,3 +127,54 @@ def test_a_running_job_takes_up_where_the_command_line_left_off(spark, tmp_path)
         assert rows(job.read(), "row_count", "failing_rows", "alert") == [(11, 2, True)]
     finally:
         query.stop()
+
+
+def batch_result(job_type, data_dir):
+    for name in ("flights", "flight_revisions"):
+        deliver(data_dir, name, [])
+    return run_sql(sql.statement(STATEMENTS[job_type]), data_dir)
+
+
+def report_in_bucket(job_type, bucket: int, fresh: bool = False) -> dict:
+    if job_type is DisruptionEpisodes:
+        return leg(leg_id=int(fresh), fl_date=f"2019-0{bucket + 1}-15", cancelled="1")
+    key, day = bucket * IDS_PER_BUCKET, f"2019-03-0{1 + fresh}"
+    if job_type is TicketRevenue:
+        return ticket(itin_id=key, itin_fare=str(100 + fresh), received_at=utc(day))
+    return revision(key + fresh, key, "upsert", day)
+
+
+@pytest.mark.parametrize("job_type", [TicketRevenue, LatestRevisions, DisruptionEpisodes])
+def test_a_batch_leaves_other_buckets_unread_and_no_scratch_behind(spark, tmp_path, job_type):
+    def scratch() -> list[str]:
+        return sorted(find(spark, shared_folder(spark), "*"))
+
+    data_dir, (source,) = tmp_path / "data", job_type.sources
+    deliver(data_dir, source, [report_in_bucket(job_type, bucket) for bucket in (0, 1)])
+    restart(job_type, spark, tmp_path)
+    untouched = min(path.name for path in tmp_path.glob("job/aggregates/v*/bucket=*"))
+    scratch_before = scratch()
+
+    deliver(data_dir, source, [report_in_bucket(job_type, 1, fresh=True)])
+    # Of the other buckets, only the subtotals per route are needed for the grand totals.
+    files = tmp_path.glob(f"job/*/v*/{untouched}/part-*")
+    with unreadable(file for file in files if "subtotals" not in file.parts):
+        result = restart(job_type, spark, tmp_path)
+
+    assert not list(tmp_path.glob(f"job/*/v*1/{untouched}"))
+    assert scratch() == scratch_before
+    assert "RocksDB" in (tmp_path / "job" / "progress" / "offsets" / "1").read_text()
+    assert_same_table(result, batch_result(job_type, data_dir))
+
+
+def test_an_episode_of_several_days_grows_across_midnight(spark, tmp_path):
+    def cancelled(day, hour, origin="AAA"):
+        when = {"fl_date": f"2019-01-{day:02d}", "crs_dep_time": f"{hour:02d}00"}
+        return leg(origin, leg_id=hour, cancelled="1", **when)
+
+    long_spell = [cancelled(day, hour) for day in (10, 11, 12) for hour in range(1, 24, 2)]
+    bystanders = [cancelled(day, hour, "CCC") for day in range(8, 16) for hour in (0, 12, 23)]
+    for batch in ([*long_spell, *bystanders, cancelled(9, 20)], [cancelled(13, 0)]):
+        deliver(tmp_path / "data", "flights", batch)
+        result = restart(DisruptionEpisodes, spark, tmp_path)
+    assert_same_table(result, batch_result(DisruptionEpisodes, tmp_path / "data"))

@@ -10,8 +10,8 @@ from legwork.jobs.backfill import QuarterlySummaries
 from legwork.jobs.incremental import IncrementalSummary
 from legwork.jobs.revised_flights import RevisedFlights
 from legwork.period import Quarter
-from legwork.sources.versioned import VersionedTable
-from tests.support import deliver, leg, raw, revision, rows, ticket, utc
+from legwork.sources.versioned import IDS_PER_BUCKET
+from tests.support import deliver, leg, raw, revision, rows, ticket, unreadable, utc
 
 JANUARY, FEBRUARY, MARCH = (date(2019, month, 1) for month in (1, 2, 3))
 FIGURES = ("completed_round_trips", "total_revenue")
@@ -99,14 +99,53 @@ def test_revisions_apply_in_their_own_order_however_they_arrive(spark, tmp_path,
     assert merge(*newer, *older) == merged
     assert files_in(tmp_path) == stored
 
-    def stop_before_completing(table, changes, version):
-        unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-        changes.write.options(**unmarked).parquet(table.path(version))
+    def stop_before_completing(session, marker):
         raise InterruptedError
 
     revival = revision(22, 2, "upsert", "2019-02-03")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(VersionedTable, "commit", stop_before_completing)
+        patch.setattr("legwork.sources.versioned.touch", stop_before_completing)
         merge(revival)
     assert merge() == merged
     assert merge(revival) == [merged[0], (2, "0", 22), *merged[1:]]
+
+
+def test_a_merge_touches_only_its_buckets_and_reading_is_a_plain_scan(spark, tmp_path, capsys):
+    flights = RevisedFlights(spark, str(tmp_path))
+    flights.create(raw(spark, "flights", [leg(leg_id=n) for n in (1, IDS_PER_BUCKET)]))
+    correction = revision(5, IDS_PER_BUCKET, "upsert", "2019-02-02")
+
+    with unreadable(tmp_path.glob("v*/bucket=0/part-*")):
+        flights.merge(raw(spark, "flight_revisions", [correction]))
+
+    assert len(list(tmp_path.glob("v*/bucket=0"))) == 1
+    assert rows(flights.read(), "leg_id", "revision_id") == [(1, None), (IDS_PER_BUCKET, 5)]
+    flights.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_a_catch_up_in_mid_month_leaves_that_month_open(spark, tmp_path):
+    legs = [leg(received_at=utc(day)) for day in ("2019-01-10", "2019-01-20", "2019-02-10")]
+    summary, tickets = IncrementalSummary(spark, str(tmp_path)), raw(spark, "tickets", [])
+
+    summary.catch_up(raw(spark, "flights", legs[:1]), tickets, until=utc("2019-01-15"))
+    summary.catch_up(raw(spark, "flights", legs), tickets, until=utc("2019-03-01"))
+
+    assert rows(summary.summary(), "completed_round_trips") == [(3,)]
+    with pytest.raises(TypeError, match="until"):
+        summary.catch_up(raw(spark, "flights", legs), tickets)
+
+
+def test_a_later_backfill_picks_up_the_new_rows_of_a_stored_quarter(spark, tmp_path):
+    summaries = QuarterlySummaries(spark, str(tmp_path))
+
+    def backfill(legs: int, tickets: int):
+        flights = raw(spark, "flights", [leg()] * legs)
+        summaries.backfill(flights, raw(spark, "tickets", [ticket()] * tickets))
+        return rows(summaries.read(), *FIGURES)
+
+    assert backfill(1, 0) == [(1, None)]
+    assert backfill(3, 0) == [(3, None)]
+    assert backfill(3, 2) == [(3, 200)]
+    # Raw rows that have since been archived take nothing away.
+    assert backfill(1, 1) == [(3, 200)]
