@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.functions.measures import clip
 from legwork.functions.routes import round_trip_id
-from legwork.models.linear import fit_hashed
+from legwork.models.linear import Terms, fit_additive
 
-_CODES = ("op_carrier", "origin", "dest")
+_TERMS = Terms(
+    numbers=("length", "length_squared"),
+    bands=("trip_kind",),
+    codes=("op_carrier", "origin", "dest", "market"),
+    prior_rows=10,
+)
 
 # Logarithms are kept within this range, so that no odd input makes a fare zero or infinite.
 _LOG_LIMIT = 30
@@ -26,19 +30,17 @@ def estimate_fares(
     ticket gets `default_fare`.
     """
     trip = _trip_inputs()
-    inputs = [*trip, *_CODES]
     examples = (
         priced.where("itin_fare > 0")
         .withColumns(trip)
-        .groupBy(*inputs)
+        .groupBy(*_TERMS.numbers, *_TERMS.bands, *_TERMS.codes)
         .agg(F.avg(F.log("itin_fare")).alias("label"), F.count("*").alias("weight"))
     )
-    estimator = LinearRegression(solver="l-bfgs", maxIter=40, tol=1e-4)
-    model = fit_hashed(estimator, examples, inputs, prior_rows=10)
+    model = fit_additive(examples, _TERMS)
     if model is None:
         return unpriced.withColumn("predicted_fare", F.lit(default_fare))
     fare = F.exp(clip(F.col("prediction"), -_LOG_LIMIT, _LOG_LIMIT)).alias("predicted_fare")
-    return model.transform(unpriced.withColumns(trip)).select(*unpriced.columns, fare)
+    return model.predict(unpriced.withColumns(trip)).select(*unpriced.columns, fare)
 
 
 def _trip_inputs() -> dict[str, Column]:

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from legwork.functions.measures import clip
 from legwork.functions.times import departure_clock, flight_day
-from legwork.models.linear import fit_hashed
+from legwork.models.linear import Terms, fit_additive
 from legwork.operators.routes import ROUTE
 
 _CODES = ("op_carrier", "origin", "dest", ROUTE)
@@ -17,28 +16,27 @@ _CODES = ("op_carrier", "origin", "dest", ROUTE)
 def late_arrival_risk(history: DataFrame, planned: DataFrame) -> DataFrame:
     """Learn from the flown legs in `history`, and add a `late_probability` to the `planned` legs.
 
-    The model is a logistic regression on the hour, weekday, length, carrier, airports and route.
+    The log-odds are a sum of effects of the hour, weekday, length, carrier, airports and route.
     No outcome of a planned leg is read. Without any history the probability is one half.
     """
     bands = _schedule_bands()
-    inputs = [*bands, *_CODES]
+    late = (~F.col("on_time_arr")).cast("double")
     examples = (
         history.withColumns(bands)
-        .groupBy(*inputs, (~F.col("on_time_arr")).cast("double").alias("label"))
-        .agg(F.count("*").alias("weight"))
+        .groupBy(*bands, *_CODES)
+        .agg(F.avg(late).alias("label"), F.count("*").alias("weight"))
     )
-    estimator = LogisticRegression(family="binomial", maxIter=40, tol=1e-4)
-    model = fit_hashed(estimator, examples, inputs, prior_rows=20)
+    model = fit_additive(examples, Terms([], list(bands), _CODES, prior_rows=20, logistic=True))
     if model is None:
         return planned.withColumn("late_probability", F.lit(0.5))
-    risk = F.get(vector_to_array("probability"), 1).alias("late_probability")
-    return model.transform(planned.withColumns(bands)).select(*planned.columns, risk)
+    risk = F.col("prediction").alias("late_probability")
+    return model.predict(planned.withColumns(bands)).select(*planned.columns, risk)
 
 
 def _schedule_bands() -> dict[str, Column]:
     bands = {
         "departure_hour": F.floor(departure_clock() / 60),
         "weekday": F.weekday(flight_day()),
-        "distance_band": F.floor(F.log2("distance")),
+        "distance_band": F.floor(clip(F.log2("distance"), 0, 14)),
     }
     return {name: band.cast("string") for name, band in bands.items()}

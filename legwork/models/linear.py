@@ -1,38 +1,123 @@
-"""Linear models over airports, carriers and routes, however many of those there are."""
+"""Additive models over airports, carriers and routes, however many of those there are.
+
+Traits with few values, such as the hour, are fitted together by ridge regression. Then each kind of
+code in turn explains what is left. Its effects are a table of shrunk aggregates with one row per
+code, so no two codes share a weight and an unseen code has none.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from legwork.operators.skew import join_per_key
 from legwork.sources.storage import checkpointed
 
-# The hash space has a few slots per distinct input, within these bounds on the model's size.
-MIN_FEATURES, MAX_FEATURES = 2**12, 2**20
+# Newton's method runs until no weight moves by more than this. It takes about five steps, and a fit
+# that is not there after so many raises an error.
+TOLERANCE = 1e-9
+MAX_STEPS = 100
 
 
-def fit_hashed(
-    estimator: LinearRegression | LogisticRegression,
-    examples: DataFrame,
-    inputs: Sequence[str],
-    prior_rows: float,
-) -> PipelineModel | None:
-    """Fit a ridge model to examples with a `label` and a `weight`; None if there are none.
+@dataclass(frozen=True)
+class Terms:
+    """The columns of a model. `numbers` and the texts in `bands` must have few values between them.
 
-    Text inputs are hashed, so no vocabulary is collected and an unseen code needs no special case.
-    The penalty weighs as much as `prior_rows` rows, which holds back only rarely seen codes.
+    The penalty on each weight is that of `prior_rows` rows, which holds back only rare values.
     """
+
+    numbers: Sequence[str]
+    bands: Sequence[str]
+    codes: Sequence[str]
+    prior_rows: float
+    logistic: bool = False
+
+
+@dataclass
+class AdditiveModel:
+    """The score that the traits give, and a table of effects for each kind of code."""
+
+    base: Column
+    logistic: bool = False
+    effects: dict[str, DataFrame] = field(default_factory=dict)
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the expected label as `prediction`."""
+        scored = rows.withColumn("score", self.base)
+        for code, effects in self.effects.items():
+            scored = _with_effect(scored, effects, code)
+        return scored.withColumn("prediction", _expected(self.logistic)).drop("score")
+
+
+def fit_additive(examples: DataFrame, terms: Terms) -> AdditiveModel | None:
+    """Fit a model to examples with a mean `label` and a `weight`; None if there are none."""
     examples = checkpointed(examples)
-    rows, levels = examples.agg(F.sum("weight"), sum(map(F.approx_count_distinct, inputs))).first()
-    if not rows:
+    weight, label = F.col("weight"), F.col("label")
+    totals = F.sum(weight).alias("weight"), (F.sum(weight * label) / F.sum(weight)).alias("label")
+    cells = examples.groupBy(*terms.numbers, *terms.bands).agg(*totals).collect()
+    if not cells:
         return None
-    slots = min(max(2 ** (2 * levels).bit_length(), MIN_FEATURES), MAX_FEATURES)
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=slots)
-    estimator.setParams(weightCol="weight", regParam=prior_rows / rows, standardization=False)
-    return PipelineModel([hasher, estimator.fit(hasher.transform(examples))])
+    if terms.logistic and {cell.label for cell in cells} in ({0}, {1}):
+        return AdditiveModel(F.lit(cells[0].label))
+
+    model = AdditiveModel(_fit_traits(cells, terms), terms.logistic)
+    expected = _expected(terms.logistic)
+    information = weight * expected * (1 - expected) if terms.logistic else weight
+    effect = F.sum(weight * (label - expected)) / (F.sum(information) + terms.prior_rows)
+    scored = examples.withColumn("score", model.base)
+    for code in terms.codes:
+        effects = scored.groupBy(code).agg(effect.alias("effect"), F.sum(weight).alias("code_rows"))
+        model.effects[code] = checkpointed(effects)
+        scored = _with_effect(scored, model.effects[code], code)
+    return model
+
+
+def _fit_traits(cells: Sequence, terms: Terms) -> Column:
+    levels = list({(band, cell[band]): None for band in terms.bands for cell in cells})
+    design = np.array(
+        [
+            [1, *(cell[name] for name in terms.numbers), *(cell[band] == v for band, v in levels)]
+            for cell in cells
+        ],
+        float,
+    )
+    weights, labels = np.array([(cell.weight, cell.label) for cell in cells]).T
+    intercept, *slopes = _ridge(design, labels, weights, terms).tolist()
+
+    score = sum((F.col(name) * slope for name, slope in zip(terms.numbers, slopes)), F.lit(intercept))
+    offsets = dict(zip(levels, slopes[len(terms.numbers) :]))
+    for band in terms.bands:
+        own = {str(value): offset for (name, value), offset in offsets.items() if name == band}
+        lookup = F.map_from_arrays(F.lit(list(own)), F.lit(list(own.values())))
+        score += F.coalesce(lookup[F.coalesce(band, F.lit(str(None)))], F.lit(0.0))
+    return score
+
+
+def _ridge(design: np.ndarray, labels: np.ndarray, weights: np.ndarray, terms: Terms) -> np.ndarray:
+    penalty = np.diag([0.0] + [terms.prior_rows] * (design.shape[1] - 1))
+    fitted = np.zeros(design.shape[1])
+    for _ in range(MAX_STEPS):
+        expected, information = design @ fitted, weights
+        if terms.logistic:
+            expected = 1 / (1 + np.exp(-expected))
+            information = weights * expected * (1 - expected)
+        gradient = design.T @ (weights * (labels - expected)) - penalty @ fitted
+        step = np.linalg.solve(design.T * information @ design + penalty, gradient)
+        fitted += step
+        if np.abs(step).max() < TOLERANCE:
+            return fitted
+    raise ArithmeticError(f"The fit did not converge within {MAX_STEPS} steps")
+
+
+def _expected(logistic: bool) -> Column:
+    return 1 / (1 + F.exp(-F.col("score"))) if logistic else F.col("score")
+
+
+def _with_effect(scored: DataFrame, effects: DataFrame, code: str) -> DataFrame:
+    joined = join_per_key(scored, effects, [code], "code_rows", "left")
+    score = F.col("score") + F.coalesce("effect", F.lit(0.0))
+    return joined.withColumn("score", score).drop("effect", "code_rows")
