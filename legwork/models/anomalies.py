@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.functions.measures import plausible_occupancy, total
 from legwork.functions.times import flight_day
 from legwork.operators.features import is_flown
 from legwork.operators.routes import ROUTE
+from legwork.sources.storage import checkpointed
 
 # Four independent normal deviations reach this combined size on one day in 10,000.
 UNUSUAL_SCORE = 4.85
@@ -23,18 +24,23 @@ _MEASURES = {
 }
 _SHOWN = ("scheduled_legs", "cancellation_rate", "mean_arr_delay", "mean_occupancy")
 
+# In a route's norm the network's variance weighs as much as this many days, and the network's mean
+# at most as much as this many legs.
+_PRIOR_DAYS = 10
+_MAX_PRIOR_LEGS = 10
 
-def score_route_days(
-    legs: DataFrame, min_days: int = 14, threshold: float = UNUSUAL_SCORE
-) -> DataFrame:
+
+def score_route_days(legs: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
     """Each route's days, with a z-score per measure, their `anomaly_score` and an `unusual` flag.
 
     A day is compared with the route's other days, so that it cannot hide itself by shifting the
-    norm, and a day with few legs is allowed more noise. A measure that fewer than `min_days` other
-    days report is not scored. A day without legs between a route's first and last is scored too,
-    and listed if it is unusual. On an unusual day, `main_measure` names the one that departs most.
+    norm. The fewer of those there are, the more the norm is that of the whole network, so every day
+    gets a score. A day with few legs is allowed more noise.
+
+    A day without legs, from a route's first day to the network's last, is scored too, and listed if
+    it is unusual. On an unusual day, `main_measure` names the one that departs most.
     """
-    readings = _z_scores(_readings(_with_idle_days(_daily_figures(legs))), min_days)
+    readings = _z_scores(_readings(_with_idle_days(checkpointed(_daily_figures(legs)))))
     z, measure = F.col("z"), F.col("measure")
     score = F.sqrt(total(z * z))
     scored = readings.groupBy(ROUTE, "flight_day", *_SHOWN).agg(
@@ -56,23 +62,29 @@ def _daily_figures(legs: DataFrame) -> DataFrame:
         F.avg(delay).alias("mean_arr_delay"),
         F.avg(occupancy).alias("mean_occupancy"),
         # Delays have a long tail; damping keeps one very late leg from deciding its day.
-        F.avg(F.signum(delay) * F.asinh(F.abs(delay) / 15)).alias("damped_delay"),
+        F.avg(4 * F.signum(delay) * F.asinh(F.abs(delay) / 60)).alias("damped_delay"),
         F.count(delay).alias("timed_legs"),
         F.count(occupancy).alias("measured_legs"),
     )
 
 
 def _with_idle_days(daily: DataFrame) -> DataFrame:
-    """Add a row with no legs for each day between two days on which a route was scheduled."""
+    """Add a row with no legs for each day after a route's first on which it was not scheduled.
+
+    `in_service` is false after its last day. Those days are no part of its norm, or a route that
+    stopped early would make stopping look normal.
+    """
     next_scheduled = F.lead("flight_day").over(Window.partitionBy(ROUTE).orderBy("flight_day"))
-    idle_days = F.coalesce(F.datediff(next_scheduled, "flight_day") - 1, F.lit(0))
+    network_end = F.lit(daily.agg(F.max(F.unix_date("flight_day")) + 1).first()[0])
+    idle_days = F.coalesce(F.unix_date(next_scheduled), network_end) - F.unix_date("flight_day") - 1
     figures = [name for name in daily.columns if name not in (ROUTE, "flight_day")]
     return (
-        daily.withColumn("idle_days", idle_days)
+        daily.withColumns({"idle_days": idle_days, "resumes": next_scheduled.isNotNull()})
         .withColumn("offset", F.explode(F.sequence(F.lit(0), "idle_days")))
         .select(
             ROUTE,
             F.date_add("flight_day", "offset").alias("flight_day"),
+            (F.col("resumes") | (F.col("offset") == 0)).alias("in_service"),
             *(F.when(F.col("offset") == 0, F.col(name)).alias(name) for name in figures),
         )
         .fillna({"scheduled_legs": 0})
@@ -93,17 +105,58 @@ def _readings(days: DataFrame) -> DataFrame:
     return days.select("*", F.inline(F.array(*readings))).where("value IS NOT NULL")
 
 
-def _z_scores(readings: DataFrame, min_days: int) -> DataFrame:
-    """Add `z`: a value's distance from its mean on the route's other days, in standard errors."""
-    value, weight = F.col("value"), F.col("weight")
-    terms = {"days": F.lit(1), "weights": weight, "sum": weight * value}
-    terms["squares"] = terms["sum"] * value
-    series = Window.partitionBy(ROUTE, "measure")
-    others = {name: F.sum(term).over(series) - term for name, term in terms.items()}
-
-    days, weights, weighted_sum, squares = map(F.col, others)
-    mean = weighted_sum / weights
-    variance = F.greatest(F.try_divide(squares - weighted_sum * mean, days - 1), "least_variance")
-    error = F.sqrt(variance * (1 / weight + 1 / weights))
-    z = F.when(days >= max(min_days, 1), (value - mean) / error)
-    return readings.withColumns(others).withColumn("z", z)
+def _terms() -> dict[str, Column]:
+    """What a reading adds to the sums behind its route's norm."""
+    value, counted = F.col("value"), F.col("in_service").cast("int")
+    weight = counted * F.col("weight")
+    return {"days": counted, "weights": weight, "sum": weight * value, "squares": weight * value**2}
+
+
+def _scatter(weights: Column, weighted_sum: Column, squares: Column) -> Column:
+    """The weighted sum of squared distances from the mean."""
+    return F.greatest(squares - F.try_divide(weighted_sum**2, weights), F.lit(0.0))
+
+
+def _network_norms(readings: DataFrame) -> DataFrame:
+    """Per measure: the mean of the routes, how many legs it is worth, and the scatter within them.
+
+    The less the routes' means differ beyond chance, the more the network says about one of them.
+    """
+    sums = {name: F.sum(term) for name, term in _terms().items()}
+    routes = readings.groupBy(ROUTE, "measure").agg(*(s.alias(name) for name, s in sums.items()))
+    days, weights, weighted_sum, squares = map(F.col, sums)
+    scatter, freedom = F.sum(_scatter(weights, weighted_sum, squares)), F.sum(days - 1)
+    within = F.try_divide(scatter, freedom)
+    between = F.var_pop(weighted_sum / weights) - within * F.avg(1 / weights)
+    worth = F.when(between > within / _MAX_PRIOR_LEGS, within / between).otherwise(_MAX_PRIOR_LEGS)
+    return routes.groupBy("measure").agg(
+        F.avg(weighted_sum / weights).alias("network_mean"),
+        F.greatest(worth, F.lit(1e-6)).alias("network_weight"),
+        scatter.alias("network_scatter"),
+        freedom.alias("network_freedom"),
+    )
+
+
+def _z_scores(readings: DataFrame) -> DataFrame:
+    """Add `z`: a value's distance from the norm that all other days give, in standard errors."""
+    series, terms = Window.partitionBy(ROUTE, "measure"), _terms()
+    own = {name: F.col(name) for name in terms}
+    days, weights, weighted_sum, squares = (own[name] - term for name, term in terms.items())
+
+    elsewhere = F.try_divide(
+        F.col("network_scatter") - _scatter(own["weights"], own["sum"], own["squares"]),
+        F.col("network_freedom") - (own["days"] - 1),
+    )
+    prior_scatter = _PRIOR_DAYS * F.greatest(elsewhere, "least_variance")
+    freedom = F.greatest(days - 1, F.lit(0)) + _PRIOR_DAYS
+    variance = (_scatter(weights, weighted_sum, squares) + prior_scatter) / freedom
+
+    support = weights + F.col("network_weight")
+    mean = (weighted_sum + F.col("network_weight") * F.col("network_mean")) / support
+    error = F.sqrt(F.greatest(variance, "least_variance") * (1 / F.col("weight") + 1 / support))
+    return (
+        # One row per measure.
+        readings.join(F.broadcast(checkpointed(_network_norms(readings))), "measure")
+        .withColumns({name: F.sum(term).over(series) for name, term in terms.items()})
+        .withColumn("z", (F.col("value") - mean) / error)
+    )
