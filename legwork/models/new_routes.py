@@ -8,6 +8,8 @@ how much connecting demand is usual, and so whether a market is a strong one of
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -36,17 +38,23 @@ _PRIOR_MARKETS = 20
 _PRIOR_TICKETS = 10
 
 
-def market_profiles(flown: DataFrame, sold: DataFrame, airports: DataFrame) -> DataFrame:
-    """Per market with revenue and a known length: its demand, its nonstop flying and its traits."""
+def market_demand(sold: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per market: its round-trip `tickets`, their `passengers` and `revenue`, and its `miles`."""
+    return sold.groupBy(ROUTE, *by).agg(
+        F.count("*").alias("tickets"),
+        total(positive("passengers")).alias("passengers"),
+        total("itinerary_revenue").alias("revenue"),
+        (F.avg(positive("distance")) / 2).alias("miles"),
+    )
+
+
+def market_profiles(flown: DataFrame, demand: DataFrame, airports: DataFrame) -> DataFrame:
+    """Per market in `market_demand`: its demand, its nonstop flying and its traits.
+
+    A market whose tickets give no length is taken to be of the usual one.
+    """
     first, second = route_ends()
-    demand = checkpointed(
-        sold.groupBy(ROUTE).agg(
-            F.count("*").alias("tickets"),
-            total(positive("passengers")).alias("passengers"),
-            total("itinerary_revenue").alias("revenue"),
-            (F.avg(positive("distance")) / 2).alias("miles"),
-        )
-    ).where(is_proper_route() & (first != second))
+    demand = checkpointed(demand).where(is_proper_route() & (first != second))
     links = flown.groupBy(ROUTE, "leg_dir").agg(
         F.count("*").alias("legs"), F.avg(plausible_occupancy()).alias("load_factor")
     )
@@ -62,8 +70,8 @@ def market_profiles(flown: DataFrame, sold: DataFrame, airports: DataFrame) -> D
         .agg(F.sum("tickets"))
     )
 
-    usable = demand.where((finite("revenue") > 0) & (finite("miles") > 0))
-    markets = with_airport_details(usable, airports)
+    log_miles = F.log(finite("miles"))
+    markets = with_airport_details(demand, airports)
     for end, code in (("a", first), ("b", second)):
         sized = F.broadcast(sizes.toDF(f"code_{end}", f"size_{end}"))
         markets = markets.join(sized, code == F.col(f"code_{end}"))
@@ -75,7 +83,8 @@ def market_profiles(flown: DataFrame, sold: DataFrame, airports: DataFrame) -> D
         "city_b",
         "round_trips",
         "load_factor",
-        F.log("miles").alias("log_miles"),
+        F.coalesce(log_miles, demand.agg(F.avg(log_miles)).scalar(), F.lit(0.0)).alias("log_miles"),
+        F.log(finite("revenue")).alias("log_revenue"),
         F.least(*log_sizes).alias("log_smaller_end"),
         F.greatest(*log_sizes).alias("log_larger_end"),
         F.col("domestic").eqNullSafe(True).cast("double").alias("is_domestic"),
@@ -86,10 +95,10 @@ def with_peer_figures(markets: DataFrame, known: DataFrame) -> DataFrame:
     """Add to market profiles what is typical of similar markets among the `known` profiles."""
     established, unserved = F.col("round_trips") > 0, F.isnull("round_trips")
     figures = {
-        "peer_log_revenue": F.when(established, F.log("revenue")),
+        "peer_log_revenue": F.when(established, F.col("log_revenue")),
         "peer_log_round_trips": F.when(established, F.log("round_trips")),
         "peer_load_factor": F.when(established, F.col("load_factor")),
-        "peer_log_connecting_revenue": F.when(unserved, F.log("revenue")),
+        "peer_log_connecting_revenue": F.when(unserved, F.col("log_revenue")),
     }
     examples = VectorAssembler(inputCols=_TRAITS, outputCol="features").transform(known)
     counts = known.agg(*map(F.count, figures.values())).first()
@@ -112,14 +121,21 @@ def forecast_new_routes(
 
     The route flies as often as similar ones. It earns their revenue, scaled by how its connecting
     demand compares, and at least what the market earns today. A route that would not make a profit
-    has no payback.
+    has no payback. `basis` says what, beside the sizes of its airports, a forecast rests on.
     """
     profiles = checkpointed(profiles)
     trust = F.col("tickets") / (F.col("tickets") + _PRIOR_TICKETS)
-    lead = F.log("revenue") - F.col("peer_log_connecting_revenue")
-    revenue = F.greatest(F.exp(F.col("peer_log_revenue") + trust * lead), "revenue")
+    lead = F.col("log_revenue") - F.col("peer_log_connecting_revenue")
+    expected = F.exp(F.col("peer_log_revenue") + F.coalesce(trust * lead, F.lit(0.0)))
+    revenue = F.greatest(expected, finite("revenue"))
+    has_demand, has_length = F.isnotnull("log_revenue"), finite("miles").isNotNull()
+    basis = (
+        F.when(F.isnull("peer_log_revenue"), "no_similar_route")
+        .when(has_demand, F.when(has_length, "demand_and_length").otherwise("demand_only"))
+        .otherwise(F.when(has_length, "length_only").otherwise("airports_only"))
+    )
     round_trips = F.exp("peer_log_round_trips")
-    profit = revenue - round_trips * F.col("miles") * (2 * cost_per_mile)
+    profit = revenue - round_trips * F.exp("log_miles") * (2 * cost_per_mile)
     quarters = F.when(profit > 0, aircraft_cost / profit)
     return with_peer_figures(profiles.where("round_trips IS NULL"), profiles).select(
         ROUTE,
@@ -134,4 +150,5 @@ def forecast_new_routes(
         profit.alias("forecast_profit"),
         (quarters * round_trips).alias("round_trips_to_breakeven"),
         quarters.alias("quarters_to_breakeven"),
+        basis.alias("basis"),
     )

@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.functions.routes import round_trip_id
+from legwork.models import openings
 from legwork.models.anomalies import score_route_days
 from legwork.models.fares import estimate_fares
 from legwork.models.late_arrivals import late_arrival_risk
-from legwork.models.new_routes import forecast_new_routes, market_profiles
+from legwork.models.new_routes import forecast_new_routes, market_demand, market_profiles
 from legwork.models.occupancy import forecast_loads
 from legwork.models.segments import segment_routes
+from legwork.operators.cleaning import clean_flights, clean_tickets
+from legwork.operators.features import engineer_flights, flown_legs, round_trip_tickets
 from legwork.operators.routes import ROUTE
 from legwork.period import DEFAULT_QUARTER, Quarter
 from legwork.plans.inputs import Inputs
 from legwork.plans.routes import AIRCRAFT_COST, COST_PER_MILE
+from legwork.sources.storage import checkpointed
 
 FORECAST_DAYS = 14
 
@@ -79,5 +83,25 @@ def new_route_forecast(
 ) -> DataFrame:
     """The revenue, occupancy and payback of a nonstop in each market that lacks one."""
     data = Inputs(spark, data_dir, quarter)
-    profiles = market_profiles(data.flown(), data.sold(), data.airports())
+    profiles = market_profiles(data.flown(), market_demand(data.sold()), data.airports())
     return forecast_new_routes(profiles, COST_PER_MILE, AIRCRAFT_COST)
+
+
+def new_route_backtest(
+    spark: SparkSession, data_dir: str, quarter: Quarter = DEFAULT_QUARTER
+) -> DataFrame:
+    """What each route that opened was forecast to reach from its earlier demand, and what it did."""
+    data = Inputs(spark, data_dir, quarter)
+    opened = checkpointed(openings.opening_days(data.raw("route_openings"), quarter))
+    sold = round_trip_tickets(clean_tickets(data.raw("opening_tickets"), quarter=None))
+    flown = flown_legs(engineer_flights(clean_flights(data.raw("opening_flights"), quarter)))
+    daily = checkpointed(openings.daily_demand(sold, opened, quarter))
+
+    other_markets = market_demand(data.sold()).join(opened, ROUTE, "left_anti")
+    demand = other_markets.unionByName(openings.demand_before(daily))
+    other_legs = data.flown().join(opened, ROUTE, "left_anti")
+    profiles = market_profiles(other_legs, demand, data.airports())
+    forecast = forecast_new_routes(profiles, COST_PER_MILE, AIRCRAFT_COST).select(
+        ROUTE, "connecting_revenue", "forecast_revenue", "forecast_load_factor", "basis"
+    )
+    return openings.outcomes(daily, flown, opened).join(forecast, ROUTE, "left")

@@ -25,6 +25,7 @@ TYPED_FIELDS = {
     "leg_id": LongType(),
     "itin_id": LongType(),
     "revision_id": LongType(),
+    "opening_id": LongType(),
     "file_id": LongType(),
     "entry_no": LongType(),
     "received_at": TimestampType(),
@@ -48,6 +49,12 @@ SCHEMAS = {
     "csv_files": raw_schema("file_id", "dataset", "file_name", "csv_text", "received_at"),
     "airports": raw_schema("iata_code", "airport", "city", "state", "country"),
     "schema_catalog": raw_schema("entry_no", "table_name", "column_name", "dtype"),
+    "route_openings": raw_schema(
+        *("opening_id", "op_carrier", "origin", "destination"),
+        *("opening_date", "weekly_round_trips", "distance"),
+    ),
+    "opening_flights": raw_schema("leg_id", *LEG_FIELDS, "received_at"),
+    "opening_tickets": raw_schema("itin_id", "travel_date", *TICKET_FIELDS, "received_at"),
 }
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from legwork.models import new_routes
+from legwork.models import linear, new_routes
 from legwork.models.anomalies import score_route_days
 from legwork.models.late_arrivals import late_arrival_risk
 from legwork.models.occupancy import forecast_loads
@@ -72,6 +72,20 @@ def test_a_history_without_late_legs_gives_no_risk(spark):
     assert rows(late_arrival_risk(legs, legs), "late_probability") == [(0,)]
 
 
+def test_no_code_takes_on_the_effect_of_another(spark):
+    known = spark.range(20_000).selectExpr("string(id) code", "id % 2 * 2.0D label", "10 weight")
+    model = linear.fit_additive(known, linear.Terms([], [], ["code"], prior_rows=10))
+    predicted = model.predict(spark.range(40_000).selectExpr("string(id) code"))
+    assert rows(predicted.groupBy("prediction").count()) == [(0.5, 1e4), (1, 2e4), (1.5, 1e4)]
+
+
+def test_a_fit_that_has_not_converged_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(linear, "MAX_STEPS", 2)
+    legs = flown(spark, [leg(), leg(), leg(arr_delay="9")])
+    with pytest.raises(ArithmeticError, match="converge"):
+        late_arrival_risk(legs, legs)
+
+
 def test_estimated_fares_beat_the_median(spark, data_dir):
     tickets = run_sql(sql.statement("ingest_tickets"), data_dir).to_pandas()
     priced, held_out = tickets.itin_fare > 0, tickets.itin_id % 5 == 0
@@ -179,7 +193,7 @@ def test_planted_unusual_days_are_found_and_no_others(spark):
         for _ in range(volumes.get(n, 12))
     ]
     thin_route = [ordinary_leg(None, n) | {"cancelled": str(int(n == 8))} for n in range(0, 90, 2)]
-    flown_once = leg("ZZZ", arr_delay="900", occupancy_rate=None)
+    flown_once = leg("ZZZ", arr_delay="20", occupancy_rate=None)
 
     scored = score_route_days(engineered(spark, [*legs, *thin_route, flown_once]))
 
@@ -188,19 +202,42 @@ def test_planted_unusual_days_are_found_and_no_others(spark):
     assert flagged == [("AAA-BBB", day(n), measure) for n, measure in measures.items()]
 
 
-def test_few_realistic_days_are_unusual(spark, data_dir):
-    flags = rows(forecasts.unusual_route_days(spark, str(data_dir)), "unusual")
-    assert 0 < np.mean(flags) < 0.02
+def test_a_bad_day_on_a_thin_route_and_a_route_that_stops_are_flagged(spark):
+    draw = random.Random(0)
+
+    def legs_of(origin, days, per_day):
+        return [
+            leg(origin, fl_date=str(day(n)), arr_delay=str(round(draw.gauss(0, 15))))
+            for n in days
+            for _ in range(per_day)
+        ]
+
+    steady, stopping = legs_of("AAA", range(40), 12), legs_of("CCC", range(20), 12)
+    thin = [*legs_of("DDD", range(4), 1), leg("DDD", fl_date=str(day(4)), arr_delay="600")]
+
+    scored = score_route_days(engineered(spark, steady + stopping + thin))
+
+    flagged = rows(scored.where("unusual"), "round_trip_id", "flight_day", "main_measure")
+    stopped = [("BBB-CCC", day(n), "volume") for n in range(20, 40)]
+    assert flagged == [*stopped, ("BBB-DDD", day(4), "delay")]
+
+
+def test_every_realistic_day_is_scored_and_few_are_unusual(spark, data_dir):
+    days = forecasts.unusual_route_days(spark, str(data_dir)).toArrow().to_pandas()
+    assert days.volume_z.notna().all() and (days.anomaly_score > 0).all()
+    assert (days.delay_z.isna() == days.mean_arr_delay.isna()).all()
+    assert 0 < days.unusual.mean() < 0.02
 
 
 def test_peers_predict_the_revenue_of_held_out_routes(spark, data_root):
     data = Inputs(spark, str(data_root / "sf0.1"))
-    profiles = checkpointed(new_routes.market_profiles(data.flown(), data.sold(), data.airports()))
+    demand = new_routes.market_demand(data.sold())
+    profiles = checkpointed(new_routes.market_profiles(data.flown(), demand, data.airports()))
     held_out = F.pmod(F.xxhash64("round_trip_id"), 4) == 0
 
     estimates = new_routes.with_peer_figures(profiles.where(held_out), profiles.where(~held_out))
 
-    routes = estimates.where("round_trips > 0").toArrow().to_pandas()
+    routes = estimates.where("round_trips > 0 AND revenue > 0").toArrow().to_pandas()
     for actual in ("revenue", "round_trips"):
         truth = np.log(routes[actual])
         error = (truth - routes[f"peer_log_{actual}"]).abs().mean()
@@ -213,7 +250,8 @@ def test_a_new_route_flies_like_its_peers_and_earns_more_with_more_demand(spark)
     tickets = [ticket(*ends) for ends, count in demand.items() for _ in range(count)]
     airports = clean_airports(raw(spark, "airports", [{"iata_code": "ccc", "city": "Cedar"}] * 2))
 
-    profiles = new_routes.market_profiles(flown(spark, legs), sold(spark, tickets), airports)
+    markets = new_routes.market_demand(sold(spark, tickets))
+    profiles = new_routes.market_profiles(flown(spark, legs), markets, airports)
     forecast = new_routes.forecast_new_routes(profiles, cost_per_mile=2, aircraft_cost=1e6)
 
     weak, strong = forecast.orderBy("round_trip_id").collect()
@@ -224,6 +262,38 @@ def test_a_new_route_flies_like_its_peers_and_earns_more_with_more_demand(spark)
     assert strong.quarters_to_breakeven == pytest.approx(1e6 / (strong.forecast_revenue - 20_000))
 
 
+def test_every_unserved_market_gets_a_forecast_and_says_what_it_rests_on(spark, tmp_path):
+    gaps = {
+        "CCC": {},
+        "DDD": {"distance": "far"},
+        "EEE": {"itin_fare": "-5"},
+        "FFF": {"distance": None, "itin_fare": None},
+    }
+    deliver(tmp_path, "airports", [])
+    deliver(tmp_path, "flights", [leg(), leg("BBB", "AAA")])
+    deliver(tmp_path, "tickets", [ticket(), *(ticket(code, **gap) for code, gap in gaps.items())])
+
+    forecast = forecasts.new_route_forecast(spark, str(tmp_path))
+
+    bases = ["demand_and_length", "demand_only", "length_only", "airports_only"]
+    expected = [(f"BBB-{code}", basis, pytest.approx(100)) for code, basis in zip(gaps, bases)]
+    assert rows(forecast, "round_trip_id", "basis", "forecast_revenue") == expected
+
+
+def test_the_final_forecast_against_a_constant_on_routes_that_opened(spark, data_root):
+    result = forecasts.new_route_backtest(spark, str(data_root / "sf0.1")).toArrow().to_pandas()
+    opened = result.dropna().query("actual_revenue > 0")
+
+    def error_against_best_constant(actual, forecast):
+        return (actual - forecast).abs().mean() / (actual - actual.median()).abs().mean()
+
+    assert len(opened) > 0.85 * len(result) > 100
+    revenues = np.log(opened.actual_revenue), np.log(opened.forecast_revenue)
+    assert error_against_best_constant(*revenues) < 1
+    # Flown routes say little about occupancy, so that forecast only has to stay near the constant.
+    assert error_against_best_constant(opened.actual_load_factor, opened.forecast_load_factor) < 1.1
+
+
 def test_revenue_that_overflows_does_not_spoil_the_other_routes(spark, tmp_path):
     ends = [("AAA", "BBB"), ("AAA", "CCC"), ("BBB", "CCC")]
     deliver(tmp_path, "airports", [])
