@@ -42,17 +42,16 @@ def load_factor(flown: DataFrame) -> DataFrame:
 def direction_balance(flown: DataFrame) -> DataFrame:
     """Per route: its legs each way, and the round trips left if both directions are required."""
     is_forward = F.col("origin") <= F.col("dest")
-    counts = flown.groupBy(ROUTE).agg(
-        F.count_if(is_forward).alias("forward_legs"), F.count_if(~is_forward).alias("reverse_legs")
-    )
-    paired = F.least("forward_legs", "reverse_legs")
-    all_legs = F.col("forward_legs") + F.col("reverse_legs")
-    return counts.withColumns(
-        {
-            "completed_round_trips": F.when(paired > 0, paired).otherwise(all_legs),
-            "strict_round_trips": paired,
-            "unpaired_legs": all_legs - 2 * paired,
-        }
+    directions = flown.groupBy(ROUTE, "leg_dir").agg(
+        F.count_if(is_forward).alias("forward"), F.count("*").alias("legs")
+    )
+    forward, reverse = F.sum("forward"), F.sum("legs") - F.sum("forward")
+    return directions.groupBy(ROUTE).agg(
+        forward.alias("forward_legs"),
+        reverse.alias("reverse_legs"),
+        F.min("legs").alias("completed_round_trips"),
+        F.least(forward, reverse).alias("strict_round_trips"),
+        F.abs(forward - reverse).alias("unpaired_legs"),
     )
 
 
