@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from legwork.jobs.charts import build_charts
 from legwork.jobs.layout import Layout
-from legwork.operators import airports, kpis, ranking, routes, sampling
+from legwork.operators import airports, fleets, kpis, ranking, routes, sampling
 from legwork.operators.pareto import pareto_front
+from legwork.operators.rotations import timed_legs
 from legwork.operators.routes import ROUTE, cost_per_mile
 from legwork.period import DEFAULT_QUARTER, Quarter
 from legwork.plans.inputs import Inputs, publish
@@ -111,6 +112,15 @@ def costed_breakeven(
     return costed.select(ROUTE, "operating_profit", "score", "recommended", *payback)
 
 
+def route_fleet_sizing(
+    spark: SparkSession, data_dir: str, quarter: Quarter = DEFAULT_QUARTER
+) -> DataFrame:
+    """The aircraft that each route keeps busy at once, and the round trips that pay them back."""
+    data = Inputs(spark, data_dir, quarter)
+    paybacks = ranking.with_breakeven(data.summary(cost_per_mile(COST_PER_MILE)), AIRCRAFT_COST)
+    return fleets.with_fleet_breakeven(fleets.peak_aircraft(timed_legs(data.flown())), paybacks)
+
+
 def carrier_recommended_routes(
     spark: SparkSession, data_dir: str, quarter: Quarter = DEFAULT_QUARTER
 ) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from legwork.jobs.quarantine import load_flight_deliveries, quarantine_flights
 from legwork.operators import checks, deliveries
 from legwork.operators.catalog import apply_types, prescribed_types
 from legwork.plans import reports
@@ -21,10 +22,10 @@ BUDGETS = {
     "top_revenue_routes": (1, 1),
     "completion_factor": (1, 1),
     "load_factor": (1, 1),
-    "route_direction_balance": (1, 1),
     "on_time_threshold_sweep": (1, 1),
     "delay_cause_breakdown": (1, 1),
     "approx_delay_quantiles": (1, 1),
+    "route_direction_balance": (1, 2),
     "slash_date_recovery": (1, 2),
     "ticket_duplicate_impact": (1, 2),
     "rolling_route_punctuality": (1, 2),
@@ -33,12 +34,14 @@ BUDGETS = {
     "airport_scorecard": (1, 2),
     "aircraft_rotations": (1, 2),
     "knock_on_delay_chains": (1, 2),
-    "unusual_route_days": (1, 2),
     "aircraft_round_trips": (1, 3),
     "hub_connections": (1, 4),
     "route_coverage": (2, 2),
     "most_profitable_routes": (2, 3),
     "operating_margin": (2, 3),
+    "route_fleet_sizing": (3, 6),
+    # This one starts from stored daily figures.
+    "unusual_route_days": (0, 2),
 }
 
 
@@ -95,3 +98,21 @@ def test_cleaning_every_column_still_gets_compiled(data, plan_of):
 def test_double_filings_are_cut_before_the_shuffle(data, plan_of):
     plan = plan_of(reports()["aircraft_rotations"](data.spark, data.data_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan.rsplit("Exchange", 1)[1])
+
+
+def test_the_issue_log_reads_flights_twice_and_airports_once(data, plan_of):
+    plan = plan_of(checks.issue_log(data.legs(), data.airports()))
+    assert (plan.count("flights.parquet"), plan.count("airports.parquet")) == (2, 1)
+
+
+@pytest.mark.parametrize(
+    "load, source", [(quarantine_flights, "flights"), (load_flight_deliveries, "csv_files")]
+)
+def test_accepted_and_quarantined_rows_come_from_one_pass(data, tmp_path, load, source):
+    table, seen = data.raw(source), data.spark.sparkContext.accumulator(0)
+    counted = data.spark.createDataFrame(table.rdd.map(lambda row: seen.add(1) or row), table.schema)
+
+    load(counted, str(tmp_path))
+
+    # The quarantine also counts its input, which on stored Parquet reads no column.
+    assert seen.value == table.count() * (2 if load is quarantine_flights else 1)
