@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from legwork.functions.times import flight_day
+from legwork.jobs.curation import curate
 from legwork.jobs.quarantine import quarantine_flights
 from legwork.operators import airports, audits, checks, fares, repairs
 from legwork.operators.cleaning import FLIGHT_NUMBERS, TICKET_NUMBERS, filter_quarter
@@ -94,6 +95,14 @@ def flight_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.quarantined.select("leg_id", *tested, "received_at", "reasons")
 
 
+def curated_route_analysis(
+    spark: SparkSession, data_dir: str, quarter: Quarter = DEFAULT_QUARTER
+) -> DataFrame:
+    """How the routes rank once corrections are applied, and copies and bad rows are set aside."""
+    raw = (read_raw(spark, data_dir, name) for name in ("flights", "flight_revisions", "tickets"))
+    return curate(*raw, new_workspace(spark, "curated"), quarter)
+
+
 def unknown_airport_codes(
     spark: SparkSession, data_dir: str, quarter: Quarter = DEFAULT_QUARTER
 ) -> DataFrame:
