@@ -14,7 +14,9 @@ from legwork.functions.fields import ISO_DATE, SLASH_DATE
 from legwork.jobs.analysis import run_analysis
 from legwork.jobs.backfill import QuarterlySummaries
 from legwork.jobs.charts import build_charts
+from legwork.jobs.curation import curate
 from legwork.jobs.incremental import IncrementalSummary
+from legwork.jobs.ingest import INPUTS, Reading
 from legwork.jobs.layout import OUTPUT_FORMATS
 from legwork.jobs.publishing import export_legs
 from legwork.jobs.revised_flights import RevisedFlights
@@ -55,10 +57,17 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _analyze(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Analyse a quarter, from ROOT/raw/*.csv to ROOT/processed."""
+    """Analyse a quarter, from ROOT/raw/*.csv or the given paths to ROOT/processed."""
     costs = (cost_per_mile(options.cost_per_mile), options.aircraft_cost)
-    dates = (ISO_DATE, SLASH_DATE) if options.slash_dates else (ISO_DATE,)
-    return run_analysis(spark, options.root, options.quarter, *costs, options.format, dates)
+    reading = Reading(
+        paths={name: path for name in INPUTS if (path := getattr(options, name))},
+        date_formats=(ISO_DATE, SLASH_DATE) if options.slash_dates else (ISO_DATE,),
+        multiline=not options.single_line,
+        catalog=options.catalog,
+        infer_types=options.infer_types,
+        keep_header_case=options.keep_header_case,
+    )
+    return run_analysis(spark, options.root, options.quarter, *costs, options.format, reading)
 
 
 def _charts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -80,7 +89,7 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Store the route summary of every quarter that FOLDER lacks."""
+    """Store the route summary of every quarter that FOLDER lacks, or that has gained rows."""
     raw = map(Inputs(spark, options.data_dir).raw, ("flights", "tickets"))
     summaries = QuarterlySummaries(spark, options.folder)
     if options.rebuild:
@@ -106,6 +115,12 @@ def _revise(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return flights.read()
 
 
+def _curate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Publish the trusted legs and tickets in FOLDER, and rank the routes on them."""
+    raw = map(Inputs(spark, options.data_dir).raw, ("flights", "flight_revisions", "tickets"))
+    return curate(*raw, options.folder, options.quarter)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Keep a table in FOLDER current from the files that arrive in DATA_DIR."""
     job = STREAM_JOBS[options.job](spark, options.folder, options.quarter)
@@ -129,6 +144,14 @@ def _parser() -> argparse.ArgumentParser:
         "--cost-per-mile": {"type": float, "default": 0.0},
         "--aircraft-cost": {"type": float, "default": 0.0},
         "--slash-dates": {"action": "store_true", "help": "also accept dates such as 3/2/19"},
+        **{f"--{name}": {"help": f"read the {name} from this path"} for name in INPUTS},
+        "--single-line": {
+            "action": "store_true",
+            "help": "no value holds a line break, so large files can be split among tasks",
+        },
+        "--catalog": {"help": "a schema catalog with types for columns that are not cleaned"},
+        "--infer-types": {"action": "store_true", "help": "type such columns by their values"},
+        "--keep-header-case": {"action": "store_true", "help": "spell columns as the inputs do"},
         "--output": {"help": "store the result: as Parquet if this ends in .parquet, else as CSV"},
         "--rebuild": {"type": Quarter.parse, "help": "replace this one quarter"},
         "--every": {"help": "keep running, with a batch every interval such as '5 minutes'"},
@@ -136,7 +159,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = {
         "analyze": (
             _analyze,
-            "root --quarter --cost-per-mile --aircraft-cost --format --slash-dates",
+            "root --quarter --cost-per-mile --aircraft-cost --format --slash-dates --airports "
+            "--flights --tickets --single-line --catalog --infer-types --keep-header-case",
         ),
         "charts": (_charts, "root --format"),
         "report": (_report, "name data_dir --quarter --output"),
@@ -144,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
         "backfill": (_backfill, "data_dir folder --rebuild"),
         "catch-up": (_catch_up, "data_dir folder --quarter"),
         "revise": (_revise, "data_dir folder"),
+        "curate": (_curate, "data_dir folder --quarter"),
         "stream": (_stream, "job data_dir folder --quarter --every"),
     }
     parser = argparse.ArgumentParser(prog="legwork", description="Airline route analytics.")

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from legwork.functions.fields import ISO_DATE, DateFormat
 from legwork.jobs.concurrency import for_each
-from legwork.jobs.ingest import INPUTS, load_input
+from legwork.jobs.ingest import INPUTS, Loaded, Reading, load_input
 from legwork.jobs.layout import Layout
-from legwork.operators.checks import issue_log
+from legwork.operators.checks import issue_log, profile_columns
 from legwork.operators.features import engineer_flights, flown_legs, round_trip_tickets
 from legwork.operators.ranking import busiest_routes, recommend, score_routes, with_breakeven
 from legwork.operators.routes import (
@@ -33,42 +32,36 @@ def run_analysis(
     operating_cost: Column | float = 0.0,
     aircraft_cost: float = 0.0,
     output_format: str = "csv",
-    date_formats: Sequence[DateFormat] = (ISO_DATE,),
+    reading: Reading = Reading(),
 ) -> DataFrame:
     """Analyse a quarter and return the `row_count` of each stored table, by `table_name`.
 
-    Reads `raw/airports.csv`, `raw/flights.csv` and `raw/tickets.csv` below `root`, and writes to
-    `processed/`. Every run replaces all ten tables, empty ones too, so none can be left over from
-    an earlier or a stopped run.
+    Reads `raw/airports.csv`, `raw/flights.csv` and `raw/tickets.csv` below `root`, unless `reading`
+    names other paths, and writes to `processed/`. Every run replaces all ten tables, empty ones
+    too, so none can be left over from an earlier or a stopped run.
     """
     layout = Layout(root, output_format)
-    # The CSV is parsed once. Later steps read just the columns they need from a Parquet copy, which
-    # is the output itself if that is Parquet.
-    typed = layout if output_format == "parquet" else Layout(new_workspace(spark, "run"), "parquet")
-
-    def load(name: str) -> DataFrame:
-        return store(load_input(spark, layout, name, quarter, date_formats), typed.processed(name))
+    stored = _write_tables(spark, layout, reading, quarter, operating_cost, aircraft_cost)
+    row_count = F.count("*").alias("row_count")
+    return stack_tables({name: table.agg(row_count) for name, table in stored.items()})
 
-    cleaned = for_each(spark, load, INPUTS)
-    engineered = engineer_flights(cleaned["flights"])
 
-    # These steps do not depend on each other, so they run side by side.
-    steps = {
-        "copy": lambda: {} if typed == layout else cleaned,
-        "check": lambda: {"issue_log": issue_log(cleaned["flights"], cleaned["airports"])},
-        "engineer": lambda: {"flights_engineered": engineered},
-        "rank": lambda: route_tables(engineered, cleaned["tickets"], operating_cost, aircraft_cost),
-    }
-
-    def run(step: str) -> dict[str, DataFrame]:
-        tables = steps[step]()
-        return for_each(spark, lambda name: store(tables[name], layout.processed(name)), tables)
+def analyze_files(
+    spark: SparkSession,
+    paths: Mapping[str, str],
+    output: str,
+    catalog: str | None = None,
+    keep_header_case: bool = False,
+    quarter: Quarter = DEFAULT_QUARTER,
+) -> DataFrame:
+    """Analyse the inputs at `paths` with all their columns typed, and describe what was written.
 
-    stored = dict(cleaned)
-    for tables in for_each(spark, run, steps).values():
-        stored |= tables
-    row_count = F.count("*").alias("row_count")
-    return stack_tables({name: table.agg(row_count) for name, table in stored.items()})
+    This is `run_analysis` for files that are new to you. The tables go to `processed/` below
+    `output`, and the result has each column's type, rows, nulls and largest number.
+    """
+    reading = Reading(paths, catalog=catalog, infer_types=True, keep_header_case=keep_header_case)
+    stored = _write_tables(spark, Layout(output), reading, quarter)
+    return stack_tables({name: profile_columns(t, with_maximum=True) for name, t in stored.items()})
 
 
 def route_tables(
@@ -89,3 +82,45 @@ def route_tables(
         "recommended_routes": recommended,
         "breakeven_top5": with_breakeven(recommended, aircraft_cost),
     }
+
+
+def _write_tables(
+    spark: SparkSession,
+    layout: Layout,
+    reading: Reading,
+    quarter: Quarter,
+    operating_cost: Column | float = 0.0,
+    aircraft_cost: float = 0.0,
+) -> dict[str, DataFrame]:
+    # The CSV is parsed once. Later steps read just the columns they need from a Parquet copy, which
+    # is the output itself if that is Parquet.
+    is_parquet = layout.output_format == "parquet"
+    typed = layout if is_parquet else Layout(new_workspace(spark, "run"), "parquet")
+
+    def load(name: str) -> Loaded:
+        table, spelling = load_input(spark, layout, name, quarter, reading)
+        copy = store(table.withColumnsRenamed(spelling), typed.processed(name))
+        return Loaded(copy.toDF(*table.columns), spelling)
+
+    loaded = for_each(spark, load, INPUTS)
+    inputs = {name: table.withColumnsRenamed(spelling) for name, (table, spelling) in loaded.items()}
+    airports, legs, tickets = (loaded[name].table for name in INPUTS)
+    engineered = engineer_flights(legs)
+    spelled = engineered.withColumnsRenamed(loaded["flights"].spelling)
+
+    # These steps do not depend on each other, so they run side by side.
+    steps = {
+        "copy": lambda: {} if is_parquet else inputs,
+        "check": lambda: {"issue_log": issue_log(legs, airports)},
+        "engineer": lambda: {"flights_engineered": spelled},
+        "rank": lambda: route_tables(engineered, tickets, operating_cost, aircraft_cost),
+    }
+
+    def run(step: str) -> dict[str, DataFrame]:
+        tables = steps[step]()
+        return for_each(spark, lambda name: store(tables[name], layout.processed(name)), tables)
+
+    stored = dict(inputs)
+    for tables in for_each(spark, run, steps).values():
+        stored |= tables
+    return stored

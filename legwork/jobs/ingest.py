@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from legwork.functions.fields import ISO_DATE, DateFormat
 from legwork.jobs.layout import Layout
-from legwork.operators.cleaning import clean_airports, clean_flights, clean_tickets
+from legwork.jobs.publishing import read_catalog
+from legwork.operators import cleaning
+from legwork.operators.catalog import REJECTED, apply_types, prescribed_types
+from legwork.operators.inference import inferred_types
 from legwork.period import DEFAULT_QUARTER, Quarter
 from legwork.sources.files import read_raw_csv, spread, store, write_table
 from legwork.sources.tables import read_raw
@@ -17,29 +22,85 @@ from legwork.sources.tables import read_raw
 INPUTS = ("airports", "flights", "tickets")
 
 
+@dataclass(frozen=True)
+class Reading:
+    """Where the CSV inputs lie and how they are read.
+
+    An input that `paths` does not name lies where the layout expects it. Columns that cleaning has
+    no rule for stay text, unless `infer_types` is set or the path of a schema `catalog` is given.
+    Then they get the catalog's type or, failing that, the one that fits all their values.
+    `multiline` is as in `read_raw_csv`.
+    """
+
+    paths: Mapping[str, str] = field(default_factory=dict)
+    date_formats: Sequence[DateFormat] = (ISO_DATE,)
+    multiline: bool = True
+    catalog: str | None = None
+    infer_types: bool = False
+    keep_header_case: bool = False
+
+    def __post_init__(self) -> None:
+        if unknown := set(self.paths) - set(INPUTS):
+            raise ValueError(f"The inputs are {INPUTS}, not {sorted(unknown)}")
+
+
+class Loaded(NamedTuple):
+    """A cleaned input with lower-case column names, and how to spell them when it is written."""
+
+    table: DataFrame
+    spelling: dict[str, str]
+
+
 def load_input(
     spark: SparkSession,
     layout: Layout,
     name: str,
     quarter: Quarter = DEFAULT_QUARTER,
-    date_formats: Sequence[DateFormat] = (ISO_DATE,),
-) -> DataFrame:
+    reading: Reading = Reading(),
+) -> Loaded:
     """One of the three `INPUTS`, read from CSV by its header and cleaned by its own rules."""
     cleaners = {
-        "airports": clean_airports,
-        "flights": partial(clean_flights, quarter=quarter, date_formats=date_formats),
-        "tickets": partial(clean_tickets, quarter=quarter),
+        "airports": cleaning.clean_airports,
+        "flights": partial(cleaning.clean_flights, quarter=quarter, date_formats=reading.date_formats),
+        "tickets": partial(cleaning.clean_tickets, quarter=quarter),
     }
-    return cleaners[name](spread(read_raw_csv(spark, layout.raw(name))))
+    path = reading.paths.get(name, layout.raw(name))
+    is_typed = reading.infer_types or reading.catalog is not None
+    written = read_raw_csv(spark, path, reading.multiline, typed_ids=not is_typed)
+    raw = cleaning.standardize_columns(written)
+    types = _pass_through_types(raw, name, reading.catalog) if is_typed else {}
+    spelling = _spelling(written) if reading.keep_header_case else {}
+    return Loaded(cleaners[name](apply_types(spread(raw), types)), spelling)
 
 
 def ingest(
-    spark: SparkSession, layout: Layout, name: str, quarter: Quarter = DEFAULT_QUARTER
+    spark: SparkSession,
+    layout: Layout,
+    name: str,
+    quarter: Quarter = DEFAULT_QUARTER,
+    reading: Reading = Reading(),
 ) -> DataFrame:
     """Clean a raw CSV input, replace its processed table, and return the stored copy."""
-    return store(load_input(spark, layout, name, quarter), layout.processed(name))
+    table, spelling = load_input(spark, layout, name, quarter, reading)
+    return store(table.withColumnsRenamed(spelling), layout.processed(name))
 
 
 def export_input(spark: SparkSession, data_dir: str, layout: Layout, name: str) -> None:
     """Lay a raw Parquet table down, unchanged, as the CSV input of an analysis."""
     write_table(spread(read_raw(spark, data_dir, name)), layout.raw(name))
+
+
+def _pass_through_types(raw: DataFrame, name: str, catalog_path: str | None) -> dict[str, str]:
+    passing = raw.drop(*cleaning.CLEANED_COLUMNS[name])
+    catalog = read_catalog(raw.sparkSession, catalog_path) if catalog_path else None
+    listed = prescribed_types(catalog, {name: passing})[name]
+    prescribed = {column: kind for column, kind in listed.items() if kind != REJECTED}
+    texts = [column for column, kind in passing.dtypes if kind == "string"]
+    return prescribed | inferred_types(passing, [text for text in texts if text not in prescribed])
+
+
+def _spelling(written: DataFrame) -> dict[str, str]:
+    """Each standard name as the header spells it. A shortened name keeps its first letters."""
+    headers = cleaning.normalize_headers(written).columns
+    names = cleaning.standardize_columns(written).columns
+    return {name: header[: len(name)] for name, header in zip(names, headers)}

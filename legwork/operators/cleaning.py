@@ -31,6 +31,13 @@ FLIGHT_NUMBERS = (
 TICKET_NUMBERS = ("passengers", "itin_fare", "distance")
 TRIP_CODES = ("op_carrier", "origin", "dest")
 
+# The columns of each input whose type cleaning decides. All others pass through.
+CLEANED_COLUMNS = {
+    "airports": ("iata_code", "airport", "city", "state", "country"),
+    "flights": ("fl_date", "cancelled", *TRIP_CODES, *FLIGHT_NUMBERS),
+    "tickets": ("year", "quarter", "roundtrip", *TRIP_CODES, *TICKET_NUMBERS),
+}
+
 
 def normalize_headers(table: DataFrame, lower_case: bool = False) -> DataFrame:
     """Strip the white space around column names, and number a name from its second use."""

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from legwork.cli import main
-from legwork.jobs.analysis import run_analysis
+from legwork.jobs.analysis import analyze_files, run_analysis
 from legwork.jobs.charts import build_charts
 from legwork.jobs.publishing import export_legs
 from legwork.plans import reports
@@ -169,6 +169,48 @@ def test_the_command_line_takes_a_quarter_costs_and_formats(spark, tmp_path):
     assert rows(payback, "operating_profit", "round_trips_to_breakeven") == [(400, 2)]
 
 
+@pytest.fixture(scope="module")
+def own_files(tmp_path_factory):
+    """Three inputs with names of their own, unknown columns, and a catalog for some of those."""
+    folder = tmp_path_factory.mktemp("own")
+    texts = {
+        "airports": "Iata_Code,Elevation\nAAA,12\nBBB,\n",
+        "flights": (
+            "FL_DATE,Origin,DESTINATION,Gate,Seats,Wifi,Crew\r\n"
+            "2019-01-01,aaa,BBB,007,180,TRUE,4\n"
+            "2018-01-01,AAA,BBB,8,90,false,some\r\n"
+        ),
+        "tickets": "origin,destination,passengers,itin_fare\nAAA,BBB,2,50\n",
+        "catalog": "table,column,dtype\nflights,GATE,object\nflights,Seats,money\nflights,origin,bool",
+    }
+    for name, text in texts.items():
+        (folder / f"my {name}.txt").write_text(text, newline="")
+    return {name: str(folder / f"my {name}.txt") for name in texts}
+
+
+def test_the_command_line_takes_paths_a_catalog_and_header_case(spark, tmp_path, own_files):
+    paths = [part for name, path in own_files.items() for part in (f"--{name}", path)]
+    options = ["--keep-header-case", "--single-line", "--format", "parquet"]
+    assert main(["analyze", str(tmp_path), *paths, *options], spark) == 0
+
+    legs = spark.read.parquet(str(tmp_path / "processed" / "flights_engineered.parquet"))
+    assert legs.dtypes[:8] == [
+        ("FL_DATE", "timestamp_ntz"), ("Origin", "string"), ("DEST", "string"), ("Gate", "string"),
+        ("Seats", "bigint"), ("Wifi", "boolean"), ("Crew", "string"), ("round_trip_id", "string"),
+    ]
+    assert rows(legs, "Origin", "Gate", "Seats", "Wifi") == [("AAA", "007", 180, True)]
+
+
+def test_without_a_catalog_every_unknown_column_is_typed_by_its_values(spark, tmp_path, own_files):
+    paths = {name: path for name, path in own_files.items() if name != "catalog"}
+    profile = {row[:2]: row[2:] for row in rows(analyze_files(spark, paths, str(tmp_path)))}
+    assert {table for table, _ in profile} == set(ROW_COUNTS)
+    assert profile["flights", "gate"] == ("bigint", 1, 0, 7)
+    assert profile["airports", "elevation"] == ("double", 2, 1, 12)
+    assert profile["route_summary", "total_revenue"] == ("double", 1, 0, 100)
+    assert profile["tickets", "dest"] == ("string", 1, 0, None)
+
+
 def test_the_command_line_says_when_no_summary_is_saved(spark, tmp_path, capsys):
     assert main(["charts", str(tmp_path)], spark) == 1
     assert "No route summary is saved" in capsys.readouterr().err
