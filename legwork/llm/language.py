@@ -120,7 +120,8 @@ def train(texts: pa.Array, labels: list[str], steps: int = 100, seed: int = 0) -
     model = LanguageModel(
         languages.tolist(),
         np.zeros((count, 2**_GRAM_BITS + 1 + count * (len(_PURITY_STEPS) + 1)), np.float32),
-        np.zeros((count, count), np.float32),
+        # Transitions start at the odds of a switch in the spliced sequences.
+        np.log(np.eye(count, dtype=np.float32) * count / _SWITCH_CHANCE + 1),
         *_lexicon(words, truth),
     )
     if not count:
