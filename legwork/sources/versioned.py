@@ -4,8 +4,8 @@ A change goes into a new numbered folder and counts only once that folder is mar
 job that stops midway therefore leaves the earlier state in place, and a change that is offered
 again is recognized by its number. A table has one writer at a time.
 
-A writer removes what it has itself written once that has been replaced twice, which leaves readers
-one change to finish. What earlier runs wrote is never removed here.
+A Spark application signs the versions that it writes, and removes them once they have been replaced
+twice, which leaves readers one change to finish. What other runs wrote is never removed here.
 """
 
 from __future__ import annotations
@@ -36,12 +36,18 @@ class VersionedTable:
         self.folder = folder
         self._keep_history = keep_history
         self._schema: StructType | None = None
-        self._written: list[int] = []
 
     def versions(self) -> list[int]:
         """The complete versions, oldest first."""
-        markers = find(self.spark, self.folder, f"v[0-9]*/{COMPLETE_MARKER}")
-        return sorted(int(re.search(r"/v(\d+)/[^/]+$", marker)[1]) for marker in markers)
+        return self._marked(COMPLETE_MARKER)
+
+    def own_versions(self) -> list[int]:
+        """The versions that this run has written."""
+        return self._marked(self._signature())
+
+    def sign(self, version: int) -> None:
+        """Record that this run has written a version."""
+        touch(self.spark, path_in(self.path(version), self._signature()))
 
     def latest(self) -> int | None:
         """The newest complete version, or None before the first."""
@@ -62,9 +68,10 @@ class VersionedTable:
             return
         rows.write.mode("overwrite").option(_MARK_COMPLETE, True).parquet(self.path(version))
         self._schema = rows.schema
-        self._written.append(version)
-        if not self._keep_history and len(self._written) > 2:
-            remove_own(self.spark, self.path(self._written.pop(0)))
+        if not self._keep_history:
+            self.sign(version)
+            for replaced in set(self.versions()[:-2]).intersection(self.own_versions()):
+                remove_own(self.spark, self.path(replaced))
 
     def read(self, *versions: int) -> DataFrame:
         """The rows of the given versions, by default of the newest."""
@@ -74,6 +81,13 @@ class VersionedTable:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.parquet(*map(self.path, versions))
 
+    def _signature(self) -> str:
+        return f"_run-{self.spark.sparkContext.applicationId}"
+
+    def _marked(self, marker: str) -> list[int]:
+        paths = find(self.spark, self.folder, f"v[0-9]*/{marker}")
+        return sorted(int(re.search(r"/v(\d+)/[^/]+$", path)[1]) for path in paths)
+
 
 def id_bucket(column: str) -> Column:
     """Buckets of consecutive ids. Ids rise with time, so a batch of new rows falls into few."""
@@ -93,8 +107,6 @@ class BucketedTable:
         self._versions = VersionedTable(spark, folder)
         # A table without rows, which keeps the columns while no bucket has any.
         self._columns = VersionedTable(spark, path_in(folder, "columns"))
-        self._written: dict[int, list[int]] = defaultdict(list)
-        self._own_versions: set[int] = set()
 
     def latest(self) -> int | None:
         """The number of the last complete change, or None before the first."""
@@ -110,13 +122,14 @@ class BucketedTable:
 
     def changed_since(self, version: int | None) -> set[int]:
         """The buckets that were written after a version, or all for None."""
-        return {b for b, newest in self._current().items() if version is None or newest > version}
+        copies = self._copies()
+        return {bucket for bucket in copies if version is None or copies[bucket][-1] > version}
 
     def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
         """The table, or some of its buckets, as of the last complete change."""
-        empty, current = self._columns.read(), self._current()
-        wanted = current.keys() if buckets is None else current.keys() & set(buckets)
-        paths = [self._path(current[bucket], bucket) for bucket in sorted(wanted)]
+        empty, copies = self._columns.read(), self._copies()
+        wanted = copies.keys() if buckets is None else copies.keys() & set(buckets)
+        paths = [self._path(copies[bucket][-1], bucket) for bucket in sorted(wanted)]
         return self.spark.read.schema(empty.schema).parquet(*paths) if paths else empty
 
     def replace(self, buckets: Iterable[int], rows: DataFrame, version: int) -> None:
@@ -130,6 +143,7 @@ class BucketedTable:
         for bucket in buckets:
             touch(self.spark, path_in(self._path(version, bucket), "_REPLACED"))
         touch(self.spark, path_in(self._versions.path(version), COMPLETE_MARKER))
+        self._versions.sign(version)
         self._expire(version)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], version: int) -> None:
@@ -151,19 +165,20 @@ class BucketedTable:
     def _path(self, version: int, bucket: int) -> str:
         return path_in(self._versions.path(version), f"bucket={bucket}")
 
-    def _current(self) -> dict[int, int]:
-        """The newest complete version of each bucket."""
-        complete = set(self._versions.versions())
-        folders = find(self.spark, self._versions.folder, "v[0-9]*/bucket=*")
-        stored = (re.search(r"/v(\d+)/bucket=(-?\d+)$", folder).groups() for folder in folders)
-        return {int(b): int(version) for version, b in sorted(stored) if int(version) in complete}
-
-    def _expire(self, version: int) -> None:
-        for bucket in self.changed_since(version - 1):
-            self._written[bucket].append(version)
-            if len(self._written[bucket]) > 2:
-                remove_own(self.spark, self._path(self._written[bucket].pop(0), bucket))
-        for emptied in self._own_versions.difference(*self._written.values()):
+    def _copies(self) -> dict[int, list[int]]:
+        """For each bucket, the complete versions that have it, oldest first."""
+        complete, copies = set(self._versions.versions()), defaultdict(list)
+        for folder in sorted(find(self.spark, self._versions.folder, "v[0-9]*/bucket=*")):
+            version, bucket = map(int, re.search(r"/v(\d+)/bucket=(-?\d+)$", folder).groups())
+            if version in complete:
+                copies[bucket].append(version)
+        return copies
+
+    def _expire(self, latest: int) -> None:
+        own, needed = set(self._versions.own_versions()), {latest}
+        for bucket, versions in self._copies().items():
+            needed.update(versions[-2:])
+            for replaced in own.intersection(versions[:-2]):
+                remove_own(self.spark, self._path(replaced, bucket))
+        for emptied in own - needed:
             remove_own(self.spark, self._versions.path(emptied))
-            self._own_versions.remove(emptied)
-        self._own_versions.add(version)

@@ -91,13 +91,18 @@ def test_upserts_replace_whole_keys_once_each(spark, tmp_path):
     assert table.changed_since(3) == {ord("a"), ord("b")}
 
 
-def test_a_writer_expires_its_own_old_versions_and_no_others(spark, tmp_path):
+def test_a_run_expires_its_own_old_versions_and_no_others(spark, tmp_path):
     by_first_letter(spark, tmp_path).replace((), entries(spark, ("a", 0)), 0)
+    # Without its signature, the first version is like one from an earlier run.
+    next(tmp_path.glob("v*/_run-*")).unlink()
     table = by_first_letter(spark, tmp_path)
     table.replace((), entries(spark, ("a", 1), ("b", 1)), 1)
+    whole = VersionedTable(spark, str(tmp_path / "whole"), keep_history=False)
     for version in range(2, 6):
-        table.replace((), entries(spark, ("a", version)), version)
+        by_first_letter(spark, tmp_path).replace((), entries(spark, ("a", version)), version)
+        whole.commit(spark.range(1), version)
 
+    assert whole.versions() == [4, 5]
     left = [(int(path.parent.name[1:]), path.name) for path in sorted(tmp_path.glob("v*/bucket=*"))]
     assert left == [(0, "bucket=97"), (1, "bucket=98"), (4, "bucket=97"), (5, "bucket=97")]
     assert len(list(tmp_path.glob("v*"))) == 4
