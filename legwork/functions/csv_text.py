@@ -36,7 +36,7 @@ def split_fields(record: Column) -> Column:
 
 
 def has_unclosed_quote(record: Column) -> Column:
-    """Whether a field opens with a quote that nothing closes. A quote inside a value is harmless."""
+    """Whether a field opens with a quote that nothing closes. One inside a value is harmless."""
     return record.contains('"') & ~record.rlike(_SOUND_RECORD)
 
 

@@ -45,7 +45,7 @@ def finite(name: str) -> Column:
 
 
 def saturated(value: Column) -> Column:
-    """An amount that has overflowed as the largest finite one with its sign, or 0 if it has none."""
+    """An amount, with an infinite one as the largest finite one of its sign, and NaN as 0."""
     return clip(F.nanvl(value.cast("double"), F.lit(0.0)), -sys.float_info.max, sys.float_info.max)
 
 

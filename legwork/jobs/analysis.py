@@ -103,7 +103,7 @@ def _write_tables(
         return Loaded(copy.toDF(*table.columns), spelling)
 
     loaded = for_each(spark, load, INPUTS)
-    inputs = {name: table.withColumnsRenamed(spelling) for name, (table, spelling) in loaded.items()}
+    inputs = {name: table.withColumnsRenamed(names) for name, (table, names) in loaded.items()}
     airports, legs, tickets = (loaded[name].table for name in INPUTS)
     engineered = engineer_flights(legs)
     spelled = engineered.withColumnsRenamed(loaded["flights"].spelling)

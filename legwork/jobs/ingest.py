@@ -59,9 +59,10 @@ def load_input(
     reading: Reading = Reading(),
 ) -> Loaded:
     """One of the three `INPUTS`, read from CSV by its header and cleaned by its own rules."""
+    dates = reading.date_formats
     cleaners = {
         "airports": cleaning.clean_airports,
-        "flights": partial(cleaning.clean_flights, quarter=quarter, date_formats=reading.date_formats),
+        "flights": partial(cleaning.clean_flights, quarter=quarter, date_formats=dates),
         "tickets": partial(cleaning.clean_tickets, quarter=quarter),
     }
     path = reading.paths.get(name, layout.raw(name))

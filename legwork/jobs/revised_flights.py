@@ -33,9 +33,9 @@ class RevisedFlights:
         with discarding_checkpoints(self._table.spark):
             winners = checkpointed(winning_revisions(revisions))
             stored = self._table.read(self._table.buckets_of(winners))
-            applied = stored.where("revision_id IS NOT NULL").select("leg_id", rank.alias("applied"))
+            revised = stored.where("revision_id IS NOT NULL")
             news = checkpointed(
-                winners.join(applied, "leg_id", "left")
+                winners.join(revised.select("leg_id", rank.alias("applied")), "leg_id", "left")
                 .where(F.isnull("applied") | (rank > F.col("applied")))
                 .select(*stored.columns)
             )

@@ -88,7 +88,9 @@ def _fit_traits(cells: Sequence, terms: Terms) -> Column:
     weights, labels = np.array([(cell.weight, cell.label) for cell in cells]).T
     intercept, *slopes = _ridge(design, labels, weights, terms).tolist()
 
-    score = sum((F.col(name) * slope for name, slope in zip(terms.numbers, slopes)), F.lit(intercept))
+    score = F.lit(intercept)
+    for name, slope in zip(terms.numbers, slopes):
+        score += F.col(name) * slope
     offsets = dict(zip(levels, slopes[len(terms.numbers) :]))
     for band in terms.bands:
         own = {str(value): offset for (name, value), offset in offsets.items() if name == band}

@@ -50,7 +50,8 @@ def measure_moments(table: DataFrame, measures: Sequence[str], by: Sequence[str]
     moments = ["count(*) AS row_count"]
     for name in measures:
         deviation = f"IF(min({name}) = max({name}), 0D, {_within_range('stddev_pop', name)})"
-        moments += [f"{_within_range('avg', name)} AS {name}_mean", f"{deviation} AS {name}_deviation"]
+        mean = _within_range("avg", name)
+        moments += [f"{mean} AS {name}_mean", f"{deviation} AS {name}_deviation"]
     values = table.select(*by, *(saturated(F.col(name)).alias(name) for name in measures))
     return values.groupBy(*by).agg(*map(F.expr, moments))
 

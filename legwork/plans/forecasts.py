@@ -90,7 +90,7 @@ def new_route_forecast(
 def new_route_backtest(
     spark: SparkSession, data_dir: str, quarter: Quarter = DEFAULT_QUARTER
 ) -> DataFrame:
-    """What each route that opened was forecast to reach from its earlier demand, and what it did."""
+    """What its earlier demand promised for each route that opened, and what the route reached."""
     data = Inputs(spark, data_dir, quarter)
     opened = checkpointed(openings.opening_days(data.raw("route_openings"), quarter))
     sold = round_trip_tickets(clean_tickets(data.raw("opening_tickets"), quarter=None))

@@ -131,10 +131,12 @@ def store(table: DataFrame, path: str) -> DataFrame:
     return read_table(table.sparkSession, path, table.schema)
 
 
-def store_sorted_out(table: DataFrame, accepted: Column, folder: str) -> tuple[DataFrame, DataFrame]:
+def store_sorted_out(
+    table: DataFrame, accepted: Column, folder: str
+) -> tuple[DataFrame, DataFrame]:
     """In one pass, write the accepted rows and the others to Parquet tables, and return both.
 
-    They lie in the subfolders `outcome=accepted` and `outcome=quarantined`, and replace earlier ones.
+    They replace the subfolders `outcome=accepted` and `outcome=quarantined`.
     """
     _require_replaceable(table.sparkSession, folder)
     marked = table.withColumn("outcome", F.when(accepted, "accepted").otherwise("quarantined"))

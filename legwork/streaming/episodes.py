@@ -56,7 +56,7 @@ class DisruptionEpisodes(AggregateJob):
         reopened = _by_day(self._episodes.read(days).drop("day").distinct())
         spanned = days | self._episodes.buckets_of(reopened)
 
-        # On another day, at most two reopened episodes of a proper origin reach in, one from each end.
+        # At most two reopened episodes per proper code reach into another day, one from each end.
         elsewhere = F.broadcast(reopened.where(~F.array_contains(listed, day)))
         in_reopened = F.col("minute").between(F.col("first_minute"), F.col("last_minute"))
         affected = (

@@ -110,6 +110,14 @@ def write_awkward_tables(data_dir: Path, seed: int = 0) -> None:
     spokes = [("AAA", "HHH"), ("HHH", "AAA"), ("BBB", "HHH"), ("HHH", "BBB"), ("YYY", "ZZZ")]
     usable = {"fl_date": DAYS[0], "cancelled": "0", "distance": "10"}
     tables["flights"] += [make.leg() | usable | {"origin": a, "destination": b} for a, b in spokes]
+    tables["route_openings"] = [
+        make.trip(PROPER) | {"opening_id": number, "opening_date": make.pick(DAYS, ODD_DAYS, 0.3)}
+        for number in range(30)
+    ]
+    tables["opening_flights"] = [make.leg() for _ in range(100)]
+    tables["opening_tickets"] = [
+        make.ticket() | {"travel_date": make.pick(DAYS, ODD_DAYS)} for _ in range(300)
+    ]
     for name, records in tables.items():
         deliver(data_dir, name, records)
         deliver(data_dir, name, records[::10])

@@ -181,7 +181,9 @@ def own_files(tmp_path_factory):
             "2018-01-01,AAA,BBB,8,90,false,some\r\n"
         ),
         "tickets": "origin,destination,passengers,itin_fare\nAAA,BBB,2,50\n",
-        "catalog": "table,column,dtype\nflights,GATE,object\nflights,Seats,money\nflights,origin,bool",
+        "catalog": (
+            "table,column,dtype\nflights,GATE,object\nflights,Seats,money\nflights,origin,bool"
+        ),
     }
     for name, text in texts.items():
         (folder / f"my {name}.txt").write_text(text, newline="")

@@ -110,7 +110,7 @@ def test_the_issue_log_reads_flights_twice_and_airports_once(data, plan_of):
 )
 def test_accepted_and_quarantined_rows_come_from_one_pass(data, tmp_path, load, source):
     table, seen = data.raw(source), data.spark.sparkContext.accumulator(0)
-    counted = data.spark.createDataFrame(table.rdd.map(lambda row: seen.add(1) or row), table.schema)
+    counted = table.rdd.map(lambda row: seen.add(1) or row).toDF(table.schema)
 
     load(counted, str(tmp_path))
 

@@ -115,7 +115,7 @@ def test_gaps_are_filled_with_the_median_of_both_directions(report):
 
 def test_monthly_ranks_share_ties_and_need_the_month_before(report):
     flying = {1: "AAA AAA CCC CCC DDD", 2: "AAA DDD DDD", 3: "CCC"}
-    legs = [leg(code, fl_date=f"2019-{m}-9") for m, codes in flying.items() for code in codes.split()]
+    legs = [leg(code, fl_date=f"2019-{m}-9") for m in flying for code in flying[m].split()]
     assert report("monthly_route_ranks", flights=legs) == [
         (JANUARY, "AAA-BBB", 2, 1, None, None),
         (JANUARY, "BBB-CCC", 2, 1, None, None),
@@ -127,7 +127,8 @@ def test_monthly_ranks_share_ties_and_need_the_month_before(report):
 
 
 def test_rollup_totals_weigh_every_leg_equally(report):
-    legs = [leg(), leg(arr_delay=None), leg(cancelled="1"), leg(op_carrier=None, occupancy_rate="2")]
+    legs = [leg(), leg(arr_delay=None), leg(cancelled="1")]
+    legs.append(leg(op_carrier=None, occupancy_rate="2"))
     figures = {"NAN": (1, 1, 1, 2), "XA": (3, 2 / 3, 0.5, 0.5)}
     assert report("carrier_kpi_rollup", flights=legs) == [
         *(("carrier", carrier, None, *own) for carrier, own in figures.items()),
