@@ -37,7 +37,9 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return result
 
 
-def forward(weights: Weights, inputs: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, Backward]:
+def forward(
+    weights: Weights, inputs: np.ndarray, present: np.ndarray
+) -> tuple[np.ndarray, Backward]:
     """Each window's logit, and the way back. `present` marks the steps that are not padding."""
     steps, _, windows = inputs.shape
     hidden = weights["recurrent"].shape[2]
@@ -66,7 +68,8 @@ def forward(weights: Weights, inputs: np.ndarray, present: np.ndarray) -> tuple[
     def backward(by_logit: np.ndarray) -> tuple[Weights, np.ndarray]:
         by_vote = (attention * by_logit)[:, None]
         by_relevance = by_vote * (votes - pooled)[:, None]
-        by_output = weights["output"][:, None] * by_vote + weights["attention"][:, None] * by_relevance
+        by_output = weights["output"][:, None] * by_vote
+        by_output += weights["attention"][:, None] * by_relevance
         by_states = np.stack([by_output[:, :hidden], by_output[::-1, hidden:]], axis=1)
 
         by_given, by_recalled = np.empty((2, steps, 2, 3 * hidden, windows), inputs.dtype)
@@ -77,8 +80,8 @@ def forward(weights: Weights, inputs: np.ndarray, present: np.ndarray) -> tuple[
             by_candidate = by_state * (1 - update) * (1 - candidate**2)
             by_reset = by_candidate * memory * reset * (1 - reset)
             by_update = by_state * (states[step] - candidate) * update * (1 - update)
-            np.concatenate([by_reset, by_update, by_candidate], axis=1, out=by_given[step])
-            np.concatenate([by_reset, by_update, by_candidate * reset], axis=1, out=by_recalled[step])
+            by_given[step] = np.concatenate([by_reset, by_update, by_candidate], axis=1)
+            by_recalled[step] = np.concatenate([by_reset, by_update, by_candidate * reset], axis=1)
             carried = by_state * update + _turned(weights["recurrent"]) @ by_recalled[step]
 
         gradients = {

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legwork.llm import crf
-from legwork.llm.arrays import byte_offsets, offsets_of, ranges, row_numbers, run_heads
+from legwork.llm.arrays import from_binary, offsets_of, ranges, row_numbers, run_heads
 from legwork.llm.corpus import whole_text
 from legwork.llm.splitting import Words, bare_words, character_grams
 from legwork.llm.training import Sample
@@ -65,15 +65,7 @@ class LanguageModel:
             score[filled] = expected.max(axis=0) / expected.sum(axis=0)
 
         names = pa.array([*self.languages, UNDETERMINED])
-        firsts = np.flatnonzero(run_heads(labels) | run_heads(rows))
-        origins = (byte_offsets(texts) - byte_offsets(texts)[0])[rows[firsts]]
-        stops = words.stops[np.append(firsts, len(rows))[1:] - 1]
-        spans = pa.StructArray.from_arrays(
-            [words.starts[firsts] - origins, stops - origins, names.take(labels[firsts])],
-            ["start", "stop", "lang"],
-        )
-        by_text = pa.ListArray.from_arrays(firsts.searchsorted(words.offsets).astype(np.int32), spans)
-        columns = [names.take(main), pa.array(score), by_text]
+        columns = [names.take(main), pa.array(score), _spans(texts, words, labels, names)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "spans"])
 
     def features(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -81,11 +73,13 @@ class LanguageModel:
         grams, offsets = character_grams(words.vocabulary, _GRAM_SIZES, _GRAM_BITS)
         places = pc.index_in(words.hashes(), value_set=pa.array(self.lexicon_hashes))
         entries = pa.array(self.lexicon_entries).take(places).fill_null(0).to_numpy()
-        return np.insert(grams, offsets[:-1], 2**_GRAM_BITS + entries), offsets + np.arange(len(offsets))
+        features = np.insert(grams, offsets[:-1], 2**_GRAM_BITS + entries)
+        return features, offsets + np.arange(len(offsets))
 
     def potentials(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """How well each language, a row, fits each word, a column."""
-        scores = np.stack([np.add.reduceat(row.take(features), offsets[:-1]) for row in self.weights])
+        firsts = offsets[:-1]
+        scores = np.stack([np.add.reduceat(row.take(features), firsts) for row in self.weights])
         return np.exp(np.maximum(scores - scores.max(axis=0), -30))
 
 
@@ -108,7 +102,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(model)
     identify = text_function(spark, lambda texts: shared.value.identify(texts), _VERDICT)
-    return documents.select("doc_id", identify(whole_text()).alias("found")).select("doc_id", "found.*")
+    identified = documents.select("doc_id", identify(whole_text()).alias("found"))
+    return identified.select("doc_id", "found.*")
 
 
 def train(texts: pa.Array, labels: list[str], steps: int = 100, seed: int = 0) -> LanguageModel:
@@ -159,7 +154,8 @@ def _spliced(
     cuts = np.flatnonzero(opens | (random.random(len(opens)) < _SWITCH_CHANCE))
     lengths, sizes = np.diff(cuts, append=len(opens)), np.diff(offsets)
     languages = random.integers(len(sizes), size=len(cuts))
-    places, spoken = ranges(random.integers(sizes[languages]), lengths), np.repeat(languages, lengths)
+    places = ranges(random.integers(sizes[languages]), lengths)
+    spoken = np.repeat(languages, lengths)
     return word_ids[offsets[spoken] + places % sizes[spoken]], spoken
 
 
@@ -173,6 +169,16 @@ def _lexicon(words: Words, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes()[word_ids[usual]], 1 + languages[usual] * (len(_PURITY_STEPS) + 1) + purity
 
 
+def _spans(texts: pa.Array, words: Words, labels: np.ndarray, names: pa.Array) -> pa.Array:
+    """For each text, the list of its runs of words with one label."""
+    rows, origins = row_numbers(words.offsets), from_binary(texts)[1]
+    firsts = np.flatnonzero(run_heads(labels) | run_heads(rows))
+    lasts, shift = np.append(firsts, len(rows))[1:] - 1, origins[rows[firsts]]
+    columns = [words.starts[firsts] - shift, words.stops[lasts] - shift, names.take(labels[firsts])]
+    spans = pa.StructArray.from_arrays(columns, ["start", "stop", "lang"])
+    return pa.ListArray.from_arrays(firsts.searchsorted(words.offsets).astype(np.int32), spans)
+
+
 def _lettered(words: Words, wanted: bool = True) -> Words:
     """Only the words that hold a letter, or none at all unless they are wanted."""
     has_letter = pc.match_substring_regex(words.vocabulary, r"\p{L}").to_numpy(zero_copy_only=False)

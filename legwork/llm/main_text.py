@@ -42,11 +42,13 @@ def main_text(html: str, block_lines: int = 2, surge_chars: int = 120) -> str:
     return "\n".join(line for start, stop in stretches for line in lines[start:stop] if line)
 
 
-def dense_stretches(lengths: np.ndarray, block_lines: int, surge_chars: int) -> list[tuple[int, int]]:
+def dense_stretches(
+    lengths: np.ndarray, block_lines: int, surge_chars: int
+) -> list[tuple[int, int]]:
     """The first line of each stretch of main text, and the line after its last.
 
-    A surge is a block with `surge_chars` characters, or on a sparser page any of its densest blocks.
-    Its stretch reaches back to the last dive, which takes in a headline and a short first paragraph.
+    A surge is a block with `surge_chars` characters, or on a sparser page its densest block.
+    Its stretch reaches back to the last dive, which takes in a headline and a short opening.
     """
     if not lengths.any():
         return []

@@ -21,7 +21,7 @@ _BLOCKS = _AREAS | frozenset(
 )
 
 # The elements whose end tag may be left out before a sibling, with the elements that hold them.
-_LIST_OF = {"li": ("ul", "ol", "menu"), "dd": ("dl",), "dt": ("dl",), "td": ("tr",), "tr": ("table",)}
+_HELD_BY = {"li": ["ul", "ol", "menu"], "dd": ["dl"], "dt": ["dl"], "td": ["tr"], "tr": ["table"]}
 
 # The words by which a class, id or role commonly names a part of a page that is not its article.
 _FURNITURE = frozenset(
@@ -72,7 +72,8 @@ class _LineReader(HTMLParser):
             self.end_line()
         if tag in _BLOCKS:
             self._close("p")
-        if tag in _LIST_OF and self._open_tags[tag] >= sum(self._open_tags[t] for t in _LIST_OF[tag]):
+        holders = sum(self._open_tags[holder] for holder in _HELD_BY.get(tag, ()))
+        if tag in _HELD_BY and self._open_tags[tag] >= holders:
             self._close(tag)
         if tag in _VOID:
             return
@@ -80,8 +81,9 @@ class _LineReader(HTMLParser):
         if tag in _AREAS:
             self.lines.append(Line())
         is_main = tag == "main" or attributes.get("role") == "main"
-        hidden = not is_main and (parent.hidden or _is_furniture(tag, attributes, parent.in_article))
-        self._open.append(_Open(tag, hidden, parent.in_article or is_main or tag == "article"))
+        hidden = parent.hidden or _is_furniture(tag, attributes, parent.in_article)
+        in_article = parent.in_article or is_main or tag == "article"
+        self._open.append(_Open(tag, hidden and not is_main, in_article))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag):
@@ -98,7 +100,8 @@ class _LineReader(HTMLParser):
 
     def end_line(self):
         if text := " ".join("".join(self._pieces).split()):
-            self.lines.append(Line(text, self._open[-1].in_article, 2 * self._link_chars > len(text)))
+            is_links = 2 * self._link_chars > len(text)
+            self.lines.append(Line(text, self._open[-1].in_article, is_links))
         self._pieces, self._link_chars = [], 0
 
     def _close(self, tag):
@@ -113,7 +116,8 @@ class _LineReader(HTMLParser):
 def _is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
     if tag in ("html", "body"):
         return False
-    invisible = "hidden" in attributes or re.search(r"display:\s*none", attributes.get("style") or "")
+    style = attributes.get("style") or ""
+    invisible = "hidden" in attributes or re.search(r"display:\s*none", style)
     words = {tag} & {"header"}
     for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
         parts = [part.lower() for part in _NAME_PART.findall(name)]

@@ -91,8 +91,8 @@ def mix_documents(documents: DataFrame, mix: Mix) -> DataFrame:
     copies = placed.select("row", "size", F.inline(laps)).where("count > 0")
     spaced = F.regexp_extract_all("row.text", F.lit(WORD + r"[\x20\x09-\x0D]*"), 0)
     excerpt = F.slice(spaced, (F.col("first") + 1).cast("int"), F.col("count").cast("int"))
-    is_whole = F.col("count") == F.col("size")
-    return with_text(copies, F.when(is_whole, F.col("row.text")).otherwise(F.concat_ws("", excerpt)))
+    whole = F.when(F.col("count") == F.col("size"), F.col("row.text"))
+    return with_text(copies, whole.otherwise(F.concat_ws("", excerpt)))
 
 
 def _placed(documents: DataFrame, row: Column, mix: Mix) -> DataFrame:

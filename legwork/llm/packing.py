@@ -113,7 +113,8 @@ class OpenWindows:
 
 
 def _pack_shards(batches: Batches, vocabulary: Vocabulary, capacity: int) -> Batches:
-    for shard, parts in itertools.groupby(_by_shard(batches), lambda part: part["shard"][0].as_py()):
+    shards = itertools.groupby(_by_shard(batches), lambda part: part["shard"][0].as_py())
+    for shard, parts in shards:
         next_sequence = shard * _SEQUENCES_PER_SHARD
         for lot in _lots(parts, vocabulary):
             pieces = _pack_lot(*map(np.concatenate, zip(*lot)), capacity, next_sequence)

@@ -45,13 +45,11 @@ def fingerprints(documents: DataFrame, keys: Sequence[str] = ("doc_id",)) -> Dat
         .withColumns({"hash": F.xxhash64("term"), "weight": weight})
     )
     # One sum counts the votes for two bits. A text is too short for the lower half to overflow.
-    tallies = ballots.groupBy(*grouping, "version").agg(
-        F.sum("weight").alias("total"),
-        *(
-            F.expr(f"sum((shiftrightunsigned(hash, {bit}) & {2**_HALF + 1}) * weight) AS votes{bit}")
-            for bit in range(_HALF)
-        ),
+    votes = (
+        F.expr(f"sum((shiftrightunsigned(hash, {bit}) & {2**_HALF + 1}) * weight) AS votes{bit}")
+        for bit in range(_HALF)
     )
+    tallies = ballots.groupBy(*grouping, "version").agg(F.sum("weight").alias("total"), *votes)
     won = " | ".join(
         f"shiftleft(bigint(2 * (votes{bit} & {2**_HALF - 1}) > total), {bit}) | "
         f"shiftleft(bigint(2 * shiftright(votes{bit}, {_HALF}) > total), {bit + _HALF})"
@@ -76,7 +74,7 @@ def to_hex(fingerprint: Column) -> Column:
 
 
 def near_fingerprints(table: DataFrame, radius: int = 3, key_blocks: int = 2) -> DataFrame:
-    """Each distinct `fingerprint` that has others within `radius` bits, with all these `neighbours`.
+    """Each distinct `fingerprint` that has others within `radius` bits, with these `neighbours`.
 
     The bits are cut into `radius + key_blocks` blocks, so two close fingerprints agree in at least
     `key_blocks` of them. There is a table for each choice of that many blocks, keyed by their bits
@@ -89,7 +87,8 @@ def near_fingerprints(table: DataFrame, radius: int = 3, key_blocks: int = 2) ->
         raise ValueError("The radius and the key blocks do not fit a fingerprint")
     every_bit = range(BITS)
     blocks = [every_bit[first :: radius + key_blocks] for first in range(radius + key_blocks)]
-    masks = [_mask(itertools.chain(*chosen)) for chosen in itertools.combinations(blocks, key_blocks)]
+    tables = itertools.combinations(blocks, key_blocks)
+    masks = [_mask(itertools.chain(*chosen)) for chosen in tables]
 
     with staging(table.sparkSession, "simhash") as stage:
         distinct = stage(table.select("fingerprint").dropna().distinct())

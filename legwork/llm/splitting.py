@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +60,7 @@ def split_words(texts: pa.Array, separators: str = string.whitespace) -> Words:
 def bare_words(texts: pa.Array) -> Words:
     """The words without ASCII punctuation and in lower case, as the classifiers read them."""
     found = split_words(texts, string.whitespace + string.punctuation)
-    return Words(pc.utf8_lower(found.vocabulary), found.ids, found.offsets, found.starts, found.stops)
+    return replace(found, vocabulary=pc.utf8_lower(found.vocabulary))
 
 
 def character_grams(

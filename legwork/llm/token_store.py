@@ -75,7 +75,8 @@ def write_tokens(
     totals = sorted(shards.groupBy("part").agg(F.sum("n_tokens")).collect())
     starts = itertools.accumulate((tokens for _, tokens in totals), initial=0)
     parts = [(part, start) for (part, _), start in zip(totals, starts)]
-    written(small_table(documents.sparkSession, parts, _PARTS).coalesce(1), path_in(folder, "parts"))
+    index = small_table(documents.sparkSession, parts, _PARTS)
+    written(index.coalesce(1), path_in(folder, "parts"))
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +121,12 @@ def _runs(batches: Batches, vocabulary: Vocabulary, shard_tokens: int) -> Iterat
 
 
 def _shard(
-    doc_ids: list, ids: np.ndarray, offsets: np.ndarray, part_offset: int, max_rules: int, passes: int
+    doc_ids: list,
+    ids: np.ndarray,
+    offsets: np.ndarray,
+    part_offset: int,
+    max_rules: int,
+    passes: int,
 ) -> pa.RecordBatch:
     grammar, symbols, symbol_offsets = compress(ids, offsets, max_rules, passes)
     return pa.record_batch(

@@ -124,7 +124,9 @@ class ToxicityModel:
         return gru.forward(self.network, inputs, present)
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, sample: Sample = Sample()) -> ToxicityModel:
+def fit_toxicity(
+    documents: DataFrame, labels: DataFrame, sample: Sample = Sample()
+) -> ToxicityModel:
     """Train on a bounded sample of the documents whose label `toxic` is 0 or 1.
 
     Other labels, null ones included, are not learned. A text with both labels counts under both.
@@ -208,7 +210,7 @@ def _learn(
     gradients, by_input = backward(by_logit)
     optimizer.step(gradients, _RATE * pace)
 
-    # Plain gradient descent moves a vector as often as its word is seen, so rare words stay neutral.
+    # Plain descent moves a vector as often as its word is seen, so rare words stay neutral.
     by_word = np.stack([np.bincount(rows, part.ravel()) for part in by_input.swapaxes(0, 1)])
     change = (-_EMBEDDING_RATE * pace * by_word).astype(np.float32)
     grams, counts = windows.grams_of(distinct)

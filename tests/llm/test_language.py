@@ -50,10 +50,11 @@ def model(spark):
 def test_unseen_texts_get_their_language_and_switches_their_spans(spark, model):
     draw = random.Random(1)
     names = [*SYLLABLES] * 20
-    parts = [prose(draw, n, SYLLABLES[name]) for name, n in (("cc", 100), ("bb", 50_000), ("aa", 30))]
+    lengths = {"cc": 100, "bb": 50_000, "aa": 30}
+    parts = [prose(draw, length, SYLLABLES[name]) for name, length in lengths.items()]
     texts = [*(prose(draw, 12, SYLLABLES[name]) for name in names), " ".join(parts)]
 
-    *plain, mixed = sorted(language.identify_languages(corpus(spark, enumerate(texts)), model).collect())
+    *plain, mixed = language.identify_languages(corpus(spark, enumerate(texts)), model).collect()
 
     assert [row.lang_pred for row in plain] == names
     assert (mixed.lang_pred, [span.lang for span in mixed.spans]) == ("bb", ["cc", "bb", "aa"])
@@ -74,11 +75,13 @@ def test_a_sample_keeps_its_bounds_and_its_rare_labels(spark):
     records = [(n, f"text {n:03d}", "rare" if n < 5 else "usual") for n in range(500)]
     documents = corpus(spark, [*records, *records[:9], (500, "long " * 999, "rare")])
     sample = Sample(max_rows=40, max_bytes=300)
-    texts, labels = sample.draw(documents, documents.select(sample.ticket(), documents.lang.alias("label")))
+    tickets = documents.select(sample.ticket(), documents.lang.alias("label"))
+    texts, labels = sample.draw(documents, tickets)
     assert (len(set(texts)), len(labels), labels.count("rare")) == (37, 37, 5)
 
 
 def test_an_empty_table_teaches_nothing_and_gives_no_rows(spark):
     model = language.fit_languages(corpus(spark, []))
-    assert rows(language.identify_languages(corpus(spark, [(1, "ta")]), model)) == [(1, "und", 0, [])]
+    found = language.identify_languages(corpus(spark, [(1, "ta")]), model)
+    assert rows(found) == [(1, "und", 0, [])]
     assert language.identify_languages(corpus(spark, []), model).collect() == []

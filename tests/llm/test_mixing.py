@@ -25,7 +25,7 @@ def test_apportionment_equals_giving_seats_one_by_one(seats, parties):
     for _ in range(seats):
         open_ = [party for party, (votes, cap) in enumerate(parties) if votes and held[party] < cap]
         if open_:
-            held[max(open_, key=lambda party: Fraction(parties[party][0], 2 * held[party] + 1))] += 1
+            held[max(open_, key=lambda p: Fraction(parties[p][0], 2 * held[p] + 1))] += 1
     assert sainte_lague(seats, [votes for votes, _ in parties], [cap for _, cap in parties]) == held
 
 
@@ -71,7 +71,8 @@ def test_odd_and_repeated_rows_all_count(spark):
     records = [(None, text, None, "wanted") for text in ODD_TEXTS * 2] + [(1, "a b", None, "other")]
     mix = Mix(named_weights({"wanted": 1}), budget_share=5)
     expected = [(size, 3 * size) for size in map(len, map(brute_force.words, ODD_TEXTS * 2))]
-    assert rows(plan_mix(corpus(spark, records), mix), "size", "taken") == sorted([*expected, (2, 0)])
+    plan = plan_mix(corpus(spark, records), mix)
+    assert rows(plan, "size", "taken") == sorted([*expected, (2, 0)])
 
 
 def test_too_many_sources_are_an_error_and_an_empty_table_is_not(spark, documents):

@@ -12,8 +12,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from legwork.llm import queries
 from legwork.llm.tokens import ID_TYPE, Vocabulary
-from tests.llm.samples import corpus, edited, prose, with_clashing_columns
-from tests.llm.test_toxicity import insulting
+from tests.llm.samples import corpus, edited, insulting, prose, with_clashing_columns
 from tests.support import deliver, table_of
 
 
@@ -41,9 +40,7 @@ def test_each_stage_leaves_its_mark_on_the_sequences(spark, tmp_path):
     assert set(packed) <= {*clean, 302, 500}
     assert sum(packed[n] == [clean[n]] for n in range(120)) >= 117
     assert packed[302] == [f"#{own_words}"]
-    assert " ".join(packed[500]).split().count(longest := max(scarce.split(), key=len)) == (
-        3 * scarce.split().count(longest)
-    )
+    assert sorted(" ".join(packed[500]).split()) == sorted(scarce.split() * 3)
     assert all(piece.offset + piece.length <= 2048 for piece in pieces)
 
 
@@ -53,7 +50,7 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
 
 @pytest.fixture
 def beside(spark, data_root):
-    """A function that gives a query's rows on the realistic corpus, joined with one of its tables."""
+    """A function that gives a query's rows on the realistic corpus, joined with a table."""
 
     def run(query, table: str) -> pd.DataFrame:
         result = query(spark, str(data_root / "sf0.01")).toArrow().to_pandas()

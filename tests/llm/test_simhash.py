@@ -23,7 +23,8 @@ def distance(left: int, right: int) -> int:
 
 def voted(text: str | None) -> int:
     terms = set(brute_force.words((text or "").lower()))
-    ballots = [(xxhash.xxh64_intdigest(t.encode(), SPARK_HASH_SEED), min(len(t), 15)) for t in terms]
+    hashes = {term: xxhash.xxh64_intdigest(term.encode(), SPARK_HASH_SEED) for term in terms}
+    ballots = [(bits, min(len(term), 15)) for term, bits in hashes.items()]
     votes = [sum(w if bits >> bit & 1 else -w for bits, w in ballots) for bit in range(64)]
     return signed(sum(1 << bit for bit, vote in enumerate(votes) if vote > 0))
 
@@ -31,8 +32,8 @@ def voted(text: str | None) -> int:
 def test_fingerprints_match_a_count_of_the_votes(spark):
     draw = random.Random(0)
     text = prose(draw, 500)
-    texts = [text, edited(draw, text, 3), prose(draw, 500), "ab cd", prose(draw, 50_000), *ODD_TEXTS]
-    records = [(None, "no id"), *enumerate(texts)]
+    texts = [text, edited(draw, text, 3), prose(draw, 500), "ab cd", prose(draw, 50_000)]
+    records = [(None, "no id"), *enumerate(texts + ODD_TEXTS)]
     documents = with_clashing_columns(corpus(spark, [*records, records[1]]))
 
     found = rows(simhash.fingerprints(documents))

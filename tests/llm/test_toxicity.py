@@ -6,17 +6,9 @@ import numpy as np
 import pytest
 
 from legwork.llm import gru, toxicity
-from tests.llm.samples import ODD_TEXTS, corpus, prose, with_clashing_columns
+from tests.llm.samples import INSULTS, ODD_TEXTS, corpus, insulting, prose, with_clashing_columns
 from tests.support import rows, table_of
 
-# Made-up words that stand for insults.
-INSULTS = ["grumblok", "snarfwit", "blightoad"]
-
-
-def insulting(draw: random.Random, count: int, insults=INSULTS) -> str:
-    found = prose(draw, count).split() + draw.choices(insults, k=3)
-    return " ".join(draw.sample(found, len(found)))
-
 
 def test_gradients_match_finite_differences():
     draw = np.random.default_rng(0)
@@ -54,12 +46,12 @@ def test_unseen_texts_are_told_apart_however_long_they_are(spark, model):
 
     scores = toxicity.score_toxicity(corpus(spark, enumerate(clean + toxic)), model)
 
-    assert rows(scores, "doc_id", "predicted") == list(enumerate([0] * len(clean) + [1] * len(toxic)))
+    assert [row.predicted for row in scores.collect()] == [0] * len(clean) + [1] * len(toxic)
 
 
 def test_an_unseen_spelling_raises_the_score_through_its_characters(spark, model):
     texts = [insulting(random.Random(2), 30, [word]) for word in ("fairweather", "grumblokish")]
-    harmless, similar = sorted(toxicity.score_toxicity(corpus(spark, enumerate(texts)), model).collect())
+    harmless, similar = toxicity.score_toxicity(corpus(spark, enumerate(texts)), model).collect()
     assert similar.score > harmless.score
 
 
@@ -75,5 +67,6 @@ def test_odd_rows_are_scored_and_kept_with_all_their_columns(spark, model):
 
 def test_an_empty_table_teaches_nothing_and_gives_no_rows(spark):
     model = toxicity.fit_toxicity(corpus(spark, []), table_of(spark, [], "doc_id long, toxic int"))
-    assert rows(toxicity.score_toxicity(corpus(spark, [(1, INSULTS[0])]), model), "predicted") == [(0,)]
+    scores = toxicity.score_toxicity(corpus(spark, [(1, INSULTS[0])]), model)
+    assert rows(scores, "predicted") == [(0,)]
     assert toxicity.score_toxicity(corpus(spark, []), model).collect() == []
