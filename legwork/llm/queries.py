@@ -43,6 +43,12 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many documents and words each policy would gain or lose by switching each rule."""
+    ledger = stored(quality.build_ledger(read_table(spark, data_dir, "documents")), "ledger")
+    return quality.ablations(ledger)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all repeats of 100 bytes or more are cut out."""
     cut = passages.remove_repeats(read_table(spark, data_dir, "documents"))

@@ -1,6 +1,10 @@
-"""The article of a page is kept whole, and nothing else is. All pages are made up."""
+"""The article of a page is kept whole, and nothing else is. The pages here are made up."""
+
+import html
+import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from legwork.llm.main_text import dense_stretches, extract_main_text, main_text
@@ -34,6 +38,19 @@ def test_without_any_hint_density_and_links_decide():
     assert main_text(page) == f"{LONG}\n{LONG}"
 
 
+def test_on_realistic_pages_the_distribution_alone_nearly_always_suffices(data_root):
+    def article_of(page: str) -> str:
+        blocks = re.split("</?(?:p|h1|br)>", re.search("(?s)<article>(.*)</article>", page)[1])
+        lines = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        return "\n".join(filter(None, lines))
+
+    pages = pd.read_parquet(data_root / "sf0.01" / "pages.parquet").html
+    unmarked = pages.str.replace("<(/?)(?:article|nav|footer|div).*?>", r"<\1div>", regex=True)
+    articles = pages.map(article_of)
+    assert (pages.map(main_text) == articles).all()
+    assert (unmarked.map(main_text) == articles).mean() >= 0.95
+
+
 def test_an_advert_does_not_end_a_marked_article():
     page = f"<article><header><h1>A</h1></header><p>{LONG}</p><div class=ad>x</div><p>B</article>"
     assert main_text(page) == f"A\n{LONG}\nB"
@@ -55,7 +72,7 @@ def test_odd_pages_have_a_defined_text(spark):
         "<div>" * 20_000 + "deep": "deep",
         f"<p>{LONG}" * 20_000: "\n".join([LONG] * 20_000),
     }
-    records = [(None, None, html) for html in [*texts, ""]]
+    records = [(None, None, page) for page in [*texts, ""]]
     pages = with_clashing_columns(table_of(spark, records, "page_id long, url string, html string"))
 
     found = extract_main_text(pages.selectExpr("*", "1 AS text", "2 AS n_chars")).collect()

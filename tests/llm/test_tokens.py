@@ -87,6 +87,17 @@ def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark, vocabulary
     assert max(filled.values()) == 128 and filled.total() > 0.95 * 128 * len(filled)
 
 
+def test_packing_comes_out_the_same_after_all_shuffle_output_is_lost(spark, vocabulary, records):
+    documents = corpus(spark, records).repartition(5)
+    packed = packing.pack_documents(documents, vocabulary, 128, shard_documents=50)
+    before = packed.collect()
+
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    assert packed.collect() == before
+
+
 def test_an_id_on_very_many_rows_is_packed_in_several_shards(spark, vocabulary):
     documents = spark.range(0, 400, numPartitions=8).selectExpr("1 AS doc_id", "'x' AS text")
     packed = packing.pack_documents(documents, vocabulary, shard_documents=10).collect()
