@@ -8,6 +8,7 @@ import sys
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from legwork.functions.fields import ISO_DATE, SLASH_DATE
@@ -50,7 +51,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return 0
     try:
         options.run(spark or start_session(), options).show(truncate=False)
-    except (FileNotFoundError, FileExistsError) as error:
+    except (FileNotFoundError, FileExistsError, SparkRuntimeException) as error:
         print(f"legwork: {error}", file=sys.stderr)
         return 1
     return 0

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from legwork.jobs.concurrency import for_each
 from legwork.jobs.quarantine import Intake
 from legwork.operators.cleaning import clean_flights, clean_tickets
-from legwork.operators.curation import judge_legs, judge_tickets
+from legwork.operators.curation import screen_legs, screen_tickets
 from legwork.operators.features import engineer_flights, flown_legs, round_trip_tickets
 from legwork.operators.ranking import score_routes, with_rank
 from legwork.operators.revisions import apply_revisions
@@ -32,11 +32,11 @@ def curate(
     """
     tickets = clean_tickets(raw_tickets, quarter)
     revised_legs = clean_flights(apply_revisions(raw_flights, revisions), quarter)
-    sources = {"legs": (revised_legs, judge_legs), "tickets": (tickets, judge_tickets)}
+    sources = {"legs": (revised_legs, screen_legs), "tickets": (tickets, screen_tickets)}
 
     def publish(name: str) -> DataFrame:
-        source, judge = sources[name]
-        stored = store_sorted_out(judge(source), F.isnull("reason"), path_in(folder, name))
+        source, screen = sources[name]
+        stored = store_sorted_out(screen(source), F.isnull("reason"), path_in(folder, name))
         return Intake(*stored).reconciled_with(source).accepted
 
     kept = for_each(tickets.sparkSession, publish, sources)

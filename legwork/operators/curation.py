@@ -17,18 +17,18 @@ from legwork.sources.storage import checkpointed
 COPY, BAD_ENDS, FARE_OUTLIER = "copy", "bad_ends", "fare_outlier"
 
 
-def judge_legs(legs: DataFrame) -> DataFrame:
+def screen_legs(legs: DataFrame) -> DataFrame:
     """Set aside reports that were sent again, and then legs that do not link two airports."""
     content = [name for name in legs.columns if name != "received_at"]
     return _set_aside(_with_copies(legs, content, ["received_at"]), _has_bad_ends(), BAD_ENDS)
 
 
-def judge_tickets(tickets: DataFrame) -> DataFrame:
+def screen_tickets(tickets: DataFrame) -> DataFrame:
     """Set aside an itinerary's older reports, tickets with bad ends, and then outlying fares."""
-    judged = _with_copies(tickets, ["itin_id"], TICKET_PRECEDENCE)
-    judged = checkpointed(_set_aside(judged, _has_bad_ends(), BAD_ENDS))
+    screened = _with_copies(tickets, ["itin_id"], TICKET_PRECEDENCE)
+    screened = checkpointed(_set_aside(screened, _has_bad_ends(), BAD_ENDS))
     counts = F.isnull("reason") & (F.col("roundtrip") == 1)
-    fares = judged.select(
+    fares = screened.select(
         F.struct("*").alias("ticket"),
         round_trip_id().alias(ROUTE),
         F.when(counts, F.col("itin_fare")).alias("itin_fare"),
@@ -57,5 +57,5 @@ def _has_bad_ends() -> Column:
     return ~(is_proper("origin") & is_proper("dest") & (F.col("origin") != F.col("dest")))
 
 
-def _set_aside(judged: DataFrame, fails: Column, reason: str) -> DataFrame:
-    return judged.withColumn("reason", F.coalesce("reason", F.when(fails, reason)))
+def _set_aside(screened: DataFrame, fails: Column, reason: str) -> DataFrame:
+    return screened.withColumn("reason", F.coalesce("reason", F.when(fails, reason)))

@@ -213,6 +213,13 @@ def test_without_a_catalog_every_unknown_column_is_typed_by_its_values(spark, tm
     assert profile["tickets", "dest"] == ("string", 1, 0, None)
 
 
+def test_the_command_line_shows_a_record_that_it_cannot_read(spark, tmp_path, capsys):
+    lay_down_inputs(tmp_path, FLIGHTS.replace("****", "1,204"))
+    assert main(["analyze", str(tmp_path)], spark) == 1
+    assert "more fields than the header: 2019-01-04" in capsys.readouterr().err
+    assert not (tmp_path / "processed").exists()
+
+
 def test_the_command_line_says_when_no_summary_is_saved(spark, tmp_path, capsys):
     assert main(["charts", str(tmp_path)], spark) == 1
     assert "No route summary is saved" in capsys.readouterr().err
