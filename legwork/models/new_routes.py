@@ -100,18 +100,25 @@ def with_peer_figures(markets: DataFrame, known: DataFrame) -> DataFrame:
         "peer_load_factor": F.when(established, F.col("load_factor")),
         "peer_log_connecting_revenue": F.when(unserved, F.col("log_revenue")),
     }
-    examples = VectorAssembler(inputCols=_TRAITS, outputCol="features").transform(known)
-    counts = known.agg(*map(F.count, figures.values())).first()
+    traits = list(map(F.col, _TRAITS))
+    return markets.withColumns(
+        {name: regressed(known, figure, traits, _PRIOR_MARKETS) for name, figure in figures.items()}
+    )
+
 
-    def typical(figure: Column, count: int) -> Column:
-        if not count:
-            return F.lit(None).cast("double")
-        labelled = examples.withColumn("label", figure).where("label IS NOT NULL")
-        model = LinearRegression(solver="normal", regParam=_PRIOR_MARKETS / count).fit(labelled)
-        terms = (F.col(name) * float(weight) for name, weight in zip(_TRAITS, model.coefficients))
-        return sum(terms, F.lit(model.intercept))
+def regressed(known: DataFrame, label: Column, inputs: Sequence[Column], prior: float) -> Column:
+    """The ridge estimate of a label from some inputs; null if no `known` row has them all.
 
-    return markets.withColumns(dict(zip(figures, map(typical, figures.values(), counts))))
+    The penalty weighs as much as `prior` rows.
+    """
+    names = [f"input{number}" for number in range(len(inputs))]
+    examples = known.select(label, *inputs).toDF("label", *names).dropna()
+    if not (count := examples.count()):
+        return F.lit(None).cast("double")
+    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(examples)
+    model = LinearRegression(solver="normal", regParam=prior / count).fit(vectors)
+    terms = (value * float(weight) for value, weight in zip(inputs, model.coefficients))
+    return sum(terms, F.lit(model.intercept))
 
 
 def forecast_new_routes(
@@ -135,20 +142,30 @@ def forecast_new_routes(
         .otherwise(F.when(has_length, "length_only").otherwise("airports_only"))
     )
     round_trips = F.exp("peer_log_round_trips")
-    profit = revenue - round_trips * F.exp("log_miles") * (2 * cost_per_mile)
-    quarters = F.when(profit > 0, aircraft_cost / profit)
-    return with_peer_figures(profiles.where("round_trips IS NULL"), profiles).select(
+    forecast = with_peer_figures(profiles.where("round_trips IS NULL"), profiles).select(
         ROUTE,
         "city_a",
         "city_b",
         "miles",
+        basis.alias("basis"),
         F.col("passengers").alias("connecting_passengers"),
         F.col("revenue").alias("connecting_revenue"),
         round_trips.alias("forecast_round_trips"),
         clip(F.col("peer_load_factor"), *OCCUPANCY_BOUNDS).alias("forecast_load_factor"),
         revenue.alias("forecast_revenue"),
-        profit.alias("forecast_profit"),
-        (quarters * round_trips).alias("round_trips_to_breakeven"),
-        quarters.alias("quarters_to_breakeven"),
-        basis.alias("basis"),
+        (round_trips * F.exp("log_miles") * (2 * cost_per_mile)).alias("forecast_cost"),
+    )
+    return with_payback(forecast, aircraft_cost)
+
+
+def with_payback(forecast: DataFrame, aircraft_cost: float) -> DataFrame:
+    """Set the profit that a forecast amounts to, and how long that takes to pay for an aircraft."""
+    profit = F.col("forecast_revenue") - F.col("forecast_cost")
+    quarters = F.when(profit > 0, aircraft_cost / profit)
+    return forecast.withColumns(
+        {
+            "forecast_profit": profit,
+            "round_trips_to_breakeven": quarters * F.col("forecast_round_trips"),
+            "quarters_to_breakeven": quarters,
+        }
     )

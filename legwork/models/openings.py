@@ -1,4 +1,8 @@
-"""The forecast for new routes, held against the routes that did open during the quarter."""
+"""What the routes that did open during the quarter say about the forecast for new ones.
+
+Flown routes and connecting demand cannot show how much a nonstop itself stimulates a market. Past
+openings can, so they serve both to test the forecast and to correct it.
+"""
 
 from __future__ import annotations
 
@@ -6,13 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legwork.functions import fields
-from legwork.functions.measures import plausible_occupancy, pooled_rate, total
+from legwork.functions.measures import (
+    OCCUPANCY_BOUNDS,
+    clip,
+    finite,
+    plausible_occupancy,
+    pooled_rate,
+    total,
+)
 from legwork.functions.routes import is_proper, round_trip_id
 from legwork.functions.times import in_quarter
-from legwork.models.new_routes import market_demand
+from legwork.models.new_routes import market_demand, regressed
 from legwork.operators.routes import ROUTE
 from legwork.period import Quarter
 
+_PRIOR_OPENINGS = 5
+
 
 def opening_days(announcements: DataFrame, quarter: Quarter) -> DataFrame:
     """Each route that is announced to open in the quarter, with its earliest `opening_day`."""
@@ -51,3 +64,26 @@ def outcomes(daily: DataFrame, flown: DataFrame, openings: DataFrame) -> DataFra
     revenue = daily.where("is_open").groupBy(ROUTE).agg(total("revenue").alias("actual_revenue"))
     occupancy = flown.groupBy(ROUTE).agg(F.avg(plausible_occupancy()).alias("actual_load_factor"))
     return openings.join(revenue, ROUTE, "left").join(occupancy, ROUTE, "left")
+
+
+def calibrated_figures(past: DataFrame) -> tuple[Column, Column]:
+    """A forecast's revenue and occupancy, corrected by `past` forecasts with their `outcomes`.
+
+    A figure stays as it is for a market without revenue, or if there is nothing to learn from.
+    """
+    demand = [F.log(finite(name)) for name in ("forecast_revenue", "connecting_revenue")]
+    log_revenue = regressed(past, F.log(finite("actual_revenue")), demand, _PRIOR_OPENINGS)
+    load_inputs = [*demand, F.col("forecast_load_factor")]
+    load = regressed(past, F.col("actual_load_factor"), load_inputs, _PRIOR_OPENINGS)
+    return (
+        F.coalesce(F.exp(log_revenue), "forecast_revenue"),
+        F.coalesce(clip(load, *OCCUPANCY_BOUNDS), "forecast_load_factor"),
+    )
+
+
+def with_held_out_calibration(past: DataFrame) -> DataFrame:
+    """Add each opening's calibrated figures, as learnt from the other half of the openings."""
+    in_first_half = F.xxhash64(ROUTE) % 2 == 0
+    learnt = (calibrated_figures(past.where(half)) for half in (~in_first_half, in_first_half))
+    figures = (F.when(in_first_half, first).otherwise(second) for first, second in zip(*learnt))
+    return past.withColumns(dict(zip(("calibrated_revenue", "calibrated_load_factor"), figures)))

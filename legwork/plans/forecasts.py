@@ -12,7 +12,12 @@ from legwork.models import openings
 from legwork.models.anomalies import score_route_days
 from legwork.models.fares import estimate_fares
 from legwork.models.late_arrivals import late_arrival_risk
-from legwork.models.new_routes import forecast_new_routes, market_demand, market_profiles
+from legwork.models.new_routes import (
+    forecast_new_routes,
+    market_demand,
+    market_profiles,
+    with_payback,
+)
 from legwork.models.occupancy import forecast_loads
 from legwork.models.segments import segment_routes
 from legwork.operators.cleaning import clean_flights, clean_tickets
@@ -87,10 +92,24 @@ def new_route_forecast(
     return forecast_new_routes(profiles, COST_PER_MILE, AIRCRAFT_COST)
 
 
+def calibrated_route_forecast(
+    spark: SparkSession, data_dir: str, quarter: Quarter = DEFAULT_QUARTER
+) -> DataFrame:
+    """The forecast for new routes, corrected by how the quarter's openings turned out."""
+    revenue, load = openings.calibrated_figures(_past_openings(spark, data_dir, quarter))
+    corrected = {"forecast_revenue": revenue, "forecast_load_factor": load}
+    forecast = new_route_forecast(spark, data_dir, quarter).withColumns(corrected)
+    return with_payback(forecast, AIRCRAFT_COST)
+
+
 def new_route_backtest(
     spark: SparkSession, data_dir: str, quarter: Quarter = DEFAULT_QUARTER
 ) -> DataFrame:
     """What its earlier demand promised for each route that opened, and what the route reached."""
+    return openings.with_held_out_calibration(_past_openings(spark, data_dir, quarter))
+
+
+def _past_openings(spark: SparkSession, data_dir: str, quarter: Quarter) -> DataFrame:
     data = Inputs(spark, data_dir, quarter)
     opened = checkpointed(openings.opening_days(data.raw("route_openings"), quarter))
     sold = round_trip_tickets(clean_tickets(data.raw("opening_tickets"), quarter=None))
@@ -104,4 +123,4 @@ def new_route_backtest(
     forecast = forecast_new_routes(profiles, COST_PER_MILE, AIRCRAFT_COST).select(
         ROUTE, "connecting_revenue", "forecast_revenue", "forecast_load_factor", "basis"
     )
-    return openings.outcomes(daily, flown, opened).join(forecast, ROUTE, "left")
+    return checkpointed(openings.outcomes(daily, flown, opened).join(forecast, ROUTE, "left"))

@@ -293,6 +293,9 @@ def test_the_final_forecast_against_a_constant_on_routes_that_opened(spark, data
     # Flown routes say little about occupancy, so that forecast only has to stay near the constant.
     assert error_against_best_constant(opened.actual_load_factor, opened.forecast_load_factor) < 1.1
 
+    assert error_against_best_constant(revenues[0], np.log(opened.calibrated_revenue)) < 0.7
+    assert error_against_best_constant(opened.actual_load_factor, opened.calibrated_load_factor) < 1
+
 
 def test_revenue_that_overflows_does_not_spoil_the_other_routes(spark, tmp_path):
     ends = [("AAA", "BBB"), ("AAA", "CCC"), ("BBB", "CCC")]
