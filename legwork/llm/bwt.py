@@ -1,12 +1,13 @@
 """Burrows-Wheeler transforms of string collections, merged by interleave refinement.
 
 The merge is that of Holt and McMillan (2014). Common prefixes fall out of it, and settled rows are
-skipped, as Egidi and Manzini (2017) describe.
+skipped, as Egidi and Manzini (2017) describe. Later passes may take several symbols at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,25 @@ class Transform:
     symbols: np.ndarray
 
 
+@dataclass(frozen=True)
+class _Step:
+    """For each row, the row of a longer suffix, and a key that sorts like the symbols in between.
+
+    The key is `END` if the string does not reach back that far.
+    """
+
+    longer: np.ndarray
+    keys: np.ndarray
+
+    def repeated(self, times: int, prefix_ranks: np.ndarray) -> _Step:
+        """This step taken several times, given the rank of each row's prefix of that length."""
+        longer, possible = self.longer, self.keys != END
+        for _ in range(times - 1):
+            possible &= self.keys[longer] != END
+            longer = self.longer[longer]
+        return _Step(longer, prefix_ranks[longer] * possible)
+
+
 def to_symbols(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Byte strings, none of them empty, as one text of symbols with `END` after each."""
     return np.insert(content.astype(np.uint16) + 1, offsets[1:], END)
@@ -57,46 +77,56 @@ def transform(text: np.ndarray) -> Transform:
     return Transform(suffixes, text.take(suffixes - 1))
 
 
-def merge(shards: Sequence[Transform], depth: int) -> tuple[Transform, np.ndarray]:
+def merge(
+    shards: Sequence[Transform], depth: int, strides: Sequence[int] = (1,)
+) -> tuple[Transform, np.ndarray]:
     """The transform of the shards laid end to end, and each row's common prefix with the last.
 
-    Both are exact for the first `depth` symbols of the suffixes. No two suffixes are compared. The
+    Suffixes are told apart by their first `depth` symbols, and no two are ever compared. The
     interleave says which shard row lies in each merged row. If it is right for prefixes of length
     h, dealing its rows out by their preceding symbol makes it right for length h + 1, and two
-    neighbours that are parted in that pass have exactly h symbols in common. A row that has been
-    parted from both neighbours is settled and takes no part in later passes.
+    neighbours that are parted in that pass have h symbols in common. A row that has been parted
+    from both neighbours is settled and takes no part in the next passes.
+
+    `strides` begins with 1, and each is a multiple of the one before. A pass deals by as many
+    symbols as the longest stride whose prefixes are already ranked. Common prefixes are then
+    rounded down to the lengths at which passes ended, of which `depth` is the last.
     """
     firsts = offsets_of([len(shard.symbols) for shard in shards])
     symbols = np.concatenate([shard.symbols for shard in shards])
     suffixes = np.concatenate([shard.suffixes + first for shard, first in zip(shards, firsts)])
     longer = np.concatenate([_last_to_first(shard) + first for shard, first in zip(shards, firsts)])
+    steps = {1: _Step(longer, symbols)}
 
     # The suffixes that are only an END sort first, and each differs from all others.
-    is_end = np.zeros(len(symbols), bool)
-    is_end[longer[symbols == END]] = True
-    interleave = np.argsort(~is_end, kind="stable")
-    strings = np.count_nonzero(is_end)
-    parted = np.arange(len(symbols)) < strings
+    interleave = np.argsort(_is_reached(steps[1]), kind="stable")
+    parted = np.arange(len(symbols)) < np.count_nonzero(symbols == END)
     common = np.zeros(len(symbols), np.min_scalar_type(depth))
 
-    live, targets = np.arange(len(symbols)), np.arange(strings, len(symbols))
-    heads = live == 0
-    for _ in range(depth):
-        if not len(targets):
+    for stride, passes in itertools.groupby(_schedule(depth, strides)):
+        if stride not in steps:
+            ranks, shorter = np.cumsum(common < stride), max(steps)
+            prefix_ranks = np.empty(len(ranks), np.min_scalar_type(ranks[-1]))
+            prefix_ranks[interleave] = ranks
+            steps[stride] = steps[shorter].repeated(stride // shorter, prefix_ranks)
+        step = steps[stride]
+        live, targets = np.arange(len(symbols)), np.flatnonzero(_is_reached(step)[interleave])
+        heads = parted.copy() if common.any() else live == 0
+        for _ in passes:
+            rows = interleave[live]
+            keys = step.keys[rows]
+            dealt = np.argsort(keys, kind="stable")[len(live) - len(targets) :]
+            interleave[targets] = step.longer[rows[dealt]]
+            origins = np.cumsum(heads, dtype=np.uint32)
+            parted[targets] = run_heads(keys[dealt]) | run_heads(origins[dealt])
+            common += ~parted * common.dtype.type(stride)
+
+            unsettled = _in_company(heads)
+            live, targets = live.compress(unsettled), targets.compress(unsettled[dealt])
+            heads = parted[live]
+        if parted.all():
             break
-        rows = interleave[live]
-        preceding = symbols[rows]
-        dealt = np.argsort(preceding, kind="stable")[len(live) - len(targets) :]
-        interleave[targets] = longer[rows[dealt]]
-
-        origins = np.cumsum(heads, dtype=np.uint32) << _SYMBOL_BITS | preceding
-        parted[targets] = run_heads(origins[dealt])
-        common += ~parted
-
-        unsettled = _in_company(heads)
-        live, targets = live[unsettled], targets[unsettled[dealt]]
-        heads = parted[live]
-    return Transform(suffixes.take(interleave), symbols.take(interleave)), common
+    return Transform(suffixes[interleave], symbols[interleave]), common
 
 
 def later_occurrences(merged: Transform, common: np.ndarray, length: int) -> np.ndarray:
@@ -111,6 +141,22 @@ def later_occurrences(merged: Transform, common: np.ndarray, length: int) -> np.
     return starts[starts != np.repeat(earliest, np.diff(firsts, append=len(starts)))]
 
 
+def _schedule(depth: int, strides: Sequence[int]) -> Iterator[int]:
+    """The stride of each pass."""
+    reached = 0
+    while reached < depth:
+        stride = max(step for step in strides if step <= min(max(reached, 1), depth - reached))
+        reached += stride
+        yield stride
+
+
+def _is_reached(step: _Step) -> np.ndarray:
+    """Whether the step leads to each row, which it does if the row's suffix is long enough."""
+    reached = np.zeros(len(step.keys), bool)
+    reached[step.longer] = step.keys != END
+    return reached
+
+
 def _last_to_first(shard: Transform) -> np.ndarray:
     """For each row, the row of the suffix that is one symbol longer."""
     rows = np.empty(len(shard.symbols), np.int64)

@@ -37,6 +37,9 @@ _SCAN_BYTES = 2**16
 _BLOCK_BYTES = 2**16
 _SHARD_BYTES = 2**15
 
+# With these a window of 100 bytes takes twelve passes of the merge.
+_STRIDES = (1, 4, 20)
+
 _SEGMENTS = "anchor long, content binary, doc_id long, start long"
 
 
@@ -212,7 +215,7 @@ def _first_occurrences(batches: Batches, window: int) -> Batches:
         content, offsets = from_binary(block["content"])
         text, firsts = bwt.to_symbols(content, offsets), offsets[:-1] + np.arange(len(block))
         shards = np.split(text, firsts[run_heads(firsts // _SHARD_BYTES)][1:])
-        merged, common = bwt.merge([bwt.transform(shard) for shard in shards], window)
+        merged, common = bwt.merge([bwt.transform(shard) for shard in shards], window, _STRIDES)
 
         is_first = np.zeros(len(text), bool)
         is_first[ranges(firsts, np.diff(offsets) - window + 1)] = True
