@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legwork.llm import bwt, segments
-from legwork.llm.arrays import byte_offsets, from_binary, ranges, run_heads
+from legwork.llm.arrays import byte_offsets, from_binary, offsets_of, ranges, run_heads, to_binary
 from legwork.llm.corpus import one_row_per_id, whole_text, with_text
 from legwork.llm.staging import Stage, staging, stored
 from legwork.llm.workers import Batches, map_batches, sliced, text_function
@@ -37,6 +37,9 @@ _SCAN_BYTES = 2**16
 _BLOCK_BYTES = 2**16
 _SHARD_BYTES = 2**15
 
+# A longer text is scanned in pieces, which overlap so that each window lies in one of them.
+_PIECE_BYTES = 2**17
+
 # With these a window of 100 bytes takes twelve passes of the merge.
 _STRIDES = (1, 4, 20)
 
@@ -95,13 +98,9 @@ def _first_time_windows(texts: DataFrame, window: int) -> DataFrame:
     with staging(texts.sparkSession, "passages") as stage:
         list_anchors = functools.partial(_list_anchors, window=window, width=first_width)
         anchors = map_batches(texts, list_anchors, "anchor long, doc_id long, run long")
-        lone = stage(
-            _bounds(
-                anchors.groupBy("anchor")
-                .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("run").alias("run"))
-                .where("n = 1 AND run IS NOT NULL")
-            )
-        )
+        uses = anchors.groupBy("anchor").agg(F.count("*"), F.min("doc_id"), F.min("run"))
+        used_once = uses.toDF("anchor", "uses", "doc_id", "run").where("uses = 1")
+        lone = stage(_bounds(used_once.where("run IS NOT NULL")))
         list_shared = functools.partial(_list_shared, window=window, width=first_width)
         shared = map_batches(texts.join(lone, "doc_id", "left"), list_shared, _SEGMENTS)
         blocks = (
@@ -156,23 +155,36 @@ def _thinned(distinct: DataFrame, window: int, widths: list[int], stage: Stage)
     return distinct.join(crowded, "anchor", "left_anti").unionByName(spread)
 
 
-def _list_anchors(batches: Batches, window: int, width: int) -> Batches:
+def _pieces(batches: Batches, window: int) -> Iterator[tuple[pa.RecordBatch, int]]:
+    """Small batches of whole texts or of a piece of one, with the byte at which that begins."""
     for batch in sliced(batches, "content", _SCAN_BYTES):
+        content, _ = from_binary(batch["content"])
+        if len(content) <= _PIECE_BYTES:
+            yield batch, 0
+            continue
+        for origin in range(0, len(content), _PIECE_BYTES):
+            piece = content[origin : origin + _PIECE_BYTES + window - 1]
+            column = to_binary(piece, offsets_of([len(piece)]))
+            yield batch.drop_columns("content").append_column("content", column), origin
+
+
+def _list_anchors(batches: Batches, window: int, width: int) -> Batches:
+    for batch, origin in _pieces(batches, window):
         found = segments.cut(batch["content"], window, width)
-        # A window that recurs within its own segment is periodic, and has to be looked at.
-        runs = pa.array(_packed(found.starts, found.starts + found.windows), mask=found.periodic)
+        starts = origin + found.starts
+        # A segment whose windows may recur within it is never lone, so it gets no run.
+        runs = pa.array(_packed(starts, starts + found.windows), mask=found.periodic)
         yield pa.record_batch(
             {"anchor": found.anchors, "doc_id": batch["doc_id"].take(found.rows), "run": runs}
         )
 
 
 def _list_shared(batches: Batches, window: int, width: int) -> Batches:
-    for batch in sliced(batches, "content", _SCAN_BYTES):
-        found = segments.cut(batch["content"], window, width)
-        lone = batch["bounds"]
+    for batch, origin in _pieces(batches, window):
+        found, lone = segments.cut(batch["content"], window, width), batch["bounds"]
         bounds = lone.value_parent_indices().to_numpy() << 32 | lone.flatten().to_numpy()
-        outside = bounds.searchsorted(found.rows << 32 | found.starts, side="right") % 2 == 0
-        yield _segment_rows(batch, found.where(outside), window, origins=0)
+        passed = bounds.searchsorted(found.rows << 32 | origin + found.starts, side="right")
+        yield _segment_rows(batch, found.where(passed % 2 == 0), window, origin)
 
 
 def _recut(batches: Batches, window: int, width: int) -> Batches:
