@@ -89,7 +89,7 @@ def candidate_links(sets: DataFrame, forest: Forest, stage: Stage) -> DataFrame:
     while True:
         children = _branched(members, forest)
         shared = children.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        placed = stage(children.join(shared, "node").join(sets, "doc_id"))
+        placed = stage(children.join(stage(shared), "node").join(sets, "doc_id"))
         leaves.append(placed.where(F.col("size") <= forest.leaf_size))
 
         large = placed.where(F.col("size") > forest.leaf_size)

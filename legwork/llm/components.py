@@ -22,7 +22,7 @@ def smallest_reachable(links: DataFrame, stage: Stage) -> DataFrame:
     links = stage(links.where("doc_id != other").select(*ends).distinct())
     moving = not links.isEmpty()
     while moving:
-        parents = links.groupBy("doc_id").agg(F.min("other").alias("parent"))
+        parents = stage(links.groupBy("doc_id").agg(F.min("other").alias("parent")))
         to_parent = F.col("other") == F.col("parent")
         moved = (
             links.join(parents, "doc_id")

@@ -8,6 +8,8 @@
 4. The confirmed links are resolved into components.
 
 Only the texts of documents in a neighbourhood are turned into full sets, and pairs are never rows.
+Figures per node or group are written out before they are joined back: only between plain scans can
+Spark broadcast by true size, or else split the partition of a huge group.
 """
 
 from __future__ import annotations
@@ -131,12 +133,12 @@ def _confirmed_links(sets: DataFrame, threshold: Fraction, stage: Stage) -> Data
         others = tile["doc_id"].take(shingles.first_reachable(linked))
         return pa.table({"doc_id": tile["doc_id"], "other": others})
 
-    tiled = sets.join(_tiles(judged), "doc_id").select("doc_id", "root", "shingles", F.inline("tiles"))
+    tiled = sets.join(_tiles(judged, stage), "doc_id").select("doc_id", "root", "shingles", F.inline("tiles"))
     in_tiles = tiled.groupBy("root", "low", "high").applyInArrow(link_tile, LINKS)
     return in_tiles.union(judged.where("matches").select("doc_id", "root"))
 
 
-def _tiles(judged: DataFrame) -> DataFrame:
+def _tiles(judged: DataFrame, stage: Stage) -> DataFrame:
     """For each document, the pairs of blocks in which it is compared.
 
     The documents that do not match their neighbourhood's first fill its first blocks.
@@ -158,5 +160,5 @@ def _tiles(judged: DataFrame) -> DataFrame:
     def tile(partner: Column) -> Column:
         return F.struct(F.least(own, partner).alias("low"), F.greatest(own, partner).alias("high"))
 
-    placed = judged.join(counts.where(strays > 0), "root")
+    placed = judged.join(stage(counts.where(strays > 0)), "root")
     return placed.select("doc_id", F.transform(partners, tile).alias("tiles"))
