@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from legwork.llm import gru
 from legwork.llm.arrays import offsets_of, ranges, row_numbers, run_heads
 from legwork.llm.corpus import whole_text
-from legwork.llm.splitting import bare_words, character_grams
+from legwork.llm.splitting import Words, bare_words, character_grams
 from legwork.llm.training import Sample
 from legwork.llm.workers import text_function
 
@@ -39,7 +39,7 @@ _WORD_BITS, _GRAM_BITS = 20, 19
 # A short word is averaged as if it had this many n-grams, so that no single one decides.
 _LEAST_GRAMS = 18
 _EMBEDDING, _HIDDEN = 4, 8
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_AT_ONCE, _WORDS_AT_ONCE = 512, 16_384
 _BATCH_DOCUMENTS = 48
 _RATE, _EMBEDDING_RATE = 0.02, 0.05
 
@@ -63,7 +63,7 @@ class _Windows:
         self.texts = row_numbers(self.offsets)
         self._starts = words.offsets[self.texts] + ranges(np.full_like(counts, -1), counts) * STRIDE
 
-    def word_ids(self, windows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+    def word_ids(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The words of some windows, by step, and which of them still belong to the text."""
         places = self._starts[windows] + np.arange(WINDOW)[:, None]
         texts, offsets = self.texts[windows], self.words.offsets
@@ -99,12 +99,13 @@ class ToxicityModel:
 
     def window_logits(self, windows: _Windows) -> np.ndarray:
         """The network's verdict on every window."""
-        vectors = self.embed(windows, np.arange(len(windows.slots)))
-        logits = np.empty(len(windows.texts))
-        for first in range(0, len(logits), _WINDOWS_AT_ONCE):
-            part = slice(first, first + _WINDOWS_AT_ONCE)
-            logits[part], _ = self.read(vectors, *windows.word_ids(part))
-        return logits
+        vectors, parts = self.embed_all(windows), _parts(len(windows.texts), _WINDOWS_AT_ONCE)
+        return np.concatenate([self.read(vectors, *windows.word_ids(part))[0] for part in parts])
+
+    def embed_all(self, windows: _Windows) -> np.ndarray:
+        """The input vector of every distinct word."""
+        parts = _parts(len(windows.slots), _WORDS_AT_ONCE)
+        return np.concatenate([self.embed(windows, part) for part in parts])
 
     def embed(self, windows: _Windows, word_ids: np.ndarray) -> np.ndarray:
         """One input vector for each of some distinct words."""
@@ -228,33 +229,38 @@ def _start_from_counts(model: ToxicityModel, windows: _Windows, toxic: np.ndarra
     text counts only for its most marked words. Otherwise every rare word of a text with many near
     copies would look toxic. Returns the sum of the marks in each window.
     """
-    vocabulary = np.arange(len(windows.slots))
-    pairs = np.sort(row_numbers(windows.words.offsets) << 32 | windows.words.ids)
-    texts, word_ids = np.divmod(pairs[run_heads(pairs)], 2**32)
+    texts, word_ids = _distinct_words(windows.words)
     in_toxic = toxic[texts]
     clean = _feature_counts(windows, word_ids[~in_toxic])
+    texts, word_ids = texts[in_toxic], word_ids[in_toxic]
 
     def mark(counted: np.ndarray) -> np.ndarray:
         found = zip(_feature_counts(windows, counted), clean)
         by_word, by_gram = (_expected_log_ratio(*counts, in_toxic.mean()) for counts in found)
         model.word_vectors[0], model.gram_vectors[0] = _WORD_MARK * by_word, _GRAM_MARK * by_gram
-        return model.embed(windows, vocabulary).sum(axis=1)
+        return model.embed_all(windows).sum(axis=1)
 
-    texts, word_ids = texts[in_toxic], word_ids[in_toxic]
     strongest_first = word_ids[np.lexsort((-mark(word_ids)[word_ids], texts))]
     marks = mark(strongest_first[np.arange(len(texts)) - texts.searchsorted(texts) < _MARKED_WORDS])
-    in_windows, present = windows.word_ids(slice(None))
-    return (marks[in_windows] * present).sum(axis=0)
+    in_windows = map(windows.word_ids, _parts(len(windows.texts), _WINDOWS_AT_ONCE))
+    return np.concatenate([(marks[ids] * present).sum(axis=0) for ids, present in in_windows])
+
+
+def _distinct_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct words, as the numbers of the text and of the word."""
+    pairs = np.sort(row_numbers(words.offsets) << 32 | words.ids)
+    return np.divmod(pairs[run_heads(pairs)], 2**32)
 
 
 def _feature_counts(windows: _Windows, word_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How often each word slot and each n-gram slot occurs in some words."""
-    counts = np.bincount(word_ids, minlength=len(windows.slots)).astype(float)
-    by_gram = np.repeat(counts, np.diff(windows.gram_offsets))
-    return (
-        np.bincount(windows.slots, counts, 2**_WORD_BITS),
-        np.bincount(windows.grams, by_gram, 2**_GRAM_BITS),
-    )
+    counts = np.bincount(word_ids, minlength=len(windows.slots)).astype(np.int32)
+    by_word, by_gram = np.zeros(2**_WORD_BITS, np.int32), np.zeros(2**_GRAM_BITS, np.int32)
+    np.add.at(by_word, windows.slots, counts)
+    for part in _parts(len(counts), _WORDS_AT_ONCE):
+        grams, sizes = windows.grams_of(part)
+        np.add.at(by_gram, grams, np.repeat(counts[part], sizes))
+    return by_word, by_gram
 
 
 def _expected_log_ratio(in_toxic: np.ndarray, in_clean: np.ndarray, usual: float) -> np.ndarray:
@@ -268,6 +274,11 @@ def _expected_log_ratio(in_toxic: np.ndarray, in_clean: np.ndarray, usual: float
     return expected
 
 
+def _parts(count: int, size: int) -> list[np.ndarray]:
+    """The numbers below `count` in runs of at most `size`; one empty run if there are none."""
+    return np.split(np.arange(count), range(size, count, size))
+
+
 def _score(spark: SparkSession, model: ToxicityModel) -> Column:
     shared = spark.sparkContext.broadcast(model)
     return text_function(spark, lambda texts: shared.value.score(texts), "double")(whole_text())
