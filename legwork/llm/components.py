@@ -33,6 +33,7 @@ def smallest_reachable(links: DataFrame, stage: Stage) -> DataFrame:
                 (~to_parent | F.isnotnull("other_parent")).alias("moved"),
             )
         )
-        links = stage(moved.where("doc_id != other").groupBy(*ends).agg(F.max("moved").alias("moved")))
+        distinct = moved.where("doc_id != other").groupBy(*ends)
+        links = stage(distinct.agg(F.max("moved").alias("moved")))
         moving = not links.where("moved").isEmpty()
     return links.select("doc_id", F.col("other").alias("root"))

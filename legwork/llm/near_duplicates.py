@@ -4,12 +4,15 @@
 2. A Chosen Path forest over their signatures connects likely pairs into neighbourhoods.
 3. Each neighbourhood is confirmed on the full sets. All its documents are compared with its first.
    Those that do not match it are compared with all others, in tiles of bounded size; two that both
-   match it are connected already.
+   match it are connected already. A tile gets each set as its difference from the first, which is
+   far smaller and leaves the distance between any two sets as it is.
 4. The confirmed links are resolved into components.
 
 Only the texts of documents in a neighbourhood are turned into full sets, and pairs are never rows.
 Figures per node or group are written out before they are joined back: only between plain scans can
 Spark broadcast by true size, or else split the partition of a huge group.
+
+The work is linear except in a huge neighbourhood whose documents mostly just miss the threshold.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from legwork.llm import shingles
-from legwork.llm.arrays import offsets_of, to_binary
+from legwork.llm.arrays import offsets_of
 from legwork.llm.chosen_path import Forest, candidate_links
 from legwork.llm.components import LINKS, smallest_reachable
 from legwork.llm.corpus import one_row_per_id, whole_text
@@ -36,6 +39,7 @@ BLOCK_SHINGLES = 2**19
 BLOCK_DOCUMENTS = 512
 
 _SKETCH_BYTES = 2**20
+_SKETCHES = "doc_id long, n_shingles long, digest binary, signature binary"
 
 
 def near_duplicate_groups(
@@ -95,11 +99,11 @@ def _sketches(texts: DataFrame, shingle_words: int) -> DataFrame:
                     "doc_id": batch["doc_id"],
                     "n_shingles": np.diff(offsets),
                     "digest": list(map(xxhash.xxh3_128_digest, sets)),
-                    "signature": to_binary(tokens.ravel(), np.arange(len(offsets)) * shingles.TOKENS),
+                    "signature": [row.tobytes() for row in tokens],
                 }
             )
 
-    return map_batches(texts, sketch, "doc_id long, n_shingles long, digest binary, signature binary")
+    return map_batches(texts, sketch, _SKETCHES)
 
 
 def _full_sets(members: DataFrame, shingle_words: int) -> DataFrame:
@@ -112,45 +116,55 @@ def _full_sets(members: DataFrame, shingle_words: int) -> DataFrame:
     return map_batches(members, to_sets, "doc_id long, root long, shingles array<long>")
 
 
+def _similar(sizes, distance, threshold: Fraction):
+    """Whether two sets reach the threshold, from their added sizes and their distance.
+
+    This takes columns as well as arrays, and is exact.
+    """
+    return (sizes - distance) * threshold.denominator >= (sizes + distance) * threshold.numerator
+
+
 def _confirmed_links(sets: DataFrame, threshold: Fraction, stage: Stage) -> DataFrame:
     """Links that connect exactly what all the links within each neighbourhood would."""
     firsts = sets.where("doc_id = root").select("root", F.col("shingles").alias("first"))
-    common = F.size(F.array_intersect("shingles", "first")).cast("long")
-    both = F.size("shingles").cast("long") + F.size("first")
-    matches = common * (threshold.numerator + threshold.denominator) >= both * threshold.numerator
-    load = F.greatest(F.size("shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS))
-    judged = stage(
+    difference = F.concat(F.array_except("shingles", "first"), F.array_except("first", "shingles"))
+    size, distance = F.size("shingles").cast("long"), F.size("difference")
+    compared = stage(
         sets.where("doc_id != root")
         .join(firsts, "root")
-        .select("doc_id", "root", matches.alias("matches"), F.least(load, F.lit(1)).alias("load"))
+        .withColumn("difference", difference)
+        .select(
+            *("doc_id", "root", "difference"),
+            size.alias("size"),
+            distance.alias("distance"),
+            _similar(size + F.size("first"), distance, threshold).alias("matches"),
+        )
     )
 
     def link_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("doc_id")
-        lists = tile["shingles"].combine_chunks()
-        offsets = offsets_of(lists.value_lengths())
-        linked = shingles.exact_links(lists.flatten().to_numpy(), offsets, threshold)
+        lists, sizes = tile["difference"].combine_chunks(), tile["size"].to_numpy()
+        apart = shingles.distances(lists.flatten().to_numpy(), offsets_of(lists.value_lengths()))
+        linked = _similar(sizes[:, None] + sizes, apart, threshold)
         others = tile["doc_id"].take(shingles.first_reachable(linked))
         return pa.table({"doc_id": tile["doc_id"], "other": others})
 
-    tiled = sets.join(_tiles(judged, stage), "doc_id").select("doc_id", "root", "shingles", F.inline("tiles"))
-    in_tiles = tiled.groupBy("root", "low", "high").applyInArrow(link_tile, LINKS)
-    return in_tiles.union(judged.where("matches").select("doc_id", "root"))
+    in_tiles = _tiled(compared, stage).groupBy("root", "low", "high").applyInArrow(link_tile, LINKS)
+    return in_tiles.union(compared.where("matches").select("doc_id", "root"))
 
 
-def _tiles(judged: DataFrame, stage: Stage) -> DataFrame:
-    """For each document, the pairs of blocks in which it is compared.
+def _tiled(compared: DataFrame, stage: Stage) -> DataFrame:
+    """Each document once for every pair of blocks, `low` and `high`, in which it is compared.
 
     The documents that do not match their neighbourhood's first fill its first blocks.
     """
 
     def blocks_for(wanted: Column) -> Column:
-        # Whole numbers, so that a task that is run again arrives at the same count.
-        units = F.when(wanted, F.ceil(F.col("load") * BLOCK_SHINGLES)).otherwise(0)
-        return F.ceil(F.sum(units) / BLOCK_SHINGLES)
+        load = F.greatest("distance", F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS))
+        return F.ceil(F.sum(F.when(wanted, load).otherwise(0)) / BLOCK_SHINGLES)
 
     matches, strays, matched = F.col("matches"), F.col("strays"), F.col("matched")
-    counts = judged.groupBy("root").agg(
+    counts = compared.groupBy("root").agg(
         blocks_for(~matches).alias("strays"), blocks_for(matches).alias("matched")
     )
     lot = F.xxhash64("doc_id")
@@ -160,5 +174,6 @@ def _tiles(judged: DataFrame, stage: Stage) -> DataFrame:
     def tile(partner: Column) -> Column:
         return F.struct(F.least(own, partner).alias("low"), F.greatest(own, partner).alias("high"))
 
-    placed = judged.join(stage(counts.where(strays > 0)), "root")
-    return placed.select("doc_id", F.transform(partners, tile).alias("tiles"))
+    placed = compared.join(stage(counts.where(strays > 0)), "root")
+    tiles = F.inline(F.transform(partners, tile))
+    return placed.select("doc_id", "root", "size", "difference", tiles)

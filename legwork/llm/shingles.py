@@ -1,9 +1,8 @@
-"""Sets of word shingles, their MinHash signatures, and the links among a few of them."""
+"""Sets of word shingles, their MinHash signatures, and the distances among a few of them."""
 
 from __future__ import annotations
 
 import itertools
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -51,8 +50,8 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return (least >> 1).astype(TOKEN_TYPE)
 
 
-def exact_links(shingles: np.ndarray, offsets: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """The matrix that says which sets have a Jaccard similarity of at least the threshold."""
+def distances(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each two sets, the number of shingles that only one of them has."""
     order = np.argsort(shingles)
     heads = run_heads(shingles[order])
     shared = ~(heads & np.append(heads[1:], True))
@@ -67,7 +66,7 @@ def exact_links(shingles: np.ndarray, offsets: np.ndarray, threshold: Fraction)
         holds[rows[start:stop], part] = 1
         common += (holds @ holds.T).astype(np.int64)
     np.fill_diagonal(common, sizes)
-    return common * threshold.denominator >= (sizes[:, None] + sizes - common) * threshold.numerator
+    return sizes[:, None] + sizes - 2 * common
 
 
 def first_reachable(linked: np.ndarray) -> np.ndarray:
