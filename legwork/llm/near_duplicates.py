@@ -2,17 +2,12 @@
 
 1. Documents with equal sets are folded into one, however many there are.
 2. A Chosen Path forest over their signatures connects likely pairs into neighbourhoods.
-3. Each neighbourhood is confirmed on the full sets. All its documents are compared with its first.
-   Those that do not match it are compared with all others, in tiles of bounded size; two that both
-   match it are connected already. A tile gets each set as its difference from the first, which is
-   far smaller and leaves the distance between any two sets as it is.
+3. The links within each neighbourhood are confirmed on the full sets (`confirmation`).
 4. The confirmed links are resolved into components.
 
 Only the texts of documents in a neighbourhood are turned into full sets, and pairs are never rows.
 Figures per node or group are written out before they are joined back: only between plain scans can
 Spark broadcast by true size, or else split the partition of a huge group.
-
-The work is linear except in a huge neighbourhood whose documents mostly just miss the threshold.
 """
 
 from __future__ import annotations
@@ -23,21 +18,17 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from legwork.llm import shingles
-from legwork.llm.arrays import offsets_of
 from legwork.llm.chosen_path import Forest, candidate_links
-from legwork.llm.components import LINKS, smallest_reachable
+from legwork.llm.components import smallest_reachable
+from legwork.llm.confirmation import confirmed_links
 from legwork.llm.corpus import one_row_per_id, whole_text
-from legwork.llm.staging import Stage, staging, stored
+from legwork.llm.staging import staging, stored
 from legwork.llm.workers import Batches, map_batches, sliced
 
-# A tile compares two blocks, each with about this many shingles or documents at most.
-BLOCK_SHINGLES = 2**19
-BLOCK_DOCUMENTS = 512
-
 _SKETCH_BYTES = 2**20
 _SKETCHES = "doc_id long, n_shingles long, digest binary, signature binary"
 
@@ -77,7 +68,7 @@ def _groups(documents: DataFrame, forest: Forest, shingle_words: int) -> DataFra
         near = smallest_reachable(candidate_links(distinct.drop("digest"), forest, stage), stage)
         members = near.union(near.select("root", "root").distinct())
         sets = stage(_full_sets(texts.join(members, "doc_id"), shingle_words))
-        roots = smallest_reachable(_confirmed_links(sets, threshold, stage), stage)
+        roots = smallest_reachable(confirmed_links(sets, threshold, stage), stage)
 
         by_digest = distinct.join(roots, "doc_id", "left").select(
             "digest", F.coalesce("root", "doc_id").alias("root")
@@ -114,66 +105,3 @@ def _full_sets(members: DataFrame, shingle_words: int) -> DataFrame:
             yield batch.select(["doc_id", "root"]).append_column("shingles", sets)
 
     return map_batches(members, to_sets, "doc_id long, root long, shingles array<long>")
-
-
-def _similar(sizes, distance, threshold: Fraction):
-    """Whether two sets reach the threshold, from their added sizes and their distance.
-
-    This takes columns as well as arrays, and is exact.
-    """
-    return (sizes - distance) * threshold.denominator >= (sizes + distance) * threshold.numerator
-
-
-def _confirmed_links(sets: DataFrame, threshold: Fraction, stage: Stage) -> DataFrame:
-    """Links that connect exactly what all the links within each neighbourhood would."""
-    firsts = sets.where("doc_id = root").select("root", F.col("shingles").alias("first"))
-    difference = F.concat(F.array_except("shingles", "first"), F.array_except("first", "shingles"))
-    size, distance = F.size("shingles").cast("long"), F.size("difference")
-    compared = stage(
-        sets.where("doc_id != root")
-        .join(firsts, "root")
-        .withColumn("difference", difference)
-        .select(
-            *("doc_id", "root", "difference"),
-            size.alias("size"),
-            distance.alias("distance"),
-            _similar(size + F.size("first"), distance, threshold).alias("matches"),
-        )
-    )
-
-    def link_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("doc_id")
-        lists, sizes = tile["difference"].combine_chunks(), tile["size"].to_numpy()
-        apart = shingles.distances(lists.flatten().to_numpy(), offsets_of(lists.value_lengths()))
-        linked = _similar(sizes[:, None] + sizes, apart, threshold)
-        others = tile["doc_id"].take(shingles.first_reachable(linked))
-        return pa.table({"doc_id": tile["doc_id"], "other": others})
-
-    in_tiles = _tiled(compared, stage).groupBy("root", "low", "high").applyInArrow(link_tile, LINKS)
-    return in_tiles.union(compared.where("matches").select("doc_id", "root"))
-
-
-def _tiled(compared: DataFrame, stage: Stage) -> DataFrame:
-    """Each document once for every pair of blocks, `low` and `high`, in which it is compared.
-
-    The documents that do not match their neighbourhood's first fill its first blocks.
-    """
-
-    def blocks_for(wanted: Column) -> Column:
-        load = F.greatest("distance", F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS))
-        return F.ceil(F.sum(F.when(wanted, load).otherwise(0)) / BLOCK_SHINGLES)
-
-    matches, strays, matched = F.col("matches"), F.col("strays"), F.col("matched")
-    counts = compared.groupBy("root").agg(
-        blocks_for(~matches).alias("strays"), blocks_for(matches).alias("matched")
-    )
-    lot = F.xxhash64("doc_id")
-    own = F.when(matches, strays + F.pmod(lot, matched)).otherwise(F.pmod(lot, strays))
-    partners = F.sequence(F.lit(0), F.when(matches, strays).otherwise(strays + matched) - 1)
-
-    def tile(partner: Column) -> Column:
-        return F.struct(F.least(own, partner).alias("low"), F.greatest(own, partner).alias("high"))
-
-    placed = compared.join(stage(counts.where(strays > 0)), "root")
-    tiles = F.inline(F.transform(partners, tile))
-    return placed.select("doc_id", "root", "size", "difference", tiles)

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from legwork.llm import near_duplicates
+from legwork.llm import confirmation, near_duplicates
 from legwork.llm.chosen_path import Forest
 from legwork.llm.components import LINKS, smallest_reachable
 from legwork.llm.staging import staging
@@ -24,7 +24,7 @@ def numbered(prefix: str, first: int, stop: int) -> str:
 
 
 def test_groups_match_brute_force_through_deep_trees_and_many_tiles(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 16)
+    monkeypatch.setattr(confirmation, "BLOCK_DOCUMENTS", 16)
     draw = random.Random(0)
     original, template, long_text = prose(draw, 200), prose(draw, 150), prose(draw, 30_000)
     texts = [
