@@ -11,13 +11,14 @@ from typing import NamedTuple
 # those that set an area of the page apart, and the others that begin a line.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NO_MAIN_TEXT = frozenset(
-    "aside audio button canvas dialog footer form iframe menu nav noscript object script select "
-    "style svg template textarea title video".split()
+    "aside audio button canvas dialog footer iframe menu nav noscript object script select style "
+    "svg template textarea title video".split()
 )
 _AREAS = frozenset("article aside body div footer form header main nav section".split())
-_BLOCKS = _AREAS | frozenset(
-    "address blockquote caption center dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 "
-    "h6 hr li menu ol p pre summary table td th tr ul".split()
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = (_AREAS | _HEADINGS).union(
+    "address blockquote caption center dd details dl dt fieldset figcaption figure hr li menu ol p "
+    "pre summary table td th tr ul".split()
 )
 
 # The elements whose end tag may be left out before a sibling, with the elements that hold them.
@@ -45,9 +46,10 @@ class Line(NamedTuple):
 
 
 class _Open(NamedTuple):
-    tag: str
-    hidden: bool
-    in_article: bool
+    tag: str = ""
+    hidden: bool = False
+    in_form: bool = False
+    in_article: bool = False
 
 
 def page_lines(html: str) -> list[Line]:
@@ -64,7 +66,7 @@ class _LineReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.lines: list[Line] = []
-        self._open, self._open_tags = [_Open("", False, False)], Counter()
+        self._open, self._open_tags = [_Open()], Counter()
         self._pieces, self._link_chars = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -82,8 +84,11 @@ class _LineReader(HTMLParser):
             self.lines.append(Line())
         is_main = tag == "main" or attributes.get("role") == "main"
         hidden = parent.hidden or _is_furniture(tag, attributes, parent.in_article)
-        in_article = parent.in_article or is_main or tag == "article"
-        self._open.append(_Open(tag, hidden and not is_main, in_article))
+        is_article = is_main or tag == "article"
+        # Some sites wrap the whole page in one form.
+        in_form = tag == "form" or (parent.in_form and not is_article)
+        in_article = parent.in_article or is_article
+        self._open.append(_Open(tag, hidden and not is_main, in_form, in_article))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag):
@@ -94,7 +99,7 @@ class _LineReader(HTMLParser):
             self.lines.append(Line())
 
     def handle_data(self, data):
-        if not self._open[-1].hidden:
+        if not (self._open[-1].hidden or self._open[-1].in_form):
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if self._open_tags["a"] else 0
 
@@ -119,7 +124,9 @@ def _is_furniture(tag: str, attributes: dict[str, str | None], in_article: bool)
     style = attributes.get("style") or ""
     invisible = "hidden" in attributes or re.search(r"display:\s*none", style)
     words = {tag} & {"header"}
-    for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
+    # The id of an article's heading spells out its words, as `related-work` does.
+    keys = ("class", "role") if in_article and tag in _HEADINGS else ("class", "id", "role")
+    for name in " ".join(attributes.get(key) or "" for key in keys).split():
         parts = [part.lower() for part in _NAME_PART.findall(name)]
         if _MODIFIERS.isdisjoint(parts[:1]):
             words.update(parts)

@@ -56,6 +56,16 @@ def test_an_advert_does_not_end_a_marked_article():
     assert main_text(page) == f"A\n{LONG}\nB"
 
 
+def test_a_heading_is_kept_whatever_its_anchor_says():
+    page = f'<article><p>{LONG}<h2 id="related-work">Related work</h2><h2 class=ad>Buy</h2>'
+    assert main_text(page) == f"{LONG}\nRelated work"
+
+
+def test_a_form_around_the_page_does_not_hide_its_article():
+    page = f"<form><label>{LONG}</label><article><p>{LONG}<form>Vote</form></article></form>"
+    assert main_text(page) == LONG
+
+
 def test_a_stretch_runs_from_the_foot_of_its_surge_to_the_dive():
     lengths = np.array([9, 0, 0, 5, 70, 60, 0, 4, 0, 0, 50, 0, 0, 200])
     assert dense_stretches(lengths, block_lines=2, surge_chars=120) == [(3, 8), (13, 14)]
