@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.operators.revisions import DELETE, PRECEDENCE, winning_revisions
+from legwork.operators.skew import without_listed
 from legwork.sources.storage import checkpointed, discarding_checkpoints
 from legwork.sources.versioned import BucketedTable, id_bucket
 
@@ -39,8 +40,9 @@ class RevisedFlights:
                 .where(F.isnull("applied") | (rank > F.col("applied")))
                 .select(*stored.columns)
             )
-            if not news.isEmpty():
-                self._table.upsert(news, ["leg_id"], self._table.latest() + 1)
+            if touched := self._table.buckets_of(news):
+                unchanged = without_listed(self._table.read(touched), news, "leg_id")
+                self._table.replace(touched, unchanged.unionByName(news), self._table.latest() + 1)
 
     def read(self) -> DataFrame:
         """The current raw reports, with the `revision_id` that made each; null if unrevised."""

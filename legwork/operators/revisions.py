@@ -9,6 +9,7 @@ from legwork.operators.cleaning import clean_flights
 from legwork.operators.features import engineer_flights, flown_legs
 from legwork.operators.kpis import compare_flying
 from legwork.operators.routes import ROUTE
+from legwork.operators.skew import mark_listed, without_listed
 from legwork.period import DEFAULT_QUARTER, Quarter
 from legwork.sources.storage import checkpointed
 
@@ -37,7 +38,7 @@ def apply_revisions(raw_flights: DataFrame, revisions: DataFrame) -> DataFrame:
     """The raw flights, with all reports of a revised leg replaced by its winner or removed."""
     winners = checkpointed(winning_revisions(revisions))
     restated = winners.where(F.col("change_kind") == UPSERT).select(*raw_flights.columns)
-    return raw_flights.join(winners, "leg_id", "left_anti").unionByName(restated)
+    return without_listed(raw_flights, winners, "leg_id").unionByName(restated)
 
 
 def revision_impact(
@@ -49,14 +50,11 @@ def revision_impact(
         legs = flown_legs(engineer_flights(clean_flights(raw, quarter)))
         return legs.select("leg_id", ROUTE, "leg_dir", "on_time_arr")
 
-    # As a stored table the winners enter the join through a plain shuffle or a broadcast, which
-    # lets adaptive execution split a leg id that is repeated on very many rows.
     winners = checkpointed(winning_revisions(revisions))
     reported = (
-        flown(raw_flights)
-        .join(winners.select("leg_id", "change_kind"), "leg_id", "left")
-        .withColumns({"before": F.lit(True), "after": F.isnull("change_kind")})
-        .drop("change_kind")
+        mark_listed(flown(raw_flights), winners, "leg_id", "revised")
+        .withColumns({"before": F.lit(True), "after": ~F.col("revised")})
+        .drop("revised")
     )
     restated = flown(winners.where(F.col("change_kind") == UPSERT)).withColumns(
         {"before": F.lit(False), "after": F.lit(True)}

@@ -49,6 +49,23 @@ def join_per_key(
     return salted.join(copies, ["_key", "_salt"], how).drop("_key", "_salt", "_salts")
 
 
+def mark_listed(rows: DataFrame, listed: DataFrame, key: str, mark: str) -> DataFrame:
+    """Say in a column `mark` whether each row's `key` occurs in `listed`, however hot it is.
+
+    Null keys equal each other. The keys are counted first, so that a hot one gets its salts whether
+    it is listed or not.
+    """
+    sightings = rows.select(key, F.lit(False).alias(mark)).union(listed.select(key, F.lit(True)))
+    per_key = sightings.groupBy(key).agg(F.max(mark).alias(mark), F.count("*").alias("_rows"))
+    notable = per_key.where(F.col(mark) | (F.col("_rows") > ROWS_PER_TASK))
+    return join_per_key(rows, notable, [key], "_rows", "left").fillna(False, mark).drop("_rows")
+
+
+def without_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The rows that `mark_listed` does not mark."""
+    return mark_listed(rows, listed, key, "_listed").where("NOT _listed").drop("_listed")
+
+
 def repeat_rows(table: DataFrame, times: str, number: str | None = None) -> DataFrame:
     """Each row as often as its column `times` says, counted from 1 in a column `number` if named.
 

@@ -147,7 +147,7 @@ class BucketedTable:
         self._expire(version)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], version: int) -> None:
-        """Replace all rows of the keys that `rows` brings. A key's rows must share their bucket."""
+        """Add or replace rows in a table with one row per key. A key must keep its bucket."""
         if self.holds(version):
             return
         with temporary_workspace(self.spark, "upsert") as folder:
@@ -157,8 +157,7 @@ class BucketedTable:
             if self.latest() is not None:
                 stored = self.read(self.buckets_of(news))
                 same_key = [stored[key].eqNullSafe(news[key]) for key in keys]
-                # Both sides are plain scans of known size: Spark broadcasts the keys while they are
-                # few, and beyond that its adaptive execution splits the partitions of a hot key.
+                # Both sides are plain scans of known size, so few keys are broadcast.
                 news = stored.join(news, same_key, "left_anti").unionByName(news)
             self.replace((), news, version)
 

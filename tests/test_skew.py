@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from legwork.jobs.revised_flights import RevisedFlights
 from legwork.operators import ordered
 from legwork.operators.revisions import apply_revisions, revision_impact
-from legwork.operators.skew import join_per_key, repeat_rows
+from legwork.operators.skew import join_per_key, mark_listed, repeat_rows
 from legwork.sources.tables import read_raw
 from tests.support import deliver, leg, raw, revision, rows, table_of
 
@@ -52,11 +52,21 @@ def test_small_figures_are_broadcast_so_the_rows_stay_where_they_are(spark, monk
     assert largest_task_share(joined, "hot") == 1 / 16
 
 
-def test_a_hot_leg_id_is_split_where_it_meets_the_revisions(spark, tmp_path, settings, capsys):
-    settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 100)
-    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", 100)
-    for _ in range(4):
-        hot = [leg(f"A{n}", leg_id=1) for n in range(1000)]
+def test_listed_keys_are_marked_without_gathering_a_hot_one(spark):
+    key = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 7 > 0, F.col("id").cast("string"))
+    table = spark.range(0, 1200, numPartitions=16).select(key.alias("key"))
+    listed = [("hot",), ("hot",), ("1",), (None,), ("absent",)]
+
+    marked = mark_listed(table, table_of(spark, listed, "key string"), "key", "listed")
+
+    assert rows(marked) == [(*row, row in listed) for row in rows(table)]
+    assert largest_task_share(marked, "hot") < 0.5
+
+
+def test_a_hot_leg_id_is_split_where_it_meets_the_revisions(spark, tmp_path, settings):
+    settings("spark.sql.adaptive.skewJoin.enabled", False)
+    for _ in range(8):
+        hot = [leg(f"A{n}", leg_id=leg_id) for n in range(100) for leg_id in (1, 30)]
         deliver(tmp_path, "flights", hot + [leg(leg_id=n) for n in range(2, 30)])
     flights = read_raw(spark, str(tmp_path), "flights")
     deletions = [revision(n, n, "delete", "2019-02-01") for n in range(1, 20)]
@@ -65,12 +75,11 @@ def test_a_hot_leg_id_is_split_where_it_meets_the_revisions(spark, tmp_path, set
     stored.create(flights)
     stored.merge(revisions)
 
-    assert stored.read().count() == 40
-    changes = (apply_revisions(flights, revisions), 40), (revision_impact(flights, revisions), 1001)
-    for result, row_count in changes:
-        assert len(result.collect()) == row_count
-        result.explain()
-        assert "skew=true" in capsys.readouterr().out
+    remaining = apply_revisions(flights, revisions).withColumn("key", F.expr("string(leg_id)"))
+
+    assert stored.read().count() == remaining.count() == 880
+    assert revision_impact(flights, revisions).count() == 101
+    assert largest_task_share(remaining, "30") < 1
 
 
 def test_many_copies_of_a_row_are_made_by_many_tasks(spark, settings):
