@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from legwork.sources.storage import new_workspace, shared_folder
+
 pytest.register_assert_rewrite("tests.support")
 
 
@@ -52,6 +54,16 @@ def settings(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def private_scratch(spark, monkeypatch):
+    """A part of the shared folder for one test's intermediate data, which no other run sees."""
+    shared, folder = shared_folder(spark), new_workspace(spark, "test")
+    monkeypatch.setattr("legwork.sources.storage.shared_folder", lambda _: folder)
+    spark.sparkContext.setCheckpointDir(folder)
+    yield folder
+    spark.sparkContext.setCheckpointDir(shared)
+
+
 @pytest.fixture
 def as_if_large(settings, monkeypatch):
     """Make small tables take the paths of large ones: many partitions, shuffled joins and salts."""

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from legwork.cli import main
 from legwork.plans import sql
-from legwork.sources.storage import find, shared_folder
+from legwork.sources.storage import find
 from legwork.sources.versioned import IDS_PER_BUCKET
 from legwork.streaming.episodes import DisruptionEpisodes
 from legwork.streaming.flights import DailyRouteKpis, FlightIngest, LatestRevisions, QualityMonitor
@@ -145,9 +145,11 @@ def report_in_bucket(job_type, bucket: int, fresh: bool = False) -> dict:
 
 
 @pytest.mark.parametrize("job_type", [TicketRevenue, LatestRevisions, DisruptionEpisodes])
-def test_a_batch_leaves_other_buckets_unread_and_no_scratch_behind(spark, tmp_path, job_type):
+def test_a_batch_leaves_other_buckets_unread_and_no_scratch_behind(
+    spark, tmp_path, job_type, private_scratch
+):
     def scratch() -> list[str]:
-        return sorted(find(spark, shared_folder(spark), "*"))
+        return sorted(find(spark, private_scratch, "*"))
 
     data_dir, (source,) = tmp_path / "data", job_type.sources
     deliver(data_dir, source, [report_in_bucket(job_type, bucket) for bucket in (0, 1)])
