@@ -3,34 +3,49 @@
 The departures in any stretch of time are the difference between two readings of a running count.
 So arrivals and departures are laid on one timeline per airport and carrier, and each arrival reads
 the count where its layover starts and ends. Equal events are merged first and the timeline is cut
-into slots of a few hours, which keeps a hub's share of any task small.
+into slots of a few hours, which keeps a hub's share of any task small. More legs make more tasks,
+and not larger ones.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from legwork.functions.fields import MISSING_CODE
 
+# A leg becomes some four rows of the timeline, which take about 2 KB to sort and add up.
+LEGS_PER_TASK = 150_000
+
 _SLOT = ("airport_code", "op_carrier", "slot")
 _TIMES = ("minute", "last_risky", "latest")
 
 
 def hub_connections(
-    timed: DataFrame, min_layover: int = 45, max_layover: int = 180, min_transfer: int = 30
+    timed: DataFrame,
+    min_layover: int = 45,
+    max_layover: int = 180,
+    min_transfer: int = 30,
+    leg_count: int | None = None,
 ) -> DataFrame:
     """Per airport and carrier: the connections on offer, and those that a late arrival endangers.
 
     Takes `rotations.timed_legs`. A connection leaves within the layover limits after the inbound
     leg is due, and does not fly back. It is at risk if the delay is unknown or leaves less than
     `min_transfer` minutes.
+
+    `leg_count` says about how many legs there are, and only decides the number of tasks. Without
+    it they are counted first.
     """
     legs = timed.where(F.col("op_carrier") != MISSING_CODE)
-    events = _events(legs, min_layover, max_layover, min_transfer)
+    tasks = _task_count(legs, leg_count)
+    listed = _events(legs, min_layover, max_layover, min_transfer)
+    events = listed.repartition(tasks, *listed.columns).groupBy(*listed.columns).count()
     is_arrival, count = F.isnotnull("latest"), F.col("count")
     moments = F.array_distinct(F.array(*_TIMES))
-    timeline = events.repartition(*_SLOT).withColumn("at", F.explode(moments))
+    timeline = events.repartition(tasks, *_SLOT).withColumn("at", F.explode(moments))
 
     def departed(*keys: str) -> Column:
         in_order = Window.partitionBy(*keys).orderBy("at", is_arrival)
@@ -61,8 +76,14 @@ def hub_connections(
     )
 
 
+def _task_count(legs: DataFrame, leg_count: int | None) -> int:
+    """Adaptive execution would size the tasks by the compressed events, before they multiply."""
+    needed = math.ceil((legs.count() if leg_count is None else leg_count) / LEGS_PER_TASK)
+    return max(needed, legs.sparkSession.sparkContext.defaultParallelism)
+
+
 def _events(legs: DataFrame, min_layover: int, max_layover: int, min_transfer: int) -> DataFrame:
-    """The distinct departures and arrivals of each slot, with the `count` of legs behind each.
+    """The departures and arrivals of each slot.
 
     A departure has only its `minute`. An arrival can take the departures after its `minute` up to
     `latest`, and those up to `last_risky` are at risk.
@@ -94,5 +115,4 @@ def _events(legs: DataFrame, min_layover: int, max_layover: int, min_transfer: i
         F.when(F.pmod(minute, slot_minutes) < layover_span, overlap),
         F.when(F.col("crs_elapsed_time") > 0, arrival),
     )
-    events = legs.select("op_carrier", F.inline(listed)).where("slot IS NOT NULL")
-    return events.groupBy(*events.columns).count()
+    return legs.select("op_carrier", F.inline(listed)).where("slot IS NOT NULL")

@@ -105,7 +105,8 @@ def hub_connections(
     spark: SparkSession, data_dir: str, quarter: Quarter = DEFAULT_QUARTER
 ) -> DataFrame:
     """The same-carrier connections at each airport, and how many late arrivals put at risk."""
-    return connections.hub_connections(timed_legs(Inputs(spark, data_dir, quarter).flown()))
+    flown = Inputs(spark, data_dir, quarter).flown()
+    return connections.hub_connections(timed_legs(flown), leg_count=flown.count())
 
 
 def approx_delay_quantiles(

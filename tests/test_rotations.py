@@ -1,5 +1,6 @@
 """Aircraft rotations and connections at their exact limits."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -70,3 +71,18 @@ def test_connections_at_the_limits_of_the_layover(spark, minutes, delay, connect
     ]
     offered = hub_connections(timed(spark, [inbound, never_due, back, *onward]))
     assert rows(offered) == [("HUB", "XA", connections, at_risk, 1)]
+
+
+@pytest.mark.parametrize("tasks_per_core", [2, 5])
+def test_more_legs_make_more_tasks_and_not_larger_ones(spark, monkeypatch, capsys, tasks_per_core):
+    monkeypatch.setattr("legwork.operators.connections.LEGS_PER_TASK", 2, raising=False)
+    pairs = tasks_per_core * spark.sparkContext.defaultParallelism
+    inbound = [leg("AAA", "HUB", tail_num=f"T{n}") for n in range(pairs)]
+    onward = [leg("HUB", "CCC", tail_num=f"T{n}", crs_dep_time="1000") for n in range(pairs)]
+
+    offered = hub_connections(timed(spark, inbound + onward))
+
+    offered.explain()
+    tasks = re.findall(r"hashpartitioning\(.*slot#.*, (\d+)\), REPART", capsys.readouterr().out)
+    assert tasks == [str(pairs)] * 2
+    assert rows(offered) == [("HUB", "XA", pairs**2, 0, pairs)]
