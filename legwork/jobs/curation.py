@@ -14,7 +14,7 @@ from legwork.operators.ranking import score_routes, with_rank
 from legwork.operators.revisions import apply_revisions
 from legwork.operators.routes import ROUTE, route_summary
 from legwork.period import DEFAULT_QUARTER, Quarter
-from legwork.sources.files import store, store_sorted_out
+from legwork.sources.files import open_file_per_outcome, store, store_sorted_out
 from legwork.sources.storage import path_in
 
 
@@ -39,7 +39,8 @@ def curate(
         stored = store_sorted_out(screen(source), F.isnull("reason"), path_in(folder, name))
         return Intake(*stored).reconciled_with(source).accepted
 
-    kept = for_each(tickets.sparkSession, publish, sources)
+    with open_file_per_outcome(tickets.sparkSession):
+        kept = for_each(tickets.sparkSession, publish, sources)
     curated = _ranked(kept["legs"], kept["tickets"]).select(
         ROUTE,
         *("completed_round_trips", "operating_profit", "on_time_arr_rate", "score"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,14 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from legwork.functions.csv_text import BYTE_ORDER_MARK, has_unclosed_quote, split_fields
 from legwork.functions.fields import distinct_names, quoted
-from legwork.sources.storage import exists, holds_only, new_workspace, path_in, text_lines
+from legwork.sources.storage import (
+    exists,
+    holds_only,
+    new_workspace,
+    path_in,
+    session_settings,
+    text_lines,
+)
 from legwork.sources.tables import raw_schema
 
 # A CSV file with line breaks inside values is read by one task, so written files are kept short.
@@ -141,12 +149,22 @@ def store_sorted_out(
     _require_replaceable(table.sparkSession, folder)
     marked = table.withColumn("outcome", F.when(accepted, "accepted").otherwise("quarantined"))
     writer = marked.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("outcome").parquet(folder)
+    with open_file_per_outcome(table.sparkSession):
+        writer.partitionBy("outcome").parquet(folder)
     stored = table.sparkSession.read.schema(marked.schema).parquet(folder)
     is_accepted = F.col("outcome") == "accepted"
     return stored.where(is_accepted).drop("outcome"), stored.where(~is_accepted).drop("outcome")
 
 
+def open_file_per_outcome(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which a task writes both outcomes as the rows come, and does not sort them first.
+
+    This is a setting of the session, so put one block around threads that sort rows out together.
+    """
+    # Spark goes back to sorting as soon as this many files are open.
+    return session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "3"})
+
+
 def staged(table: DataFrame) -> DataFrame:
     """Like `checkpointed`, but written as Parquet, from which Spark learns the table's true size.
 

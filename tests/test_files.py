@@ -3,10 +3,11 @@
 import gzip
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from legwork.sources.files import read_raw_csv, read_table, store, write_table
+from legwork.sources.files import read_raw_csv, read_table, store, store_sorted_out, write_table
 from tests.support import rows, table_of, utc
 
 TEXTS = [
@@ -47,6 +48,24 @@ def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_rows_are_sorted_out_as_they_come_and_not_held_back(spark, tmp_path):
+    def rows_until_both_files_are_begun(_):
+        batch = pa.record_batch({"id": pa.array(range(10_000), pa.int64())})
+        for _ in range(500):
+            yield batch
+            if len(list(tmp_path.rglob("part-*"))) == 2:
+                return
+        raise AssertionError("The task holds all its rows before it writes any")
+
+    table = spark.range(1, numPartitions=1).mapInArrow(rows_until_both_files_are_begun, "id long")
+    earlier_settings = spark.conf.getAll
+
+    accepted, quarantined = store_sorted_out(table, F.col("id") % 4 > 0, str(tmp_path))
+
+    assert accepted.count() == 3 * quarantined.count() > 0
+    assert spark.conf.getAll == earlier_settings
+
+
 def test_raw_csv_types_only_ids_and_instants(spark, tmp_path):
     path = tmp_path / "raw.csv"
     header = b"\xef\xbb\xbf LEG_ID ,DISTANCE,RECEIVED_AT\r\n"
