@@ -15,7 +15,7 @@ from legwork.operators.revisions import apply_revisions
 from legwork.operators.routes import ROUTE, route_summary
 from legwork.period import DEFAULT_QUARTER, Quarter
 from legwork.sources.files import open_file_per_outcome, store, store_sorted_out
-from legwork.sources.storage import path_in
+from legwork.sources.storage import checkpointed, discarding_checkpoints, path_in
 
 
 def curate(
@@ -30,17 +30,23 @@ def curate(
     Replaces `legs`, `tickets` and `route_summary.parquet` in the folder. The first two hold every
     row, either as accepted or as quarantined with its reason; it is an error if any is missing.
     """
-    tickets = clean_tickets(raw_tickets, quarter)
-    revised_legs = clean_flights(apply_revisions(raw_flights, revisions), quarter)
-    sources = {"legs": (revised_legs, screen_legs), "tickets": (tickets, screen_tickets)}
+    spark, tickets = raw_tickets.sparkSession, clean_tickets(raw_tickets, quarter)
 
-    def publish(name: str) -> DataFrame:
-        source, screen = sources[name]
-        stored = store_sorted_out(screen(source), F.isnull("reason"), path_in(folder, name))
-        return Intake(*stored).reconciled_with(source).accepted
+    def revised_legs() -> DataFrame:
+        # Screening reads all their columns several times, so they are revised and cleaned once.
+        return checkpointed(clean_flights(apply_revisions(raw_flights, revisions), quarter))
+
+    sources = {"legs": (revised_legs, screen_legs), "tickets": (lambda: tickets, screen_tickets)}
 
-    with open_file_per_outcome(tickets.sparkSession):
-        kept = for_each(tickets.sparkSession, publish, sources)
+    def publish(name: str) -> DataFrame:
+        prepare, screen = sources[name]
+        with discarding_checkpoints(spark):
+            source = prepare()
+            stored = store_sorted_out(screen(source), F.isnull("reason"), path_in(folder, name))
+            return Intake(*stored).reconciled_with(source).accepted
+
+    with open_file_per_outcome(spark):
+        kept = for_each(spark, publish, sources)
     curated = _ranked(kept["legs"], kept["tickets"]).select(
         ROUTE,
         *("completed_round_trips", "operating_profit", "on_time_arr_rate", "score"),

@@ -11,7 +11,7 @@ from legwork.functions.routes import is_proper, round_trip_id
 from legwork.operators.fares import with_outlying_side
 from legwork.operators.revisions import TICKET_PRECEDENCE
 from legwork.operators.routes import ROUTE
-from legwork.operators.skew import join_per_key, repeat_rows
+from legwork.operators.skew import join_per_key, repeat_rows, sift
 from legwork.sources.storage import checkpointed
 
 COPY, BAD_ENDS, FARE_OUTLIER = "copy", "bad_ends", "fare_outlier"
@@ -38,7 +38,17 @@ def screen_tickets(tickets: DataFrame) -> DataFrame:
 
 
 def _with_copies(table: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
-    """Give all rows of a key the reason `COPY`, but for one that is greatest in `precedence`."""
+    """Give all rows of a key the reason `COPY`, but for one that is greatest in `precedence`.
+
+    A key whose hash occurs once has no copies, so only the hashes are shuffled for all rows.
+    """
+    digest = F.xxhash64(*keys)
+    repeated = table.groupBy(digest).count().where("count > 1").drop("count")
+    doubtful, single = sift(table, digest, repeated)
+    return _compare_rows(doubtful, keys, precedence).unionByName(single, allowMissingColumns=True)
+
+
+def _compare_rows(table: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     rest = [name for name in table.columns if name not in (*keys, *precedence)]
     rank = F.struct(*precedence, *rest)
     distinct = checkpointed(table.groupBy(*table.columns).agg(F.count("*").alias("copies")))

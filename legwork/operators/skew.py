@@ -20,6 +20,9 @@ ROWS_PER_TASK = 100_000
 # How many of the largest keys are broadcast. Any other key holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
 
+# The 64-bit words of a sieve. Holding 8 million keys, it catches about one other key in 30.
+SIEVE_WORDS = 2**20
+
 _FEW_COPIES = 16
 
 
@@ -62,8 +65,31 @@ def mark_listed(rows: DataFrame, listed: DataFrame, key: str, mark: str) -> Data
 
 
 def without_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
-    """The rows that `mark_listed` does not mark."""
-    return mark_listed(rows, listed, key, "_listed").where("NOT _listed").drop("_listed")
+    """The rows that `mark_listed` does not mark. Only those that may be listed are shuffled."""
+    common_type = rows.select(key).union(listed.select(key)).schema[0].dataType
+    digest = F.xxhash64(F.col(key).cast(common_type))
+    doubtful, unlisted = sift(rows, digest, listed.select(digest))
+    cleared = mark_listed(doubtful, listed, key, "_listed").where("NOT _listed").drop("_listed")
+    return unlisted.unionByName(cleared)
+
+
+def sift(rows: DataFrame, digest: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `digest` may be among the `wanted` ones, and the rest. No row is shuffled.
+
+    A digest is a 64-bit hash, and `wanted` has one column of them. They are broadcast as a Bloom
+    filter of bounded size. It catches every wanted row and some others, more of them the fuller it
+    is, so an exact test of the first table has to follow.
+    """
+    word = F.pmod("_digest", F.lit(SIEVE_WORDS)).alias("_word")
+    places = (f"int(shiftright(_digest, {shift}) & 63)" for shift in (40, 46, 52, 58))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    sieve = checkpointed(wanted.toDF("_digest").groupBy(word).agg(F.bit_or(bits).alias("_bits")))
+
+    placed = rows.withColumn("_digest", digest).select("*", word)
+    tested = placed.join(F.broadcast(sieve), "_word", "left")
+    is_caught = F.coalesce("_bits", F.lit(0)).bitwiseAND(bits) == bits
+    own = list(map(quoted, rows.columns))
+    return tested.where(is_caught).select(*own), tested.where(~is_caught).select(*own)
 
 
 def repeat_rows(table: DataFrame, times: str, number: str | None = None) -> DataFrame:

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from legwork.jobs.revised_flights import RevisedFlights
 from legwork.operators import ordered
+from legwork.operators.cleaning import clean_flights, clean_tickets
+from legwork.operators.curation import screen_legs, screen_tickets
 from legwork.operators.revisions import apply_revisions, revision_impact
-from legwork.operators.skew import join_per_key, mark_listed, repeat_rows
+from legwork.operators.skew import join_per_key, mark_listed, repeat_rows, without_listed
 from legwork.sources.tables import read_raw
-from tests.support import deliver, leg, raw, revision, rows, table_of
+from tests.support import deliver, leg, raw, revision, rows, table_of, ticket, utc
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -82,6 +84,46 @@ def test_a_hot_leg_id_is_split_where_it_meets_the_revisions(spark, tmp_path, set
     assert largest_task_share(remaining, "30") < 1
 
 
+def tasks_with_unique_legs(table) -> set[int]:
+    placed = rows(table.select("leg_id", F.spark_partition_id()))
+    return {task for leg_id, task in placed if leg_id > 0}
+
+
+def test_unrevised_legs_stay_in_their_task(spark, tmp_path):
+    deliver(tmp_path, "flights", [leg(leg_id=n) for n in range(200)])
+    revisions = raw(spark, "flight_revisions", [revision(1, 0, "delete", "2019-02-01")])
+
+    remaining = apply_revisions(read_raw(spark, str(tmp_path), "flights"), revisions)
+
+    assert rows(remaining, "leg_id") == [(n,) for n in range(1, 200)]
+    assert len(tasks_with_unique_legs(remaining)) == 1
+
+
+def test_legs_without_a_copy_stay_in_their_task(spark, tmp_path):
+    again = leg(leg_id=0, dep_delay="-0", received_at=utc("2019-01-16"))
+    deliver(tmp_path, "flights", [again, *(leg(leg_id=n) for n in range(200))])
+
+    screened = screen_legs(clean_flights(read_raw(spark, str(tmp_path), "flights")))
+
+    kept = [(n, None) for n in range(200)]
+    assert Counter(rows(screened, "leg_id", "reason")) == Counter([(0, "copy"), *kept])
+    assert len(tasks_with_unique_legs(screened)) == 1
+
+
+@pytest.mark.parametrize("words", [1, 2**20])
+def test_results_are_exact_however_full_the_sieve_is(spark, monkeypatch, words):
+    monkeypatch.setattr("legwork.operators.skew.SIEVE_WORDS", words)
+    table = table_of(spark, [(None,), *((n // 2,) for n in range(200))], "key bigint")
+    listed = table_of(spark, [(None,), *((n,) for n in range(0, 100, 4))], "key int")
+    unlisted = [(n // 2,) for n in range(200) if n // 2 % 4]
+    assert rows(without_listed(table, listed, "key")) == unlisted
+
+    reports = [ticket(itin_id=n) for n in (*range(60), *range(25))]
+    screened = screen_tickets(clean_tickets(raw(spark, "tickets", reports)))
+    expected = [*((n, None) for n in range(60)), *((n, "copy") for n in range(25))]
+    assert Counter(rows(screened, "itin_id", "reason")) == Counter(expected)
+
+
 def test_many_copies_of_a_row_are_made_by_many_tasks(spark, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", True)
     counts = {"hot": 1001, "twenty": 20, "one": 1, "none": 0}
