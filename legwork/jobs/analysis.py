@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from legwork.jobs.concurrency import for_each
-from legwork.jobs.ingest import INPUTS, Loaded, Reading, load_input
+from legwork.jobs.ingest import INPUTS, Loaded, Reading, compilable_methods, load_input
 from legwork.jobs.layout import Layout
 from legwork.operators.checks import issue_log, profile_columns
 from legwork.operators.features import engineer_flights, flown_legs, round_trip_tickets
@@ -102,7 +102,8 @@ def _write_tables(
         copy = store(table.withColumnsRenamed(spelling), typed.processed(name))
         return Loaded(copy.toDF(*table.columns), spelling)
 
-    loaded = for_each(spark, load, INPUTS)
+    with compilable_methods(spark):
+        loaded = for_each(spark, load, INPUTS)
     inputs = {name: table.withColumnsRenamed(names) for name, (table, names) in loaded.items()}
     airports, legs, tickets = (loaded[name].table for name in INPUTS)
     engineered = engineer_flights(legs)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
@@ -17,6 +18,7 @@ from legwork.operators.catalog import REJECTED, apply_types, prescribed_types
 from legwork.operators.inference import inferred_types
 from legwork.period import DEFAULT_QUARTER, Quarter
 from legwork.sources.files import read_raw_csv, spread, store, write_table
+from legwork.sources.storage import session_settings
 from legwork.sources.tables import read_raw
 
 INPUTS = ("airports", "flights", "tickets")
@@ -51,6 +53,15 @@ class Loaded(NamedTuple):
     spelling: dict[str, str]
 
 
+def compilable_methods(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which Spark generates no method that is too long for the JVM to compile.
+
+    Splitting and cleaning a wide record would be fused into such a method, and then interpreted.
+    This is a setting of the session, so put one block around threads that load inputs together.
+    """
+    return session_settings(spark, {"spark.sql.codegen.hugeMethodLimit": "8000"})
+
+
 def load_input(
     spark: SparkSession,
     layout: Layout,
@@ -83,7 +94,8 @@ def ingest(
 ) -> DataFrame:
     """Clean a raw CSV input, replace its processed table, and return the stored copy."""
     table, spelling = load_input(spark, layout, name, quarter, reading)
-    return store(table.withColumnsRenamed(spelling), layout.processed(name))
+    with compilable_methods(spark):
+        return store(table.withColumnsRenamed(spelling), layout.processed(name))
 
 
 def export_input(spark: SparkSession, data_dir: str, layout: Layout, name: str) -> None:

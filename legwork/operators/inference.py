@@ -21,8 +21,10 @@ def value_kind(name: str) -> Column:
     """The bit that stands for a value's kind. `bit_or` adds these up."""
     value = F.col(quoted(name))
     is_integer = ~value.rlike("[.eE]") & value.try_cast("bigint").isNotNull()
+    # Up to 18 digits always fit a bigint, so the commonest kind of value needs no parsing.
     return (
-        F.when(fields.text(name).isNull(), _MISSING)
+        F.when(value.rlike(r"\A[0-9]{1,18}\z"), _INTEGER)
+        .when(fields.text(name).isNull(), _MISSING)
         .when(fields.number(name).isNotNull(), F.when(is_integer, _INTEGER).otherwise(_FRACTION))
         .when(F.lower(value).isin("true", "false"), _TRUTH)
         .otherwise(_TEXT)

@@ -27,6 +27,9 @@ from legwork.sources.tables import raw_schema
 # A CSV file with line breaks inside values is read by one task, so written files are kept short.
 RECORDS_PER_CSV_FILE = 1_000_000
 
+# How many more fields than the header has the raw reader tells Spark to expect.
+_SPARE_FIELDS = 64
+
 # What Spark leaves in the folder of a table, finished or not.
 _TABLE_FILES = "{part-*,_*,.*.crc,.spark-staging-*,outcome=*}"
 
@@ -66,16 +69,20 @@ def read_raw_csv(
     instants = {place for place, column in enumerate(columns) if column.dataType == TimestampType()}
 
     # Spark finds the records, but pads or cuts them silently. It does hand over the text of those
-    # that do not fit its schema, and with one field too many that is every sound record.
+    # that do not fit its schema, and with too many fields that is every sound record. The spare
+    # slots are never read: Spark would raise and catch an error for each record that lacks them.
     slots = [
         StructField(f"slot{place}", TimestampType() if place in instants else StringType())
-        for place in range(len(columns) + 1)
+        for place in range(len(columns) + _SPARE_FIELDS)
     ]
     reader = spark.read.schema(StructType([*slots, StructField("written", StringType())])).options(
-        **_CSV_DIALECT, multiLine=multiline, lineSep="\n", columnNameOfCorruptRecord="written"
+        **_CSV_DIALECT,
+        multiLine=multiline,
+        lineSep="\n",
+        columnNameOfCorruptRecord="written",
+        columnPruning=False,
     )
-    rejoined = f"array_join(array({', '.join(f'string({slot.name})' for slot in slots)}), ',', '')"
-    record, written = F.expr(f"coalesce(written, {rejoined})"), F.col("written")
+    record, written = F.expr("coalesce(written, string(slot0), '')"), F.col("written")
     cells = F.when(has_unclosed_quote(written), _refusal(path, "an unclosed quote", record))
     # Spark cannot push the filter below this generator, so each record is split once.
     records = (

@@ -138,6 +138,20 @@ def test_a_broken_record_fails_the_read(spark, tmp_path, records, multiline, rec
         read_raw_csv(spark, fares_file(tmp_path, records, odd_record=record), multiline).count()
 
 
+@in_both_modes
+def test_the_scan_asks_for_no_field_that_a_sound_record_lacks(spark, tmp_path, capsys, multiline):
+    read_raw_csv(spark, fares_file(tmp_path, 10), multiline).explain()
+    assert "ReadSchema: struct<slot0:string,written:string>" in capsys.readouterr().out
+
+
+@in_both_modes
+def test_a_record_that_fills_the_spare_slots_is_refused(spark, tmp_path, monkeypatch, multiline):
+    monkeypatch.setattr("legwork.sources.files._SPARE_FIELDS", 2)
+    path = fares_file(tmp_path, 10, odd_record="x,a,b,1,204,000")
+    with pytest.raises(Exception, match="more fields than the header: x"):
+        read_raw_csv(spark, path, multiline).count()
+
+
 @in_both_modes
 def test_only_the_caller_decides_whether_a_file_is_split(spark, tmp_path, settings, multiline):
     settings("spark.sql.files.maxPartitionBytes", 2000)
