@@ -68,7 +68,9 @@ def _analyze(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         infer_types=options.infer_types,
         keep_header_case=options.keep_header_case,
     )
-    return run_analysis(spark, options.root, options.quarter, *costs, options.format, reading)
+    return run_analysis(
+        spark, options.root, options.quarter, *costs, options.format, reading, options.gzip
+    )
 
 
 def _charts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -142,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
         "job": {"choices": list(STREAM_JOBS)},
         "--quarter": {"type": Quarter.parse, "default": DEFAULT_QUARTER, "help": "as in 2019-Q1"},
         "--format": {"choices": OUTPUT_FORMATS, "default": "csv"},
+        "--gzip": {"action": "store_true", "help": "compress the CSV files that are written"},
         "--cost-per-mile": {"type": float, "default": 0.0},
         "--aircraft-cost": {"type": float, "default": 0.0},
         "--slash-dates": {"action": "store_true", "help": "also accept dates such as 3/2/19"},
@@ -161,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
         "analyze": (
             _analyze,
             "root --quarter --cost-per-mile --aircraft-cost --format --slash-dates --airports "
-            "--flights --tickets --single-line --catalog --infer-types --keep-header-case",
+            "--flights --tickets --single-line --catalog --infer-types --keep-header-case --gzip",
         ),
         "charts": (_charts, "root --format"),
         "report": (_report, "name data_dir --quarter --output"),

@@ -33,14 +33,17 @@ def run_analysis(
     aircraft_cost: float = 0.0,
     output_format: str = "csv",
     reading: Reading = Reading(),
+    gzip: bool = False,
 ) -> DataFrame:
     """Analyse a quarter and return the `row_count` of each stored table, by `table_name`.
 
     Reads `raw/airports.csv`, `raw/flights.csv` and `raw/tickets.csv` below `root`, unless `reading`
     names other paths, and writes to `processed/`. Every run replaces all ten tables, empty ones
     too, so none can be left over from an earlier or a stopped run.
+
+    `gzip` compresses the CSV files that are written.
     """
-    layout = Layout(root, output_format)
+    layout = Layout(root, output_format, gzip)
     stored = _write_tables(spark, layout, reading, quarter, operating_cost, aircraft_cost)
     row_count = F.count("*").alias("row_count")
     return stack_tables({name: table.agg(row_count) for name, table in stored.items()})
@@ -119,7 +122,9 @@ def _write_tables(
 
     def run(step: str) -> dict[str, DataFrame]:
         tables = steps[step]()
-        return for_each(spark, lambda name: store(tables[name], layout.processed(name)), tables)
+        return for_each(
+            spark, lambda name: store(tables[name], layout.processed(name), layout.gzip), tables
+        )
 
     stored = dict(inputs)
     for tables in for_each(spark, run, steps).values():

@@ -95,12 +95,12 @@ def ingest(
     """Clean a raw CSV input, replace its processed table, and return the stored copy."""
     table, spelling = load_input(spark, layout, name, quarter, reading)
     with compilable_methods(spark):
-        return store(table.withColumnsRenamed(spelling), layout.processed(name))
+        return store(table.withColumnsRenamed(spelling), layout.processed(name), layout.gzip)
 
 
 def export_input(spark: SparkSession, data_dir: str, layout: Layout, name: str) -> None:
     """Lay a raw Parquet table down, unchanged, as the CSV input of an analysis."""
-    write_table(spread(read_raw(spark, data_dir, name)), layout.raw(name))
+    write_table(spread(read_raw(spark, data_dir, name)), layout.raw(name), layout.gzip)
 
 
 def _pass_through_types(raw: DataFrame, name: str, catalog_path: str | None) -> dict[str, str]:

@@ -11,10 +11,14 @@ OUTPUT_FORMATS = ("csv", "parquet")
 
 @dataclass(frozen=True)
 class Layout:
-    """The folders below one root, and the format of the tables written there."""
+    """The folders below one root, and the format of the tables written there.
+
+    `gzip` compresses the files of a CSV table. Its folder keeps its name.
+    """
 
     root: str
     output_format: str = "csv"
+    gzip: bool = False
 
     def __post_init__(self) -> None:
         if self.output_format not in OUTPUT_FORMATS:

@@ -25,9 +25,9 @@ def route_analysis_run(
     spark: SparkSession, data_dir: str, quarter: Quarter = DEFAULT_QUARTER
 ) -> DataFrame:
     """Run the whole analysis from CSV copies of the raw tables; gives each output's row count."""
-    layout = Layout(new_workspace(spark, "analysis"))
+    layout = Layout(new_workspace(spark, "analysis"), gzip=True)
     for_each(spark, lambda name: export_input(spark, data_dir, layout, name), INPUTS)
-    return run_analysis(spark, layout.root, quarter)
+    return run_analysis(spark, layout.root, quarter, gzip=layout.gzip)
 
 
 def ingest_airports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def csv_ticket_revenue(
 def _ingest_through_csv(
     spark: SparkSession, data_dir: str, name: str, quarter: Quarter
 ) -> DataFrame:
-    layout = Layout(new_workspace(spark, "ingest"))
+    layout = Layout(new_workspace(spark, "ingest"), gzip=True)
     export_input(spark, data_dir, layout, name)
     return ingest(spark, layout, name, quarter)
 

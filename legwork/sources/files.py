@@ -42,6 +42,9 @@ _CSV_DIALECT = {
     "timeZone": "UTC",
 }
 
+# The fastest level of gzip already takes most of the bytes out of a CSV table.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 # Null is written as nothing and the empty text as two quotes. The reader keeps them apart only if
 # it is told to look for some other spelling of null; no table holds this one.
 _UNUSED_NULL_SPELLING = uuid.uuid4().hex
@@ -110,10 +113,11 @@ def spread(scanned: DataFrame) -> DataFrame:
     return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() < cores else scanned
 
 
-def write_table(table: DataFrame, path: str) -> None:
+def write_table(table: DataFrame, path: str, gzip: bool = False) -> None:
     """Store a table as a folder of Parquet or CSV files, by suffix, replacing an earlier one.
 
     A folder that holds anything but a table's files is refused, so a mistyped path does no harm.
+    `gzip` compresses CSV files, which the readers notice by themselves. Parquet is not affected.
     """
     _require_replaceable(table.sparkSession, path)
     if is_parquet(path):
@@ -124,7 +128,7 @@ def write_table(table: DataFrame, path: str) -> None:
         table.withColumns({name: F.col(quoted(name)).cast("string") for name in zoneless})
         .write.mode("overwrite")
         .options(**_CSV_DIALECT, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-        .option("maxRecordsPerFile", RECORDS_PER_CSV_FILE)
+        .options(maxRecordsPerFile=RECORDS_PER_CSV_FILE, **(_GZIP if gzip else {}))
         .csv(path)
     )
 
@@ -140,9 +144,9 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
     ).csv(path)
 
 
-def store(table: DataFrame, path: str) -> DataFrame:
+def store(table: DataFrame, path: str, gzip: bool = False) -> DataFrame:
     """Write a table and return the stored copy."""
-    write_table(table, path)
+    write_table(table, path, gzip)
     return read_table(table.sparkSession, path, table.schema)
 
 

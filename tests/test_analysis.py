@@ -1,6 +1,7 @@
 """The whole analysis on a few made-up rows, whose results were worked out by hand."""
 
 import csv
+import gzip
 from datetime import date
 
 import pytest
@@ -10,7 +11,7 @@ from legwork.jobs.analysis import analyze_files, run_analysis
 from legwork.jobs.charts import build_charts
 from legwork.jobs.publishing import export_legs
 from legwork.plans import reports
-from tests.support import deliver, engineered, leg, rows
+from tests.support import deliver, engineered, leg, rows, ticket
 
 AIRPORTS = """\
 IATA_CODE, AIRPORT ,CITY,STATE,COUNTRY
@@ -153,6 +154,26 @@ def test_a_rerun_replaces_every_earlier_output(spark, tmp_path):
     assert counts == dict.fromkeys(ROW_COUNTS, 0) | without_flights
 
 
+def test_the_report_keeps_its_inputs_and_outputs_as_compressed_csv(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("legwork.plans.ingest.new_workspace", lambda *_: str(tmp_path / "run"))
+    name = ' Birch, "Old"\nRegional '
+    deliver(tmp_path, "airports", [{"iata_code": "BBB", "airport": name}])
+    deliver(tmp_path, "flights", [leg(), leg("BBB", "AAA")])
+    deliver(tmp_path, "tickets", [ticket()])
+
+    counts = dict(reports()["route_analysis_run"](spark, str(tmp_path)).collect())
+
+    def records(table):
+        for part in (tmp_path / "run" / f"{table}.csv").glob("part-*"):
+            with gzip.open(part, "rt", newline="") as lines:
+                yield from csv.DictReader(lines)
+
+    assert counts == {table: len(list(records(f"processed/{table}"))) for table in ROW_COUNTS}
+    assert counts["flights_engineered"] == 2
+    for folder in ("raw", "processed"):
+        assert [record["airport"] for record in records(f"{folder}/airports")] == [name]
+
+
 def test_an_export_replaces_the_earlier_one(spark, tmp_path):
     path = str(tmp_path / "legs.PARQUET")
     export_legs(engineered(spark, [leg(fl_date="2019-02-02")]), path)
